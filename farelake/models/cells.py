@@ -1,0 +1,42 @@
+"""Linear models fitted to cells: groups of trips that agree in all their features.
+
+A cell with a `weight` stands for all its trips. Every trip therefore informs the model, while the solver's
+many passes run over a table whose size depends on the features and not on the number of trips.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Hashing bounds the model's size whatever ids occur, and gives null and unseen values no effect.
+HASHED_FEATURES = 2**15
+
+
+def log_band(column: str, width: float) -> Column:
+    """The logarithm of a positive column, to the nearest multiple of `width`."""
+    return F.expr(f"rint(ln({column}) / {width}D) * {width}D + 0D")
+
+
+def fit_cells(
+    estimator: LinearRegression | LogisticRegression,
+    cells: DataFrame,
+    categories: Sequence[str],
+    numbers: Sequence[str],
+    penalty: float,
+) -> PipelineModel:
+    """Fit `label` with one effect per category value and one slope per number, under an L2 `penalty`.
+
+    The penalty is the same for all effects, so those of rare values shrink towards zero.
+    """
+    hasher = FeatureHasher(
+        numFeatures=HASHED_FEATURES, inputCols=[*categories, *numbers], categoricalCols=list(categories), outputCol="features"
+    )
+    estimator.setParams(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5)
+    return PipelineModel([hasher, estimator.fit(hasher.transform(cells))])

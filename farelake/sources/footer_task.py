@@ -1,0 +1,94 @@
+"""The part of footer reading that runs on executors. It needs nothing but pyarrow there."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from datetime import datetime
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
+
+# Hadoop's URI schemes that pyarrow knows under another name.
+SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
+
+MAGIC = b"PAR1"
+TRAILER_BYTES = 8
+FILES_PER_BATCH = 64
+
+
+def describe_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Extend each listed file with its footer, or with the reason why it has none."""
+    stores: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
+    for batch in batches:
+        for start in range(0, batch.num_rows, FILES_PER_BATCH):
+            listed = batch.slice(start, FILES_PER_BATCH).to_pylist()
+            described = [file | _describe(_footer_bytes(file["file_path"], stores)) for file in listed]
+            yield pa.RecordBatch.from_pylist(described, schema)
+
+
+def _footer_bytes(path: str, stores: dict[str, tuple[pyarrow.fs.FileSystem, str]]) -> bytes:
+    """The end of a file. Storage errors are not caught, so that Spark retries the task."""
+    with _open(path, stores) as file:
+        size = file.size()
+        trailer = file.read_at(min(size, TRAILER_BYTES), max(size - TRAILER_BYTES, 0))
+        length = int.from_bytes(trailer[:4], "little") + TRAILER_BYTES
+        if not trailer.endswith(MAGIC) or length > size:
+            return trailer
+        return MAGIC + file.read_at(length, size - length)
+
+
+def _open(path: str, stores: dict[str, tuple[pyarrow.fs.FileSystem, str]]) -> pa.NativeFile:
+    scheme, _, rest = path.partition(":")
+    authority, _, inner = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest.lstrip("/"))
+    root = f"{SCHEME_ALIASES.get(scheme, scheme)}://{authority}/"
+    if root not in stores:
+        stores[root] = pyarrow.fs.FileSystem.from_uri(root)
+    store, base = stores[root]
+    return store.open_input_file(f"{base.rstrip('/')}/{inner}")
+
+
+def _describe(footer_bytes: bytes) -> dict:
+    try:
+        footer = pq.read_metadata(pa.BufferReader(footer_bytes))
+    except (pa.ArrowException, OSError) as error:
+        return {"error_text": str(error).strip()}
+    groups = [footer.row_group(index) for index in range(footer.num_row_groups)]
+    return {
+        "num_rows": footer.num_rows,
+        "fields": [_field(index + 1, footer.schema.column(index)) for index in range(footer.num_columns)],
+        "chunks": [
+            {"row_group_id": group_id, "row_group_rows": group.num_rows, **_chunk(group.column(index))}
+            for group_id, group in enumerate(groups)
+            for index in range(group.num_columns)
+        ],
+    }
+
+
+def _field(position: int, column: pq.ColumnSchema) -> dict:
+    return {
+        "field_position": position,
+        "field_name": column.path,
+        "physical_type": column.physical_type,
+        "logical_type": None if column.logical_type.type == "NONE" else str(column.logical_type),
+    }
+
+
+def _chunk(chunk: pq.ColumnChunkMetaData) -> dict:
+    described = {
+        "column_name": chunk.path_in_schema,
+        "codec": chunk.compression,
+        "compressed_bytes": chunk.total_compressed_size,
+    }
+    try:
+        statistics = chunk.statistics
+        if statistics is None or not statistics.has_min_max:
+            return described
+        low, high = statistics.min, statistics.max
+    except (OverflowError, ValueError):
+        return described
+    if isinstance(low, datetime):
+        low, high = low.replace(tzinfo=None), high.replace(tzinfo=None)
+        described |= {"first_time": low, "last_time": high}
+        low, high = low.isoformat(" ", "seconds"), high.isoformat(" ", "seconds")
+    return described | {"stats_min": str(low), "stats_max": str(high)}
