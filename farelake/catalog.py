@@ -10,6 +10,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,10 +21,14 @@ Query = Callable[..., DataFrame]
 
 def named_queries() -> dict[str, Query]:
     """Every query by name. Each takes a session and a data folder, and may have further optional parameters."""
-    modules = [import_module(f"farelake.{package}.queries") for package in PACKAGES]
+    modules = (import_module(f"farelake.{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines itself."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,0 +1,216 @@
+"""Ingest, inspect, maintain and query a lake of taxi trips."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import sys
+import typing
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.catalog import Query, named_queries
+from farelake.functions.periods import Period
+from farelake.lake import maintenance, rollups
+from farelake.lake.cache import ReportCache
+from farelake.lake.export import export_trips
+from farelake.lake.ingest import LOADED, Status, ingest
+from farelake.lake.reconcile import reconcile
+from farelake.profiling import folders
+from farelake.serving.gateway import MAX_ROWS, SqlGateway
+from farelake.session import build_session
+from farelake.sources.parquet import write_whole
+from farelake.streaming import feeds, monitors
+from farelake.streaming.landing import Landing
+from farelake.trips.datasets import Lake, MonthlyFiles
+from farelake.trips.rules import DEFAULT_LIMITS, Limits
+from farelake.trips.schema import FIRST_PERIOD, LAST_PERIOD
+
+STREAM_JOBS = {
+    "ingest": feeds.LakeIngest,
+    "distinct": feeds.DistinctTrips,
+    "quality": monitors.QualityCounters,
+    "hourly-demand": monitors.HourlyBoroughDemand,
+    "airport-revenue": monitors.AirportRevenue,
+    "zone-totals": monitors.ZoneTotals,
+    "spells": monitors.DemandSpells,
+}
+
+_PARSERS = {Period: Period.parse, date: date.fromisoformat}
+
+Handler = Callable[[SparkSession, argparse.Namespace], int | None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    return args.run(build_session(args.master), args) or 0
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load monthly source files into a lake. Exits with 1 if a delivered month could not be loaded."""
+    report = ingest(spark, args.source, args.lake, args.first, args.last, args.rebuild, _limits(args), args.zone_list)
+    _show(report, args)
+    statuses = dict(report.groupBy("status").count().collect())
+    print(f"{sum(statuses.get(status, 0) for status in LOADED)} of {sum(statuses.values())} months are loaded")
+    return int(Status.TRANSFORM_FAILED in statuses)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check the last ingest report against the sources and the lake. Exits with 1 on a mismatch."""
+    totals = reconcile(Lake(spark, args.lake), MonthlyFiles(spark, args.source)).first()
+    print("\n".join(f"{name}: {value}" for name, value in totals.asDict().items()))
+    return int(not totals.balanced)
+
+
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Describe a folder of source files from its listing and footers, without reading rows."""
+    _show(folders.profile_sources(spark, args.source, args.view), args)
+
+
+def _layout(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Describe how a lake is stored and what reading it costs, from its footers."""
+    _show(folders.profile_lake(Lake(spark, args.lake), args.view), args)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite months as few, sorted files with large row groups."""
+    _show(maintenance.compact(Lake(spark, args.lake), args.periods), args)
+
+
+def _reflag(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set the lake's suspect flags again under other limits."""
+    _show(maintenance.reflag(Lake(spark, args.lake), _limits(args)), args)
+
+
+def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the lake's daily and monthly summary tables up to date."""
+    _show(rollups.refresh_rollups(Lake(spark, args.lake), args.periods), args)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write trips with their pickup zone as JSON lines into a new folder."""
+    lake = Lake(spark, args.lake)
+    export_trips(lake.trips(args.periods), lake.zones(), args.output)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run Spark SQL over the views trips, valid_trips and zones, and print the result as JSON."""
+    gateway = SqlGateway(Lake(spark, args.lake), args.max_rows)
+    response = gateway.answer_file(args.file) if args.file else gateway.answer(args.text)
+    if response.row_count is None:
+        print(f"status {response.status}: {response.body}", file=sys.stderr)
+        return 1
+    print(response.body)
+    print(f"{response.row_count} rows{', and there are more' if response.truncated else ''}", file=sys.stderr)
+    return 0
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow a landing folder with one of the streaming jobs, resuming where it last stopped."""
+    job = STREAM_JOBS[args.job](Landing(spark, args.landing, args.files_per_batch), args.output)
+    job.start(args.every).awaitTermination()
+    _show(job.result(), args)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query on a lake, a folder of monthly files or a folder of raw tables."""
+    options = {name: getattr(args, name) for name in _options(args.query)}
+    if args.cache:
+        rows = ReportCache(Lake(spark, args.data), args.cache).answer_query(args.query, **options).rows
+    else:
+        rows = args.query(spark, args.data, **options)
+    if args.output:
+        write_whole(rows, args.output)
+    else:
+        _show(rows, args)
+
+
+def _show(rows: DataFrame, args: argparse.Namespace) -> None:
+    rows.show(args.show, truncate=80)
+
+
+def _limits(args: argparse.Namespace) -> Limits:
+    return Limits(args.max_distance, args.max_total)
+
+
+def _options(query: Query) -> dict[str, object]:
+    """A query's optional parameters with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="farelake", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default whatever spark-submit has set")
+    parser.add_argument("--show", type=int, default=100, metavar="ROWS", help="result rows to print")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(handler: Handler, *folders: str) -> argparse.ArgumentParser:
+        sub = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__, description=handler.__doc__)
+        sub.set_defaults(run=handler)
+        for folder in folders:
+            sub.add_argument(folder, help=f"the {folder} folder")
+        return sub
+
+    sub = _with_limits(command(_ingest, "source", "lake"))
+    sub.add_argument("--first", type=Period.parse, default=FIRST_PERIOD, metavar="YYYY-MM")
+    sub.add_argument("--last", type=Period.parse, default=LAST_PERIOD, metavar="YYYY-MM")
+    sub.add_argument("--rebuild", action="store_true", help="also reload the months that the lake has")
+    sub.add_argument("--zone-list", metavar="CSV", help="by default the one in the source folder")
+
+    command(_reconcile, "source", "lake")
+    command(_profile, "source").add_argument("--view", choices=folders.SOURCE_VIEWS, default="columns")
+    command(_layout, "lake").add_argument("--view", choices=folders.LAKE_VIEWS, default="months")
+    _with_periods(command(_compact, "lake"))
+    _with_limits(command(_reflag, "lake"))
+    _with_periods(command(_rollup, "lake"))
+    _with_periods(command(_export, "lake", "output"))
+
+    sub = command(_sql, "lake")
+    statement = sub.add_mutually_exclusive_group(required=True)
+    statement.add_argument("text", nargs="?", help="the statement")
+    statement.add_argument("-f", "--file", help="a file that holds the statement")
+    sub.add_argument("--max-rows", type=int, default=MAX_ROWS)
+
+    sub = command(_stream, "landing", "output")
+    sub.add_argument("--job", choices=STREAM_JOBS, default="ingest")
+    sub.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; else catch up and end")
+    sub.add_argument("--files-per-batch", type=int)
+
+    _add_queries(command(_query))
+    return parser
+
+
+def _with_limits(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    sub.add_argument("--max-distance", type=float, default=DEFAULT_LIMITS.max_distance, metavar="MILES")
+    sub.add_argument("--max-total", type=float, default=DEFAULT_LIMITS.max_total, metavar="DOLLARS")
+    return sub
+
+
+def _with_periods(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--periods", type=Period.parse, nargs="+", metavar="YYYY-MM", help="by default all")
+
+
+def _add_queries(parent: argparse.ArgumentParser) -> None:
+    """One subcommand per named query, with an option for each of its parameters."""
+    names = parent.add_subparsers(required=True, metavar="NAME")
+    for name, query in sorted(named_queries().items()):
+        sub = names.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
+        sub.set_defaults(query=query)
+        sub.add_argument("data", help="the data folder")
+        sub.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet instead of printing it")
+        sub.add_argument("--cache", metavar="FOLDER", help="reuse results stored here while the lake is unchanged")
+        hints = typing.get_type_hints(query)
+        for option, default in _options(query).items():
+            element = typing.get_args(hints[option])
+            kind = element[0] if element else hints[option]
+            sub.add_argument(
+                f"--{option.replace('_', '-')}",
+                type=_PARSERS.get(kind, kind),
+                nargs="+" if element else None,
+                default=default,
+                help=f"default: {default}",
+            )

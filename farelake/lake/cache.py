@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable
 from contextlib import suppress
@@ -39,10 +40,17 @@ class ReportCache:
     """
 
     def __init__(self, lake: Lake, folder: str):
+        if not lake.has("trips"):
+            raise FileNotFoundError(f"{lake.folder} is not a stored lake")
         self.lake = lake
         self.folder = folder.rstrip("/")
         self._files = FileSystem(lake.spark, self.folder)
 
+    def answer_query(self, query: Callable[..., DataFrame], **options: object) -> Answer:
+        """The current result of a named query over the lake, stored apart for each choice of options."""
+        choice = hashlib.sha256(repr(sorted(options.items())).encode()).hexdigest()[:16]
+        return self.answer(f"{query.__name__}-{choice}", lambda lake: query(lake.spark, lake.folder, **options))
+
     def answer(self, name: str, report: Callable[[Lake], DataFrame]) -> Answer:
         """The current result of a report. `name` must tell apart reports and their parameters."""
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):

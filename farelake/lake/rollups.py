@@ -13,6 +13,7 @@ from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, perio
 from farelake.plans.revenue import trips_and_revenue
 from farelake.sources.monthly_table import MonthlyTable, regroup_by_month
 from farelake.sources.workspace import materialize
+from farelake.trips.datasets import Lake
 from farelake.trips.schema import PICKUP
 
 DAILY_SCHEMA = """
@@ -48,6 +49,19 @@ def monthly_summary(trips: DataFrame) -> DataFrame:
     return trips_and_revenue(trips, MONTHLY_KEYS)
 
 
+def refresh_rollups(lake: Lake, periods: Sequence[Period] | None = None) -> DataFrame:
+    """Recompute months of the summaries in the lake's `rollups` folder, and count the monthly rows by change.
+
+    The trips are scanned once: the monthly summary is added up from the daily one.
+    """
+    periods = lake.trip_table.periods() if periods is None else periods
+    daily = daily_table(lake.spark, f"{lake.folder}/rollups/daily")
+    daily.replace(regroup_by_month(daily_summary(lake.valid_trips(periods))), periods)
+    months = daily.read(periods).groupBy(MONTHLY_KEYS).agg(F.sum("trips").alias("trips"), exact_sum("revenue").alias("revenue"))
+    changes = merge_months(monthly_table(lake.spark, f"{lake.folder}/rollups/monthly"), months, periods, MONTHLY_KEYS)
+    return changes.groupBy("change").count()
+
+
 def merge_months(table: MonthlyTable, fresh: DataFrame, periods: Sequence[Period], keys: Sequence[str]) -> DataFrame:
     """Make `fresh` the content of `periods`, and return what happened to each key of the table.
 

@@ -30,17 +30,14 @@ _ITEMISED = " + ".join(
     f"coalesce({charge}, 0)"
     for charge in ("tip_amount", "tolls_amount", "congestion_surcharge", "airport_fee", "cbd_congestion_fee")
 )
+# The part of a total that no stored charge explains, with the sign that it would have outside a refund.
+_REST = f"(total_amount - fare_amount - ({_ITEMISED})) * if(fare_amount < 0, -1, 1)"
 
 SIGNALS = (
     Signal("distance_for_route", _LOG_DISTANCE, ["pu_location_id", "do_location_id"], 0.2),
     Signal("duration_for_distance", "ln(if(seconds < 0, 0, seconds) + 30)", [_DISTANCE_BAND, f"hour({PICKUP}) DIV 3"], 0.25),
     Signal("fare_for_ride", "ln(abs(fare_amount) + 1)", ["year", "ratecode_id", _DISTANCE_BAND], 0.15),
-    Signal(
-        "total_for_charges",
-        f"asinh((total_amount - fare_amount - ({_ITEMISED})) * if(fare_amount < 0, -1, 1) / 2)",
-        ["year", "payment_type"],
-        0.25,
-    ),
+    Signal("total_for_charges", f"signum({_REST}) * log1p(abs({_REST}) / 2)", ["year", "payment_type"], 0.2),
 )
 
 # Readings are counted in steps of this size, which bounds the histogram of any group of peers.

@@ -13,20 +13,11 @@ from farelake.functions.periods import Period
 from farelake.operators.conform import union_all
 from farelake.operators.summary import summarize
 from farelake.profiling import archive, audits, deliveries, layout, schemas
+from farelake.profiling.folders import REPORT_SCANS
 from farelake.sources.parquet import read_table
 from farelake.trips.datasets import RawTables, open_delivery, open_resent, open_trips
 from farelake.trips.rules import quality_rules
-from farelake.trips.schema import FIRST_PERIOD, LAST_PERIOD, PICKUP, RAW_FIELDS, TRIP_FIELDS, source_file_name
-
-# What the standard reports read from a stored lake with their default parameters.
-REPORT_SCANS = {
-    "trips_by_year": layout.Scan(["is_suspect"]),
-    "revenue_by_year": layout.Scan(["is_suspect", "total_amount"]),
-    "top_pickup_zones": layout.Scan(["is_suspect", "pu_location_id"], [Period(2024, 1)]),
-    "same_month_across_years": layout.Scan(
-        ["is_suspect", "trip_distance", "total_amount"], [Period(2019, 4), Period(2020, 4), Period(2025, 4)]
-    ),
-}
+from farelake.trips.schema import FIRST_PERIOD, LAST_PERIOD, PICKUP, source_file_name
 
 
 def source_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +59,7 @@ def drift_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source file of the archive has the columns that the ingest needs."""
-    required = [field.key for field in TRIP_FIELDS if field.required]
-    known = [field.key for field in RAW_FIELDS]
-    return schemas.check_columns(read_table(spark, data_dir, "footer_fields"), required, known)
+    return schemas.check_columns(read_table(spark, data_dir, "footer_fields"))
 
 
 def row_group_layout(spark: SparkSession, data_dir: str) -> DataFrame:

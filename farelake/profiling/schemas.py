@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.sources import footers
-from farelake.sources.workspace import materialize
+from farelake.trips.schema import RAW_FIELDS, TRIP_FIELDS
 
 VARIANT = ["field_name", "physical_type"]
+REQUIRED_NAMES = [field.key for field in TRIP_FIELDS if field.required]
+KNOWN_NAMES = [field.key for field in RAW_FIELDS]
 
 
 def leaf_columns(fields: DataFrame) -> DataFrame:
@@ -18,9 +17,8 @@ def leaf_columns(fields: DataFrame) -> DataFrame:
     return fields.where("num_children IS NULL")
 
 
-def profile_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Each column of each readable Parquet file in a folder, with the number of files that have it alike."""
-    fields = materialize(footers.fields_of(footers.read_footers(footers.list_folder(spark, folder))))
+def columns_alike(fields: DataFrame) -> DataFrame:
+    """Each column of each file with the file's rows and size, and the number of files that have it alike."""
     alike = fields.groupBy(VARIANT).agg(F.count_distinct("file_path").alias("files_alike"))
     return fields.join(alike, VARIANT).select(
         "file_name", "field_position", *VARIANT, "num_rows", "files_alike", "size_bytes"
@@ -87,8 +85,8 @@ def compare_files(fields: DataFrame, old_file: str, new_file: str) -> DataFrame:
     )
 
 
-def check_columns(fields: DataFrame, required: Sequence[str], known: Sequence[str]) -> DataFrame:
-    """Per file, the `required` names it lacks, its names that are not `known`, and those it has twice.
+def check_columns(fields: DataFrame) -> DataFrame:
+    """Per file: the names it lacks for the ingest, those that no era is known to have, and those it has twice.
 
     Names are compared in lower case, and listed in order with commas between them.
     """
@@ -101,11 +99,11 @@ def check_columns(fields: DataFrame, required: Sequence[str], known: Sequence[st
     def listed(values: Column | str) -> Column:
         return F.array_join(F.sort_array(values), ",")
 
-    missing = F.array_except(F.lit(list(required)), "names")
+    missing = F.array_except(F.lit(REQUIRED_NAMES), "names")
     return files.select(
         "file_path",
         listed(missing).alias("missing_columns"),
-        listed(F.array_except("names", F.lit(list(known)))).alias("unknown_columns"),
+        listed(F.array_except("names", F.lit(KNOWN_NAMES))).alias("unknown_columns"),
         listed("repeated").alias("ambiguous_columns"),
         F.array_contains("names", "cbd_congestion_fee").alias("has_cbd_fee"),
         (F.size(missing) == 0).alias("complete"),

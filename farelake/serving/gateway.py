@@ -77,8 +77,7 @@ class SqlGateway:
 
     def answer_file(self, path: str) -> Response:
         """Run the statement in a UTF-8 text file on any storage that Spark can read."""
-        content = self.spark.read.text(path, wholetext=True).first()
-        return self.answer(content.value.removeprefix("﻿") if content else None)
+        return self.answer(FileSystem(self.spark, path).read_text(path))
 
     def answer_all(self, requests: DataFrame) -> DataFrame:
         """Answer each (`request_id`, `sql_text`) in order of id, since a statement may use an earlier one's view."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -45,6 +45,11 @@ class FileSystem:
     def matches_any(self, pattern: str) -> bool:
         return bool(self._hadoop.globStatus(self._path(pattern)))
 
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file, without any byte order mark."""
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 

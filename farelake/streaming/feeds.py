@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from farelake.functions.periods import periods_in
 from farelake.operators.joins import join_null_safe
+from farelake.sources.filesystem import FileSystem
 from farelake.sources.monthly_table import regroup_by_month
 from farelake.sources.workspace import cached
 from farelake.streaming.base import StreamJob
@@ -27,7 +29,7 @@ class LakeIngest(StreamJob):
     @cached_property
     def stream_id(self) -> str:
         """The id that Spark keeps across restarts. With a new checkpoint, batch ids begin again under a new one."""
-        return self.spark.read.schema("id string").json(f"{self.checkpoint_folder}/metadata").first().id
+        return json.loads(FileSystem(self.spark, self.folder).read_text(f"{self.checkpoint_folder}/metadata"))["id"]
 
     def stream(self) -> DataFrame:
         return self.landing.trips()

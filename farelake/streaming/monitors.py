@@ -57,15 +57,18 @@ class QualityCounters(StreamJob):
 
 
 class WindowedTotals(StreamJob):
-    """Totals per time window. Spark keeps the sums and emits those that changed, late corrections included."""
+    """Totals per time window. Spark keeps the sums and emits those that changed, late corrections included.
+
+    `zones` defaults to the zone list in the landing folder.
+    """
 
     output_mode = "update"
     schema: str
     keys: Sequence[str]
 
-    def __init__(self, landing: Landing, folder: str, zones: DataFrame):
+    def __init__(self, landing: Landing, folder: str, zones: DataFrame | None = None):
         super().__init__(landing, folder)
-        self.zones = zones
+        self.zones = landing.zones() if zones is None else zones
         self.table = MonthlyTable(self.spark, f"{self.folder}/windows", self.schema, sort_by=self.keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

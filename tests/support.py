@@ -133,12 +133,17 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must agree. Row order is free, and doubles may differ in their last bits."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(bag(actual), bag(expected)):
-        assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
+    assert_close(bag(actual), bag(expected), tolerance=1e-12)
 
 
-def _same_value(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-12)
-    return got == wanted
+def assert_close(actual: Sequence[Sequence], expected: Sequence[Sequence], tolerance: float = 1e-9) -> None:
+    """The rows must agree one by one: doubles to within `tolerance`, all else exactly."""
+
+    def same(got: object, wanted: object) -> bool:
+        if isinstance(got, float) and isinstance(wanted, float):
+            return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
+        return got == wanted
+
+    assert len(actual) == len(expected)
+    for got, wanted in zip(actual, expected):
+        assert got == wanted or all(same(*pair) for pair in zip(got, wanted, strict=True)), f"{got} != {wanted}"
