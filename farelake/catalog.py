@@ -14,7 +14,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "profiling", "lake", "serving", "network", "models")
+PACKAGES = ("plans", "profiling", "lake", "serving", "streaming", "network", "models")
 
 Query = Callable[..., DataFrame]
 

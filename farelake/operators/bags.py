@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import join_null_safe
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row with its number of `copies`. Masses of copies collapse before the shuffle."""
@@ -17,3 +19,13 @@ def compare_bags(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.groupBy(*before.columns).agg(
         F.expr("count_if(NOT _after) AS copies_before"), F.expr("count_if(_after) AS copies_after")
     )
+
+
+def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that have no copy in `known`, which may be far larger.
+
+    `known` is first cut down to the copies. If `rows` is small enough for Spark to broadcast, the large
+    table is then only scanned, where a plain anti join would shuffle all of it.
+    """
+    copies = join_null_safe(known, rows, rows.columns, "left_semi")
+    return join_null_safe(rows, copies, rows.columns, "left_anti")

@@ -2,14 +2,14 @@
 
 Spark writes new months into a hidden staging folder, where they can be checked, and each month is then
 renamed into place. Readers therefore never see a half-written month, and a failed job changes nothing.
-Replaced months are kept under `_retired` for rollback; expiring them is left to the storage's retention
-policy. A table has one writer at a time.
+Replaced months are kept under `_retired`, from where `roll_back` restores them; expiring them is left to
+the storage's retention policy. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,13 +59,13 @@ class MonthlyTable:
         self._files = FileSystem(spark, self.root)
 
     def folder(self, period: Period) -> str:
-        return f"{self.root}/year={period.year}/month={period.month}"
+        return _month_folder(self.root, period)
 
     def periods(self) -> list[Period]:
         """The published months. A folder that holds only leftovers does not count."""
         return [
             period
-            for period in self._month_folders()
+            for period in self._months_under(self.root)
             if self._files.matches_any(f"{self.folder(period)}/[^_.]{DATA_FILES}")
         ]
 
@@ -89,67 +89,95 @@ class MonthlyTable:
         """
         columns = StructType.fromDDL(self.schema).names + PERIOD_COLUMNS
         with self._files.staging_folder(self.root) as folder:
-            staged = self._sibling(f"{folder}/rows")
+            staged = MonthlyTable(self.spark, f"{folder}/rows", self.schema, self.sort_by)
             in_order = rows.select(columns).sortWithinPartitions(*PERIOD_COLUMNS, *self.sort_by)
             in_order.write.options(**PARQUET_OPTIONS).partitionBy(PERIOD_COLUMNS).parquet(staged.root)
             yield staged
 
-    def publish(self, staged: MonthlyTable, periods: Sequence[Period]) -> None:
-        """Make the staged rows the content of `periods`. A period without staged rows becomes empty."""
-        filled = set(staged._month_folders())
-        if unexpected := filled - set(periods):
+    def publish(self, staged: MonthlyTable, periods: Sequence[Period] | None = None) -> None:
+        """Make the staged rows the content of `periods`, which default to the months that have staged rows.
+
+        A period without staged rows becomes empty.
+        """
+        filled = set(self._months_under(staged.root))
+        wanted = filled if periods is None else set(periods)
+        if unexpected := filled - wanted:
             raise ValueError(f"rows for {min(unexpected)} were staged, but that period is not being replaced")
-        for period in set(periods) - filled:
+        for period in wanted - filled:
             staged._write_empty(period)
         self.recover()
-        outgoing = self._outgoing()
-        present = set(self._month_folders())
-        for period in sorted(set(periods)):
-            if period in present:
-                self._files.move(self.folder(period), outgoing.folder(period))
-            self._files.move(staged.folder(period), self.folder(period))
-        self._retire(outgoing)
+        self._swap_in({period: staged.folder(period) for period in wanted})
 
     def replace(self, rows: DataFrame, periods: Sequence[Period] | None = None) -> None:
-        """Stage and publish in one go. `periods` defaults to the months that occur in `rows`."""
+        """Stage and publish in one go."""
         with self.stage(rows) as staged:
-            self.publish(staged, staged._month_folders() if periods is None else periods)
+            self.publish(staged, periods)
 
-    def append_once(self, rows: DataFrame, token: str) -> None:
-        """Add rows to their months, unless the same `token` was appended before.
+    def roll_back(self, periods: Sequence[Period]) -> list[Period]:
+        """Give months the files that they had before they were last replaced, and return those that had any.
 
-        One rename commits the staged files under the token. They then move into their months one by one,
-        so a repeated call only finishes the moves that an interrupted one left undone.
+        The files that make way are retired in turn, so rolling back twice changes nothing.
         """
-        committed = self._sibling(f"{self.root}/_appends/{token}")
-        if not self._files.exists(committed.root):
-            with self.stage(rows) as staged:
-                self._files.move(staged.root, committed.root)
         self.recover()
-        for period in committed._month_folders():
-            for file in self._files.glob(f"{committed.folder(period)}/{DATA_FILES}"):
-                self._files.move(file.path, f"{self.folder(period)}/{file.name}")
+        retired = {period: self._files.glob(_month_folder(f"{self.root}/_retired/*", period)) for period in periods}
+        previous = {period: max(editions).path for period, editions in retired.items() if editions}
+        self._swap_in(previous)
+        return sorted(previous)
+
+    def append(self, staged: MonthlyTable, token: str) -> None:
+        """Add the staged rows to their months.
+
+        One rename commits the files under `token`, which must be new. They then move into their months one
+        by one, and `finish_append` completes those moves if the writer dies among them.
+        """
+        self._files.move(staged.root, f"{self.root}/_appends/{token}")
+        self.finish_append(token)
+
+    def finish_append(self, token: str) -> bool:
+        """Complete the append that was committed under `token`. Returns False if none was."""
+        committed = f"{self.root}/_appends/{token}"
+        self.recover()
+        for period in self._months_under(committed):
+            added, month = _month_folder(committed, period), self.folder(period)
+            if self._files.exists(month):
+                for file in self._files.glob(f"{added}/{DATA_FILES}"):
+                    self._files.move(file.path, f"{month}/{file.name}")
+            else:
+                self._files.move(added, month)
+        return self._files.exists(committed)
+
+    def append_once(self, rows: DataFrame, token: str) -> None:
+        """Stage and append in one go, unless the same `token` was appended before."""
+        if not self.finish_append(token):
+            with self.stage(rows) as staged:
+                self.append(staged, token)
 
     def recover(self) -> None:
         """Put back a month that an interrupted publication took away without replacing it."""
-        outgoing = self._outgoing()
-        for period in outgoing._month_folders():
+        for period in self._months_under(self._outgoing):
             if not self._files.exists(self.folder(period)):
-                self._files.move(outgoing.folder(period), self.folder(period))
-        self._retire(outgoing)
+                self._files.move(_month_folder(self._outgoing, period), self.folder(period))
+        self._retire_outgoing()
 
-    def _outgoing(self) -> MonthlyTable:
-        return self._sibling(f"{self.root}/_outgoing")
+    @property
+    def _outgoing(self) -> str:
+        """Where replaced months wait until the whole publication has succeeded."""
+        return f"{self.root}/_outgoing"
 
-    def _retire(self, outgoing: MonthlyTable) -> None:
-        if self._files.exists(outgoing.root):
-            self._files.move(outgoing.root, f"{self.root}/_retired/{unique_name()}")
+    def _swap_in(self, folders: Mapping[Period, str]) -> None:
+        present = set(self._months_under(self.root))
+        for period, folder in sorted(folders.items()):
+            if period in present:
+                self._files.move(self.folder(period), _month_folder(self._outgoing, period))
+            self._files.move(folder, self.folder(period))
+        self._retire_outgoing()
 
-    def _sibling(self, root: str) -> MonthlyTable:
-        return MonthlyTable(self.spark, root, self.schema, self.sort_by)
+    def _retire_outgoing(self) -> None:
+        if self._files.exists(self._outgoing):
+            self._files.move(self._outgoing, f"{self.root}/_retired/{unique_name()}")
 
-    def _month_folders(self) -> list[Period]:
-        matches = (_MONTH_FOLDER.search(entry.path) for entry in self._files.glob(f"{self.root}/year=*/month=*"))
+    def _months_under(self, root: str) -> list[Period]:
+        matches = (_MONTH_FOLDER.search(entry.path) for entry in self._files.glob(f"{root}/year=*/month=*"))
         return sorted(Period(int(match[1]), int(match[2])) for match in matches if match)
 
     def _write_empty(self, period: Period) -> None:
@@ -157,3 +185,7 @@ class MonthlyTable:
         small_table(self.spark, [], self.schema).write.options(**PARQUET_OPTIONS).parquet(folder)
         (file,) = self._files.glob(f"{folder}/{DATA_FILES}")
         self._files.move(file.path, f"{folder}/{EMPTY_MONTH_FILE}")
+
+
+def _month_folder(root: str, period: Period) -> str:
+    return f"{root}/year={period.year}/month={period.month}"

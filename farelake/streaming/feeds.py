@@ -7,11 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from farelake.functions.periods import periods_in
-from farelake.operators.joins import join_null_safe
+from farelake.operators.bags import rows_not_in
 from farelake.sources.filesystem import FileSystem
 from farelake.sources.monthly_table import regroup_by_month
-from farelake.sources.workspace import cached
 from farelake.streaming.base import StreamJob
 from farelake.trips.datasets import Lake
 
@@ -28,14 +26,18 @@ class LakeIngest(StreamJob):
 
     @cached_property
     def stream_id(self) -> str:
-        """The id that Spark keeps across restarts. With a new checkpoint, batch ids begin again under a new one."""
+        """The id that Spark keeps across restarts."""
         return json.loads(FileSystem(self.spark, self.folder).read_text(f"{self.checkpoint_folder}/metadata"))["id"]
 
+    def token(self, batch_id: int) -> str:
+        """What tells a batch from all others, including those of an earlier checkpoint with the same number."""
+        return f"{self.stream_id}-{batch_id}"
+
     def stream(self) -> DataFrame:
         return self.landing.trips()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.lake.trip_table.append_once(regroup_by_month(batch), f"{self.stream_id}-{batch_id}")
+        self.lake.trip_table.append_once(regroup_by_month(batch), self.token(batch_id))
 
     def result(self) -> DataFrame:
         return self.lake.trips()
@@ -49,7 +51,12 @@ class DistinctTrips(LakeIngest):
     """
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.lake.trip_table.recover()
-        with cached(batch):
-            stored = self.lake.trips(periods_in(batch))
-            super().apply(join_null_safe(batch.distinct(), stored, batch.columns, "left_anti"), batch_id)
+        table, token = self.lake.trip_table, self.token(batch_id)
+        if table.finish_append(token):
+            return
+        # Staging first reveals the batch's months without a second pass over it.
+        with table.stage(regroup_by_month(batch.distinct())) as arrived:
+            if begun := sorted(set(arrived.periods()) & set(table.periods())):
+                table.append_once(regroup_by_month(rows_not_in(arrived.read(), table.read(begun))), token)
+            else:
+                table.append(arrived, token)

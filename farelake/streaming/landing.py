@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.periods import Period
 from farelake.trips.datasets import Delivery, from_periods
-from farelake.trips.schema import ERA_COLUMNS
+from farelake.trips.schema import ERA_COLUMNS, ERA_MONTHS
 
 # By default Spark ignores a file that is a week older than the newest it has seen, as a copied backfill can be.
 _MAX_FILE_AGE = "36500d"
 
 
 class Landing(Delivery):
-    """A folder in which Parquet files arrive, each in the subfolder of its schema era: v1, v2 or v3.
+    """A folder in which Parquet files arrive. What a batch `Delivery` offers is here a streaming DataFrame.
 
-    A file's rows belong to the month in its name, or to the one in their `source_file` column if it has
-    that. Files must appear complete, for instance by being renamed into place; other endings are ignored.
-    Everything a batch `Delivery` offers is available here as a streaming DataFrame.
+    There is one stream per schema era (v1, v2, v3), and it takes its files from three places: the monthly
+    files of that era directly in the folder, the era's raw table, and the subfolder named after the era,
+    which suits redeliveries. A file's rows belong to the month in its name, or to the one in their
+    `source_file` column if it has that. Files must appear complete, for instance by being renamed into
+    place; other endings are ignored.
+
+    The files of `paused` eras wait for a later start. A job can so go live on recent data and take up
+    the history when the cluster has room.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, files_per_batch: int | None = None, paused: Collection[str] = ()
+    ):
+        if unknown := set(paused) - ERA_COLUMNS.keys():
+            raise ValueError(f"unknown eras: {', '.join(sorted(unknown))}")
         super().__init__(spark, folder)
         self.files_per_batch = files_per_batch
-
-    def era_folder(self, era: str) -> str:
-        return f"{self.folder}/{era}"
+        self.paused = frozenset(paused)
 
     def sources(self, periods: Sequence[Period] | None = None) -> list[DataFrame]:
         streams = [self._era_stream(era) for era in ERA_COLUMNS]
@@ -41,6 +48,10 @@ class Landing(Delivery):
         )
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        self._files.make_folder(self.era_folder(era))
-        arrivals = reader.parquet(self.era_folder(era))
+        arrivals = reader.parquet(self._era_pattern(era))
         return arrivals.selectExpr("coalesce(source_file, _metadata.file_name) AS source_file", *columns)
+
+    def _era_pattern(self, era: str) -> str:
+        """A checkpoint fixes the number of streams, so a paused era keeps its own and looks where nothing is."""
+        places = [f"yellow_tripdata_{ERA_MONTHS[era]}.parquet", f"raw_trips_{era}.parquet", era]
+        return f"{self.folder}/{{{'_paused' if era in self.paused else ','.join(places)}}}"

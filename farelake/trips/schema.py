@@ -82,6 +82,13 @@ _THIRD_ERA = _SECOND_ERA | {"cbd_congestion_fee": "double"}
 
 ERA_COLUMNS = {"v1": _FIRST_ERA, "v2": _SECOND_ERA, "v3": _THIRD_ERA}
 
+# The months of each era as a glob over YYYY-MM.
+ERA_MONTHS = {
+    "v1": "{20[01]?-??,202[0-2]-??,2023-01}",
+    "v2": "{2023-0[2-9],2023-1?,2024-??}",
+    "v3": "{202[5-9],20[3-9]?}-??",
+}
+
 # Every source column in a type that holds the values of all eras unchanged.
 RAW_FIELDS = tuple(
     Field(name, data_type, required=False)
@@ -123,8 +130,9 @@ CODE_LABELS = {
 SOURCE_FILE_FORMAT = "yellow_tripdata_%04d-%02d.parquet"
 SOURCE_FILE_PATTERN = r"^yellow_tripdata_(\d{4})-(0[1-9]|1[0-2])\."
 
-# SQL for the first day of the month that the column `source_file` names.
-FILE_MONTH_SQL = "CAST(substring(source_file, 17, 7) AS DATE)"
+# SQL for the first day of the month that the column `source_file` names. It runs for every source row, so
+# the month is cut from the name's bytes, which spares decoding the characters before it.
+FILE_MONTH_SQL = "date(string(substring(binary(source_file), 17, 7)))"
 FILE_PERIOD_SQL = (f"year({FILE_MONTH_SQL}) AS year", f"month({FILE_MONTH_SQL}) AS month")
 
 

@@ -1,7 +1,9 @@
 """Streaming jobs must reach the same result however the files are batched, ordered, interrupted or replayed."""
 
+import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,8 +11,8 @@ from farelake.lake.maintenance import compact
 from farelake.streaming.feeds import DistinctTrips, LakeIngest
 from farelake.streaming.landing import Landing
 from farelake.streaming.monitors import AirportRevenue, DemandSpells, HourlyBoroughDemand, QualityCounters, ZoneTotals
-from farelake.trips.schema import PICKUP
-from tests.support import at, bag, data_files, ride, write_month, write_zone_list
+from farelake.trips.schema import ERA_COLUMNS, PICKUP
+from tests.support import assert_same_table, at, bag, data_files, ride, run_stored_sql, write_month, write_zone_list
 
 
 def march(clock: str):
@@ -82,6 +84,16 @@ EXPECTED = {
     ],
 }
 
+STATED_IN = {
+    LakeIngest: ("farelake.lake", "build_trip_lake"),
+    DistinctTrips: ("farelake.streaming", "stream_distinct_trips"),
+    QualityCounters: ("farelake.streaming", "stream_quality_counters"),
+    HourlyBoroughDemand: ("farelake.streaming", "stream_hourly_borough_demand"),
+    AirportRevenue: ("farelake.streaming", "stream_airport_sliding_revenue"),
+    ZoneTotals: ("farelake.streaming", "stream_zone_totals_upsert"),
+    DemandSpells: ("farelake.streaming", "stream_zone_demand_spells"),
+}
+
 every_job = pytest.mark.parametrize("job_type", EXPECTED, ids=lambda job_type: job_type.__name__)
 
 
@@ -90,8 +102,8 @@ def landing(tmp_path):
     return write_zone_list(tmp_path / "landing").parent
 
 
-def new_job(job_type, spark, landing, files_per_batch=None):
-    return job_type(Landing(spark, landing, files_per_batch), landing.parent / "output")
+def new_job(job_type, spark, landing, **options):
+    return job_type(Landing(spark, landing, **options), landing.parent / "output")
 
 
 def outcome(job):
@@ -132,6 +144,48 @@ def test_files_may_arrive_in_reverse_and_one_per_batch(spark, landing, job_type)
     assert outcome(job) == EXPECTED[job_type]
 
 
+@every_job
+def test_rows_dealt_at_random_into_two_runs_give_the_batch_result(spark, awkward_dir, landing, job_type):
+    pq.write_table(pq.read_table(f"{awkward_dir}/zone_lookup.parquet"), landing / "zone_lookup.parquet")
+    for run in range(2):
+        for era in ERA_COLUMNS:
+            rows, pick = pq.read_table(f"{awkward_dir}/raw_trips_{era}.parquet"), random.Random(era)
+            (landing / era).mkdir(exist_ok=True)
+            dealt = rows.filter([pick.randrange(2) == run for _ in range(rows.num_rows)])
+            pq.write_table(dealt, landing / era / f"run-{run}.parquet")
+        job = new_job(job_type, spark, landing)
+        job.catch_up()
+    assert_same_table(job.result(), run_stored_sql(*STATED_IN[job_type], awkward_dir))
+
+
+def test_monthly_files_in_the_folder_itself_are_read_with_the_schema_of_their_month(spark, landing):
+    eras = {"2019-01": "v1", "2023-01": "v1", "2023-02": "v2", "2023-10": "v2", "2024-12": "v2", "2031-01": "v3"}
+    for month, era in eras.items():
+        write_month(landing, month, [ride(f"{month}-02", cbd_congestion_fee=0.75)], era=era)
+    job = new_job(LakeIngest, spark, landing)
+    job.catch_up()
+    assert bag(job.result(), PICKUP, "cbd_congestion_fee") == [
+        (at(f"{month}-02"), 0.75 if era == "v3" else None) for month, era in eras.items()
+    ]
+
+
+def test_a_paused_era_waits_but_its_unfinished_batch_is_completed(spark, landing):
+    class Crashing(LakeIngest):
+        def apply(self, batch, batch_id):
+            raise RuntimeError("killed before the batch was stored")
+
+    write_month(landing, "2019-01", [ride("2019-01-02")])
+    with pytest.raises(StreamingQueryException, match="killed before"):
+        new_job(Crashing, spark, landing).catch_up()
+    write_month(landing, "2020-01", [ride("2020-01-02")])
+    write_month(landing, "2025-01", [ride("2025-01-02")], era="v3")
+
+    for paused, years in ((["v1"], [2019, 2025]), ([], [2019, 2020, 2025])):
+        job = new_job(LakeIngest, spark, landing, paused=paused)
+        job.catch_up()
+        assert bag(job.result(), "year") == [(year,) for year in years]
+
+
 def test_a_file_delivered_twice_adds_no_distinct_trip(spark, landing):
     job = new_job(DistinctTrips, spark, landing)
     write_month(landing / "v1", "2024-03", FIRST_FILE * 3)
