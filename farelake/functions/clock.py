@@ -41,6 +41,12 @@ def as_text(moment: str) -> Column:
     return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
+def as_full_text(moment: Column) -> Column:
+    """'YYYY-MM-DD HH:MM:SS.ffffff', always with six decimals."""
+    text = moment.cast("string")
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+
+
 def parse_whole_seconds(text: str) -> Column:
     """Text of exactly the form 'YYYY-MM-DD HH:MM:SS' as a timestamp; anything else becomes null."""
     column = F.col(text)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.money import exact_sum
 from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, periods_in
+from farelake.operators.ordering import descents_by_file
 from farelake.plans.revenue import trips_and_revenue
 from farelake.profiling.layout import month_layout, table_chunks
 from farelake.sources.monthly_table import ROW_GROUP_ROWS, MonthlyTable, regroup_by_month
-from farelake.sources.workspace import materialize
+from farelake.sources.workspace import materialize, small_table
 from farelake.trips.datasets import Lake
 from farelake.trips.rules import Limits, flag_state, suspect_sql
 from farelake.trips.schema import PICKUP
@@ -20,6 +20,11 @@ from farelake.trips.schema import PICKUP
 # From this size on, every day of a month fills row groups of its own.
 DAILY_FILES_FROM_ROWS = 31 * ROW_GROUP_ROWS
 
+COMPACTION_SCHEMA = """
+    year int, month int, trips bigint, revenue double,
+    out_of_order_rows bigint, groups_before bigint, groups_after bigint
+"""
+
 
 class RewriteMismatch(RuntimeError):
     """A rewrite would have added, lost or changed rows, and was not published."""
@@ -42,6 +47,8 @@ def compact(lake: Lake, periods: Sequence[Period] | None = None) -> DataFrame:
     before = materialize(layout if periods is None else layout.where(in_periods(periods)))
     sizes = {Period(year, month): rows for year, month, rows in before.select(*PERIOD_COLUMNS, "num_rows").collect()}
     chosen = sorted(sizes)
+    if not chosen:
+        return small_table(lake.spark, [], COMPACTION_SCHEMA)
     by_day = in_periods(period for period in chosen if sizes[period] >= DAILY_FILES_FROM_ROWS)
     regrouped = regroup_by_month(table.read(chosen), within_month=F.when(by_day, F.dayofmonth(PICKUP)))
     rewrite(table, chosen, regrouped)
@@ -55,15 +62,9 @@ def compact(lake: Lake, periods: Sequence[Period] | None = None) -> DataFrame:
 
 def sort_order_audit(stored_trips: DataFrame) -> DataFrame:
     """Per month: trips, revenue, and the rows picked up earlier than the row before them in their file."""
-    positioned = stored_trips.selectExpr(
-        *PERIOD_COLUMNS, PICKUP, "total_amount", "xxhash64(_metadata.file_path) AS file", "_metadata.row_index AS position"
-    )
-    previous = F.lag(PICKUP).over(Window.partitionBy(*PERIOD_COLUMNS, "file").orderBy("position"))
-    return positioned.withColumn("early", F.col(PICKUP) < previous).groupBy(PERIOD_COLUMNS).agg(
-        F.count("*").alias("trips"),
-        exact_sum("total_amount").alias("revenue"),
-        F.count_if("early").alias("out_of_order_rows"),
-    )
+    files = descents_by_file(stored_trips, PICKUP, *PERIOD_COLUMNS)
+    disorder = files.groupBy(PERIOD_COLUMNS).agg(F.sum("descents").alias("out_of_order_rows"))
+    return trips_and_revenue(stored_trips, PERIOD_COLUMNS).join(disorder, PERIOD_COLUMNS)
 
 
 def reflag(lake: Lake, limits: Limits) -> DataFrame:

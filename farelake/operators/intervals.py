@@ -4,48 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import day_of, each_day, slot_of
 
+# The stretch of a day that one task sweeps.
+SWEEP_MINUTES = 15
+
 
 def daily_peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Per `day`, the most intervals [start, end) open at one instant as `peak`, and its first time `peak_at`.
 
     Intervals are cut at midnight, so every day starts from zero. The running count is taken in two levels,
-    inside each minute and then across the day's 1,440 minutes, so no task sorts a whole day.
+    inside each quarter of an hour and then across those, so no task sorts a whole day.
     """
+    changes = _net_changes(intervals, start, end).withColumn("slot", slot_of("moment", SWEEP_MINUTES))
+    in_slot = Window.partitionBy("slot").orderBy("moment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slots = (
+        changes.withColumn("rise", F.sum("step").over(in_slot))
+        .groupBy("slot")
+        .agg(F.sum("step").alias("net"), *_first_maximum("rise", "moment"))
+        .withColumn("day", day_of("moment"))
+    )
+    open_before = F.sum("net").over(Window.partitionBy("day").orderBy("slot")) - F.col("net")
+    peaks = slots.select("day", (open_before + F.col("rise")).alias("peak"), F.col("moment").alias("peak_at"))
+    return peaks.groupBy("day").agg(*_first_maximum("peak", "peak_at")).where("peak > 0")
+
+
+def _net_changes(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """The `step` by which the number of open intervals changes at each `moment`, counted anew every day."""
     pieces = intervals.where(F.col(start) < F.col(end)).select(
         start, end, each_day(day_of(start), day_of(end)).alias("day")
     )
-    steps = pieces.selectExpr(
-        "day",
-        f"""inline(array(
-            named_struct('moment', greatest(`{start}`, CAST(day AS TIMESTAMP_NTZ)), 'step', 1),
-            named_struct('moment', `{end}`, 'step', -1)
-        ))""",
-    ).where(day_of("moment") == F.col("day"))
-    changes = steps.groupBy("moment").agg(F.sum("step").alias("step")).withColumn("minute", slot_of("moment", 1))
+    opening = f"greatest(`{start}`, CAST(day AS TIMESTAMP_NTZ))"
+    closing = f"if(date(`{end}`) = day, `{end}`, NULL)"
+    steps = pieces.selectExpr(f"stack(2, {opening}, 1, {closing}, -1) AS (moment, step)")
+    return steps.where("moment IS NOT NULL").groupBy("moment").agg(F.sum("step").alias("step"))
 
-    in_minute = Window.partitionBy("minute").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
-    whole_minute = in_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    minutes = (
-        changes.withColumn("rise", F.sum("step").over(in_minute))
-        .withColumn("top_rise", F.max("rise").over(whole_minute))
-        .groupBy("minute", "top_rise")
-        .agg(F.sum("step").alias("net"), F.expr("min(moment) FILTER (WHERE rise = top_rise) AS peak_at"))
-        .withColumn("day", day_of("peak_at"))
-    )
 
-    in_day = Window.partitionBy("day")
-    open_before = F.sum("net").over(in_day.orderBy("minute")) - F.col("net")
-    return (
-        minutes.withColumn("peak", open_before + F.col("top_rise"))
-        .withColumn("place", F.row_number().over(in_day.orderBy(F.desc("peak"), "peak_at")))
-        .where("place = 1 AND peak > 0")
-        .select("day", "peak", "peak_at")
-    )
+def _first_maximum(value: str, moment: str) -> list[Column]:
+    """Aggregates for a group's greatest `value` and the earliest `moment` that has it."""
+    best = F.min(F.struct((-F.col(value)).alias("negated"), moment))
+    return [(-best["negated"]).alias(value), best[moment].alias(moment)]
 
 
 def merge_runs(

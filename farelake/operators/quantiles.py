@@ -1,4 +1,8 @@
-"""Exact quantiles that never gather a group's rows."""
+"""Exact quantiles that never gather a group's rows.
+
+Rows are first counted per distinct value, which spreads even a dominant group over all tasks. Only that
+histogram is sorted, so the values should be discrete, like cents or seconds.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,27 @@ from pyspark.sql import functions as F
 MEDIAN = Fraction(1, 2)
 
 
+def cumulative_histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, sums: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Per group and non-null value: its `value_rows`, the `rows_up_to` and including it, and all `group_rows`.
+
+    `sums` are further totals to take per value in the same pass.
+    """
+    totals = [F.sum(term).alias(name) for name, term in (sums or {}).items()]
+    histogram = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("value_rows"), *totals)
+    so_far = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = F.sum("value_rows")
+    return histogram.withColumns({"rows_up_to": counted.over(so_far), "group_rows": counted.over(whole_group)})
+
+
+def quantile(value: str, level: Fraction) -> Column:
+    """The aggregate over a group's `cumulative_histogram` that gives the value at position ceil(level * n)."""
+    reached = f"rows_up_to * {level.denominator} >= group_rows * {level.numerator}"
+    return F.expr(f"min(`{value}`) FILTER (WHERE {reached})")
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -19,27 +44,10 @@ def exact_quantiles(
     count_as: str,
     sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Per group: the number n of non-null values and, for each level, the value at position ceil(level * n).
-
-    Rows are first counted per distinct value, which spreads even a dominant group over all tasks. Only that
-    histogram is sorted, so `value` should be discrete, like cents or seconds. `sums` are further totals to
-    take in the same pass.
-    """
-    sums = sums or {}
-    histogram = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_rows"), *(F.sum(term).alias(name) for name, term in sums.items()))
-    )
-    group = Window.partitionBy(*keys).orderBy(value)
-    ranked = histogram.withColumns({
-        "_reached": F.sum("_rows").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "_size": F.sum("_rows").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    })
-    quantiles = [
-        F.expr(f"min(`{value}`) FILTER (WHERE _reached * {level.denominator} >= _size * {level.numerator})").alias(name)
-        for name, level in levels.items()
-    ]
-    return ranked.groupBy(*keys).agg(
-        F.sum("_rows").alias(count_as), *quantiles, *(F.sum(name).alias(name) for name in sums)
+    """Per group: the number of non-null values, their quantile at each of the `levels`, and the `sums`."""
+    groups = cumulative_histogram(rows, keys, value, sums).groupBy(*keys)
+    return groups.agg(
+        F.sum("value_rows").alias(count_as),
+        *(quantile(value, level).alias(name) for name, level in levels.items()),
+        *(F.sum(name).alias(name) for name in sums or ()),
     )

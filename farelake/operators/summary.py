@@ -1,105 +1,115 @@
-"""A statistical profile of every column of a table, from one scan and mergeable sketches."""
+"""A statistical profile of every column of a table, reading each column once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, TimestampNTZType
+from pyspark.sql.types import DataType, NumericType, TimestampNTZType
+
+from farelake.functions import clock
+from farelake.functions.money import percent
+from farelake.operators.conform import Field, conform, union_all
+from farelake.operators.quantiles import MEDIAN, cumulative_histogram, quantile
+
+QUARTILES = {"q25": Fraction(1, 4), "q50": MEDIAN, "q75": Fraction(3, 4)}
 
-# 2^14 registers count distinct values to about 0.8%; this many retained values rank to about 0.15%.
+# 2^14 registers count distinct values to about 0.8%.
 DISTINCT_SKETCH_BITS = 14
-QUANTILE_SKETCH_SIZE = 2048
-QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 # Sketches are merged in two steps, so that no task receives one from every input split.
 SPLITS_PER_SHARD = 256
 
+_COUNTS = {"column_name": "string", "row_count": "bigint", "filled": "bigint"}
+_FIGURES = {
+    "min_number": "double",
+    "max_number": "double",
+    "min_text": "string",
+    "max_text": "string",
+    "mean": "double",
+    "stddev": "double",
+    "approx_distinct": "bigint",
+    **dict.fromkeys(QUARTILES, "double"),
+}
+
 
 def summarize(rows: DataFrame) -> DataFrame:
     """One row per column: type, null share, range, mean, sample deviation, distinct values and quartiles.
 
-    Numbers get `min_number` and `max_number`; other types get `min_text` and `max_text`. Distinct counts
-    and quartiles are estimates. Unlike `DataFrame.summary` this covers timestamps and booleans too.
+    Unlike `DataFrame.summary` this covers timestamps and booleans too. Numbers are expected to repeat, as
+    amounts, codes and ids do, and all their figures are exact. Other types get `min_text`, `max_text` and
+    an estimate of their distinct values.
     """
-    fields = rows.schema.fields
-    numbered = rows.toDF(*(f"_{position}" for position in range(len(fields))))
-    profiles = ", ".join(_shard_profile(f"_{position}", field) for position, field in enumerate(fields))
-    shards = (
-        numbered.withColumn("shard", F.floor(F.spark_partition_id() / SPLITS_PER_SHARD))
-        .groupBy("shard")
-        .agg(F.expr(f"array({profiles}) AS profiles"))
-        .selectExpr("inline(profiles)")
-    )
-    # An ungrouped aggregate of no rows is still one row, which lists the columns of an empty table too.
-    blanks = numbered.limit(0).selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
-    return _merge_shards(shards.unionByName(blanks))
-
-
-def _shard_profile(column: str, field: StructField) -> str:
-    numeric = isinstance(field.dataType, NumericType)
-    number = f"double({column})"
-    figures = {
-        "min_number": f"min({number})",
-        "max_number": f"max({number})",
-        "shard_mean": f"avg({number})",
-        "shard_variance": f"var_pop({number})",
-        "quantiles": f"if(count({column}) > 0, kll_sketch_agg_double({number}, {QUANTILE_SKETCH_SIZE}), NULL)",
-    }
-    blank_figures = dict.fromkeys(figures, "double(NULL)") | {"quantiles": "binary(NULL)"}
-    texts = {"min_text": _text(f"min({column})", field), "max_text": _text(f"max({column})", field)}
-    name = field.name.replace("\\", "\\\\").replace("'", "\\'")
-    members = {
-        "column_name": f"'{name}'",
-        "column_type": f"'{field.dataType.simpleString()}'",
-        "shard_rows": "count(*)",
-        "filled": f"count({column})",
-        "distincts": f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {DISTINCT_SKETCH_BITS})",
-        **(figures if numeric else blank_figures),
-        **(dict.fromkeys(texts, "string(NULL)") if numeric else texts),
-    }
-    return f"struct({', '.join(f'{value} AS {member}' for member, value in members.items())})"
-
-
-def _text(value: str, field: StructField) -> str:
-    text = f"string({value})"
-    if isinstance(field.dataType, TimestampNTZType):
-        return f"rpad(rpad({text}, greatest(length({text}), 20), '.'), 26, '0')"
-    return text
-
-
-def _merge_shards(shards: DataFrame) -> DataFrame:
-    column = Window.partitionBy("column_name")
-    mean = F.try_divide(F.sum(F.expr("shard_mean * filled")).over(column), F.sum("filled").over(column))
-    merged = (
-        shards.withColumn("mean", mean)
-        .groupBy("column_name", "column_type")
-        .agg(
-            F.sum("shard_rows").alias("row_count"),
-            F.sum("filled").alias("filled"),
-            F.min("min_number").alias("min_number"),
-            F.max("max_number").alias("max_number"),
-            F.min("min_text").alias("min_text"),
-            F.max("max_text").alias("max_text"),
-            F.max("mean").alias("mean"),
-            F.expr("sum(filled * (shard_variance + pow(shard_mean - mean, 2))) AS squares"),
-            F.hll_sketch_estimate(F.hll_union_agg("distincts")).alias("approx_distinct"),
-            F.kll_merge_agg_double("quantiles", QUANTILE_SKETCH_SIZE).alias("quantiles"),
-        )
-    )
-    return merged.selectExpr(
+    types = dict(enumerate(field.dataType for field in rows.schema))
+    numbered = rows.toDF(*map(_column_at, types))
+    # An ungrouped count has a row even when the table has none, so every column is listed.
+    listed = rows.agg(F.count("*").alias("row_count")).select("row_count", F.posexplode(F.lit(rows.columns)))
+    parts = [listed.toDF("row_count", "position", "column_name")]
+    if numbers := [position for position, data_type in types.items() if isinstance(data_type, NumericType)]:
+        parts.append(_number_figures(numbered, numbers))
+    if others := {position: data_type for position, data_type in types.items() if position not in numbers}:
+        parts.append(_other_figures(numbered, others))
+
+    fields = [Field(name, data_type, required=False) for name, data_type in (_COUNTS | _FIGURES).items()]
+    columns = union_all(conform(part, fields, carry=["position"]) for part in parts).groupBy("position")
+    profile = columns.agg(*(F.expr(f"max({field.name}) AS {field.name}") for field in fields))
+    return profile.fillna(0, ["filled", "approx_distinct"]).select(
         "column_name",
-        "column_type",
+        F.lit([data_type.simpleString() for data_type in types.values()])[F.col("position")].alias("column_type"),
         "row_count",
-        "try_divide(100D * (row_count - filled), row_count) AS null_pct",
-        "min_number",
-        "max_number",
-        "min_text",
-        "max_text",
-        "mean",
-        "if(filled > 1, sqrt(squares / (filled - 1)), NULL) AS stddev",
-        "approx_distinct",
-        *(
-            f"if(mean IS NULL, NULL, kll_sketch_get_quantile_double(quantiles, {level}D)) AS {name}"
-            for name, level in QUARTILES.items()
-        ),
+        percent(F.col("row_count") - F.col("filled"), F.col("row_count")).alias("null_pct"),
+        *_FIGURES,
+    )
+
+
+def _column_at(position: int) -> str:
+    """A plain name for a column, whose own may hold dots or clash with a figure's."""
+    return f"_{position}"
+
+
+def _number_figures(rows: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """Counting the rows per value is one hash lookup in generated code, a fraction of what a sketch costs."""
+    numbers = ", ".join(f"double({_column_at(position)})" for position in positions)
+    values = rows.selectExpr(f"posexplode(array({numbers})) AS (column, value)")
+    histogram = cumulative_histogram(values, ["column"], "value")
+    mean = F.sum(F.col("value") * F.col("value_rows")).over(Window.partitionBy("column")) / F.col("group_rows")
+    squares = F.sum(F.col("value_rows") * F.pow(F.col("value") - F.col("centre"), 2))
+    columns = histogram.withColumn("centre", mean).groupBy("column")
+    return columns.agg(
+        F.lit(list(positions))[F.col("column")].alias("position"),
+        F.sum("value_rows").alias("filled"),
+        F.min("value").alias("min_number"),
+        F.max("value").alias("max_number"),
+        F.max("centre").alias("mean"),
+        F.sqrt(F.try_divide(squares, F.sum("value_rows") - 1)).alias("stddev"),
+        F.count("*").alias("approx_distinct"),
+        *(quantile("value", level).alias(name) for name, level in QUARTILES.items()),
+    )
+
+
+def _other_figures(rows: DataFrame, types: Mapping[int, DataType]) -> DataFrame:
+    profiles = F.array(*(_shard_profile(position, data_type) for position, data_type in types.items()))
+    shards = rows.withColumn("shard", F.floor(F.spark_partition_id() / SPLITS_PER_SHARD)).groupBy("shard")
+    columns = shards.agg(profiles.alias("profiles")).select(F.inline("profiles")).groupBy("position")
+    return columns.agg(
+        F.sum("filled").alias("filled"),
+        F.min("min_text").alias("min_text"),
+        F.max("max_text").alias("max_text"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+    )
+
+
+def _shard_profile(position: int, data_type: DataType) -> Column:
+    def as_text(value: Column) -> Column:
+        return clock.as_full_text(value) if isinstance(data_type, TimestampNTZType) else value.cast("string")
+
+    column = _column_at(position)
+    return F.struct(
+        F.lit(position).alias("position"),
+        F.count(column).alias("filled"),
+        as_text(F.min(column)).alias("min_text"),
+        as_text(F.max(column)).alias("max_text"),
+        F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), DISTINCT_SKETCH_BITS).alias("sketch"),
     )

@@ -12,6 +12,7 @@ from farelake.functions.clock import day_of
 from farelake.functions.money import cents, exact_sum, from_cents, sum_or_zero
 from farelake.functions.periods import PERIOD_COLUMNS
 from farelake.operators.conform import Field
+from farelake.plans.demand import count_trips
 from farelake.trips.dimensions import with_zone, zones_named
 from farelake.trips.rules import DEFAULT_LIMITS, Limits, flag_rules
 from farelake.trips.schema import CASH, DISTRICT_FEE_START, DROPOFF, FEE_AIRPORTS, PICKUP, ROUTE
@@ -33,12 +34,18 @@ CHARGES = (
 def worst_suspects(trips: DataFrame, top: int, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each month's `top` suspect trips by distance and total, with the first rule that each breaks.
 
-    Spark cuts every task's rows to `top` per month before the shuffle, so a bad month burdens no one task.
+    Equal readings are counted first, and both the list and the month's total come from those counts, so the
+    trips are scanned once. Spark cuts every task's counts to `top` per month before it ranks them.
     """
-    suspects = trips.where("is_suspect").select(*PERIOD_COLUMNS, "trip_distance", "total_amount")
+    readings = count_trips(trips.where("is_suspect"), *PERIOD_COLUMNS, "trip_distance", "total_amount")
     worst_first = Window.partitionBy(PERIOD_COLUMNS).orderBy(F.desc("trip_distance"), F.desc("total_amount"))
-    listed = suspects.withColumn("place", F.row_number().over(worst_first)).where(F.col("place") <= top)
-    totals = suspects.groupBy(PERIOD_COLUMNS).agg(F.count("*").alias("period_suspects"))
+
+    def leading(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("place", F.row_number().over(worst_first)).where(F.col("place") <= top)
+
+    each_trip = F.explode(F.sequence(F.lit(1), F.least("trips", F.lit(top))))
+    listed = leading(leading(readings).withColumn("copy", each_trip))
+    totals = readings.groupBy(PERIOD_COLUMNS).agg(F.sum("trips").alias("period_suspects"))
     reason = F.coalesce(*(F.when(F.expr(rule.condition), rule.name) for rule in flag_rules(limits)))
     return listed.join(totals, PERIOD_COLUMNS).select(
         *PERIOD_COLUMNS, "place", "trip_distance", "total_amount", reason.alias("reason"), "period_suspects"

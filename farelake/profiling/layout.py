@@ -22,9 +22,11 @@ class Scan(NamedTuple):
     columns: Sequence[str]
     periods: Sequence[Period] | None = None
 
-    def needs_chunk(self) -> Column:
-        wanted = F.col("column_name").isin(*self.columns)
-        return wanted if self.periods is None else wanted & in_periods(self.periods)
+    def needs_column(self) -> Column:
+        return F.col("column_name").isin(*self.columns)
+
+    def needs_period(self) -> Column:
+        return F.lit(True) if self.periods is None else in_periods(self.periods)
 
 
 def finished(files: DataFrame) -> DataFrame:
@@ -91,20 +93,22 @@ def column_storage(chunks: DataFrame) -> DataFrame:
 
 def scan_cost(chunks: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
     """Files, chunks and bytes that each named scan would read in each feed. Folder names cost nothing."""
-    located = finished(chunks).select("*", *folder_period("file_path"))
     costs = [
         F.struct(
             F.lit(name).alias("report"),
-            F.count_if(scan.needs_chunk()).alias("file_chunks"),
-            sum_or_zero(F.when(scan.needs_chunk(), F.col("compressed_bytes"))).alias("file_bytes"),
+            F.count_if(scan.needs_column()).alias("file_chunks"),
+            F.sum(F.when(scan.needs_column(), F.col("compressed_bytes"))).alias("file_bytes"),
         )
         for name, scan in scans.items()
     ]
-    files = located.groupBy("feed", "file_path").agg(F.array(*costs).alias("costs")).select("feed", F.inline("costs"))
-    return files.groupBy("feed", "report").agg(
-        F.count_if(F.col("file_chunks") > 0).alias("files"),
-        F.sum("file_chunks").alias("chunks"),
-        F.sum("file_bytes").alias("bytes_read"),
+    files = finished(chunks).groupBy("feed", "file_path").agg(F.array(*costs).alias("costs"))
+    located = files.select("feed", "costs", *folder_period("file_path")).select("*", F.inline("costs"))
+    in_scope = F.coalesce(*(F.when(F.col("report") == name, scan.needs_period()) for name, scan in scans.items()))
+    opened = in_scope & (F.col("file_chunks") > 0)
+    return located.groupBy("feed", "report").agg(
+        F.count_if(opened).alias("files"),
+        sum_or_zero(F.when(opened, F.col("file_chunks"))).alias("chunks"),
+        sum_or_zero(F.when(opened, F.col("file_bytes"))).alias("bytes_read"),
     )
 
 

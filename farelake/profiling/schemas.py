@@ -27,9 +27,8 @@ def columns_alike(fields: DataFrame) -> DataFrame:
 
 def drift_census(fields: DataFrame) -> DataFrame:
     """Files and feeds per spelling and physical type. A column with several such variants is drifting."""
-    variants = leaf_columns(fields).groupBy(VARIANT).agg(
-        F.count_distinct("file_path").alias("files"), F.count_distinct("feed").alias("feeds")
-    )
+    by_feed = leaf_columns(fields).groupBy("feed", *VARIANT).agg(F.count_distinct("file_path").alias("files"))
+    variants = by_feed.groupBy(VARIANT).agg(F.sum("files").alias("files"), F.count("feed").alias("feeds"))
     drifting = F.count("*").over(Window.partitionBy(F.lower("field_name"))) > 1
     return variants.withColumn("drifting", drifting).orderBy("field_name", F.desc("files"), "physical_type")
 
@@ -90,21 +89,19 @@ def check_columns(fields: DataFrame) -> DataFrame:
 
     Names are compared in lower case, and listed in order with commas between them.
     """
-    key = F.when(F.col("num_children").isNull(), F.lower("field_name"))
-    names = fields.groupBy("file_path", key.alias("name")).agg(F.count("*").alias("occurrences"))
-    files = names.groupBy("file_path").agg(
-        F.collect_set("name").alias("names"), F.expr("collect_set(name) FILTER (WHERE occurrences > 1) AS repeated")
-    )
+    name = F.when(F.col("num_children").isNull(), F.lower("field_name"))
+    files = fields.groupBy("file_path").agg(F.sort_array(F.collect_list(name)).alias("names"))
+    repeated = F.filter("names", lambda current, position: current == F.get("names", position - 1))
 
-    def listed(values: Column | str) -> Column:
-        return F.array_join(F.sort_array(values), ",")
+    def listed(values: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
     missing = F.array_except(F.lit(REQUIRED_NAMES), "names")
     return files.select(
         "file_path",
         listed(missing).alias("missing_columns"),
         listed(F.array_except("names", F.lit(KNOWN_NAMES))).alias("unknown_columns"),
-        listed("repeated").alias("ambiguous_columns"),
+        listed(repeated).alias("ambiguous_columns"),
         F.array_contains("names", "cbd_congestion_fee").alias("has_cbd_fee"),
         (F.size(missing) == 0).alias("complete"),
     )
