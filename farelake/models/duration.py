@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.models.cells import fit_cells, log_band
+from farelake.models.additive import fit_additive, log_band
 from farelake.sources.workspace import materialize
 from farelake.trips.rules import CREDIBLE_SECONDS
 from farelake.trips.schema import PICKUP
@@ -26,21 +26,20 @@ def predict_durations(training: DataFrame, trips: DataFrame) -> DataFrame:
     The logarithm of the duration is a curve over distance plus effects of the pickup zone and of the hour,
     the latter separately for weekends. Fitting logarithms aims at the median, which minimises absolute error.
     """
-    cells = materialize(
-        _with_features(training)
-        .groupBy("year", *CATEGORIES)
-        .agg(F.count("*").alias("trips"), F.avg("log_distance").alias("log_distance"), F.avg(F.ln("seconds")).alias("label"))
-    )
+    groups = _with_features(training).groupBy("year", *CATEGORIES)
+    means = [F.avg("log_distance").alias("log_distance"), F.avg(F.ln("seconds")).alias("label")]
+    cells = materialize(groups.agg(F.count("*").alias("trips"), *means))
     trips_by_year = dict(cells.groupBy("year").sum("trips").collect())
     if not trips_by_year:
         return trips.withColumn("predicted_seconds", F.lit(None).cast("double"))
     latest = max(trips_by_year)
     total_weight = sum(count * YEARLY_DECAY ** (latest - year) for year, count in trips_by_year.items())
     weighted = cells.withColumn("weight", F.expr(f"trips * pow({YEARLY_DECAY}, {latest} - year)"))
-    model = fit_cells(LinearRegression(), weighted, CATEGORIES, ["log_distance"], PRIOR_TRIPS / total_weight)
-    shortest, longest = CREDIBLE_SECONDS
-    predicted = f"least(greatest(exp(prediction), {shortest}), {longest}) AS predicted_seconds"
-    return model.transform(_with_features(trips)).selectExpr(*trips.columns, predicted)
+    ridge = LinearRegression(solver="normal", regParam=PRIOR_TRIPS / total_weight, standardization=False)
+    scored = fit_additive(ridge, weighted, CATEGORIES, ["log_distance"]).with_sum(_with_features(trips), "log_seconds")
+    shortest, longest = map(F.lit, CREDIBLE_SECONDS)
+    predicted = F.least(F.greatest(F.exp("log_seconds"), shortest), longest)
+    return scored.select(*trips.columns, predicted.alias("predicted_seconds"))
 
 
 def _with_features(trips: DataFrame) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.models.cells import fit_cells, log_band
+from farelake.models.additive import fit_additive, log_band
 from farelake.plans.revenue import paid_by_card
 from farelake.sources.workspace import materialize
 from farelake.trips.schema import PICKUP
@@ -29,14 +28,16 @@ def predict_tips(training: DataFrame, trips: DataFrame) -> DataFrame:
     It is a logistic regression on pickup zone, time of day, rate code and distance. Tips and totals are
     never inputs, as they give the answer away.
     """
-    outcomes = _with_features(training).groupBy(*CATEGORIES, F.col("tipped").cast("double").alias("label"))
-    cells = materialize(outcomes.agg(F.count("*").alias("weight")))
+    groups = _with_features(training).groupBy(CATEGORIES)
+    cells = materialize(groups.agg(F.count("*").alias("weight"), F.avg(F.col("tipped").cast("int")).alias("label")))
     total_weight, tipped_share = cells.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").first()
     if tipped_share in (None, 0.0, 1.0):
         return trips.withColumn("tip_probability", F.lit(tipped_share).cast("double"))
-    model = fit_cells(LogisticRegression(), cells, CATEGORIES, [], PRIOR_PRECISION / total_weight)
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(_with_features(trips)).select(*trips.columns, probability.alias("tip_probability"))
+    # Spark scales this penalty by the variance of the outcomes as well as by their weight.
+    penalty = PRIOR_PRECISION / (total_weight * tipped_share * (1 - tipped_share))
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
+    scored = fit_additive(logistic, cells, CATEGORIES).with_sum(_with_features(trips), "log_odds")
+    return scored.select(*trips.columns, (1 / (1 + F.exp(-F.col("log_odds")))).alias("tip_probability"))
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
