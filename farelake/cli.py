@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load monthly source files into a lake. Exits with 1 if a delivered month could not be loaded."""
-    report = ingest(spark, args.source, args.lake, args.first, args.last, args.rebuild, _limits(args), args.zone_list)
+    report = ingest(spark, args.source, args.lake, args.first, args.last, args.rebuild, limits=_limits(args), zone_list=args.zone_list)
     _show(report, args)
     statuses = dict(report.groupBy("status").count().collect())
     print(f"{sum(statuses.get(status, 0) for status in LOADED)} of {sum(statuses.values())} months are loaded")

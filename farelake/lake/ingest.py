@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.periods import PERIOD_COLUMNS, Period
+from farelake.lake.history import loaded_editions, record_loads
 from farelake.lake.load import load_periods, load_zone_list
 from farelake.operators.conform import schema_problem
 from farelake.sources.text import read_csv, write_csv_file
@@ -24,26 +25,28 @@ REPORT_SCHEMA = """
     year int, month int, status string, rows_read bigint, rows_written bigint, rows_discarded bigint,
     rows_suspect bigint, seconds double, error string
 """
+PLAN_SCHEMA = "year int, month int, status string, rows_read bigint, error string, source_path string, lake_path string"
 
 
 class Status(StrEnum):
-    """How a run ended for one period."""
+    """How a run ended for one period. Only a plan has pending ones."""
 
     OK = "ok"
     SKIPPED = "skipped"
     SOURCE_MISSING = "source_missing"
     TRANSFORM_FAILED = "transform_failed"
+    PENDING = "pending"
 
 
 LOADED = (Status.OK.value, Status.SKIPPED.value)
 
 
 class Outcome(NamedTuple):
-    """One period's line of the report, before the counts are added."""
+    """One period's line of the report, before the lake's counts are added. `rows_read` is from the footer."""
 
     status: Status
+    rows_read: int | None = None
     error: str | None = None
-    seconds: float = 0.0
 
 
 def ingest(
@@ -53,71 +56,94 @@ def ingest(
     first: Period = FIRST_PERIOD,
     last: Period = LAST_PERIOD,
     rebuild: bool = False,
+    *,
+    reload_changed: bool = False,
     limits: Limits = DEFAULT_LIMITS,
     zone_list: str | None = None,
 ) -> DataFrame:
     """Load the months from `first` to `last` into the lake, then save and return the report.
 
-    Months that the lake already has are skipped unless `rebuild` is set, even if their source has changed,
-    so a stopped run can simply be started again. `zone_list` is the zone CSV and defaults to the one in
-    the source folder. The pending months load in one job, whose duration is the `seconds` of each.
+    Months that the lake already has are skipped, so a stopped run can simply be started again. `rebuild`
+    loads them anew, and `reload_changed` does so for those whose source file is no longer the one they came
+    from. `zone_list` is the zone CSV and defaults to the one in the source folder. The pending months load
+    in one job, whose duration is the `seconds` of each.
     """
     lake, delivery = Lake(spark, lake_root), MonthlyFiles(spark, source_folder)
-    periods = first.through(last)
     load_zone_list(lake, zone_list or f"{delivery.folder}/{ZONE_LIST_FILE}")
     lake.trip_table.recover()
-    keep = set() if rebuild else set(lake.trip_table.periods())
-
-    outcomes = {period: _triage(period, delivery.files.get(period), period in keep) for period in periods}
-    pending = [period for period in periods if outcomes[period] is None]
-    outcomes |= _load(lake, delivery, pending, limits)
+    outcomes = _plan(lake, delivery, first.through(last), rebuild, reload_changed)
+    pending = [period for period, outcome in outcomes.items() if outcome.status is Status.PENDING]
 
-    write_csv_file(_report(lake, delivery, outcomes), f"{lake.folder}/{REPORT_FILE}")
+    started = time.monotonic()
+    failures = load_periods(lake, delivery, pending, limits)
+    seconds = dict.fromkeys(pending, round(time.monotonic() - started, 3))
+    loaded = {period: delivery.files[period] for period in pending if period not in failures}
+    record_loads(lake, loaded)
+
+    outcomes |= {period: Outcome(Status.OK, file.num_rows) for period, file in loaded.items()}
+    outcomes |= {period: Outcome(Status.TRANSFORM_FAILED, error=reason) for period, reason in failures.items()}
+    write_csv_file(_report(lake, outcomes, seconds), f"{lake.folder}/{REPORT_FILE}")
     return read_report(lake)
 
 
+def plan_ingest(
+    spark: SparkSession,
+    source_folder: str,
+    lake_root: str,
+    first: Period = FIRST_PERIOD,
+    last: Period = LAST_PERIOD,
+    rebuild: bool = False,
+    *,
+    reload_changed: bool = False,
+) -> DataFrame:
+    """What `ingest` would do with each month, and with which paths. It reads no rows and writes nothing."""
+    lake, delivery = Lake(spark, lake_root), MonthlyFiles(spark, source_folder)
+    lines = [
+        (*period, *outcome, f"{delivery.folder}/{source_file_name(period)}", lake.trip_table.folder(period))
+        for period, outcome in _plan(lake, delivery, first.through(last), rebuild, reload_changed).items()
+    ]
+    return small_table(spark, lines, PLAN_SCHEMA)
+
+
 def read_report(lake: Lake) -> DataFrame:
     """The report of the last ingest: one row per period, with counts only where the lake has the period."""
     return read_csv(lake.spark, f"{lake.folder}/{REPORT_FILE}", REPORT_SCHEMA)
 
 
-def _triage(period: Period, file: SourceFile | None, keep: bool) -> Outcome | None:
-    """What the listing and the footer already decide about a period; None if it has to be loaded."""
+def _plan(
+    lake: Lake, delivery: MonthlyFiles, periods: Sequence[Period], rebuild: bool, reload_changed: bool
+) -> dict[Period, Outcome]:
+    keep = set() if rebuild else set(lake.trip_table.periods())
+    if keep and reload_changed:
+        editions = loaded_editions(lake)
+        keep &= {period for period, file in delivery.files.items() if editions.get(period) == file.edition}
+    return {period: _triage(period, delivery.files.get(period), period in keep) for period in periods}
+
+
+def _triage(period: Period, file: SourceFile | None, keep: bool) -> Outcome:
+    """What the listing and the footer already decide about a period."""
     if file is None:
-        return Outcome(Status.SOURCE_MISSING, f"{source_file_name(period)} was not delivered")
+        return Outcome(Status.SOURCE_MISSING, error=f"{source_file_name(period)} was not delivered")
     if file.error is not None:
-        return Outcome(Status.TRANSFORM_FAILED, f"unreadable footer: {file.error}")
+        return Outcome(Status.TRANSFORM_FAILED, error=f"unreadable footer: {file.error}")
     if keep:
-        return Outcome(Status.SKIPPED)
+        return Outcome(Status.SKIPPED, file.num_rows)
     if problem := schema_problem(file.columns, TRIP_FIELDS):
-        return Outcome(Status.TRANSFORM_FAILED, problem)
-    return None
+        return Outcome(Status.TRANSFORM_FAILED, error=problem)
+    return Outcome(Status.PENDING, file.num_rows)
 
 
-def _load(lake: Lake, delivery: MonthlyFiles, periods: Sequence[Period], limits: Limits) -> dict[Period, Outcome]:
-    started = time.monotonic()
-    failures = load_periods(lake, delivery, periods, limits)
-    seconds = round(time.monotonic() - started, 3)
-    return {
-        period: Outcome(Status.TRANSFORM_FAILED if period in failures else Status.OK, failures.get(period), seconds)
-        for period in periods
-    }
-
-
-def _report(lake: Lake, delivery: MonthlyFiles, outcomes: dict[Period, Outcome]) -> DataFrame:
-    """Rows read come from the source footers, and rows written and flagged from the stored lake."""
-    rows_read = {
-        period: delivery.files[period].num_rows for period, outcome in outcomes.items() if outcome.status in LOADED
-    }
+def _report(lake: Lake, outcomes: dict[Period, Outcome], seconds: dict[Period, float]) -> DataFrame:
+    """Rows written and flagged are counted in the stored lake."""
     lines = small_table(
         lake.spark,
-        [(*period, status.value, error, seconds, rows_read.get(period)) for period, (status, error, seconds) in outcomes.items()],
-        "year int, month int, status string, error string, seconds double, rows_read bigint",
-    )
-    stored = lake.trips(list(rows_read)).groupBy(PERIOD_COLUMNS).agg(
-        F.count("*").alias("trips"), F.count_if("is_suspect").alias("flagged")
+        [(*period, *outcome, seconds.get(period, 0.0)) for period, outcome in outcomes.items()],
+        "year int, month int, status string, rows_read bigint, error string, seconds double",
     )
-    report = lines.join(stored, PERIOD_COLUMNS, "left").fillna(0, ["trips", "flagged"]).selectExpr(
+    in_lake = lake.trips([period for period, outcome in outcomes.items() if outcome.status in LOADED])
+    stored = in_lake.groupBy(PERIOD_COLUMNS).agg(F.count("*").alias("trips"), F.count_if("is_suspect").alias("flagged"))
+    counted = lines.join(stored, PERIOD_COLUMNS, "left").fillna(0, ["trips", "flagged"])
+    report = counted.selectExpr(
         *PERIOD_COLUMNS,
         "status",
         "rows_read",
@@ -127,4 +153,4 @@ def _report(lake: Lake, delivery: MonthlyFiles, outcomes: dict[Period, Outcome])
         "seconds",
         "error",
     )
-    return report.repartition(1).sortWithinPartitions(PERIOD_COLUMNS)
+    return report.orderBy(PERIOD_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, perio
 from farelake.plans.revenue import trips_and_revenue
 from farelake.sources.monthly_table import MonthlyTable, regroup_by_month
 from farelake.sources.workspace import materialize
-from farelake.trips.datasets import Lake
+from farelake.trips.datasets import Lake, TripSource
 from farelake.trips.schema import PICKUP
 
+FOLDER = "rollups"
+
 DAILY_SCHEMA = """
     pickup_date date, pu_location_id int, payment_type int,
     trips bigint, revenue double, fares double, tips double, miles double
@@ -26,6 +29,19 @@ MONTHLY_SCHEMA = "pu_location_id int, trips bigint, revenue double"
 MONTHLY_KEYS = [*PERIOD_COLUMNS, "pu_location_id"]
 
 
+class Rollups(NamedTuple):
+    """The summary tables of a lake."""
+
+    daily: MonthlyTable
+    monthly: MonthlyTable
+
+
+def of_lake(lake: TripSource) -> Rollups:
+    """The tables in a lake's `rollups` folder, whether or not they have been filled."""
+    folder = f"{lake.folder}/{FOLDER}"
+    return Rollups(daily_table(lake.spark, f"{folder}/daily"), monthly_table(lake.spark, f"{folder}/monthly"))
+
+
 def daily_table(spark: SparkSession, folder: str) -> MonthlyTable:
     """The table that stores `daily_summary`."""
     return MonthlyTable(spark, folder, DAILY_SCHEMA, sort_by=["pickup_date", "pu_location_id"])
@@ -49,16 +65,20 @@ def monthly_summary(trips: DataFrame) -> DataFrame:
     return trips_and_revenue(trips, MONTHLY_KEYS)
 
 
+def add_up(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The trips and revenue of a summary at the coarser grain of `keys`, still exact to the cent."""
+    return summary.groupBy(*keys).agg(F.sum("trips").alias("trips"), exact_sum("revenue").alias("revenue"))
+
+
 def refresh_rollups(lake: Lake, periods: Sequence[Period] | None = None) -> DataFrame:
     """Recompute months of the summaries in the lake's `rollups` folder, and count the monthly rows by change.
 
     The trips are scanned once: the monthly summary is added up from the daily one.
     """
     periods = lake.trip_table.periods() if periods is None else periods
-    daily = daily_table(lake.spark, f"{lake.folder}/rollups/daily")
+    daily, monthly = of_lake(lake)
     daily.replace(regroup_by_month(daily_summary(lake.valid_trips(periods))), periods)
-    months = daily.read(periods).groupBy(MONTHLY_KEYS).agg(F.sum("trips").alias("trips"), exact_sum("revenue").alias("revenue"))
-    changes = merge_months(monthly_table(lake.spark, f"{lake.folder}/rollups/monthly"), months, periods, MONTHLY_KEYS)
+    changes = merge_months(monthly, add_up(daily.read(periods), MONTHLY_KEYS), periods, MONTHLY_KEYS)
     return changes.groupBy("change").count()
 
 

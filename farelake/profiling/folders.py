@@ -44,7 +44,7 @@ LAKE_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def profile_sources(spark: SparkSession, folder: str, view: str = "columns") -> DataFrame:
     """One of the `SOURCE_VIEWS` of the Parquet files in a folder, which counts as a feed of its own."""
-    footers = materialize(read_footers(list_folder(spark, folder)))
+    footers = materialize(read_footers(list_folder(spark, folder), with_chunks=False))
     return SOURCE_VIEWS[view](footers.withColumn("feed", F.lit(folder)))
 
 

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Iterator
 from http import HTTPStatus
-from itertools import batched
+from itertools import batched, groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from farelake import errors
-from farelake.session import isolated_session
+from farelake.serving.statements import is_query, is_read_only
+from farelake.serving.views import register_views
+from farelake.session import in_parallel, isolated_session, time_limit
 from farelake.sources.filesystem import FileSystem
 from farelake.sources.text import json_records
 from farelake.sources.workspace import new_folder, small_table
-from farelake.trips.datasets import Lake
-from farelake.trips.rules import only_valid
+from farelake.trips.datasets import TripSource
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,9 @@ RESPONSE_SCHEMA = "request_id bigint, status int, row_count bigint, truncated bo
 # How many responses are held in memory before they are written out.
 RESPONSES_PER_WRITE = 32
 
+# Callers can rely on failing conversions and on names in any case, whatever the cluster's defaults.
+_CALLER_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.caseSensitive": "false"}
+
 
 class Response(NamedTuple):
     """On success `body` is a JSON array of records. On failure it is the message, and there are no counts."""
@@ -34,45 +39,48 @@ class Response(NamedTuple):
     truncated: bool | None
     body: str
 
-
-def register_views(lake: Lake) -> None:
-    """Offer the lake's current files as three temporary views, replacing earlier ones."""
-    trips = lake.trips()
-    for name, rows in {"trips": trips, "valid_trips": only_valid(trips), "zones": lake.zones()}.items():
-        # Spark would accept INSERT into a view of bare files; behind a projection the view is read-only.
-        rows.select(rows.columns).createOrReplaceTempView(name)
+    @classmethod
+    def failure(cls, status: HTTPStatus, message: str) -> Response:
+        return cls(status.value, None, None, message)
 
 
 class SqlGateway:
     """Runs statements in a session of its own, so that callers' views and settings stay among the callers.
 
-    Statements have the application's access to storage. Give it read-only credentials for the lake if the
-    callers are not trusted.
+    A statement is stopped after `timeout` seconds, and one that would write is refused. That prevents
+    accidents but is no sandbox: give the application read-only credentials if the callers are not trusted.
     """
 
-    def __init__(self, lake: Lake, max_rows: int = MAX_ROWS):
-        self.spark = isolated_session(lake.spark, {"spark.sql.ansi.enabled": "true", "spark.sql.caseSensitive": "false"})
-        self.lake = Lake(self.spark, lake.folder)
+    def __init__(
+        self, lake: TripSource, max_rows: int = MAX_ROWS, timeout: float | None = None, portuguese: bool = False
+    ):
+        self.spark = isolated_session(lake.spark, _CALLER_SETTINGS)
+        self.lake = type(lake)(self.spark, lake.folder)
         self.max_rows = max_rows
+        self.timeout = timeout
+        self.portuguese = portuguese
         self.refresh()
 
     def refresh(self) -> None:
         """Pick up the months that were published since the views were registered."""
-        register_views(self.lake)
+        register_views(self.lake, self.portuguese)
 
     def answer(self, sql_text: str | None) -> Response:
         """Run one statement: 200 with up to `max_rows` records, 400 for a caller's mistake, else 500."""
         if not sql_text or sql_text.isspace():
-            return Response(HTTPStatus.BAD_REQUEST.value, None, None, "the request holds no SQL")
+            return Response.failure(HTTPStatus.BAD_REQUEST, "the request holds no SQL")
         try:
-            result = self.spark.sql(sql_text)
-            # One row beyond the cap tells whether there were more, without counting them.
-            records = json_records(result).take(self.max_rows + 1) if result.columns else []
+            if not is_read_only(self.spark, sql_text):
+                return Response.failure(HTTPStatus.BAD_REQUEST, "statements that write are not served")
+            with time_limit(self.spark, self.timeout):
+                result = self.spark.sql(sql_text)
+                # One row beyond the cap tells whether there were more, without counting them.
+                records = json_records(result).take(self.max_rows + 1) if result.columns else []
         except errors.SPARK_ERRORS as error:
             if errors.is_rejected_request(error):
-                return Response(HTTPStatus.BAD_REQUEST.value, None, None, errors.message(error))
+                return Response.failure(HTTPStatus.BAD_REQUEST, errors.message(error))
             log.exception("statement failed: %s", sql_text)
-            return Response(HTTPStatus.INTERNAL_SERVER_ERROR.value, None, None, errors.message(error))
+            return Response.failure(HTTPStatus.INTERNAL_SERVER_ERROR, errors.message(error))
         returned = [record for (record,) in records[: self.max_rows]]
         return Response(HTTPStatus.OK.value, len(returned), len(records) > self.max_rows, f"[{','.join(returned)}]")
 
@@ -84,10 +92,16 @@ class SqlGateway:
         """Answer each (`request_id`, `sql_text`) in order of id, since a statement may use an earlier one's view."""
         spark = requests.sparkSession
         folder = new_folder(spark, "responses")
+        FileSystem(spark, folder).make_folder(folder)
         queue = requests.select("request_id", "sql_text").orderBy("request_id").toLocalIterator()
-        responses = ((request_id, *self.answer(sql_text)) for request_id, sql_text in queue)
-        answered = small_table(spark, [], RESPONSE_SCHEMA)
-        for batch in batched(responses, RESPONSES_PER_WRITE):
+        for batch in batched(self._work_off(queue), RESPONSES_PER_WRITE):
             small_table(spark, batch, RESPONSE_SCHEMA).write.mode("append").parquet(folder)
-            answered = spark.read.schema(RESPONSE_SCHEMA).parquet(folder)
-        return answered
+        return spark.read.schema(RESPONSE_SCHEMA).parquet(folder)
+
+    def _work_off(self, queue: Iterable[Row]) -> Iterator[tuple]:
+        """Consecutive queries cannot affect each other, so they share the cluster. Commands run alone."""
+        for queries, run in groupby(queue, lambda request: is_query(self.spark, request.sql_text or "")):
+            for batch in batched(run, RESPONSES_PER_WRITE if queries else 1):
+                ids, texts = zip(*batch)
+                for request_id, response in zip(ids, in_parallel(self.spark, self.answer, texts)):
+                    yield (request_id, *response)

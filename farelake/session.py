@@ -1,9 +1,14 @@
-"""Spark settings that suit the lake. No job's result depends on them."""
+"""Starting, isolating and sharing a Spark session. No job's result depends on the settings here."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Read once when the application starts.
@@ -11,6 +16,7 @@ STARTUP_SETTINGS = {
     # Recording a Python call site for every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
 }
 
 # Applied only where the cluster has not chosen a value.
@@ -19,6 +25,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
+PARALLEL_CALLS = 8
+
+_CANCEL_EVERY_SECONDS = 0.2
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `settings` take precedence over them."""
@@ -38,3 +48,35 @@ def isolated_session(spark: SparkSession, settings: Mapping[str, str] | None = N
         if inherited.get(key) != value and child.conf.isModifiable(key):
             child.conf.set(key, value)
     return child
+
+
+def in_parallel[Item, Result](
+    spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Call a function that starts Spark jobs for several items at once, in the caller's job group and pool."""
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+        return [call.result() for call in calls]
+
+
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Once `seconds` have passed, cancel the jobs that this thread has started or starts inside the block."""
+    if seconds is None:
+        yield
+        return
+    context, tag, finished = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}", threading.Event()
+
+    def watch() -> None:
+        patience = seconds
+        while not finished.wait(patience):
+            context.cancelJobsWithTag(tag)
+            patience = _CANCEL_EVERY_SECONDS
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+        context.removeJobTag(tag)

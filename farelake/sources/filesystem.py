@@ -13,10 +13,11 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
-    """A file or folder, with its fully qualified path."""
+    """A file or folder, with its fully qualified path and its time of change in milliseconds since 1970."""
 
     path: str
     size_bytes: int
+    modified: int
 
     @property
     def name(self) -> str:
@@ -40,7 +41,7 @@ class FileSystem:
 
     def glob(self, pattern: str) -> list[Entry]:
         matches = self._hadoop.globStatus(self._path(pattern)) or []
-        return [Entry(status.getPath().toString(), status.getLen()) for status in matches]
+        return [Entry(match.getPath().toString(), match.getLen(), match.getModificationTime()) for match in matches]
 
     def matches_any(self, pattern: str) -> bool:
         return bool(self._hadoop.globStatus(self._path(pattern)))

@@ -17,13 +17,13 @@ TRAILER_BYTES = 8
 FILES_PER_BATCH = 64
 
 
-def describe_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def describe_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema, with_chunks: bool) -> Iterator[pa.RecordBatch]:
     """Extend each listed file with its footer, or with the reason why it has none."""
     stores: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
     for batch in batches:
         for start in range(0, batch.num_rows, FILES_PER_BATCH):
             listed = batch.slice(start, FILES_PER_BATCH).to_pylist()
-            described = [file | _describe(_footer_bytes(file["file_path"], stores)) for file in listed]
+            described = [file | _describe(_footer_bytes(file["file_path"], stores), with_chunks) for file in listed]
             yield pa.RecordBatch.from_pylist(described, schema)
 
 
@@ -48,12 +48,12 @@ def _open(path: str, stores: dict[str, tuple[pyarrow.fs.FileSystem, str]]) -> pa
     return store.open_input_file(f"{base.rstrip('/')}/{inner}")
 
 
-def _describe(footer_bytes: bytes) -> dict:
+def _describe(footer_bytes: bytes, with_chunks: bool) -> dict:
     try:
         footer = pq.read_metadata(pa.BufferReader(footer_bytes))
     except (pa.ArrowException, OSError) as error:
         return {"error_text": str(error).strip()}
-    groups = [footer.row_group(index) for index in range(footer.num_row_groups)]
+    groups = [footer.row_group(index) for index in range(footer.num_row_groups)] if with_chunks else []
     return {
         "num_rows": footer.num_rows,
         "fields": [_field(index + 1, footer.schema.column(index)) for index in range(footer.num_columns)],

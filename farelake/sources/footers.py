@@ -18,7 +18,7 @@ from farelake.sources.workspace import small_table
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(footer_task)
 
-LISTING_SCHEMA = "file_path string, size_bytes bigint"
+LISTING_SCHEMA = "file_path string, size_bytes bigint, modified bigint"
 
 FOOTER_SCHEMA = f"""
     {LISTING_SCHEMA}, num_rows bigint, error_text string,
@@ -36,20 +36,23 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = DATA_FILES) ->
 
 
 def list_table(spark: SparkSession, root: str) -> DataFrame:
-    """The data files of a partitioned table as Spark's readers see them, with their `modified` times."""
+    """The data files of a partitioned table as Spark's readers see them."""
     if not FileSystem(spark, root).exists(root):
-        return small_table(spark, [], f"{LISTING_SCHEMA}, modified timestamp")
+        return small_table(spark, [], LISTING_SCHEMA)
     files = spark.read.format("binaryFile").option("pathGlobFilter", DATA_FILES).load(root)
-    return files.selectExpr("path AS file_path", "length AS size_bytes", "modificationTime AS modified")
+    return files.selectExpr("path AS file_path", "length AS size_bytes", "unix_millis(modificationTime) AS modified")
 
 
-def read_footers(listing: DataFrame) -> DataFrame:
-    """One row per listed file, with its `fields` and `chunks` nested. A damaged file has `error_text`."""
+def read_footers(listing: DataFrame, with_chunks: bool = True) -> DataFrame:
+    """One row per listed file, with its `fields` and `chunks` nested. A damaged file has `error_text`.
+
+    A large file has thousands of chunks, so leave them out where counts and schemas are enough.
+    """
     schema = StructType.fromDDL(FOOTER_SCHEMA)
-    describe = partial(footer_task.describe_files, schema=to_arrow_schema(schema))
+    describe = partial(footer_task.describe_files, schema=to_arrow_schema(schema), with_chunks=with_chunks)
     # A listing is split by file size, but a footer costs the same whatever the size of its file.
     tasks = 4 * listing.sparkSession.sparkContext.defaultParallelism
-    footers = listing.select("file_path", "size_bytes").coalesce(tasks).mapInArrow(describe, schema)
+    footers = listing.coalesce(tasks).mapInArrow(describe, schema)
     return footers.withColumn("file_name", F.substring_index("file_path", "/", -1))
 
 

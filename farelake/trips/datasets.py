@@ -10,17 +10,17 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.functions.periods import Period
+from farelake.functions.periods import Period, in_periods
 from farelake.operators.conform import Field, conform, schema_of, union_all
+from farelake.session import in_parallel
 from farelake.sources import footers
 from farelake.sources.filesystem import FileSystem
-from farelake.sources.monthly_table import MonthlyTable
+from farelake.sources.monthly_table import DATA_FILES, MonthlyTable
 from farelake.sources.parquet import read_table
 from farelake.sources.text import read_csv
 from farelake.sources.workspace import small_table
@@ -62,8 +62,9 @@ class TripSource(ABC):
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
-    def has(self, name: str) -> bool:
-        return self._files.exists(f"{self.folder}/{name}")
+    def has(self, pattern: str) -> bool:
+        """Whether anything in the folder matches a name or glob."""
+        return self._files.matches_any(f"{self.folder}/{pattern}")
 
     @cached_property
     def _files(self) -> FileSystem:
@@ -88,6 +89,18 @@ class Lake(TripSource):
         return self.spark.read.schema(schema_of(schema.ZONE_FIELDS)).parquet(self.zone_folder)
 
 
+class PortugueseLake(TripSource):
+    """A lake that was written elsewhere, with `PORTUGUESE_NAMES` for its folders and its flag. It is only read."""
+
+    def trips(self, periods: Sequence[Period] | None = None) -> DataFrame:
+        stored = self.spark.read.parquet(f"{self.folder}/trips", pathGlobFilter=DATA_FILES)
+        trips = stored.withColumnsRenamed({theirs: ours for ours, theirs in schema.PORTUGUESE_NAMES.items()})
+        return trips if periods is None else trips.where(in_periods(periods))
+
+    def zones(self) -> DataFrame:
+        return conform(self.spark.read.parquet(f"{self.folder}/zones"), schema.ZONE_FIELDS)
+
+
 class Delivery(TripSource):
     """Source rows as the publisher sent them."""
 
@@ -121,8 +134,7 @@ class RawTables(Delivery):
     @cached_property
     def tables(self) -> dict[str, DataFrame]:
         """The tables by name. They are opened side by side, as each costs a listing and a footer read."""
-        with ThreadPoolExecutor(len(self.names)) as pool:
-            return dict(zip(self.names, pool.map(self.table, self.names)))
+        return dict(zip(self.names, in_parallel(self.spark, self.table, self.names)))
 
     def sources(self, periods: Sequence[Period] | None = None) -> list[DataFrame]:
         tables = list(self.tables.values())
@@ -135,9 +147,13 @@ class RawTables(Delivery):
 
 
 class SourceFile(NamedTuple):
-    """What the footer says about one monthly file. An unreadable file has only `error`."""
+    """What listing and footer say about one monthly file. An unreadable file has `error` and no rows or columns.
+
+    `edition` is made of the file's size and time of change, and so differs once the file is delivered again.
+    """
 
     path: str
+    edition: str
     num_rows: int | None
     columns: tuple[str, ...]
     types: tuple[tuple[str, str | None], ...]
@@ -154,12 +170,13 @@ class MonthlyFiles(Delivery):
         """One short record per delivered month."""
         listing = footers.list_folder(self.spark, self.folder, "yellow_tripdata_????-??.parquet")
         found = {}
-        for row in footers.read_footers(listing).drop("chunks").collect():
+        for row in footers.read_footers(listing, with_chunks=False).collect():
             if period := schema.source_file_period(row.file_name):
                 fields = row.fields or []
                 columns = tuple(field.field_name for field in fields)
                 types = tuple((field.physical_type, field.logical_type) for field in fields)
-                found[period] = SourceFile(row.file_path, row.num_rows, columns, types, row.error_text)
+                edition = f"{row.size_bytes}-{row.modified}"
+                found[period] = SourceFile(row.file_path, edition, row.num_rows, columns, types, row.error_text)
         return found
 
     def periods(self) -> list[Period]:
@@ -201,7 +218,7 @@ def open_delivery(spark: SparkSession, folder: str) -> RawTables | MonthlyFiles:
     tables = RawTables(spark, folder)
     if present := [name for name in RAW_TABLES if tables.has(f"{name}.parquet")]:
         return RawTables(spark, folder, present)
-    if not FileSystem(spark, tables.folder).matches_any(f"{tables.folder}/yellow_tripdata_*.parquet"):
+    if not tables.has("yellow_tripdata_*.parquet"):
         raise FileNotFoundError(f"{folder} holds neither raw trip tables nor monthly source files")
     return MonthlyFiles(spark, folder)
 
@@ -214,4 +231,6 @@ def open_resent(spark: SparkSession, folder: str) -> RawTables:
 def open_trips(spark: SparkSession, folder: str) -> TripSource:
     """The trips in a folder, be it a stored lake or a delivery."""
     lake = Lake(spark, folder)
-    return lake if lake.has("trips") else open_delivery(spark, folder)
+    if not lake.has("trips"):
+        return open_delivery(spark, folder)
+    return PortugueseLake(spark, folder) if lake.has(f"trips/{schema.PORTUGUESE_NAMES['year']}=*") else lake

@@ -37,6 +37,9 @@ TRIP_FIELDS = (
 
 STORED_TRIP_SCHEMA = f"{schema_of(TRIP_FIELDS)}, is_suspect boolean"
 
+# The columns and the view that go by other names in Portuguese lakes and statements.
+PORTUGUESE_NAMES = {"year": "ano", "month": "mes", "is_suspect": "is_suspeita", "valid_trips": "trips_validas"}
+
 ZONE_FIELDS = (
     Field("LocationID", "int"),
     Field("Borough", "string"),

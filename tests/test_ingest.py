@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.functions.periods import Period
-from farelake.lake.ingest import REPORT_FILE, ingest
+from farelake.lake.history import read_history
+from farelake.lake.ingest import REPORT_FILE, ingest, plan_ingest
 from farelake.lake.load import load_zone_list, new_lake
 from farelake.lake.reconcile import reconcile
 from farelake.operators.conform import SchemaMismatch
@@ -105,6 +106,41 @@ def test_second_run_skips_loaded_months_even_if_their_source_changed(lake, sourc
     assert data_files(lake.folder) == after
 
 
+def test_changed_sources_can_be_found_and_reloaded_alone(lake, source):
+    for month in ("2024-01", "2024-02", "2024-03"):
+        write_month(source, month, [ride(f"{month}-02")] * 3)
+    run(lake, source, "2024-03")
+    write_month(source, "2024-02", [ride("2024-02-02")])
+    write_month(source, "2024-03", [ride("2024-03-02", PULocationID=2**40)])
+
+    unchanged = ("skipped", 3, 3, 0, 0)
+    for february in ("ok", "skipped"):
+        report = run(lake, source, "2024-03", reload_changed=True)
+        assert tuples(report, *COUNTS) == [unchanged, (february, 1, 1, 0, 0), FAILED]
+    assert bag(read_history(lake), "month", "source_rows") == [(1, 3), (2, 1), (2, 3), (3, 3)]
+
+
+def test_a_plan_tells_what_a_run_would_do_and_writes_nothing(spark, lake, source):
+    write_month(source, "2024-01", [ride("2024-01-02")])
+    run(lake, source)
+    write_month(source, "2024-02", [ride("2024-02-02")] * 2)
+    write_month(source, "2024-03", era_table([ride("2024-03-02")]).drop_columns("tip_amount"))
+    before = data_files(lake.folder)
+
+    plan = plan_ingest(spark, str(source), lake.folder, Period(2024, 1), Period(2024, 4)).toArrow()
+    assert tuples(plan, "status", "rows_read") == [
+        ("skipped", 1),
+        ("pending", 2),
+        ("transform_failed", None),
+        ("source_missing", None),
+    ]
+    assert tuples(plan, "source_path", "lake_path")[-1] == (
+        f"{source}/yellow_tripdata_2024-04.parquet",
+        f"{lake.folder}/trips/year=2024/month=4",
+    )
+    assert data_files(lake.folder) == before
+
+
 def test_rebuild_replaces_or_empties_a_month_but_keeps_one_that_fails(lake, source):
     for month in ("2024-01", "2024-02", "2024-03", "2024-04"):
         write_month(source, month, [ride(f"{month}-02", trip_distance=40.0)] * 2)

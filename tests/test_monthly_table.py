@@ -60,6 +60,14 @@ def test_replacing_a_month_leaves_the_others_and_keeps_the_old_files_aside(table
     assert pq.ParquetFile(retired).read()["value"].to_pylist() == [1]
 
 
+def test_rolling_back_restores_the_previous_edition_and_can_itself_be_undone(table):
+    for edition in ({"january": [1], "february": [9]}, {"january": [2]}, {"january": [3]}):
+        table.replace(rows_of(table, **edition))
+    for january in (2, 3):
+        assert table.roll_back([JANUARY, FEBRUARY]) == [JANUARY]
+        assert content(table) == [(1, january), (2, 9)]
+
+
 def test_a_month_without_rows_is_published_as_empty(table):
     table.replace(rows_of(table, january=[1]))
     table.replace(rows_of(table), [JANUARY])

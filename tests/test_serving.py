@@ -1,14 +1,19 @@
 """SQL over the lake's views."""
 
 import json
+import time
 
 import pytest
 
+from farelake.functions.periods import Period
+from farelake.lake.rollups import refresh_rollups
+from farelake.plans.queries import weekday_hour_heatmap
 from farelake.serving.gateway import RESPONSES_PER_WRITE, SqlGateway
 from farelake.serving.queries import serve_sql_requests
 from farelake.sources.parquet import write_whole
 from farelake.sources.workspace import small_table
-from farelake.trips.datasets import Lake
+from farelake.trips.datasets import Lake, open_trips
+from farelake.trips.schema import PORTUGUESE_NAMES
 from tests.support import bag, ride, run_stored_sql, trips_of, zones_of
 
 RIDES = [
@@ -86,6 +91,56 @@ def test_views_cannot_be_written_to(gateway):
     assert (gateway.lake.zones().count(), gateway.lake.trips().count()) == (2, 4)
 
 
+def test_statements_that_write_anywhere_are_refused(gateway, tmp_path):
+    target = tmp_path / "elsewhere"
+    writes = [
+        f"INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT 1",
+        f"/* SELECT */ WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT * FROM one",
+        f"FROM zones INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT *",
+        f"CREATE TABLE copied USING parquet LOCATION '{target}' AS SELECT * FROM zones",
+        f"BEGIN INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT 1; END",
+        "EXECUTE IMMEDIATE 'DROP TABLE IF EXISTS anything'",
+        "CREATE VIEW lasting AS SELECT 1",
+        "DROP VIEW trips",
+    ]
+    assert {gateway.answer(statement)[::3] for statement in writes} == {(400, "statements that write are not served")}
+    assert not target.exists()
+    inspections = ["SHOW VIEWS", "DESCRIBE trips", "EXPLAIN SELECT * FROM zones", "FROM zones |> SELECT Zone;"]
+    assert all(records(gateway.answer(statement)) for statement in inspections)
+
+
+def test_a_statement_that_runs_too_long_is_stopped_and_the_next_is_served(gateway):
+    gateway.timeout, started = 1.0, time.monotonic()
+    response = gateway.answer("SELECT max(xxhash64(id)) FROM range(1000000000000)")
+    assert (response.status, "time-limit" in response.body) == (500, True)
+    assert time.monotonic() - started < 30
+    gateway.timeout = 60.0
+    assert records(gateway.answer("SELECT count(*) AS n FROM trips")) == [{"n": 4}]
+
+
+def test_rollups_are_offered_as_views_once_they_exist(gateway):
+    statement = "SELECT sum(trips) AS n FROM daily_rollup UNION ALL SELECT sum(trips) FROM monthly_rollup"
+    assert gateway.answer(statement).status == 400
+    refresh_rollups(gateway.lake)
+    gateway.refresh()
+    assert records(gateway.answer(statement)) == [{"n": 2}, {"n": 2}]
+
+
+def test_portuguese_statements_and_lakes_work_in_every_combination(spark, gateway, tmp_path):
+    folder = tmp_path / "portuguese"
+    gateway.lake.trips().withColumnsRenamed(PORTUGUESE_NAMES).write.partitionBy("ano", "mes").parquet(f"{folder}/trips")
+    gateway.lake.zones().write.parquet(f"{folder}/zones")
+    statement = """
+        SELECT mes, dayofweek(tpep_pickup_datetime) AS weekday, is_suspeita
+        FROM trips_validas JOIN zones ON LocationID = pu_location_id WHERE ano = 2024 ORDER BY ALL
+    """
+    for lake in (gateway.lake, open_trips(spark, folder)):
+        answer = SqlGateway(lake, portuguese=True).answer(statement)
+        assert records(answer) == [{"mes": 3, "weekday": weekday, "is_suspeita": False} for weekday in (0, 1)]
+        assert bag(weekday_hour_heatmap(spark, lake.folder, Period(2024, 3))) == [(0, 2, 1), (1, 8, 1)]
+    assert spark.sql("SELECT dayofweek(DATE '2024-03-10')").first()[0] == 1
+
+
 def test_callers_do_not_change_the_applications_session(spark, gateway):
     assert gateway.answer("CREATE TEMPORARY VIEW mine AS SELECT 1") == (200, 0, False, "[]")
     assert gateway.answer("SET spark.sql.shuffle.partitions = 3").status == 200
