@@ -17,9 +17,11 @@ from farelake.lake.ingest import Status
 from farelake.lake.load import load_periods, new_lake, overflowing_periods
 from farelake.lake.reconcile import month_totals
 from farelake.operators.conform import union_all
+from farelake.plans.demand import count_trips
 from farelake.plans.revenue import trips_and_revenue
-from farelake.sources.monthly_table import regroup_by_month
-from farelake.sources.workspace import new_folder, small_table
+from farelake.profiling.folders import profile_lake
+from farelake.sources.monthly_table import MonthlyTable, one_file_per_month
+from farelake.sources.workspace import materialize, new_folder, small_table
 from farelake.trips.datasets import open_delivery, open_resent, open_trips
 from farelake.trips.rules import Limits
 from farelake.trips.schema import FIRST_PERIOD, LAST_PERIOD
@@ -35,6 +37,11 @@ def audit_lake_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.audit_layout(new_lake(open_delivery(spark, data_dir)))
 
 
+def lake_column_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips, and show from the lake's own footers which columns take its space."""
+    return profile_lake(new_lake(open_delivery(spark, data_dir)), "columns")
+
+
 def reflag_lake(spark: SparkSession, data_dir: str, max_distance: float = 30.0, max_total: float = 200.0) -> DataFrame:
     """Store the trips under the usual limits, reprocess them under others, and show whose flag changed."""
     return maintenance.reflag(new_lake(open_delivery(spark, data_dir)), Limits(max_distance, max_total))
@@ -56,17 +63,39 @@ def ingest_rebuild_resent(
     return months.join(month_totals(lake.trips()).drop("valid_trips"), PERIOD_COLUMNS, "left").fillna(0)
 
 
+def roll_back_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips, rebuild the resent months and undo that, and count those months' trips after each step.
+
+    A month that the lake did not have before has nothing to go back to, and keeps its new rows.
+    """
+    lake, resent = new_lake(open_delivery(spark, data_dir)), open_resent(spark, data_dir)
+    attempted = resent.periods()
+    rebuilt = sorted(set(attempted) - load_periods(lake, resent, attempted).keys())
+    after_rebuild = materialize(count_trips(lake.trips(rebuilt), *PERIOD_COLUMNS))
+    restored = lake.trip_table.roll_back(rebuilt)
+    months = [(*period, period in restored) for period in rebuilt]
+    return (
+        small_table(spark, months, "year int, month int, rolled_back boolean")
+        .join(after_rebuild.withColumnRenamed("trips", "rebuilt_trips"), PERIOD_COLUMNS, "left")
+        .join(count_trips(lake.trips(rebuilt), *PERIOD_COLUMNS), PERIOD_COLUMNS, "left")
+        .fillna(0)
+    )
+
+
 def daily_zone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily totals of the valid trips per pickup zone and payment type, and return the stored table."""
-    table = rollups.daily_table(spark, new_folder(spark, "daily-rollup"))
-    table.replace(regroup_by_month(rollups.daily_summary(open_trips(spark, data_dir).valid_trips())))
-    return table.read().drop(*PERIOD_COLUMNS)
+    return _new_daily_rollup(spark, data_dir).read().drop(*PERIOD_COLUMNS)
+
+
+def yearly_report_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily totals, and answer trips and revenue per year from them without touching a trip."""
+    return rollups.add_up(_new_daily_rollup(spark, data_dir).read(), ["year"]).orderBy("year")
 
 
 def refresh_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly totals per zone, merge in the resent months that can be loaded, and list the changes."""
     table = rollups.monthly_table(spark, new_folder(spark, "monthly-rollup"))
-    table.replace(regroup_by_month(rollups.monthly_summary(open_delivery(spark, data_dir).valid_trips())))
+    table.replace(one_file_per_month(rollups.monthly_summary(open_delivery(spark, data_dir).valid_trips())))
     resent = open_resent(spark, data_dir)
     sound = sorted(set(resent.periods()) - set(overflowing_periods(resent.sources())))
     return rollups.merge_months(table, rollups.monthly_summary(resent.valid_trips(sound)), sound, rollups.MONTHLY_KEYS)
@@ -91,3 +120,9 @@ def export_trips_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every trip with its pickup zone as JSON lines, and return each line with its members."""
     source = open_trips(spark, data_dir)
     return export_trips(source.trips(), source.zones(), new_folder(spark, "trip-export"))
+
+
+def _new_daily_rollup(spark: SparkSession, data_dir: str) -> MonthlyTable:
+    table = rollups.daily_table(spark, new_folder(spark, "daily-rollup"))
+    table.replace(one_file_per_month(rollups.daily_summary(open_trips(spark, data_dir).valid_trips())))
+    return table

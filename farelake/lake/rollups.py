@@ -12,7 +12,7 @@ from farelake.functions.clock import day_of
 from farelake.functions.money import exact_sum
 from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, periods_in
 from farelake.plans.revenue import trips_and_revenue
-from farelake.sources.monthly_table import MonthlyTable, regroup_by_month
+from farelake.sources.monthly_table import MonthlyTable, one_file_per_month
 from farelake.sources.workspace import materialize
 from farelake.trips.datasets import Lake, TripSource
 from farelake.trips.schema import PICKUP
@@ -77,7 +77,7 @@ def refresh_rollups(lake: Lake, periods: Sequence[Period] | None = None) -> Data
     """
     periods = lake.trip_table.periods() if periods is None else periods
     daily, monthly = of_lake(lake)
-    daily.replace(regroup_by_month(daily_summary(lake.valid_trips(periods))), periods)
+    daily.replace(one_file_per_month(daily_summary(lake.valid_trips(periods))), periods)
     changes = merge_months(monthly, add_up(daily.read(periods), MONTHLY_KEYS), periods, MONTHLY_KEYS)
     return changes.groupBy("change").count()
 
@@ -92,7 +92,7 @@ def merge_months(table: MonthlyTable, fresh: DataFrame, periods: Sequence[Period
     table.recover()
     changes = materialize(_compare_by_key(table.read(periods), fresh, keys, values))
     if changed := periods_in(changes.where("change != 'unchanged'")):
-        table.replace(regroup_by_month(changes.where("change != 'deleted'").where(in_periods(changed))), changed)
+        table.replace(one_file_per_month(changes.where("change != 'deleted'").where(in_periods(changed))), changed)
     other_months = table.read().where(~in_periods(periods)).withColumn("change", F.lit("unchanged"))
     return changes.unionByName(other_months)
 

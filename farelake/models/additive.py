@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_null_safe
-from farelake.sources.workspace import small_table
+from farelake.sources.workspace import cached, small_table
 
 # The widest model that Spark's direct solvers take. They need a pass or a few, where L-BFGS needs dozens.
 MAX_TERMS = 4096
@@ -64,7 +64,9 @@ def fit_additive(
     encoder = CountVectorizer(inputCol="terms", outputCol="flags", vocabSize=MAX_TERMS - len(numbers)).fit(described)
     vocabulary = encoder.vocabulary
     assembler = VectorAssembler(inputCols=["flags", *numbers], outputCol="features")
-    fitted = estimator.setWeightCol("weight").fit(assembler.transform(encoder.transform(described)))
+    assembled = assembler.transform(encoder.transform(described))
+    with cached(assembled.select("features", "label", "weight")) as examples:
+        fitted = estimator.setWeightCol("weight").fit(examples)
 
     coefficients = fitted.coefficients.toArray().tolist()
     effects = {column: {} for column in categories}

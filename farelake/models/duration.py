@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from farelake.models.additive import fit_additive, log_band
 from farelake.sources.workspace import materialize
 from farelake.trips.rules import CREDIBLE_SECONDS
-from farelake.trips.schema import PICKUP
+from farelake.trips.schema import LAST_PERIOD, PICKUP
 
 CATEGORIES = ["pu_location_id", "hour_of_week", "distance_band"]
 
-# An effect is halved when this many trips support it.
+# An effect is halved when this many trips of the latest year support it.
 PRIOR_TRIPS = 10.0
 
 # Traffic changes, so each year counts this much of the year after it.
@@ -26,17 +26,20 @@ def predict_durations(training: DataFrame, trips: DataFrame) -> DataFrame:
     The logarithm of the duration is a curve over distance plus effects of the pickup zone and of the hour,
     the latter separately for weekends. Fitting logarithms aims at the median, which minimises absolute error.
     """
-    groups = _with_features(training).groupBy("year", *CATEGORIES)
-    means = [F.avg("log_distance").alias("log_distance"), F.avg(F.ln("seconds")).alias("label")]
-    cells = materialize(groups.agg(F.count("*").alias("trips"), *means))
-    trips_by_year = dict(cells.groupBy("year").sum("trips").collect())
-    if not trips_by_year:
+    weighted = _with_features(training).withColumn("weight", F.pow(YEARLY_DECAY, LAST_PERIOD.year - F.col("year")))
+    cells = materialize(
+        weighted.groupBy(CATEGORIES).agg(
+            F.expr("sum(weight * ln(seconds)) / sum(weight) AS label"),
+            F.expr("sum(weight * log_distance) / sum(weight) AS log_distance"),
+            F.max("weight").alias("latest_weight"),
+            F.sum("weight").alias("weight"),
+        )
+    )
+    (equivalent_trips,) = cells.selectExpr("sum(weight) / max(latest_weight)").first()
+    if equivalent_trips is None:
         return trips.withColumn("predicted_seconds", F.lit(None).cast("double"))
-    latest = max(trips_by_year)
-    total_weight = sum(count * YEARLY_DECAY ** (latest - year) for year, count in trips_by_year.items())
-    weighted = cells.withColumn("weight", F.expr(f"trips * pow({YEARLY_DECAY}, {latest} - year)"))
-    ridge = LinearRegression(solver="normal", regParam=PRIOR_TRIPS / total_weight, standardization=False)
-    scored = fit_additive(ridge, weighted, CATEGORIES, ["log_distance"]).with_sum(_with_features(trips), "log_seconds")
+    ridge = LinearRegression(solver="normal", regParam=PRIOR_TRIPS / equivalent_trips, standardization=False)
+    scored = fit_additive(ridge, cells, CATEGORIES, ["log_distance"]).with_sum(_with_features(trips), "log_seconds")
     shortest, longest = map(F.lit, CREDIBLE_SECONDS)
     predicted = F.least(F.greatest(F.exp("log_seconds"), shortest), longest)
     return scored.select(*trips.columns, predicted.alias("predicted_seconds"))

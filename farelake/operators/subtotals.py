@@ -7,23 +7,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.conform import union_all
+from farelake.sources.workspace import small_table
 
 
 def subtotals(summary: DataFrame, levels: Mapping[str, Sequence[str]], **measures: Column) -> DataFrame:
     """Aggregate a summary once per level, naming it in `level` and leaving the keys it lacks null.
 
-    Unlike `rollup`, a level without keys yields its row even when the summary is empty. Pass an aggregated
-    table: the levels then share its shuffle, and the detail is scanned once.
+    Unlike `rollup`, a level without keys yields its row even when the summary is empty: it is seeded with
+    a row of nulls, which the `measures` must ignore. Each row is repeated per level, so pass an aggregate.
     """
-    all_keys = list(dict.fromkeys(key for keys in levels.values() for key in keys))
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
-    return union_all(
-        summary.groupBy(*keys)
-        .agg(*aggregates)
-        .selectExpr(f"'{level}' AS level", *(key if key in keys else f"NULL AS {key}" for key in all_keys), *measures)
-        for level, keys in levels.items()
-    )
+    level = F.col("level")
+    keys = [
+        F.when(level.isin([name for name in levels if key in levels[name]]), F.col(key)).alias(key)
+        for key in dict.fromkeys(key for level_keys in levels.values() for key in level_keys)
+    ]
+    seeds = small_table(summary.sparkSession, [(name,) for name in levels if not levels[name]], "level string")
+    repeated = summary.withColumn("level", F.explode(F.lit(list(levels)))).unionByName(seeds, allowMissingColumns=True)
+    return repeated.groupBy(level, *keys).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
 def grand_total(summary: DataFrame, column: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.periods import Period, months_of
 from farelake.plans import demand, estimates, revenue, routes, zones
+from farelake.sources.monthly_table import one_file_per_month
 from farelake.sources.parquet import write_whole
 from farelake.sources.workspace import new_folder
 from farelake.trips.datasets import open_trips
@@ -171,7 +172,7 @@ def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per month, and estimate from those how much of the network is served."""
     table = estimates.coverage_table(spark, new_folder(spark, "route-coverage"))
-    table.replace(estimates.coverage_sketches(open_trips(spark, data_dir).valid_trips()))
+    table.replace(one_file_per_month(estimates.coverage_sketches(open_trips(spark, data_dir).valid_trips())))
     return estimates.coverage(table.read())
 
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.money import cents, exact_sum, from_cents, percent, sum_or_zero
+from farelake.functions.money import cents, exact_sum, from_cents, percent, sum_cents, sum_or_zero
+from farelake.functions.periods import PERIOD_COLUMNS
 from farelake.operators.bags import compare_bags, count_copies
 from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.sources.workspace import materialize
 from farelake.trips.rules import IN_FILE_MONTH_SQL, Rule
-from farelake.trips.schema import DROPOFF, FILE_MONTH_SQL, PICKUP
+from farelake.trips.schema import DROPOFF, FILE_MONTH_SQL, FILE_PERIOD_SQL, PICKUP
 
 # The columns that flexible fares do not record, by the name of their null count.
 OFTEN_NULL = {
@@ -40,6 +41,46 @@ def rule_hits(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return hits.withColumn("hit_pct", percent(F.col("hits"), F.col("file_rows"))).drop("file_rows")
 
 
+def rule_impact(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per file year and rule: the rows, revenue and miles that meet it, and their share of the year's.
+
+    Rows are totalled per combination of rules that they meet, and only those totals are repeated per rule.
+    """
+    file_year = F.expr(f"year({FILE_MONTH_SQL}) AS year")
+    totals = {"hits": F.count("*"), "revenue": sum_cents("total_amount"), "miles": sum_cents("trip_distance")}
+    combinations = raw.groupBy(file_year, *(F.expr(rule.condition).alias(rule.name) for rule in rules))
+    verdicts = ", ".join(f"'{rule.name}', '{rule.decision}', {rule.name}" for rule in rules)
+    judged = combinations.agg(*(total.alias(name) for name, total in totals.items())).selectExpr(
+        "year", *totals, f"stack({len(rules)}, {verdicts}) AS (rule, decision, hit)"
+    )
+    met = {name: sum_or_zero(F.when(F.col("hit"), F.col(name))) for name in totals}
+    return judged.groupBy("year", "rule", "decision").agg(
+        met["hits"].alias("hits"),
+        from_cents(met["revenue"]).alias("revenue"),
+        from_cents(met["miles"]).alias("miles"),
+        *(percent(part, F.sum(name)).alias(f"{name}_pct") for name, part in met.items()),
+    )
+
+
+def completeness(raw: DataFrame, max_shift: float) -> DataFrame:
+    """Each column's nulls per month, `shifted` if their share moved by over `max_shift` points since the last file.
+
+    Footers show when a column appears. This shows when it begins or ceases to be filled.
+    """
+    columns = [column for column in raw.columns if column != "source_file"]
+    nulls = [F.expr(f"count_if(`{column}` IS NULL) AS `{column}`") for column in columns]
+    files = raw.groupBy("source_file").agg(F.count("*").alias("row_count"), *nulls)
+    cells = files.unpivot(["source_file", "row_count"], columns, "column_name", "null_rows")
+    previous = F.lag("null_pct").over(Window.partitionBy("column_name").orderBy(PERIOD_COLUMNS))
+    shift = F.abs(F.col("null_pct") - F.col("previous_null_pct"))
+    return (
+        cells.selectExpr(*FILE_PERIOD_SQL, "column_name", "row_count", "null_rows")
+        .withColumn("null_pct", percent(F.col("null_rows"), F.col("row_count")))
+        .withColumn("previous_null_pct", previous)
+        .withColumn("shifted", F.coalesce(shift > max_shift, F.lit(False)))
+    )
+
+
 def stray_pickups(raw: DataFrame) -> DataFrame:
     """Per file, the pickups outside its month, the missing ones, and how far the pickups reach."""
     return raw.groupBy("source_file").agg(

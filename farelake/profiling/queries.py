@@ -96,6 +96,16 @@ def profile_raw_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.rule_hits(open_delivery(spark, data_dir).raw_rows(), quality_rules())
 
 
+def quality_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a year's rows, revenue and miles would move if the rows with each known problem were removed."""
+    return deliveries.rule_impact(open_delivery(spark, data_dir).raw_rows(), quality_rules())
+
+
+def column_completeness(spark: SparkSession, data_dir: str, max_shift: float = 20.0) -> DataFrame:
+    """Every source column's share of nulls per month, marking the months in which it jumps."""
+    return deliveries.completeness(open_delivery(spark, data_dir).raw_rows(), max_shift)
+
+
 def out_of_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source file's pickups outside its month, with its earliest and latest pickup."""
     return deliveries.stray_pickups(open_delivery(spark, data_dir).raw_rows())

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods
+from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, month_number
 from farelake.sources.filesystem import FileSystem, unique_name
 from farelake.sources.workspace import small_table
 
@@ -34,6 +34,9 @@ EMPTY_MONTH_FILE = "empty.parquet"
 # Up to this many months are opened directly, which spares listing the rest of a large table.
 _DIRECT_READ_MONTHS = 24
 
+# Enough for ten years of a summary to be written at once.
+_SUMMARY_TASKS = 120
+
 _MONTH_FOLDER = re.compile(r"/year=(\d+)/month=(\d+)$")
 
 
@@ -48,6 +51,16 @@ def regroup_by_month(rows: DataFrame, within_month: Column | None = None) -> Dat
     return rows.withColumn("_slice", within_month).hint("rebalance", *PERIOD_COLUMNS, "_slice").drop("_slice")
 
 
+def one_file_per_month(summary: DataFrame) -> DataFrame:
+    """Deal the months of a summary out to tasks, for tables whose months are small whatever the data's size.
+
+    Writing those costs a round trip per file rather than time per row, and adaptive execution would leave
+    all of them to a single task.
+    """
+    tasks = min(summary.sparkSession.sparkContext.defaultParallelism, _SUMMARY_TASKS)
+    return summary.repartitionById(tasks, month_number())
+
+
 class MonthlyTable:
     """The table at `root`. `schema` lists the columns inside the files, and each file is in `sort_by` order."""
 

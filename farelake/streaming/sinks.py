@@ -6,10 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.functions.periods import PERIOD_COLUMNS, periods_in
+from farelake.functions.periods import periods_in
 from farelake.operators.joins import join_null_safe
 from farelake.sources.filesystem import FileSystem
-from farelake.sources.monthly_table import MonthlyTable
+from farelake.sources.monthly_table import MonthlyTable, one_file_per_month
 from farelake.sources.parquet import write_whole
 from farelake.sources.workspace import cached, small_table
 
@@ -61,4 +61,4 @@ def upsert_months(table: MonthlyTable, updates: DataFrame, keys: Sequence[str])
     with cached(updates):
         if periods := periods_in(updates):
             unaffected = join_null_safe(table.read(periods), updates.select(*keys), keys, "left_anti")
-            table.replace(unaffected.unionByName(updates).repartition(*PERIOD_COLUMNS), periods)
+            table.replace(one_file_per_month(unaffected.unionByName(updates)), periods)

@@ -23,6 +23,7 @@ ORDERED = {
     "trips_by_month",
     "trips_by_year",
     "weekday_hour_heatmap",
+    "yearly_report_from_rollup",
 }
 
 
