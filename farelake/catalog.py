@@ -34,6 +34,12 @@ def queries_in(module: ModuleType) -> dict[str, Query]:
     }
 
 
+def options_of(query: Query) -> dict[str, object]:
+    """A query's optional parameters with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
 def equivalent_sql(query: Query) -> str | None:
     """One DuckDB statement over the delivered tables that returns the query's whole result, if there is one."""
     return stored_sql(query.__module__.rpartition(".")[0], query.__name__)

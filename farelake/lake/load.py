@@ -73,7 +73,7 @@ def _load_together(lake: Lake, delivery: Delivery, periods: Sequence[Period], li
     sources = delivery.sources(periods)
     failures = overflowing_periods(sources)
     if sound := [period for period in periods if period not in failures]:
-        trips = union_all(to_trips(from_periods(rows, sound) if failures else rows, limits) for rows in sources)
+        trips = to_trips([from_periods(rows, sound) for rows in sources] if failures else sources, limits)
         lake.trip_table.replace(_by_month(delivery, trips), sound)
     return failures
 

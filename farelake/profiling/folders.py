@@ -1,4 +1,4 @@
-"""The footer profiles applied to real folders: a delivery before it is loaded, and a lake afterwards."""
+"""The footer profiles applied to real folders: a delivery, a lake, or an archive with many of both."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from farelake.functions.periods import Period
 from farelake.profiling import archive, layout, schemas
-from farelake.sources.footers import fields_of, files_of, list_folder, read_footers
+from farelake.sources.footers import chunks_of, fields_of, files_of, list_folder, list_table, read_footers
+from farelake.sources.parquet import write_whole
 from farelake.sources.workspace import materialize
 from farelake.trips.datasets import Lake
 from farelake.trips.schema import PICKUP
@@ -51,3 +52,26 @@ def profile_sources(spark: SparkSession, folder: str, view: str = "columns") ->
 def profile_lake(lake: Lake, view: str = "months") -> DataFrame:
     """One of the `LAKE_VIEWS` of the stored trips."""
     return LAKE_VIEWS[view](layout.table_chunks(lake.trip_table).withColumn("feed", F.lit(lake.folder)))
+
+
+def take_inventory(spark: SparkSession, archive_root: str, output: str) -> None:
+    """Write `footer_files`, `footer_fields` and `footer_chunks` for an archive into a new folder.
+
+    The archive has a folder per feed, with its source files in `raw` and its lake in `lake`. Paths are
+    stored as archive/FEED/..., so that they do not depend on where the archive is mounted.
+    """
+    delivered = list_folder(spark, f"{archive_root}/*/raw", "yellow_tripdata_*")
+    sources = _within_archive(materialize(read_footers(delivered, with_chunks=False)), "raw/[^/]+")
+    lakes = _within_archive(read_footers(list_table(spark, f"{archive_root}/*/lake/trips")), "lake/trips(/[^/]+){3}")
+    tables = {"footer_files": files_of(sources), "footer_fields": fields_of(sources), "footer_chunks": chunks_of(lakes)}
+    for name, rows in tables.items():
+        write_whole(rows, f"{output}/{name}.parquet")
+
+
+def _within_archive(footers: DataFrame, below_feed: str) -> DataFrame:
+    """Add each file's `feed` and shorten its path, given a pattern for the part below the feed's folder."""
+    from_feed = F.regexp_extract("file_path", rf"[^/]+/{below_feed}\z", 0)
+    return footers.withColumns({
+        "feed": F.substring_index(from_feed, "/", 1),
+        "file_path": F.concat(F.lit("archive/"), from_feed),
+    })

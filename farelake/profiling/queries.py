@@ -87,7 +87,7 @@ def summarize_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, spread, quartiles, distinct values and nulls of every column of every raw table."""
     return union_all(
         summarize(table.drop("source_file")).select(F.lit(name).alias("table_name"), "*")
-        for name, table in RawTables(spark, data_dir).tables.items()
+        for name, table in RawTables(spark, data_dir).tables().items()
     )
 
 

@@ -36,10 +36,10 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = DATA_FILES) ->
 
 
 def list_table(spark: SparkSession, root: str) -> DataFrame:
-    """The data files of a partitioned table as Spark's readers see them."""
-    if not FileSystem(spark, root).exists(root):
+    """The data files of a partitioned table as Spark's readers see them. `root` may be a glob."""
+    if not FileSystem(spark, root).matches_any(root):
         return small_table(spark, [], LISTING_SCHEMA)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", DATA_FILES).load(root)
+    files = spark.read.format("binaryFile").load(root, pathGlobFilter=DATA_FILES, recursiveFileLookup=True)
     return files.selectExpr("path AS file_path", "length AS size_bytes", "unix_millis(modificationTime) AS modified")
 
 

@@ -121,23 +121,33 @@ class Delivery(TripSource):
         limits: Limits = DEFAULT_LIMITS,
         extra: Sequence[Field] = (),
     ) -> DataFrame:
-        return union_all(to_trips(rows, limits, extra) for rows in self.sources(periods))
+        return to_trips(self.sources(periods), limits, extra)
+
+    def _no_rows(self) -> DataFrame:
+        return small_table(self.spark, [], f"source_file string, {schema_of(schema.RAW_FIELDS)}")
 
 
 class RawTables(Delivery):
-    """Tables that each combine the source files of one schema, told apart by `source_file`."""
+    """Tables that each combine the source files of one schema, told apart by `source_file`.
+
+    A table that is named after an era holds only that era's months, and is not opened for any others.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, names: Sequence[str] = RAW_TABLES):
         super().__init__(spark, folder)
         self.names = tuple(names)
+        self._opened: dict[str, DataFrame] = {}
 
-    @cached_property
-    def tables(self) -> dict[str, DataFrame]:
+    def tables(self, periods: Sequence[Period] | None = None) -> dict[str, DataFrame]:
         """The tables by name. They are opened side by side, as each costs a listing and a footer read."""
-        return dict(zip(self.names, in_parallel(self.spark, self.table, self.names)))
+        eras = {f"raw_trips_{schema.era_of(period)}" for period in periods or ()}
+        names = [name for name in self.names if periods is None or name in eras or name not in RAW_TABLES]
+        closed = [name for name in names if name not in self._opened]
+        self._opened.update(zip(closed, in_parallel(self.spark, self.table, closed)))
+        return {name: self._opened[name] for name in names}
 
     def sources(self, periods: Sequence[Period] | None = None) -> list[DataFrame]:
-        tables = list(self.tables.values())
+        tables = list(self.tables(periods).values()) or [self._no_rows()]
         return tables if periods is None else [from_periods(table, periods) for table in tables]
 
     def periods(self) -> list[Period]:
@@ -190,7 +200,7 @@ class MonthlyFiles(Delivery):
             if periods is None or period in periods:
                 paths_by_schema[file.columns, file.types].append(file.path)
         if not paths_by_schema:
-            return [small_table(self.spark, [], f"source_file string, {schema_of(schema.RAW_FIELDS)}")]
+            return [self._no_rows()]
         return [
             self.spark.read.parquet(*paths).selectExpr("_metadata.file_name AS source_file", "*")
             for paths in paths_by_schema.values()
@@ -234,3 +244,10 @@ def open_trips(spark: SparkSession, folder: str) -> TripSource:
     if not lake.has("trips"):
         return open_delivery(spark, folder)
     return PortugueseLake(spark, folder) if lake.has(f"trips/{schema.PORTUGUESE_NAMES['year']}=*") else lake
+
+
+def open_lake(spark: SparkSession, folder: str) -> Lake:
+    """The stored lake in a folder, for jobs that must not take a mistyped path for an empty lake."""
+    if Lake(spark, folder).has("trips") and isinstance(lake := open_trips(spark, folder), Lake):
+        return lake
+    raise FileNotFoundError(f"{folder} is not a stored lake")

@@ -6,7 +6,7 @@ and kept, so that each analysis can decide. What merely looks odd, such as a ref
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import seconds_between
-from farelake.operators.conform import Field, conform
+from farelake.operators.conform import Field, conform, union_all
 from farelake.trips.schema import DROPOFF, FILE_MONTH_SQL, FLEXIBLE_FARE, PICKUP, SPECIAL_ZONE_IDS, TRIP_FIELDS
 
 # Null when the pickup is null, which a filter treats like false.
@@ -74,13 +74,13 @@ def flag_state(flag: Column) -> Column:
     return F.when(flag, "suspect").when(~flag, "valid").otherwise("undecided")
 
 
-def to_trips(source: DataFrame, limits: Limits = DEFAULT_LIMITS, extra: Sequence[Field] = ()) -> DataFrame:
-    """Turn source rows of one schema into lake trips: conform the columns, discard strays, set the flag.
+def to_trips(sources: Iterable[DataFrame], limits: Limits = DEFAULT_LIMITS, extra: Sequence[Field] = ()) -> DataFrame:
+    """Turn tables of source rows into one of lake trips: conform the columns, discard strays, set the flag.
 
     `extra` adds source columns that the lake does not keep.
     """
     fields = (*TRIP_FIELDS, *extra)
-    kept = conform(source, fields, carry=["source_file"]).where(IN_FILE_MONTH_SQL)
+    kept = union_all(conform(source, fields, carry=["source_file"]) for source in sources).where(IN_FILE_MONTH_SQL)
     return kept.selectExpr(
         "* EXCEPT (source_file)",
         f"{suspect_sql(limits)} AS is_suspect",

@@ -85,7 +85,8 @@ _THIRD_ERA = _SECOND_ERA | {"cbd_congestion_fee": "double"}
 
 ERA_COLUMNS = {"v1": _FIRST_ERA, "v2": _SECOND_ERA, "v3": _THIRD_ERA}
 
-# The months of each era as a glob over YYYY-MM.
+# The month in which each era began, and all its months as a glob over YYYY-MM.
+ERA_STARTS = {"v1": Period(2000, 1), "v2": Period(2023, 2), "v3": Period(2025, 1)}
 ERA_MONTHS = {
     "v1": "{20[01]?-??,202[0-2]-??,2023-01}",
     "v2": "{2023-0[2-9],2023-1?,2024-??}",
@@ -139,6 +140,11 @@ FILE_MONTH_SQL = "date(string(substring(binary(source_file), 17, 7)))"
 FILE_PERIOD_SQL = (f"year({FILE_MONTH_SQL}) AS year", f"month({FILE_MONTH_SQL}) AS month")
 
 
+def era_of(period: Period) -> str:
+    """The era whose schema a month is delivered in."""
+    return max((era for era, start in ERA_STARTS.items() if start <= period), default=min(ERA_STARTS))
+
+
 def source_file_name(period: Period) -> str:
     """The name under which a month is delivered."""
     return SOURCE_FILE_FORMAT % period

@@ -88,7 +88,7 @@ def trips_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     """Lake trips from source rows, each delivered in the file of its own month."""
     delivered = [{"source_file": source_file_name(Period(row[PICKUP].year, row[PICKUP].month)), **row} for row in rows]
     schema = ", ".join(f"{name} {kind}" for name, kind in ({"source_file": "string"} | ERA_COLUMNS["v3"]).items())
-    return to_trips(spark.createDataFrame(era_table(delivered, "v3", with_source=True), schema))
+    return to_trips([spark.createDataFrame(era_table(delivered, "v3", with_source=True), schema)])
 
 
 def zones_of(spark: SparkSession, zones: Sequence[tuple] = ZONES) -> DataFrame:
