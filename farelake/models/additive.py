@@ -9,17 +9,22 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_null_safe
-from farelake.sources.workspace import cached, small_table
+from farelake.sources.workspace import small_table
 
-# The widest model that Spark's direct solvers take. They need a pass or a few, where L-BFGS needs dozens.
+# The widest model that Spark's least squares solves in a single pass.
 MAX_TERMS = 4096
 
+# No cell weighs more than this share of all trips or, where trips are few, than this many.
+SATURATION_SHARE = 0.005
+SATURATION_TRIPS = 200
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -49,8 +54,17 @@ def log_band(column: str, width: float) -> Column:
     return F.rint(F.ln(column) / width).cast("int")
 
 
+def evidence(trips: Column, all_trips: float) -> Column:
+    """The weight of a cell with so many of all trips.
+
+    They share whatever the features leave out, and may be mere copies, so each further one tells less. This
+    keeps a dominant cell from bending the effects that it shares with all the others.
+    """
+    return trips / (1 + trips / max(SATURATION_SHARE * all_trips, SATURATION_TRIPS))
+
+
 def fit_additive(
-    estimator: LinearRegression | GeneralizedLinearRegression,
+    estimator: LinearRegression | LogisticRegression,
     cells: DataFrame,
     categories: Sequence[str],
     numbers: Sequence[str] = (),
@@ -64,9 +78,7 @@ def fit_additive(
     encoder = CountVectorizer(inputCol="terms", outputCol="flags", vocabSize=MAX_TERMS - len(numbers)).fit(described)
     vocabulary = encoder.vocabulary
     assembler = VectorAssembler(inputCols=["flags", *numbers], outputCol="features")
-    assembled = assembler.transform(encoder.transform(described))
-    with cached(assembled.select("features", "label", "weight")) as examples:
-        fitted = estimator.setWeightCol("weight").fit(examples)
+    fitted = estimator.setWeightCol("weight").fit(assembler.transform(encoder.transform(described)))
 
     coefficients = fitted.coefficients.toArray().tolist()
     effects = {column: {} for column in categories}

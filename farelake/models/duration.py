@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.models.additive import fit_additive, log_band
+from farelake.models.additive import evidence, fit_additive, log_band
 from farelake.sources.workspace import materialize
 from farelake.trips.rules import CREDIBLE_SECONDS
 from farelake.trips.schema import LAST_PERIOD, PICKUP
@@ -26,20 +26,22 @@ def predict_durations(training: DataFrame, trips: DataFrame) -> DataFrame:
     The logarithm of the duration is a curve over distance plus effects of the pickup zone and of the hour,
     the latter separately for weekends. Fitting logarithms aims at the median, which minimises absolute error.
     """
-    weighted = _with_features(training).withColumn("weight", F.pow(YEARLY_DECAY, LAST_PERIOD.year - F.col("year")))
+    dated = _with_features(training).withColumn("recency", F.pow(YEARLY_DECAY, LAST_PERIOD.year - F.col("year")))
     cells = materialize(
-        weighted.groupBy(CATEGORIES).agg(
-            F.expr("sum(weight * ln(seconds)) / sum(weight) AS label"),
-            F.expr("sum(weight * log_distance) / sum(weight) AS log_distance"),
-            F.max("weight").alias("latest_weight"),
-            F.sum("weight").alias("weight"),
+        dated.groupBy(CATEGORIES).agg(
+            F.expr("sum(recency * ln(seconds)) / sum(recency) AS label"),
+            F.expr("sum(recency * log_distance) / sum(recency) AS log_distance"),
+            F.sum("recency").alias("recency"),
+            F.max("recency").alias("latest"),
         )
     )
-    (equivalent_trips,) = cells.selectExpr("sum(weight) / max(latest_weight)").first()
-    if equivalent_trips is None:
+    total, latest = cells.selectExpr("sum(recency)", "max(latest)").first()
+    if total is None:
         return trips.withColumn("predicted_seconds", F.lit(None).cast("double"))
-    ridge = LinearRegression(solver="normal", regParam=PRIOR_TRIPS / equivalent_trips, standardization=False)
-    scored = fit_additive(ridge, cells, CATEGORIES, ["log_distance"]).with_sum(_with_features(trips), "log_seconds")
+    all_trips = total / latest
+    weighted = cells.withColumn("weight", evidence(F.col("recency") / latest, all_trips))
+    ridge = LinearRegression(solver="normal", regParam=PRIOR_TRIPS / all_trips, standardization=False)
+    scored = fit_additive(ridge, weighted, CATEGORIES, ["log_distance"]).with_sum(_with_features(trips), "log_seconds")
     shortest, longest = map(F.lit, CREDIBLE_SECONDS)
     predicted = F.least(F.greatest(F.exp("log_seconds"), shortest), longest)
     return scored.select(*trips.columns, predicted.alias("predicted_seconds"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.models.additive import fit_additive, log_band
+from farelake.models.additive import evidence, fit_additive, log_band
 from farelake.plans.revenue import paid_by_card
 from farelake.sources.workspace import materialize
 from farelake.trips.schema import PICKUP
@@ -29,14 +29,14 @@ def predict_tips(training: DataFrame, trips: DataFrame) -> DataFrame:
     never inputs, as they give the answer away.
     """
     groups = _with_features(training).groupBy(CATEGORIES)
-    cells = materialize(groups.agg(F.count("*").alias("weight"), F.avg(F.col("tipped").cast("int")).alias("label")))
-    total_weight, tipped_share = cells.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").first()
+    cells = materialize(groups.agg(F.count("*").alias("trips"), F.expr("avg(int(tipped)) AS share")))
+    all_trips, tipped_share = cells.selectExpr("sum(trips)", "sum(trips * share) / sum(trips)").first()
     if tipped_share in (None, 0.0, 1.0):
         return trips.withColumn("tip_probability", F.lit(tipped_share).cast("double"))
-    # Spark scales this penalty by the variance of the outcomes as well as by their weight.
-    penalty = PRIOR_PRECISION / (total_weight * tipped_share * (1 - tipped_share))
-    logistic = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
-    scored = fit_additive(logistic, cells, CATEGORIES).with_sum(_with_features(trips), "log_odds")
+    outcomes = cells.selectExpr("*", "stack(2, 1D, share, 0D, 1 - share) AS (label, part)").where("part > 0")
+    weighted = outcomes.withColumn("weight", evidence(F.col("trips"), all_trips) * F.col("part"))
+    logistic = LogisticRegression(regParam=PRIOR_PRECISION / all_trips, standardization=False, tol=1e-4)
+    scored = fit_additive(logistic, weighted, CATEGORIES).with_sum(_with_features(trips), "log_odds")
     return scored.select(*trips.columns, (1 / (1 + F.exp(-F.col("log_odds")))).alias("tip_probability"))
 
 

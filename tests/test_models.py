@@ -122,6 +122,20 @@ def test_tip_scores_rank_and_are_calibrated_on_the_held_out_year(spark, sample_d
     assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.02)
 
 
+def test_a_mass_of_copies_of_one_odd_trip_does_not_bend_the_models(spark, sample_dir):
+    trips = open_trips(spark, sample_dir).valid_trips()
+    busiest = trips.groupBy("pu_location_id").count().orderBy(F.desc("count")).first().pu_location_id
+    odd = trips_of(spark, [ride("2024-06-03 18:00", minutes=170, PULocationID=busiest, tip_amount=0.0)])
+    copies = odd.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000)))).drop("copy")
+    training, held_out = trips.where("year < 2025").union(copies), trips.where("year = 2025")
+
+    scored = frame(predict_tips(with_tip_outcome(training), with_tip_outcome(held_out)))
+    assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.03)
+    predicted = frame(predict_durations(only_timed(training), only_timed(held_out)))
+    error = (predicted.predicted_seconds - predicted.seconds).abs().mean()
+    assert error < 0.4 * (predicted.seconds.median() - predicted.seconds).abs().mean()
+
+
 def test_forecast_has_the_actuals_and_the_baseline_of_every_zone_and_day(spark, data_dir):
     forecast = frame(queries.zone_demand_forecast(spark, data_dir))
     trips = valid_trips(data_dir)
