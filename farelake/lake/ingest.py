@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from enum import StrEnum
 from typing import NamedTuple
 
@@ -20,6 +21,11 @@ from farelake.trips.datasets import ZONE_LIST_FILE, Lake, MonthlyFiles, SourceFi
 from farelake.trips.rules import DEFAULT_LIMITS, Limits
 from farelake.trips.schema import FIRST_PERIOD, LAST_PERIOD, TRIP_FIELDS, source_file_name
 
+log = logging.getLogger(__name__)
+
+# A wave keeps every core busy for some minutes. It is also the most work that a crash can cost.
+WAVE_ROWS_PER_CORE = 50_000_000
+
 REPORT_FILE = "ingest_report.csv"
 REPORT_SCHEMA = """
     year int, month int, status string, rows_read bigint, rows_written bigint, rows_discarded bigint,
@@ -66,22 +72,18 @@ def ingest(
     Months that the lake already has are skipped, so a stopped run can simply be started again. `rebuild`
     loads them anew, and `reload_changed` does so for those whose source file is no longer the one they came
     from. `zone_list` is the zone CSV and defaults to the one in the source folder. The pending months load
-    in one job, whose duration is the `seconds` of each.
+    in waves of one job each, whose duration is the `seconds` of all its months.
     """
     lake, delivery = Lake(spark, lake_root), MonthlyFiles(spark, source_folder)
     load_zone_list(lake, zone_list or f"{delivery.folder}/{ZONE_LIST_FILE}")
     lake.trip_table.recover()
     outcomes = _plan(lake, delivery, first.through(last), rebuild, reload_changed)
-    pending = [period for period, outcome in outcomes.items() if outcome.status is Status.PENDING]
-
-    started = time.monotonic()
-    failures = load_periods(lake, delivery, pending, limits)
-    seconds = dict.fromkeys(pending, round(time.monotonic() - started, 3))
-    loaded = {period: delivery.files[period] for period in pending if period not in failures}
-    record_loads(lake, loaded)
-
-    outcomes |= {period: Outcome(Status.OK, file.num_rows) for period, file in loaded.items()}
-    outcomes |= {period: Outcome(Status.TRANSFORM_FAILED, error=reason) for period, reason in failures.items()}
+    pending = {period: outcome.rows_read for period, outcome in outcomes.items() if outcome.status is Status.PENDING}
+    seconds = {}
+    for wave in _waves(pending, WAVE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism):
+        started = time.monotonic()
+        outcomes |= _load(lake, delivery, wave, limits)
+        seconds |= dict.fromkeys(wave, round(time.monotonic() - started, 3))
     write_csv_file(_report(lake, outcomes, seconds), f"{lake.folder}/{REPORT_FILE}")
     return read_report(lake)
 
@@ -133,6 +135,28 @@ def _triage(period: Period, file: SourceFile | None, keep: bool) -> Outcome:
     return Outcome(Status.PENDING, file.num_rows)
 
 
+def _waves(rows_by_period: Mapping[Period, int], wave_rows: int) -> Iterator[list[Period]]:
+    """Consecutive months, gathered until they have at least `wave_rows`."""
+    wave, gathered = [], 0
+    for period, rows in rows_by_period.items():
+        wave.append(period)
+        gathered += rows
+        if gathered >= wave_rows:
+            yield wave
+            wave, gathered = [], 0
+    if wave:
+        yield wave
+
+
+def _load(lake: Lake, delivery: MonthlyFiles, periods: Sequence[Period], limits: Limits) -> dict[Period, Outcome]:
+    failures = load_periods(lake, delivery, periods, limits)
+    loaded = {period: delivery.files[period] for period in periods if period not in failures}
+    record_loads(lake, loaded)
+    log.info("published %d of the %d months from %s to %s", len(loaded), len(periods), periods[0], periods[-1])
+    failed = {period: Outcome(Status.TRANSFORM_FAILED, error=reason) for period, reason in failures.items()}
+    return failed | {period: Outcome(Status.OK, file.num_rows) for period, file in loaded.items()}
+
+
 def _report(lake: Lake, outcomes: dict[Period, Outcome], seconds: dict[Period, float]) -> DataFrame:
     """Rows written and flagged are counted in the stored lake."""
     lines = small_table(

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, month_number
@@ -103,7 +104,7 @@ class MonthlyTable:
         columns = StructType.fromDDL(self.schema).names + PERIOD_COLUMNS
         with self._files.staging_folder(self.root) as folder:
             staged = MonthlyTable(self.spark, f"{folder}/rows", self.schema, self.sort_by)
-            in_order = rows.select(columns).sortWithinPartitions(*PERIOD_COLUMNS, *self.sort_by)
+            in_order = self._in_file_order(rows.select(columns))
             in_order.write.options(**PARQUET_OPTIONS).partitionBy(PERIOD_COLUMNS).parquet(staged.root)
             yield staged
 
@@ -172,6 +173,18 @@ class MonthlyTable:
                 self._files.move(_month_folder(self._outgoing, period), self.folder(period))
         self._retire_outgoing()
 
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Sort each task's rows by month, as the writer demands, and then by `sort_by`.
+
+        Spark's fast radix sort takes a single key, and only the first of several is compared without fetching
+        the row. Sorting by the leading column beforehand leaves the slow sort nothing to move. The row
+        number keeps the optimizer from dropping that first sort as redundant.
+        """
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by[0])
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        return numbered.sortWithinPartitions(*PERIOD_COLUMNS, *self.sort_by, "_row").drop("_row")
+
     @property
     def _outgoing(self) -> str:
         """Where replaced months wait until the whole publication has succeeded."""

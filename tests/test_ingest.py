@@ -197,6 +197,23 @@ def test_a_stop_before_publishing_leaves_nothing_and_the_next_run_completes(lake
     assert tuples(run(lake, source), *COUNTS) == [("ok", 1, 1, 0, 0)]
 
 
+def test_a_stop_between_waves_keeps_the_months_published_so_far(lake, source, monkeypatch):
+    publish = MonthlyTable.publish
+
+    def publish_before_march(table, staged, periods):
+        if Period(2024, 3) in periods:
+            raise KeyboardInterrupt
+        publish(table, staged, periods)
+
+    for month in ("2024-01", "2024-02", "2024-03"):
+        write_month(source, month, [ride(f"{month}-02")] * lake.spark.sparkContext.defaultParallelism)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("farelake.lake.ingest.WAVE_ROWS_PER_CORE", 2)
+        patch.setattr(MonthlyTable, "publish", publish_before_march)
+        run(lake, source, "2024-03")
+    assert tuples(run(lake, source, "2024-03", reload_changed=True), "status") == [("skipped",), ("skipped",), ("ok",)]
+
+
 def test_a_raw_table_without_a_required_column_is_refused(spark, tmp_path):
     table = era_table([ride("2024-01-02", source_file="yellow_tripdata_2024-01.parquet")], with_source=True)
     pq.write_table(table.drop_columns(["tip_amount"]), tmp_path / "raw_trips_v1.parquet")
