@@ -30,7 +30,8 @@ def run(spark, capsys):
 def loaded_feed(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("feed")
     write_zone_list(folder / "raw")
-    write_month(folder / "raw", "2024-01", [ride("2024-01-02"), ride("2024-01-03", trip_distance=50.0), ride(None)])
+    january = [ride("2024-01-02"), ride("2024-01-03", trip_distance=50.0), ride(None)]
+    write_month(folder / "raw", "2024-01", january, era="v2")
     write_month(folder / "raw", "2024-02", [ride("2024-02-02", PULocationID=3)], era="v2")
     assert main(["ingest", str(folder / "raw"), str(folder / "lake"), *RANGE]) == 0
     return folder
@@ -130,6 +131,12 @@ def test_sql_from_text_and_from_a_file(run, loaded_feed, tmp_path, folder):
     assert "status 400" in run("sql", data, "SELECT colour FROM trips", status=1).err
 
 
+def test_stream_follows_the_folder_that_the_ingest_reads(run, loaded_feed, tmp_path):
+    job = ["stream", loaded_feed / "raw", tmp_path, "--job", "quality"]
+    assert table(run(*job, "--pause", "v2"), "month") == []
+    assert sorted(table(run(*job), "month", "rows_read", "alert")) == [("1", "3", "true"), ("2", "1", "false")]
+
+
 def test_query_options_output_and_cache(run, loaded_feed, tmp_path):
     report = ["query", "same_month_across_years", loaded_feed / "lake", "--month", "1", "--years", "2023", "2024"]
     for output in ("computed", "reused"):

@@ -56,6 +56,14 @@ def test_layout_audit_agrees_with_the_files(untidy_lake):
     ]
 
 
+def test_column_storage_of_a_lake_adds_up_to_its_compressed_size(spark, awkward_dir):
+    columns = queries.lake_column_storage(spark, awkward_dir).toArrow()
+    months = queries.audit_lake_layout(spark, awkward_dir).toArrow()
+    assert columns.num_rows == 16
+    assert sum(columns["total_bytes"].to_pylist()) == pytest.approx(sum(months["compressed_bytes"].to_pylist()), rel=0.01)
+    assert sum(columns["share_pct"].to_pylist()) == pytest.approx(100)
+
+
 def test_layout_audit_fails_on_a_damaged_lake_file(lake):
     Path(lake.trip_table.folder(JANUARY), "broken.parquet").write_bytes(b"not parquet at all")
     with pytest.raises(PySparkException, match="broken.parquet"):
