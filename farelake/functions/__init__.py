@@ -1 +1 @@
-"""Column expressions for money, wall-clock time and calendar months."""
+"""Column expressions for money, wall-clock time, calendar months, hashes and constant vectors."""

@@ -11,8 +11,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTES_PER_DAY = 24 * 60
-
 
 def day_of(moment: str) -> Column:
     """The calendar day of a timestamp column."""
@@ -29,12 +27,6 @@ def seconds_between(start: str, end: str) -> Column:
     return F.expr(f"CAST(`{end}` - `{start}` AS BIGINT)")
 
 
-def slot_of(moment: str, minutes: int) -> Column:
-    """The number of the stretch of `minutes` that holds a timestamp, counted from 1970-01-01."""
-    minute = F.unix_date(day_of(moment)).cast("bigint") * MINUTES_PER_DAY + F.hour(moment) * 60 + F.minute(moment)
-    return F.floor(minute / minutes)
-
-
 def as_text(moment: str) -> Column:
     """'YYYY-MM-DD HH:MM:SS', with six decimals only when the second has a fraction."""
     text = F.col(moment).cast("string")

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.hashing import row_hash
 from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, periods_in
+from farelake.operators.conform import union_all
 from farelake.operators.ordering import descents_by_file
 from farelake.plans.revenue import trips_and_revenue
 from farelake.profiling.layout import month_layout, table_chunks
@@ -94,11 +96,11 @@ def rewrite(table: MonthlyTable, periods: Sequence[Period], rows: DataFrame, may
 
 def _differing_months(old: DataFrame, new: DataFrame) -> list[Period]:
     """Compare the count and an order-free checksum of each month; only those two figures are shuffled."""
-    # The hash skips nulls, so their positions go in separately. 24 bits keep the sums within 64.
-    values = ", ".join(f"`{column}`, `{column}` IS NULL" for column in old.columns)
-    digest = f"shiftright(xxhash64({values}), 40)"
-    signed = old.selectExpr(*PERIOD_COLUMNS, "-1 AS rows", f"-{digest} AS digest").union(
-        new.selectExpr(*PERIOD_COLUMNS, "1", digest)
+    # 24 bits of each hash keep the sums within 64.
+    digest = F.shiftright(row_hash(old.columns), 40)
+    signed = union_all(
+        rows.select(*PERIOD_COLUMNS, F.lit(sign).alias("rows"), (sign * digest).alias("digest"))
+        for rows, sign in ((old, -1), (new, 1))
     )
     balance = signed.groupBy(PERIOD_COLUMNS).agg(F.expr("sum(rows) != 0 OR sum(digest) != 0 AS differs"))
     return periods_in(balance.where("differs"))

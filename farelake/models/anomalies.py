@@ -6,43 +6,36 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.hashing import row_hash
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.quantiles import MEDIAN, exact_quantiles
 from farelake.trips.rules import with_duration
-from farelake.trips.schema import PICKUP
+from farelake.trips.schema import PICKUP, ROUTE
 
 
 class Signal(NamedTuple):
-    """A reading as SQL, the SQL that defines a trip's peers for it, and the least spread worth believing."""
+    """A reading, the columns in which a trip's peers for it agree, and the least spread worth believing."""
 
     name: str
-    reading: str
     peers: Sequence[str]
     min_spread: float
 
 
-_LOG_DISTANCE = "ln(if(trip_distance < 0, 0, trip_distance) + 0.2)"
-_DISTANCE_BAND = f"int(rint(4 * {_LOG_DISTANCE}))"
-_ITEMISED = " + ".join(
-    f"coalesce({charge}, 0)"
-    for charge in ("tip_amount", "tolls_amount", "congestion_surcharge", "airport_fee", "cbd_congestion_fee")
-)
-# The part of a total that no stored charge explains, with the sign that it would have outside a refund.
-_REST = f"(total_amount - fare_amount - ({_ITEMISED})) * if(fare_amount < 0, -1, 1)"
-
 SIGNALS = (
-    Signal("distance_for_route", _LOG_DISTANCE, ["pu_location_id", "do_location_id"], 0.2),
-    Signal("duration_for_distance", "ln(if(seconds < 0, 0, seconds) + 30)", [_DISTANCE_BAND, f"hour({PICKUP}) DIV 3"], 0.25),
-    Signal("fare_for_ride", "ln(abs(fare_amount) + 1)", ["year", "ratecode_id", _DISTANCE_BAND], 0.15),
-    Signal("total_for_charges", f"signum({_REST}) * log1p(abs({_REST}) / 2)", ["year", "payment_type"], 0.2),
+    Signal("distance_for_route", ROUTE, 0.2),
+    Signal("duration_for_distance", ["distance_band", "part_of_day"], 0.25),
+    Signal("fare_for_ride", ["year", "ratecode_id", "distance_band"], 0.15),
+    Signal("total_for_charges", ["year", "payment_type"], 0.2),
 )
 
 # Readings are counted in steps of this size, which bounds the histogram of any group of peers.
 RESOLUTION = 0.02
 
+_EXTRAS = ("tip_amount", "tolls_amount", "congestion_surcharge", "airport_fee", "cbd_congestion_fee")
+
 # The first and last decile of a normal distribution lie this many standard deviations apart.
 _DECILE_SPAN = 2.563
 _LEVELS = {"low": Fraction(1, 10), "middle": MEDIAN, "high": Fraction(9, 10)}
@@ -53,13 +46,18 @@ def learn_norms(trips: DataFrame, min_peers: int) -> DataFrame:
 
     Medians and deciles are used so that the faults themselves do not bend the norms.
     """
-    readings = ", ".join(
-        f"{number}, {_peer_key(signal)}, int(rint({signal.reading} / {RESOLUTION}D))" for number, signal in enumerate(SIGNALS)
-    )
-    steps = with_duration(trips).selectExpr(f"stack({len(SIGNALS)}, {readings}) AS (signal, peer_key, step)")
+    cells = [
+        cell
+        for number, signal in enumerate(SIGNALS)
+        for cell in (F.lit(number), row_hash(signal.peers), F.rint(F.col(signal.name) / RESOLUTION).cast("int"))
+    ]
+    steps = _with_readings(trips).select(F.stack(F.lit(len(SIGNALS)), *cells).alias("signal", "peer_key", "step"))
     groups = exact_quantiles(steps, ["signal", "peer_key"], "step", _LEVELS, count_as="peers")
-    return groups.where(F.col("peers") >= min_peers).selectExpr(
-        "signal", "peer_key", f"middle * {RESOLUTION}D AS typical", f"(high - low) * {RESOLUTION / _DECILE_SPAN}D AS spread"
+    return groups.where(F.col("peers") >= min_peers).select(
+        "signal",
+        "peer_key",
+        (F.col("middle") * RESOLUTION).alias("typical"),
+        ((F.col("high") - F.col("low")) * (RESOLUTION / _DECILE_SPAN)).alias("spread"),
     )
 
 
@@ -70,23 +68,38 @@ def score_trips(trips: DataFrame, norms: DataFrame, threshold: float) -> DataFra
     the score exceeds `threshold`, and `anomaly_reason` then names the signal.
     """
     norms = broadcast_if_small(norms)
-    scored = with_duration(trips)
+    scored = _with_readings(trips)
     for number, signal in enumerate(SIGNALS):
         norm = norms.where(F.col("signal") == number).drop("signal")
-        deviation = F.expr(f"({signal.reading} - typical) / greatest(spread, {signal.min_spread}D)")
-        matched = scored.withColumn("peer_key", F.expr(_peer_key(signal))).join(norm, "peer_key", "left")
+        deviation = (F.col(signal.name) - F.col("typical")) / F.greatest("spread", F.lit(signal.min_spread))
+        matched = scored.withColumn("peer_key", row_hash(signal.peers)).join(norm, "peer_key", "left")
         scored = matched.withColumn(signal.name, deviation).drop(*norm.columns)
-    names = [signal.name for signal in SIGNALS]
-    reasons = " ".join(f"WHEN abs({name}) THEN '{name}'" for name in names)
-    return scored.selectExpr(
-        *trips.columns,
-        *names,
-        f"greatest({', '.join(f'abs({name})' for name in names)}, 0D) AS anomaly_score",
-        f"anomaly_score > {threshold} AS is_anomaly",
-        f"if(is_anomaly, CASE anomaly_score {reasons} END, NULL) AS anomaly_reason",
+
+    names, score = [signal.name for signal in SIGNALS], F.col("anomaly_score")
+    strongest = F.coalesce(*(F.when(F.abs(name) == score, name) for name in names))
+    return (
+        scored.select(*trips.columns, *names, F.greatest(*map(F.abs, names), F.lit(0.0)).alias("anomaly_score"))
+        .withColumn("is_anomaly", score > threshold)
+        .withColumn("anomaly_reason", F.when(score > threshold, strongest))
     )
 
 
-def _peer_key(signal: Signal) -> str:
-    """One number per group of peers. The hash skips nulls, so their positions go in separately."""
-    return f"xxhash64({', '.join(f'{peer}, ({peer}) IS NULL' for peer in signal.peers)})"
+def _with_readings(trips: DataFrame) -> DataFrame:
+    """Add each signal's reading under its name, on a logarithmic scale, and the bands that define peers."""
+
+    def log_of(column: str, offset: float) -> Column:
+        return F.ln(F.when(F.col(column) < 0, 0).otherwise(F.col(column)) + offset)
+
+    # The part of a total that no stored charge explains, with the sign that it would have outside a refund.
+    extras = " + ".join(f"coalesce({charge}, 0)" for charge in _EXTRAS)
+    rest = F.expr(f"(total_amount - fare_amount - ({extras})) * if(fare_amount < 0, -1, 1)")
+    readings = with_duration(trips).withColumns({
+        "distance_for_route": log_of("trip_distance", 0.2),
+        "duration_for_distance": log_of("seconds", 30),
+        "fare_for_ride": F.log1p(F.abs("fare_amount")),
+        "total_for_charges": F.signum(rest) * F.log1p(F.abs(rest) / 2),
+    })
+    return readings.withColumns({
+        "distance_band": F.rint(4 * F.col("distance_for_route")).cast("int"),
+        "part_of_day": F.floor(F.hour(PICKUP) / 3),
+    })

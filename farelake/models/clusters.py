@@ -21,9 +21,8 @@ _SAME_POINT = 1e-12
 
 def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """Per pickup id with at least `min_trips`: its 24 `counts` by hour, and their shares as `profile`."""
-    hours = count_trips(
-        trips.where("pu_location_id IS NOT NULL"), F.col("pu_location_id").alias("location_id"), F.hour(PICKUP).alias("hour")
-    )
+    located = trips.where("pu_location_id IS NOT NULL")
+    hours = count_trips(located, F.col("pu_location_id").alias("location_id"), F.hour(PICKUP).alias("hour"))
     counts = ", ".join(f"sum(if(hour = {hour}, trips, 0))" for hour in HOURS)
     zones = hours.groupBy("location_id").agg(F.expr(f"array({counts}) AS counts"), F.sum("trips").alias("trips"))
     return zones.where(F.col("trips") >= min_trips).withColumn("profile", F.expr("transform(counts, n -> n / trips)"))
@@ -36,10 +35,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     never ends worse than that rule of thumb. While clusters are missing, the worst-served zone founds one.
     """
     points = materialize(profiles)
-    parts = [" + ".join(f"counts[{hour}]" for hour in part) for part in np.array_split(HOURS, min(clusters, len(HOURS)))]
-    by_part = f"array({', '.join(parts)})"
-    seeds = points.groupBy(F.expr(f"array_position({by_part}, array_max({by_part}))")).agg(F.expr(_MEAN_PROFILE))
-    centres = np.array([row.centre for row in sorted(seeds.collect())])
+    centres = _first_centres(points, clusters)
     if not centres.size:
         return small_table(profiles.sparkSession, [], CLUSTER_SCHEMA)
     while True:
@@ -51,6 +47,14 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     return _assign(points, centres).select("location_id", "trips", least_id.alias("cluster"), "distance")
 
 
+def _first_centres(points: DataFrame, clusters: int) -> np.ndarray:
+    """The day is cut into one part per cluster, and the zones that are busiest in a part give its centre."""
+    parts = np.array_split(HOURS, min(clusters, len(HOURS)))
+    by_part = F.array(*(F.expr(" + ".join(f"counts[{hour}]" for hour in part)) for part in parts))
+    seeds = points.groupBy(F.array_position(by_part, F.array_max(by_part))).agg(F.expr(_MEAN_PROFILE))
+    return np.array([row.centre for row in sorted(seeds.collect())])
+
+
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     squared = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
     candidates = (

@@ -35,7 +35,8 @@ def forecast_month(trips: DataFrame, zones: DataFrame, period: Period) -> DataFr
     counted = count_trips(trips, F.col("pu_location_id").alias("location_id"), day_of(PICKUP).alias("pickup_date"))
     daily = materialize(with_zone(counted, zones, "location_id"))
     history = daily.where(F.col("pickup_date") < period.first_day)
-    grid = zones.select(F.col("LocationID").alias("location_id"), each_day(period.first_day, period.last_day).alias("pickup_date"))
+    days = each_day(period.first_day, period.last_day).alias("pickup_date")
+    grid = zones.select(F.col("LocationID").alias("location_id"), days)
     return (
         grid.withColumn("weekday", F.weekday("pickup_date"))
         .join(daily.where(F.col("pickup_date") >= period.first_day), ["location_id", "pickup_date"], "left")

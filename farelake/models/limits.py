@@ -12,7 +12,9 @@ from farelake.sources.workspace import small_table, working_set
 
 MEASURES = ("trip_distance", "total_amount")
 GROUP = ["year", "measure"]
-LIMIT_SCHEMA = "year int, measure string, values_kept bigint, values_removed bigint, lower_limit double, upper_limit double"
+LIMIT_SCHEMA = """
+    year int, measure string, values_kept bigint, values_removed bigint, lower_limit double, upper_limit double
+"""
 
 # Keeps a value that lies exactly on a limit from being removed by floating-point error.
 _SLACK = 1e-12

@@ -99,9 +99,8 @@ class _Search:
 
     def _offers(self, mover: str, groups: np.ndarray, homes: np.ndarray, weights: np.ndarray) -> list[tuple]:
         """For each mover, heaviest first: its links into its own group, and into the best other one, and that group."""
-        pulls = self.links.groupBy(F.expr(f"{mover} AS mover"), F.expr(f"{array_sql(groups)}[target] AS target_group")).agg(
-            F.expr("sum(share) AS share")
-        )
+        links = self.links.selectExpr(f"{mover} AS mover", f"{array_sql(groups)}[target] AS target_group", "share")
+        pulls = links.groupBy("mover", "target_group").agg(F.expr("sum(share) AS share"))
         at_home = f"target_group = {array_sql(homes)}[mover]"
         excess = f"share - {array_sql(weights)}[mover] * {array_sql(self._volumes(groups))}[target_group]"
         best = pulls.groupBy("mover").agg(

@@ -4,49 +4,56 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import day_of, each_day, slot_of
-
-# The stretch of a day that one task sweeps.
-SWEEP_MINUTES = 15
+from farelake.functions.clock import day_of
+from farelake.operators.joins import broadcast_if_small
 
 
 def daily_peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Per `day`, the most intervals [start, end) open at one instant as `peak`, and its first time `peak_at`.
 
-    Intervals are cut at midnight, so every day starts from zero. The running count is taken in two levels,
-    inside each quarter of an hour and then across those, so no task sorts a whole day.
+    Sorting all starts and ends would shuffle twice the input. Instead a first pass counts them per minute,
+    which shows the few minutes that can hold their day's peak, and only those are swept instant by instant.
     """
-    changes = _net_changes(intervals, start, end).withColumn("slot", slot_of("moment", SWEEP_MINUTES))
-    in_slot = Window.partitionBy("slot").orderBy("moment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    slots = (
-        changes.withColumn("rise", F.sum("step").over(in_slot))
-        .groupBy("slot")
-        .agg(F.sum("step").alias("net"), *_first_maximum("rise", "moment"))
-        .withColumn("day", day_of("moment"))
-    )
-    open_before = F.sum("net").over(Window.partitionBy("day").orderBy("slot")) - F.col("net")
-    peaks = slots.select("day", (open_before + F.col("rise")).alias("peak"), F.col("moment").alias("peak_at"))
-    return peaks.groupBy("day").agg(*_first_maximum("peak", "peak_at")).where("peak > 0")
+    steps = _steps(intervals, start, end)
+    contenders = steps.join(broadcast_if_small(_contending_minutes(steps)), "minute")
+    changes = contenders.groupBy("minute", "open_before", "moment").agg(F.sum("step").alias("step"))
+    now_open = F.col("open_before") + F.sum("step").over(Window.partitionBy("minute").orderBy("moment"))
+    instants = changes.select(day_of("moment").alias("day"), now_open.alias("peak"), F.col("moment").alias("peak_at"))
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("peak"), "peak_at"))
+    return instants.withColumn("place", place).where("place = 1 AND peak > 0").drop("place")
 
 
-def _net_changes(intervals: DataFrame, start: str, end: str) -> DataFrame:
-    """The `step` by which the number of open intervals changes at each `moment`, counted anew every day."""
-    pieces = intervals.where(F.col(start) < F.col(end)).select(
-        start, end, each_day(day_of(start), day_of(end)).alias("day")
+def _steps(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """A `step` of 1 or -1 at each `moment` when an interval opens or closes, and the `minute` that holds it.
+
+    An interval opens again at every midnight that it spans, so each day can be counted from zero.
+    """
+    days = intervals.where(F.col(start) < F.col(end)).withColumn("nights", F.date_diff(day_of(end), day_of(start)))
+    opening = f"if(night = 0, `{start}`, CAST(date_add(date(`{start}`), night) AS TIMESTAMP_NTZ))"
+    closing = f"if(night = nights, `{end}`, NULL)"
+    return (
+        days.withColumn("night", F.explode(F.sequence(F.lit(0), "nights")))
+        .selectExpr(f"stack(2, {opening}, 1, {closing}, -1) AS (moment, step)")
+        .where("moment IS NOT NULL")
+        .withColumn("minute", F.window("moment", "1 minute")["start"])
     )
-    opening = f"greatest(`{start}`, CAST(day AS TIMESTAMP_NTZ))"
-    closing = f"if(date(`{end}`) = day, `{end}`, NULL)"
-    steps = pieces.selectExpr(f"stack(2, {opening}, 1, {closing}, -1) AS (moment, step)")
-    return steps.where("moment IS NOT NULL").groupBy("moment").agg(F.sum("step").alias("step"))
 
 
-def _first_maximum(value: str, moment: str) -> list[Column]:
-    """Aggregates for a group's greatest `value` and the earliest `moment` that has it."""
-    best = F.min(F.struct((-F.col(value)).alias("negated"), moment))
-    return [(-best["negated"]).alias(value), best[moment].alias(moment)]
+def _contending_minutes(steps: DataFrame) -> DataFrame:
+    """The minutes whose count may reach the highest with which a minute of their day ends, and `open_before` them."""
+    minutes = steps.groupBy("minute").agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("opened"))
+    day = Window.partitionBy("day")
+    return (
+        minutes.withColumn("day", day_of("minute"))
+        .withColumn("open_after", F.sum("net").over(day.orderBy("minute")))
+        .withColumn("attained", F.max("open_after").over(day))
+        .withColumn("open_before", F.col("open_after") - F.col("net"))
+        .where("opened > 0 AND open_before + opened >= attained")
+        .select("minute", "open_before")
+    )
 
 
 def merge_runs(

@@ -127,7 +127,9 @@ def distribution_drift(trips: DataFrame) -> DataFrame:
     # The default frame of an ordered window ends after all rows of an equal amount.
     up_to_amount = Window.partitionBy("compared").orderBy("amount")
     whole_month = up_to_amount.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    now, before = (F.try_divide(F.sum(role).over(up_to_amount), F.sum(role).over(whole_month)) for role in ("now", "before"))
+    now, before = (
+        F.try_divide(F.sum(role).over(up_to_amount), F.sum(role).over(whole_month)) for role in ("now", "before")
+    )
     months = (
         both_roles.withColumn("gap", F.abs(now - before))
         .groupBy("compared")

@@ -67,7 +67,8 @@ def heavy_routes(trips: DataFrame, min_share: float) -> DataFrame:
     more than a frequency sketch would, and merges in parallel.
     """
     routes = count_trips(only_routed(trips), *ROUTE)
-    shares = routes.select(*ROUTE, F.col("trips").alias("estimated_trips"), grand_total(routes, "trips").alias("total_trips"))
+    total = grand_total(routes, "trips").alias("total_trips")
+    shares = routes.select(*ROUTE, F.col("trips").alias("estimated_trips"), total)
     return shares.where(F.col("estimated_trips") / F.col("total_trips") >= min_share)
 
 

@@ -64,8 +64,8 @@ def fee_impact(trips: DataFrame, zones: DataFrame, fee_start: date) -> DataFrame
     """Demand and speed per pickup zone from `fee_start` to the year's end, against the same dates a year before."""
     day = day_of(PICKUP)
     start, end = F.lit(fee_start), F.lit(date(fee_start.year, 12, 31))
-    span = F.when(day.between(start, end), True).when(day.between(F.add_months(start, -12), F.add_months(end, -12)), False)
-    compared = with_duration(trips.withColumn("after", span).where("after IS NOT NULL"))
+    since_fee, year_earlier = day.between(start, end), day.between(F.add_months(start, -12), F.add_months(end, -12))
+    compared = with_duration(trips.where(since_fee | year_earlier).withColumn("after", since_fee))
     after, fee = F.col("after"), F.col("cbd_congestion_fee")
 
     def speed(in_span: Column) -> Column:

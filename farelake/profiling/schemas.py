@@ -62,7 +62,8 @@ def compare_files(fields: DataFrame, old_file: str, new_file: str) -> DataFrame:
         .agg(first_in(old_file).alias("old"), first_in(new_file).alias("new"))
     )
     feed = Window.partitionBy("feed")
-    comparable = pairs.withColumn("sides", F.least(F.count("old").over(feed), F.count("new").over(feed))).where("sides > 0")
+    has_both = (F.count("old").over(feed) > 0) & (F.count("new").over(feed) > 0)
+    comparable = pairs.withColumn("has_both", has_both).where("has_both")
     renamed = F.expr("old.field_name != new.field_name")
     retyped = F.expr("old.physical_type IS DISTINCT FROM new.physical_type")
     change = (

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import slot_of
 from farelake.functions.money import cents, exact_sum, from_cents, sum_cents
 from farelake.functions.periods import PERIOD_COLUMNS
 from farelake.operators.intervals import merge_runs
@@ -165,7 +164,7 @@ class DemandSpells(StreamJob):
         return _zoned_trips(self.landing).select("pu_location_id", PICKUP, "total_amount")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stretches = batch.groupBy("pu_location_id", slot_of(PICKUP, self.gap_minutes).alias("slot")).agg(
+        stretches = batch.groupBy("pu_location_id", F.window(PICKUP, f"{self.gap_minutes} minutes")).agg(
             F.min(PICKUP).alias("first_pickup"),
             F.max(PICKUP).alias("last_pickup"),
             F.count("*").alias("trips"),
@@ -173,7 +172,7 @@ class DemandSpells(StreamJob):
         )
 
         def extend(stored: DataFrame) -> DataFrame:
-            intervals = stored.withColumn("revenue", cents("revenue")).unionByName(stretches.drop("slot"))
+            intervals = stored.withColumn("revenue", cents("revenue")).unionByName(stretches.drop("window"))
             spells = merge_runs(
                 intervals, ["pu_location_id"], "first_pickup", "last_pickup", self.gap_minutes, ["trips", "revenue"]
             )

@@ -21,11 +21,6 @@ def with_zone(rows: DataFrame, zones: DataFrame, id_column: str, how: str = "inn
     return rows.join(zones.selectExpr(f"LocationID AS {id_column}", *columns), id_column, how)
 
 
-def between_listed_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """The rows whose pickup and drop-off ids are both in the zone list."""
-    return with_zone(with_zone(rows, zones, "do_location_id"), zones, "pu_location_id")
-
-
 def zones_named(zones: DataFrame, names: Sequence[str]) -> DataFrame:
     """The zones that bear exactly one of the names."""
     return zones.where(F.col("Zone").isin(*names))

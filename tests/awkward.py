@@ -15,9 +15,9 @@ from farelake.trips.schema import DROPOFF, ERA_COLUMNS, PICKUP, source_file_name
 from tests.support import era_table
 
 MONTHS = {
-    "v1": ["2019-01", "2019-03", "2019-04", "2019-11", "2019-12", "2020-01", "2020-04", "2020-08", "2022-03", "2022-07"],
-    "v2": ["2023-06", "2024-01", "2024-03", "2024-09", "2024-11", "2024-12"],
-    "v3": ["2025-01", "2025-03", "2025-05", "2025-11", "2025-12"],
+    "v1": "2019-01 2019-03 2019-04 2019-11 2019-12 2020-01 2020-04 2020-08 2022-03 2022-07".split(),
+    "v2": "2023-06 2024-01 2024-03 2024-09 2024-11 2024-12".split(),
+    "v3": "2025-01 2025-03 2025-05 2025-11 2025-12".split(),
 }
 
 ZONES = [
@@ -51,7 +51,8 @@ def write_awkward_tables(like: str, folder: Path, seed: int = 7) -> str:
     rows = {era: [row for month in months for row in _month(pick, month, era)] for era, months in MONTHS.items()}
     rows["v1"] += [row | {"source_file": source_file_name(Period(2021, 2))} for row in rows["v1"][:20]]
     for era in rows:
-        pq.write_table(era_table(rows[era], era, with_source=True), folder / f"raw_trips_{era}.parquet", row_group_size=500)
+        table = era_table(rows[era], era, with_source=True)
+        pq.write_table(table, folder / f"raw_trips_{era}.parquet", row_group_size=500)
     pq.write_table(era_table(_resent(pick, rows["v1"]), with_source=True), folder / "raw_trips_resent.parquet")
     for name, records in {"zone_lookup": ZONES, **_archive(pick)}.items():
         schema = pq.read_schema(f"{like}/{name}.parquet")
@@ -73,7 +74,8 @@ def write_empty_tables(like: str, folder: Path) -> str:
 
 def _month(pick: random.Random, month: str, era: str) -> list[dict]:
     rows = [_row(pick, Period.parse(month), era) for _ in range(200)]
-    reversals = [row | {"total_amount": -row["total_amount"]} for row in pick.choices(rows, k=20) if row["total_amount"]]
+    charged = [row for row in pick.choices(rows, k=20) if row["total_amount"]]
+    reversals = [row | {"total_amount": -row["total_amount"]} for row in charged]
     other_vendor = [row | {"VendorID": 2} for row in pick.choices(rows, k=5)]
     return rows + reversals + other_vendor + pick.choices(rows[:10] + reversals, k=40)
 

@@ -132,7 +132,7 @@ def run_stored_sql(package: str, name: str, data_dir: str) -> pa.Table:
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must agree. Row order is free, and doubles may differ in their last bits."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_close(bag(actual), bag(expected), tolerance=1e-12)
 
 

@@ -60,7 +60,7 @@ def assert_profile(profile: dict, column: pa.ChunkedArray) -> None:
     else:
         assert [profile[name] for name in summary.QUARTILES] == [None] * 3
         extremes = values[:1] + values[-1:]
-        texts = [value if isinstance(value, str) else value.isoformat(" ", "microseconds") for value in extremes] or texts
+        texts = [end if isinstance(end, str) else end.isoformat(" ", "microseconds") for end in extremes] or texts
     assert_close([[profile[name] for name in ("min_number", "max_number", "mean", "stddev")]], [numbers])
     assert [profile["min_text"], profile["max_text"]] == texts
 

@@ -41,7 +41,8 @@ def with_column(table, name, values):
 
 
 def test_drifting_files_become_one_table(lake, source):
-    whole_fee = with_column(era_table([ride("2024-01-02", passenger_count=2.5)]), "airport_fee", pa.array([1], pa.int32()))
+    first_era = era_table([ride("2024-01-02", passenger_count=2.5)])
+    whole_fee = with_column(first_era, "airport_fee", pa.array([1], pa.int32()))
     write_month(source, "2024-01", whole_fee)
     write_month(source, "2024-02", [ride("2024-02-02", airport_fee=1.75)], era="v2")
     write_month(source, "2024-03", [ride("2024-03-02", cbd_congestion_fee=0.75)], era="v3")
@@ -79,7 +80,8 @@ def test_report_counts_strays_and_suspects_and_is_saved_as_csv(lake, source):
     assert lake.trip_table.periods() == [Period(2024, 1)]
     with open(f"{lake.folder}/{REPORT_FILE}", encoding="utf-8", newline="") as saved:
         lines = list(csv.DictReader(saved))
-    assert [(line["month"], line["rows_written"], bool(line["error"])) for line in lines] == [("1", "6", False), ("2", "", True)]
+    saved = [(line["month"], line["rows_written"], bool(line["error"])) for line in lines]
+    assert saved == [("1", "6", False), ("2", "", True)]
 
 
 def test_files_are_sorted_zstd_in_unpadded_month_folders(lake, source):

@@ -19,7 +19,9 @@ from farelake.trips.schema import PICKUP
 from tests.support import assert_same_table, bag, data_files, ride, run_stored_sql, trips_of, tuples
 
 JANUARY, FEBRUARY = Period(2024, 1), Period(2024, 2)
-RIDES = [ride(f"2024-{month:02d}-{day:02d}", trip_distance=float(day * month)) for month in (1, 2) for day in range(1, 25)]
+RIDES = [
+    ride(f"2024-{month:02d}-{day:02d}", trip_distance=float(day * month)) for month in (1, 2) for day in range(1, 25)
+]
 
 
 @pytest.fixture
@@ -33,7 +35,8 @@ def lake(spark, tmp_path):
 def untidy_lake(spark, tmp_path):
     stored = Lake(spark, tmp_path)
     backwards = trips_of(spark, RIDES * 2).repartition(3).sortWithinPartitions("year", "month", F.desc(PICKUP))
-    backwards.write.option("parquet.block.row.count.limit", 5).partitionBy("year", "month").parquet(stored.trip_table.root)
+    writer = backwards.write.option("parquet.block.row.count.limit", 5)
+    writer.partitionBy("year", "month").parquet(stored.trip_table.root)
     return stored
 
 
@@ -58,9 +61,9 @@ def test_layout_audit_agrees_with_the_files(untidy_lake):
 
 def test_column_storage_of_a_lake_adds_up_to_its_compressed_size(spark, awkward_dir):
     columns = queries.lake_column_storage(spark, awkward_dir).toArrow()
-    months = queries.audit_lake_layout(spark, awkward_dir).toArrow()
+    (lake_bytes,) = queries.audit_lake_layout(spark, awkward_dir).selectExpr("sum(compressed_bytes)").first()
     assert columns.num_rows == 16
-    assert sum(columns["total_bytes"].to_pylist()) == pytest.approx(sum(months["compressed_bytes"].to_pylist()), rel=0.01)
+    assert sum(columns["total_bytes"].to_pylist()) == pytest.approx(lake_bytes, rel=0.01)
     assert sum(columns["share_pct"].to_pylist()) == pytest.approx(100)
 
 
@@ -124,7 +127,8 @@ def test_rollups_follow_the_lake_and_a_second_refresh_changes_nothing(spark, lak
     assert bag(rollups.refresh_rollups(lake)) == [("inserted", 2)]
     january = data_files(monthly.folder(JANUARY))
 
-    lake.trip_table.replace(trips_of(spark, [ride("2024-02-03", PULocationID=None), ride("2024-02-04", PULocationID=None)]))
+    without_zone = [ride("2024-02-03", PULocationID=None), ride("2024-02-04", PULocationID=None)]
+    lake.trip_table.replace(trips_of(spark, without_zone))
     assert bag(rollups.refresh_rollups(lake, [FEBRUARY])) == [("deleted", 1), ("inserted", 1), ("unchanged", 1)]
     assert bag(monthly.read()) == [(None, 2, 24.0, 2024, 2), (1, 24, 288.0, 2024, 1)]
     assert data_files(monthly.folder(JANUARY)) == january
@@ -136,7 +140,8 @@ def test_rollups_follow_the_lake_and_a_second_refresh_changes_nothing(spark, lak
 
 def test_cache_answers_repeats_across_sessions_and_is_never_stale(spark, lake, tmp_path):
     def ask():
-        answer = ReportCache(Lake(spark.newSession(), lake.folder), str(tmp_path / "cache")).answer_query(revenue_by_year)
+        cache = ReportCache(Lake(spark.newSession(), lake.folder), str(tmp_path / "cache"))
+        answer = cache.answer_query(revenue_by_year)
         assert all("/cache/" in path for path in answer.rows.inputFiles())
         return answer.from_cache, answer.rows.first().trips
 
@@ -152,7 +157,8 @@ def test_cache_answers_repeats_across_sessions_and_is_never_stale(spark, lake, t
 def test_cache_keeps_the_options_of_a_query_apart(lake, tmp_path):
     cache = ReportCache(lake, str(tmp_path / "cache"))
     answers = [cache.answer_query(trips_in_month, period=period) for period in (JANUARY, Period(2024, 3), JANUARY)]
-    assert [(answer.from_cache, answer.rows.first().trips) for answer in answers] == [(False, 24), (False, 0), (True, 24)]
+    outcomes = [(answer.from_cache, answer.rows.first().trips) for answer in answers]
+    assert outcomes == [(False, 24), (False, 0), (True, 24)]
 
 
 def test_export_round_trips_with_nulls_and_unescaped_text(spark, data_dir):

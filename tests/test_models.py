@@ -52,7 +52,8 @@ def test_limits_match_clipping_value_by_value(spark, data_dir):
 
 def test_limits_keep_equal_values_and_one_that_is_exactly_on_the_limit(spark):
     nine_to_one = [ride("2023-01-01", trip_distance=0.3)] * 9 + [ride("2023-01-01", trip_distance=7.7)]
-    ten_to_one = [ride("2024-01-01", trip_distance=0.3, total_amount=-1.0)] * 10 + [ride("2024-01-01", total_amount=None)]
+    ten = [ride("2024-01-01", trip_distance=0.3, total_amount=-1.0)] * 10
+    ten_to_one = [*ten, ride("2024-01-01", total_amount=None)]
     limits = bag(clipped_limits(trips_of(spark, nine_to_one + ten_to_one)))
     assert [row[:4] for row in limits] == [
         (2023, "total_amount", 10, 0),
@@ -73,15 +74,14 @@ def test_tariffs_match_least_squares(spark, data_dir):
 
 def test_tariffs_are_exact_or_null(spark):
     def metered(year, miles, minutes):
-        return ride(f"{year}-01-01", minutes, trip_distance=miles, fare_amount=round(3 + 2.5 * miles + 0.5 * minutes, 2))
+        fare = round(3 + 2.5 * miles + 0.5 * minutes, 2)
+        return ride(f"{year}-01-01", minutes, trip_distance=miles, fare_amount=fare)
 
     rides = [metered(2020, 1.1, 7), metered(2020, 2.3, 5), metered(2020, 9.7, 31)]
     rides += [metered(2021, miles, miles * 10) for miles in (0.3, 0.7, 1.1, 1.9)]
     rides += [metered(2022, 0.1, minutes) for minutes in (3, 4, 9)] + [metered(2023, 1.0, 5)]
-    assert_close(
-        bag(fit_tariffs(trips_of(spark, rides))),
-        [(2020, 3, 3.0, 2.5, 0.5, 0.0), *((year, trips, *[None] * 4) for year, trips in ((2021, 4), (2022, 3), (2023, 1)))],
-    )
+    undetermined = [(year, trips, *[None] * 4) for year, trips in ((2021, 4), (2022, 3), (2023, 1))]
+    assert_close(bag(fit_tariffs(trips_of(spark, rides))), [(2020, 3, 3.0, 2.5, 0.5, 0.0), *undetermined])
 
 
 def test_durations_are_predicted_for_every_timed_trip(spark, data_dir):
@@ -104,12 +104,13 @@ def test_models_without_earlier_trips_predict_null_and_with_one_repeat_it(spark)
     for year, seconds, chance in ((2024, None, None), (2025, pytest.approx(1200), 1.0)):
         earlier, scored = trips.where(F.col("year") < year), trips.where(F.col("year") == year)
         assert tuples(predict_durations(only_timed(earlier), only_timed(scored)), "predicted_seconds") == [(seconds,)]
-        assert tuples(predict_tips(with_tip_outcome(earlier), with_tip_outcome(scored)), "tip_probability") == [(chance,)]
+        tips = predict_tips(with_tip_outcome(earlier), with_tip_outcome(scored))
+        assert tuples(tips, "tip_probability") == [(chance,)]
 
 
 def test_tips_are_scored_for_every_card_trip(spark, data_dir):
     scored = frame(queries.card_tip_model(spark, data_dir))
-    cards = valid_trips(data_dir).query("year == 2025 and payment_type == 1 and fare_amount > 0").dropna(subset="tip_amount")
+    cards = valid_trips(data_dir).query("year == 2025 and payment_type == 1 and fare_amount > 0 and tip_amount.notna()")
     assert (len(scored), scored.tipped.sum()) == (len(cards), (cards.tip_amount > 0).sum())
     assert scored.tip_probability.between(0, 1).all()
 
@@ -143,14 +144,17 @@ def test_forecast_has_the_actuals_and_the_baseline_of_every_zone_and_day(spark,
     assert len(forecast) == 31 * open_trips(spark, data_dir).zones().count()
     for zone, day, actual, baseline, predicted in forecast.itertuples(index=False):
         earlier = [past for weeks in range(1, 14) if (past := day - timedelta(weeks=weeks)).month < 12][:8]
-        assert (actual, baseline) == (counts.get((zone, day), 0), sum(counts.get((zone, past), 0) for past in earlier) / 8)
+        assert actual == counts.get((zone, day), 0)
+        assert baseline == sum(counts.get((zone, past), 0) for past in earlier) / 8
         assert 0 <= predicted < np.inf
 
 
 def test_forecast_beats_the_baseline_without_seeing_the_month(spark, sample_dir):
     source = open_trips(spark, sample_dir)
     forecast = forecast_month(source.valid_trips(), source.zones(), Period(2025, 12))
-    squared = forecast.selectExpr(*(f"sum(pow({name} - actual_trips, 2))" for name in ("forecast_trips", "baseline_trips")))
+    squared = forecast.selectExpr(
+        "sum(pow(forecast_trips - actual_trips, 2))", "sum(pow(baseline_trips - actual_trips, 2))"
+    )
     model_error, baseline_error = squared.first()
     assert model_error < 0.95 * baseline_error
     blind = forecast_month(source.valid_trips().where("year < 2025 OR month < 12"), source.zones(), Period(2025, 12))
@@ -162,7 +166,8 @@ def test_forecast_learns_that_a_month_is_quiet_every_year(spark):
     days = pd.date_range("2021-11-01", "2023-12-31").to_pydatetime()
     rides = [ride(day) for day in days for _ in range(40 if day.month == 1 else 80)]
     forecast = forecast_month(trips_of(spark, rides), zones_of(spark), Period(2024, 1)).where("location_id = 1")
-    assert all(baseline == 80 and 40 < predicted < 45 for baseline, predicted in tuples(forecast, "baseline_trips", "forecast_trips"))
+    pairs = tuples(forecast, "baseline_trips", "forecast_trips")
+    assert all(baseline == 80 and 40 < predicted < 45 for baseline, predicted in pairs)
 
 
 def test_clusters_are_a_fixed_point_no_worse_than_the_busiest_quarter(spark, data_dir):

@@ -120,7 +120,8 @@ def test_an_interrupted_append_completes_without_repeating_rows(table, monkeypat
 
 
 def test_row_groups_hold_at_most_two_million_rows(table):
-    rows = table.spark.range(ROW_GROUP_ROWS + 5, numPartitions=1).selectExpr("id AS value", "2024 AS year", "1 AS month")
+    ids = table.spark.range(ROW_GROUP_ROWS + 5, numPartitions=1)
+    rows = ids.selectExpr("id AS value", "2024 AS year", "1 AS month")
     table.replace(rows)
     (name,) = data_files(table.root)
     footer = pq.read_metadata(f"{table.root}/{name}")
@@ -130,7 +131,8 @@ def test_row_groups_hold_at_most_two_million_rows(table):
 def test_a_dominant_month_of_identical_rows_is_split_among_tasks(spark, tmp_path):
     session = isolated_session(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
     table = MonthlyTable(session, str(tmp_path), "value bigint")
-    rows = session.range(800_000, numPartitions=8).selectExpr("7L AS value", "2024 AS year", "if(id < 10, 2, 1) AS month")
+    ids = session.range(800_000, numPartitions=8)
+    rows = ids.selectExpr("7L AS value", "2024 AS year", "if(id < 10, 2, 1) AS month")
     table.replace(regroup_by_month(rows))
     assert len(data_files(table.folder(JANUARY))) > 2
     assert len(data_files(table.folder(FEBRUARY))) == 1

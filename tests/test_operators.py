@@ -25,7 +25,11 @@ from tests.support import at, bag, tuples
 
 # The session's clocks change in the following night.
 EVENING = at("2024-03-09 22:00")
-FIELDS = [Field("zone", "int", source="ZoneID"), Field("riders", "int", unknown=0), Field("fee", "double", required=False)]
+FIELDS = [
+    Field("zone", "int", source="ZoneID"),
+    Field("riders", "int", unknown=0),
+    Field("fee", "double", required=False),
+]
 
 
 @pytest.fixture
@@ -123,7 +127,8 @@ def test_descents_are_counted_across_batches_row_groups_and_splits(spark, pick,
 def test_bags_count_repeats_and_take_null_for_a_value(spark, pick):
     before, after = ([(pick.choice([None, *range(4)]), pick.choice([None, "", "a"])) for _ in range(20)] for _ in "12")
     old, new = (small_table(spark, rows, "number int, text string") for rows in (before, after))
-    assert set(tuples(compare_bags(old, new))) == {(*row, before.count(row), after.count(row)) for row in before + after}
+    copies = {(*row, before.count(row), after.count(row)) for row in before + after}
+    assert set(tuples(compare_bags(old, new))) == copies
     assert Counter(tuples(rows_not_in(new, old))) == Counter(row for row in after if row not in before)
 
 

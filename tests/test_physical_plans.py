@@ -35,6 +35,12 @@ def plan_of(rows, mode="simple"):
     return printed.getvalue()
 
 
+def executed_plan(rows):
+    """The plan as it ran. Spark also prints the initial plan of the query and of each subquery, indented."""
+    rows.collect()
+    return re.sub(r"^([ :]*)\+- == Initial Plan ==\n(?:\1  .*\n)*", "", plan_of(rows), flags=re.MULTILINE)
+
+
 def columns_read(rows):
     """The stored columns of each scan."""
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows, "formatted"))
@@ -68,10 +74,7 @@ def test_a_report_on_one_month_opens_one_raw_table_and_pushes_its_filters(spark,
 
 @pytest.mark.parametrize("name", ["suspect_trips", "revenue_breakdown", "approx_heavy_routes"])
 def test_reports_with_several_branches_scan_the_trips_once(spark, lake, name):
-    rows = named_queries()[name](spark, lake.folder)
-    rows.collect()
-    final = plan_of(rows).rpartition("\n+- == Initial Plan ==")[0]
-    assert final.count("FileScan parquet") == 1
+    assert executed_plan(named_queries()[name](spark, lake.folder)).count("FileScan parquet") == 1
 
 
 def test_a_side_is_broadcast_only_within_its_bound(spark):
