@@ -77,9 +77,8 @@ def _add_ingest_options(sub: ArgumentParser) -> None:
 
 
 def _add_sql_options(sub: ArgumentParser) -> None:
-    statement = sub.add_mutually_exclusive_group(required=True)
-    statement.add_argument("text", nargs="?", help="the statement")
-    statement.add_argument("-f", "--file", help="a file that holds the statement")
+    sub.add_argument("statement", help="the SQL text")
+    sub.add_argument("-f", "--file", action="store_true", help="the statement names a file that holds the text")
     sub.add_argument("--max-rows", type=int, default=MAX_ROWS)
     sub.add_argument("--timeout", type=float, metavar="SECONDS", help="stop the statement after this long")
     sub.add_argument("--portuguese", action="store_true", help="use the Portuguese names of views and columns")

@@ -109,7 +109,7 @@ def sql(spark: SparkSession, args: Namespace) -> int:
     """Run Spark SQL over the views trips, valid_trips and zones, and print the result as JSON."""
     gateway = SqlGateway(open_trips(spark, args.data), args.max_rows, args.timeout, args.portuguese)
     started = time.monotonic()
-    response = gateway.answer_file(args.file) if args.file else gateway.answer(args.text)
+    response = gateway.answer_file(args.statement) if args.file else gateway.answer(args.statement)
     if response.row_count is None:
         print(f"status {response.status}: {response.body}", file=sys.stderr)
         return 1

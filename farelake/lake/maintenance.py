@@ -59,7 +59,8 @@ def compact(lake: Lake, periods: Sequence[Period] | None = None) -> DataFrame:
         measured.select(*PERIOD_COLUMNS, F.col("row_groups").alias(name))
         for measured, name in ((before, "groups_before"), (audit_layout(lake), "groups_after"))
     )
-    return sort_order_audit(table.read(chosen)).join(groups_before, PERIOD_COLUMNS).join(groups_after, PERIOD_COLUMNS)
+    audit = sort_order_audit(table.read(chosen))
+    return audit.join(groups_before, PERIOD_COLUMNS).join(groups_after, PERIOD_COLUMNS).orderBy(PERIOD_COLUMNS)
 
 
 def sort_order_audit(stored_trips: DataFrame) -> DataFrame:

@@ -48,6 +48,8 @@ class FileSystem:
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file, without any byte order mark."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"{path} does not exist")
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
@@ -58,7 +60,7 @@ class FileSystem:
         """Rename a file or folder to a path that must not exist yet."""
         destination = self._path(target)
         if self._hadoop.exists(destination):
-            raise FileExistsError(target)
+            raise FileExistsError(f"{target} already exists")
         self._hadoop.mkdirs(self._hadoop.makeQualified(destination).getParent())
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")

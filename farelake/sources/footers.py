@@ -32,7 +32,10 @@ FOOTER_SCHEMA = f"""
 
 def list_folder(spark: SparkSession, folder: str, pattern: str = DATA_FILES) -> DataFrame:
     """The files directly in a delivery folder, those without any bytes included."""
-    return small_table(spark, FileSystem(spark, folder).glob(f"{folder}/{pattern}"), LISTING_SCHEMA)
+    files = FileSystem(spark, folder)
+    if not files.matches_any(folder):
+        raise FileNotFoundError(f"{folder} does not exist")
+    return small_table(spark, files.glob(f"{folder}/{pattern}"), LISTING_SCHEMA)
 
 
 def list_table(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_whole(rows: DataFrame, folder: str) -> None:
     """Write a new folder by way of a staging folder, so that its existence proves it is complete."""
     files = FileSystem(rows.sparkSession, folder)
+    if files.exists(folder):
+        raise FileExistsError(f"{folder} already exists")
     with files.staging_folder(posixpath.dirname(folder) or ".") as staging:
         rows.write.options(**PARQUET_OPTIONS).parquet(f"{staging}/rows")
         files.move(f"{staging}/rows", folder)

@@ -84,6 +84,7 @@ def test_lake_layouts(run, loaded_feed, view):
 def test_an_inventory_feeds_the_archive_queries(run, feed, tmp_path):
     other = feed.parent / "year=1999" / "raw"
     write_month(other, "2024-01", [ride("2024-01-02")])
+    # Made up for the test: an empty file and an unfinished download.
     (other / "yellow_tripdata_2024-02.parquet").touch()
     (other / "yellow_tripdata_2024-03.part").write_bytes(b"still downloading")
     tables = tmp_path / "inventory"
@@ -111,9 +112,15 @@ def test_upkeep_commands(run, feed):
     assert sorted(table(run("rollup", lake), "change")) == [("unchanged",), ("updated",)]
 
 
-def test_upkeep_refuses_a_folder_that_is_no_lake(run, feed):
-    with pytest.raises(FileNotFoundError, match="not a stored lake"):
-        run("compact", feed / "raw")
+def test_mistyped_paths_are_refused_and_change_nothing(run, feed):
+    lake, typo = feed / "lake", feed / "typo"
+    report = (lake / "ingest_report.csv").read_text()
+    assert "not a stored lake" in run("compact", feed / "raw", status=2).err
+    assert "does not exist" in run("ingest", typo, lake, status=2).err
+    assert "does not exist" in run("sql", lake, "--file", typo, status=2).err
+    assert "holds neither" in run("query", "trips_by_year", typo, status=2).err
+    assert "already exists" in run("query", "trips_by_year", lake, "--output", feed / "raw", status=2).err
+    assert (lake / "ingest_report.csv").read_text() == report
 
 
 def test_export(run, loaded_feed, tmp_path):
@@ -128,7 +135,7 @@ def test_sql_from_text_and_from_a_file(run, loaded_feed, tmp_path, folder):
     statement.write_text("SELECT month, count(*) AS n FROM valid_trips GROUP BY ALL ORDER BY ALL")
     printed = run("sql", data, "-f", statement, "--max-rows", "1", "--timeout", "60")
     assert (json.loads(printed.out), "there are more" in printed.err) == ([{"month": 1, "n": 2}], True)
-    assert "status 400" in run("sql", data, "SELECT colour FROM trips", status=1).err
+    assert "status 400" in run("sql", data, "--timeout", "60", "SELECT colour FROM trips", status=1).err
 
 
 def test_stream_follows_the_folder_that_the_ingest_reads(run, loaded_feed, tmp_path):

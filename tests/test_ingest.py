@@ -73,6 +73,7 @@ def test_report_counts_strays_and_suspects_and_is_saved_as_csv(lake, source):
     kept = [ride("2024-01-01"), ride("2024-01-31 23:59:59.999999"), ride("2024-01-09", trip_distance=0.0)]
     strays = [ride("2024-02-01"), ride("2023-12-31 23:59:59.999999"), ride("2002-01-05"), ride(None)]
     write_month(source, "2024-01", kept * 2 + strays)
+    # Made up for the test: an unfinished download.
     (source / "yellow_tripdata_2024-02.part").write_bytes(b"unfinished")
 
     report = run(lake, source, "2024-02")
@@ -166,6 +167,7 @@ def test_each_kind_of_bad_file_fails_alone(lake, source):
     # All damage below is made up for the test.
     write_month(source, "2024-01", rows(1))
     cut = write_month(source, "2024-02", rows(2))
+    # Made up for the test: from here on, files are damaged on purpose.
     cut.write_bytes(cut.read_bytes()[: cut.stat().st_size // 2])
     write_month(source, "2024-03", rows(3)).write_bytes(b"")
     write_month(source, "2024-04", rows(4).drop_columns(["total_amount"]))

@@ -52,6 +52,7 @@ def test_layout_audit_agrees_with_the_files(untidy_lake):
     footers = [pq.read_metadata(path) for path in folder.glob("*.parquet")]
     groups = [footer.row_group(index) for footer in footers for index in range(footer.num_row_groups)]
     compressed = sum(group.column(index).total_compressed_size for group in groups for index in range(16))
+    # Made up for the test: what a killed writer leaves.
     (folder / "trips.tmp").write_bytes(b"half a file")
     audit = maintenance.audit_layout(untidy_lake).where("month = 1")
     assert tuples(audit, "codec", "files", "row_groups", "largest_group_rows", "compressed_bytes") == [
@@ -68,6 +69,7 @@ def test_column_storage_of_a_lake_adds_up_to_its_compressed_size(spark, awkward_
 
 
 def test_layout_audit_fails_on_a_damaged_lake_file(lake):
+    # Made up for the test: a damaged file.
     Path(lake.trip_table.folder(JANUARY), "broken.parquet").write_bytes(b"not parquet at all")
     with pytest.raises(PySparkException, match="broken.parquet"):
         maintenance.audit_layout(lake).collect()

@@ -84,6 +84,7 @@ def test_leftovers_are_neither_read_nor_taken_for_a_published_month(table):
     table.replace(rows_of(table, january=[1]))
     for period in (JANUARY, FEBRUARY):
         Path(table.folder(period)).mkdir(exist_ok=True)
+        # Made up for the test: what a killed writer leaves.
         Path(table.folder(period), "trips.tmp").write_bytes(b"half a file")
     assert (table.periods(), content(table)) == ([JANUARY], [(1, 1)])
     table.replace(rows_of(table, february=[2]))

@@ -123,6 +123,7 @@ def test_late_rows_count_once_across_a_crash_between_sink_and_checkpoint(spark,
     with pytest.raises(StreamingQueryException, match="killed after"):
         new_job(Crashing, spark, landing).catch_up()
     write_month(landing / "v3", "2024-04", NEXT_MONTH, era="v3")
+    # Made up for the test: an unfinished download.
     (landing / "v3" / "yellow_tripdata_2024-05.part").write_bytes(b"still downloading")
 
     job = new_job(job_type, spark, landing)
