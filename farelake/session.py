@@ -50,6 +50,19 @@ def isolated_session(spark: SparkSession, settings: Mapping[str, str] | None = N
     return child
 
 
+@contextmanager
+def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of the block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def in_parallel[Item, Result](
     spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

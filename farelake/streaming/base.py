@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.session import temporarily
 from farelake.streaming.landing import Landing
 
 
@@ -19,6 +20,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Spark commits one state store per shuffle partition in every batch. A job with little state names how
+    # many it needs, since the cluster's setting is chosen for shuffling trips and may be in the thousands.
+    state_partitions: int | None = None
+
     def __init__(self, landing: Landing, folder: str):
         self.spark = landing.spark
         self.landing = landing
@@ -44,7 +49,10 @@ class StreamJob(ABC):
         """Look for new files at an interval such as '5 minutes'; without one, take what has arrived and end."""
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self.checkpoint_folder).start()
+        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        # A query copies the session's settings as it starts.
+        with temporarily(self.spark, settings):
+            return writer.option("checkpointLocation", self.checkpoint_folder).start()
 
     def catch_up(self) -> None:
         """Process every file that has arrived, then stop."""

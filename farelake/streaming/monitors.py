@@ -23,6 +23,7 @@ class QualityCounters(StreamJob):
     """Rows read, discarded and flagged per month and meter vendor, with an alert above `alert_share` of bad rows."""
 
     output_mode = "complete"
+    state_partitions = 4
     schema = """
         year int, month int, vendor_id int, rows_read bigint, rows_discarded bigint, rows_suspect bigint, alert boolean
     """
@@ -62,6 +63,7 @@ class WindowedTotals(StreamJob):
     """
 
     output_mode = "update"
+    state_partitions = 8
     schema: str
     keys: Sequence[str]
 

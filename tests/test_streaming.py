@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farelake.lake.maintenance import compact
+from farelake.session import isolated_session
 from farelake.streaming.feeds import DistinctTrips, LakeIngest
 from farelake.streaming.landing import Landing
 from farelake.streaming.monitors import AirportRevenue, DemandSpells, HourlyBoroughDemand, QualityCounters, ZoneTotals
@@ -187,6 +188,30 @@ def test_a_paused_era_waits_but_its_unfinished_batch_is_completed(spark, landing
         assert bag(job.result(), "year") == [(year,) for year in years]
 
 
+def test_state_is_sized_by_the_job_and_the_session_is_left_as_it_was(spark, landing):
+    session = isolated_session(spark, {"spark.sql.shuffle.partitions": "300"})
+    write_month(landing, "2024-03", FIRST_FILE, era="v2")
+    job = new_job(QualityCounters, session, landing)
+    job.catch_up()
+    assert len(list(Path(job.checkpoint_folder).glob("state/0/[0-9]*"))) == job.state_partitions
+    assert session.conf.get("spark.sql.shuffle.partitions") == "300"
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, landing):
+    job = new_job(ZoneTotals, spark, landing)
+    running = job.start(every="100 milliseconds")
+    try:
+        for number, rows in enumerate([FIRST_FILE, LATE_FILE]):
+            write_month(landing.parent / "upload", "2024-03", rows, era="v2")
+            (landing / "v2").mkdir(exist_ok=True)
+            (landing.parent / "upload").rename(landing / "v2" / f"delivery-{number}")
+            running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert outcome(job) == EXPECTED[ZoneTotals]
+
+
 def test_a_file_delivered_twice_adds_no_distinct_trip(spark, landing):
     job = new_job(DistinctTrips, spark, landing)
     write_month(landing / "v1", "2024-03", FIRST_FILE * 3)
