@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import row_hash
+from farelake.functions.money import exact_sum
 from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, periods_in
 from farelake.operators.conform import union_all
-from farelake.operators.ordering import descents_by_file
+from farelake.operators.ordering import descents_by_file, file_id
 from farelake.plans.revenue import trips_and_revenue
 from farelake.profiling.layout import month_layout, table_chunks
 from farelake.sources.monthly_table import ROW_GROUP_ROWS, MonthlyTable, regroup_by_month
@@ -65,9 +66,13 @@ def compact(lake: Lake, periods: Sequence[Period] | None = None) -> DataFrame:
 
 def sort_order_audit(stored_trips: DataFrame) -> DataFrame:
     """Per month: trips, revenue, and the rows picked up earlier than the row before them in their file."""
-    files = descents_by_file(stored_trips, PICKUP, *PERIOD_COLUMNS)
-    disorder = files.groupBy(PERIOD_COLUMNS).agg(F.sum("descents").alias("out_of_order_rows"))
-    return trips_and_revenue(stored_trips, PERIOD_COLUMNS).join(disorder, PERIOD_COLUMNS)
+    totals = trips_and_revenue(stored_trips.select("*", file_id()), [*PERIOD_COLUMNS, "file"])
+    files = totals.join(descents_by_file(stored_trips, PICKUP), "file")
+    return files.groupBy(PERIOD_COLUMNS).agg(
+        F.sum("trips").alias("trips"),
+        exact_sum("revenue").alias("revenue"),
+        F.sum("descents").alias("out_of_order_rows"),
+    )
 
 
 def reflag(lake: Lake, limits: Limits) -> DataFrame:

@@ -7,18 +7,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def descents_by_file(stored: DataFrame, column: str, *keys: str) -> DataFrame:
-    """Per file, the number of `descents`: rows whose `column` is less than that of the row before them.
+def file_id() -> Column:
+    """A number for the `file` that a row was scanned from."""
+    return F.xxhash64("_metadata.file_path").alias("file")
 
-    `stored` must be an unfiltered scan of whole Parquet files, and `keys` must be constant within a file.
-    Neighbours are compared as they come out of the scan. Only the first and last value of each stretch of
-    consecutive rows is shuffled, to check the seams; a window over the rows would sort every file again.
+
+def descents_by_file(stored: DataFrame, column: str) -> DataFrame:
+    """Per `file_id`, the number of `descents`: rows whose `column` is less than that of the row before them.
+
+    `stored` must be an unfiltered scan of whole Parquet files. Neighbours are compared as they come out of
+    the scan. Only the first and last value of each stretch of consecutive rows is shuffled, to check the
+    seams; a window over the rows would sort every file again.
     """
-    stretch_columns = [*keys, "file", "position", "first", "last", "descents"]
+    stretch_columns = ["file", "position", "first", "last", "descents"]
 
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -30,13 +35,8 @@ def descents_by_file(stored: DataFrame, column: str, *keys: str) -> DataFrame:
             descents = np.add.reduceat(np.append(0, falls & adjacent), starts)
             yield pa.record_batch([*batch.take(starts).columns, value.take(ends), descents], stretch_columns)
 
-    rows = stored.select(
-        *keys,
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("position"),
-        F.col(column).alias("first"),
-    )
+    rows = stored.select(file_id(), F.col("_metadata.row_index").alias("position"), F.col(column).alias("first"))
     stretches = rows.mapInArrow(condense, rows.selectExpr("*", "first AS last", "0L AS descents").schema)
-    before = F.lag("last").over(Window.partitionBy(*keys, "file").orderBy("position"))
-    files = stretches.withColumn("falls_at_seam", F.col("first") < before).groupBy(*keys, "file")
+    before = F.lag("last").over(Window.partitionBy("file").orderBy("position"))
+    files = stretches.withColumn("falls_at_seam", F.col("first") < before).groupBy("file")
     return files.agg((F.sum("descents") + F.count_if("falls_at_seam")).alias("descents"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farelake.operators.bags import compare_bags, rows_not_in
 from farelake.operators.conform import Field, SchemaMismatch, conform, out_of_range
 from farelake.operators.intervals import daily_peak_overlap, merge_runs
-from farelake.operators.ordering import descents_by_file
+from farelake.operators.ordering import descents_by_file, file_id
 from farelake.operators.quantiles import exact_quantiles
 from farelake.operators.subtotals import subtotals
 from farelake.operators.summary import summarize
@@ -121,7 +121,8 @@ def test_descents_are_counted_across_batches_row_groups_and_splits(spark, pick,
             "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
         }
         stored = isolated_session(spark, settings).read.parquet(str(tmp_path))
-        assert bag(descents_by_file(stored, "value", "name"), "name", "descents") == expected
+        names = stored.select(file_id(), "name").distinct()
+        assert bag(descents_by_file(stored, "value").join(names, "file"), "name", "descents") == expected
 
 
 def test_bags_count_repeats_and_take_null_for_a_value(spark, pick):
