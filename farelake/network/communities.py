@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.vectors import array_sql
 from farelake.network.graph import ZoneGraph
-from farelake.sources.workspace import small_table
+from farelake.network.indexed_search import IndexedSearch
+from farelake.network.joined_search import JoinedSearch
+from farelake.sources.workspace import small_table, store
 
 COMMUNITY_SCHEMA = "location_id int, trip_ends bigint, community int, modularity double"
 
@@ -20,92 +20,24 @@ def communities(graph: ZoneGraph) -> DataFrame:
     """Group the zones until neither moving one zone nor merging two groups raises modularity.
 
     Direction does not matter, and trips within one zone are left out. The search starts from single zones;
-    should it end below the grouping by borough, it starts again from that.
+    should it end below the grouping by borough, it starts again from that. A `community` is named after
+    its least id.
     """
-    both_ways = graph.edges.where("source != target").selectExpr(
-        "stack(2, source, target, target, source) AS (source, target)", "trips"
-    )
-    with graph.held_by(both_ways, "source") as edges:
-        ends = graph.trips_at(edges, "source")
-        if not ends.any():
-            return small_table(graph.spark, [], COMMUNITY_SCHEMA)
-        search = _Search(edges, ends)
-        groups = search.improve(np.arange(graph.size))
-        first_node = {}
-        by_borough = np.array([first_node.setdefault(borough, node) for node, borough in enumerate(graph.boroughs)])
+    if index := graph.index():
+        with index.hold(graph.both_ways(), "source") as edges:
+            return _nothing(graph) if edges.isEmpty() else _best_grouping(IndexedSearch(edges, index, MIN_GAIN))
+    edges = store(graph.both_ways())
+    return _nothing(graph) if edges.isEmpty() else _best_grouping(JoinedSearch(edges, graph.zones, MIN_GAIN))
+
+
+def _best_grouping(search: IndexedSearch | JoinedSearch) -> DataFrame:
+    groups, by_borough = search.improve(search.single_zones()), search.by_borough()
+    modularity = search.modularity(groups)
+    if modularity < search.modularity(by_borough):
+        groups = search.improve(by_borough)
         modularity = search.modularity(groups)
-        if modularity < search.modularity(by_borough):
-            groups = search.improve(by_borough)
-            modularity = search.modularity(groups)
-    least_id = {}
-    rows = [
-        (zone, int(count), least_id.setdefault(group, zone), modularity)
-        for zone, count, group in zip(graph.ids, ends, groups)
-        if count
-    ]
-    return small_table(graph.spark, rows, COMMUNITY_SCHEMA)
+    return search.members(groups).withColumn("modularity", F.lit(modularity))
 
 
-class _Search:
-    """In each pass Spark finds the best change for every zone or group, and all compatible ones are made."""
-
-    def __init__(self, edges: DataFrame, ends: np.ndarray):
-        self.links = edges.withColumn("share", F.col("trips") / float(ends.sum()))
-        self.weights = ends / ends.sum()
-
-    def improve(self, start: np.ndarray) -> np.ndarray:
-        groups = start.copy()
-        while self._move_zones(groups) or self._merge_groups(groups):
-            pass
-        return groups
-
-    def modularity(self, groups: np.ndarray) -> float:
-        group_of = array_sql(groups)
-        inside = self.links.selectExpr(f"sum(if({group_of}[source] = {group_of}[target], share, 0))").first()[0]
-        return float(inside - np.square(self._volumes(groups)).sum())
-
-    def _volumes(self, groups: np.ndarray) -> np.ndarray:
-        return np.bincount(groups, self.weights, minlength=len(groups))
-
-    def _move_zones(self, groups: np.ndarray) -> bool:
-        """Move zones to the neighbouring group that attracts them most.
-
-        Within a pass no group both gives and takes. The links counted before the pass then understate each
-        move's gain, so modularity rises with every move and the search cannot cycle.
-        """
-        volumes = self._volumes(groups)
-        givers, takers = set(), set()
-        for zone, home_share, share, target in self._offers("source", groups, groups, self.weights):
-            home, weight = groups[zone], self.weights[zone]
-            gain = share - home_share - weight * (volumes[target] - volumes[home] + weight)
-            if gain > MIN_GAIN and home not in takers and target not in givers:
-                groups[zone] = target
-                volumes[home] -= weight
-                volumes[target] += weight
-                givers.add(home)
-                takers.add(target)
-        return bool(takers)
-
-    def _merge_groups(self, groups: np.ndarray) -> bool:
-        """Merge disjoint pairs of groups, whose gains simply add up."""
-        volumes = self._volumes(groups)
-        merged = set()
-        offers = self._offers(f"{array_sql(groups)}[source]", groups, np.arange(len(groups)), volumes)
-        for group, _, share, target in offers:
-            if share - volumes[group] * volumes[target] > MIN_GAIN and merged.isdisjoint((group, target)):
-                groups[groups == group] = target
-                merged.update((group, target))
-        return bool(merged)
-
-    def _offers(self, mover: str, groups: np.ndarray, homes: np.ndarray, weights: np.ndarray) -> list[tuple]:
-        """For each mover, heaviest first: its links into its own group, and into the best other one, and that group."""
-        links = self.links.selectExpr(f"{mover} AS mover", f"{array_sql(groups)}[target] AS target_group", "share")
-        pulls = links.groupBy("mover", "target_group").agg(F.expr("sum(share) AS share"))
-        at_home = f"target_group = {array_sql(homes)}[mover]"
-        excess = f"share - {array_sql(weights)}[mover] * {array_sql(self._volumes(groups))}[target_group]"
-        best = pulls.groupBy("mover").agg(
-            F.expr(f"sum(if({at_home}, share, 0))"),
-            F.expr(f"max(struct({excess}, share, target_group)) FILTER (WHERE NOT {at_home})"),
-        )
-        offers = [(mover, home_share, offer[1], offer[2]) for mover, home_share, offer in best.collect() if offer]
-        return sorted(offers, key=lambda offer: (-weights[offer[0]], offer[0]))
+def _nothing(graph: ZoneGraph) -> DataFrame:
+    return small_table(graph.spark, [], COMMUNITY_SCHEMA)

@@ -1,0 +1,98 @@
+"""Local search for modularity on a short zone list. A grouping is an array with the group of each node."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farelake.functions.vectors import array_sql
+from farelake.network.graph import ZoneIndex
+from farelake.sources.workspace import small_table
+
+
+class IndexedSearch:
+    """In each pass Spark finds the best change for every zone or group, and all compatible ones are made.
+
+    A link's `share` is of all links, and a zone's weight and a group's volume are shares of all trip ends.
+    """
+
+    def __init__(self, edges: DataFrame, index: ZoneIndex, min_gain: float):
+        self.index = index
+        self.ends = index.trips_at(edges, "source")
+        self.links = edges.withColumn("share", F.col("trips") / float(self.ends.sum()))
+        self.weights = self.ends / self.ends.sum()
+        self.min_gain = min_gain
+
+    def single_zones(self) -> np.ndarray:
+        return np.arange(self.index.size)
+
+    def by_borough(self) -> np.ndarray:
+        first_node = {}
+        return np.array([first_node.setdefault(borough, node) for node, borough in enumerate(self.index.boroughs)])
+
+    def members(self, groups: np.ndarray) -> DataFrame:
+        least_id = {}
+        rows = [
+            (zone, int(count), least_id.setdefault(group, zone))
+            for zone, count, group in zip(self.index.ids, self.ends, groups)
+            if count
+        ]
+        return small_table(self.links.sparkSession, rows, "location_id int, trip_ends bigint, community int")
+
+    def improve(self, start: np.ndarray) -> np.ndarray:
+        groups = start.copy()
+        while self._move_zones(groups) or self._merge_groups(groups):
+            pass
+        return groups
+
+    def modularity(self, groups: np.ndarray) -> float:
+        group_of = array_sql(groups)
+        inside = self.links.selectExpr(f"sum(if({group_of}[source] = {group_of}[target], share, 0))").first()[0]
+        return float(inside - np.square(self._volumes(groups)).sum())
+
+    def _volumes(self, groups: np.ndarray) -> np.ndarray:
+        return np.bincount(groups, self.weights, minlength=len(groups))
+
+    def _move_zones(self, groups: np.ndarray) -> bool:
+        """Move zones to the neighbouring group that attracts them most.
+
+        Within a pass no group both gives and takes. The links counted before the pass then understate each
+        move's gain, so modularity rises with every move and the search cannot cycle.
+        """
+        volumes = self._volumes(groups)
+        givers, takers = set(), set()
+        for zone, home_share, share, target in self._offers("source", groups, groups, self.weights):
+            home, weight = groups[zone], self.weights[zone]
+            gain = share - home_share - weight * (volumes[target] - volumes[home] + weight)
+            if gain > self.min_gain and home not in takers and target not in givers:
+                groups[zone] = target
+                volumes[home] -= weight
+                volumes[target] += weight
+                givers.add(home)
+                takers.add(target)
+        return bool(takers)
+
+    def _merge_groups(self, groups: np.ndarray) -> bool:
+        """Merge disjoint pairs of groups, whose gains simply add up."""
+        volumes = self._volumes(groups)
+        merged = set()
+        offers = self._offers(f"{array_sql(groups)}[source]", groups, np.arange(len(groups)), volumes)
+        for group, _, share, target in offers:
+            if share - volumes[group] * volumes[target] > self.min_gain and merged.isdisjoint((group, target)):
+                groups[groups == group] = target
+                merged.update((group, target))
+        return bool(merged)
+
+    def _offers(self, mover: str, groups: np.ndarray, homes: np.ndarray, weights: np.ndarray) -> list[tuple]:
+        """For each mover, heaviest first: its links into its own group, and into the best other one, and that group."""
+        links = self.links.selectExpr(f"{mover} AS mover", f"{array_sql(groups)}[target] AS target_group", "share")
+        pulls = links.groupBy("mover", "target_group").agg(F.expr("sum(share) AS share"))
+        at_home = f"target_group = {array_sql(homes)}[mover]"
+        excess = f"share - {array_sql(weights)}[mover] * {array_sql(self._volumes(groups))}[target_group]"
+        best = pulls.groupBy("mover").agg(
+            F.expr(f"sum(if({at_home}, share, 0))"),
+            F.expr(f"max(struct({excess}, share, target_group)) FILTER (WHERE NOT {at_home})"),
+        )
+        offers = [(mover, home_share, offer[1], offer[2]) for mover, home_share, offer in best.collect() if offer]
+        return sorted(offers, key=lambda offer: (-weights[offer[0]], offer[0]))

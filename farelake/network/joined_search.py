@@ -1,0 +1,98 @@
+"""Local search for modularity on a graph of any size. A grouping is a table (zone, trip_ends, weight, group)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from farelake.operators.joins import join_null_safe
+from farelake.sources.workspace import store
+
+
+class JoinedSearch:
+    """In each pass every zone or group picks its best change, and all compatible ones are made.
+
+    A link's `share` is of all links, and a zone's `weight` and a group's `volume` are shares of all trip ends.
+    """
+
+    def __init__(self, edges: DataFrame, zones: DataFrame, min_gain: float):
+        (all_ends,) = edges.agg(F.sum("trips")).first()
+        ends = edges.groupBy(F.col("source").alias("zone")).agg(F.sum("trips").alias("trip_ends"))
+        self.links = edges.withColumn("share", F.col("trips") / all_ends)
+        self.zones = store(ends.withColumn("weight", F.col("trip_ends") / all_ends).join(zones, "zone"))
+        self.min_gain = min_gain
+
+    def single_zones(self) -> DataFrame:
+        return self.zones.withColumn("group", F.col("zone")).drop("borough")
+
+    def by_borough(self) -> DataFrame:
+        return store(_with_least_zone(self.zones, "borough", "group").drop("borough"))
+
+    def members(self, groups: DataFrame) -> DataFrame:
+        named = _with_least_zone(groups, "group", "community")
+        return named.selectExpr("zone AS location_id", "trip_ends", "community")
+
+    def modularity(self, groups: DataFrame) -> float:
+        inside = self._placed_links(groups, "zone").where("home = other").select("share")
+        expected = _volumes(groups).selectExpr("-pow(volume, 2)")
+        return inside.union(expected).agg(F.sum("share")).first()[0]
+
+    def improve(self, groups: DataFrame) -> DataFrame:
+        while changed := self._move(groups, "zone") or self._move(groups, "group"):
+            groups = changed
+        return groups
+
+    def _move(self, groups: DataFrame, unit: str) -> DataFrame | None:
+        """The grouping after one pass in which each `unit`, zone or whole group, may move; None if none gains."""
+        offers = store(self._offers(groups, unit))
+        if offers.isEmpty():
+            return None
+        moves = self._compatible(offers).select(F.col("mover").alias(unit), "other")
+        moved = groups.join(moves, unit, "left").withColumn("group", F.coalesce("other", "group"))
+        return store(moved.select(groups.columns))
+
+    def _placed_links(self, groups: DataFrame, unit: str) -> DataFrame:
+        """The links between different units, from a `mover` in its `home` group to a unit in the `other` group."""
+        sources = groups.selectExpr("zone AS source", f"`{unit}` AS mover", "`group` AS home")
+        targets = groups.selectExpr("zone AS target", f"`{unit}` AS neighbour", "`group` AS other")
+        return self.links.join(sources, "source").join(targets, "target").where("mover != neighbour")
+
+    def _offers(self, groups: DataFrame, unit: str) -> DataFrame:
+        """Each mover's most attractive `other` group, if going there alone would bring a `gain`."""
+        pulls = self._placed_links(groups, unit).groupBy("mover", "home", "other").agg(F.sum("share").alias("share"))
+        mover = Window.partitionBy("mover")
+        return (
+            pulls.withColumn("home_share", F.sum(F.expr("if(home = other, share, 0)")).over(mover))
+            .join(groups.groupBy(unit).sum("weight").toDF("mover", "weight"), "mover")
+            .join(_volumes(groups).toDF("home", "home_volume"), "home")
+            .join(_volumes(groups).toDF("other", "other_volume"), "other")
+            .withColumn("gain", F.expr("share - home_share - weight * (other_volume - home_volume + weight)"))
+            .where((F.col("home") != F.col("other")) & (F.col("gain") > self.min_gain))
+            .withColumn("place", F.row_number().over(mover.orderBy(F.desc("gain"), "other")))
+            .where("place = 1")
+            .select("mover", "weight", "home", "other", "gain")
+        )
+
+    def _compatible(self, offers: DataFrame) -> DataFrame:
+        """Offers that are sure to raise modularity together. The best of all is always among them.
+
+        A group either gives or takes, as its own best offer has it, so the links counted before the pass
+        understate each gain. Every mover is also charged for the weight that better ones shift before it.
+        """
+        sides = offers.selectExpr("gain", "mover", "stack(2, home, false, other, true) AS (party, takes)")
+        roles = sides.groupBy("party").agg(F.max_by("takes", F.struct("gain", "mover")).alias("takes"))
+        givers = roles.where("NOT takes").selectExpr("party AS home")
+        takers = roles.where("takes").selectExpr("party AS other")
+        ahead = Window.orderBy(F.desc("gain"), F.desc("mover")).rowsBetween(Window.unboundedPreceding, -1)
+        left, arrived = (F.zeroifnull(F.sum("weight").over(ahead.partitionBy(side))) for side in ("home", "other"))
+        agreed = offers.join(givers, "home").join(takers, "other")
+        charged = agreed.withColumn("gain", F.col("gain") - F.col("weight") * (left + arrived))
+        return charged.where(F.col("gain") > self.min_gain)
+
+
+def _volumes(groups: DataFrame) -> DataFrame:
+    return groups.groupBy("group").agg(F.sum("weight").alias("volume"))
+
+
+def _with_least_zone(zones: DataFrame, key: str, name: str) -> DataFrame:
+    return join_null_safe(zones, zones.groupBy(key).agg(F.min("zone").alias(name)), [key])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.quantiles import MEDIAN, exact_quantiles
-from farelake.sources.workspace import materialize
+from farelake.sources.workspace import materialize, store
 from farelake.trips.rules import only_timed
 from farelake.trips.schema import ROUTE
 
@@ -81,6 +81,6 @@ def _extend_by_joins(legs: DataFrame) -> DataFrame:
             .selectExpr(*PAIR, "seconds + onward_seconds AS seconds", "legs + 1 AS legs")
         )
         best = paths.unionByName(extended).groupBy(PAIR).agg(F.min(F.struct("seconds", "legs")).alias("best"))
-        paths = materialize(best.select(*PAIR, "best.*"))
+        paths = store(best.select(*PAIR, "best.*"))
         length += 1
     return paths

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.vectors import array_sql
-from farelake.network.graph import ZoneGraph
-from farelake.sources.workspace import small_table
+from farelake.network.graph import ZoneGraph, ZoneIndex
+from farelake.sources.workspace import small_table, store
 
 RANK_SCHEMA = "location_id int, departures bigint, arrivals bigint, score double"
 
@@ -26,22 +26,46 @@ def flow_rank(graph: ZoneGraph, damping: float = 0.85, tolerance: float = 1e-11)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    if not graph.size:
+    last_move = tolerance * (1 - damping)
+    if index := graph.index():
+        return _rank_indexed(graph, index, damping, last_move)
+    return _rank_by_joins(graph, damping, last_move)
+
+
+def _rank_indexed(graph: ZoneGraph, index: ZoneIndex, damping: float, last_move: float) -> DataFrame:
+    if not index.size:
         return small_table(graph.spark, [], RANK_SCHEMA)
-    with graph.held_by(graph.edges, "target") as edges:
-        departures, arrivals = graph.trips_at(edges, "source"), graph.trips_at(edges, "target")
+    with index.hold(graph.edges, "target") as edges:
+        departures, arrivals = index.trips_at(edges, "source"), index.trips_at(edges, "target")
         by_target = edges.groupBy("target")
 
         def walk(scores: np.ndarray) -> np.ndarray:
             per_trip = array_sql(damping * scores / np.maximum(departures, 1))
-            followed = graph.vector(by_target.agg(F.expr(f"sum(trips * {per_trip}[source])")).collect())
-            return followed + (1 - followed.sum()) / graph.size
+            followed = index.vector(by_target.agg(F.expr(f"sum(trips * {per_trip}[source])")).collect())
+            return followed + (1 - followed.sum()) / index.size
 
-        scores = _fixed_point(walk, np.full(graph.size, 1 / graph.size), tolerance * (1 - damping))
-    rows = zip(graph.ids, map(int, departures), map(int, arrivals), scores.tolist())
+        scores = _fixed_point(walk, np.full(index.size, 1 / index.size), last_move)
+    rows = zip(index.ids, map(int, departures), map(int, arrivals), scores.tolist())
     return small_table(graph.spark, rows, RANK_SCHEMA)
 
 
+def _rank_by_joins(graph: ZoneGraph, damping: float, last_move: float) -> DataFrame:
+    edges, size = store(graph.edges), graph.zones.count()
+    departures = edges.groupBy("source").sum("trips").toDF("zone", "departures")
+    arrivals = edges.groupBy("target").sum("trips").toDF("zone", "arrivals")
+    zones = graph.zones.select("zone").join(departures, "zone", "left").join(arrivals, "zone", "left").fillna(0)
+    scores = store(zones.withColumns({"score": F.lit(1 / size), "previous": F.lit(0.0)}))
+    while True:
+        moved, walking = scores.selectExpr("sum(abs(score - previous))", "sum(if(departures > 0, score, 0))").first()
+        if moved < last_move:
+            return scores.selectExpr("zone AS location_id", "departures", "arrivals", "score")
+        per_trip = scores.selectExpr("zone AS source", "try_divide(score, departures) AS per_trip")
+        followed = edges.join(per_trip, "source").groupBy("target").agg(F.expr("sum(trips * per_trip)"))
+        score = damping * F.zeroifnull("followed") + (1 - damping * walking) / size
+        reached = scores.join(followed.toDF("zone", "followed"), "zone", "left")
+        scores = store(reached.withColumns({"previous": F.col("score"), "score": score}).drop("followed"))
+
+
 def _fixed_point(step: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float) -> np.ndarray:
     """Iterate until a step moves the vector by less than `tolerance`.
 

@@ -41,6 +41,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through a written table, for the state of a loop that joins it.
+
+    A checkpoint inherits the size that Spark estimated for its plan. Joins multiply those estimates, so
+    after some passes the number alone exhausts the planner's memory. A table has its true size.
+    """
+    folder = new_folder(rows.sparkSession, "state")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors while it is scanned repeatedly. Lost blocks are recomputed."""

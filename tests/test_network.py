@@ -12,6 +12,7 @@ from farelake.network.graph import ZoneGraph
 from farelake.network.paths import fastest_paths
 from farelake.network.rank import flow_rank
 from farelake.sources.workspace import small_table
+from farelake.trips.datasets import open_trips
 from tests.support import bag, ride, run_sql, run_stored_sql, trips_of, tuples, zones_of
 
 
@@ -48,13 +49,27 @@ def graph_of(spark, routes, zone_count):
     return ZoneGraph(trips, zones_of(spark, [(number, "Only", None, None) for number in range(zone_count)]))
 
 
-def test_rank_solves_the_walk_exactly(spark, data_dir):
+def too_long_to_index(spark, data_dir):
+    source = open_trips(spark, data_dir)
+    return ZoneGraph(source.valid_trips(), source.zones(), max_indexed_zones=3)
+
+
+def assert_solves_the_walk(ranking, data_dir):
     ids, _, matrix = flow_matrix(data_dir)
-    ranked = np.array(bag(queries.zone_flow_rank(spark, data_dir)))
+    ranked = np.array(bag(ranking))
     assert ranked[:, :3].T.tolist() == [ids.tolist(), matrix.sum(axis=1).tolist(), matrix.sum(axis=0).tolist()]
     assert np.abs(ranked[:, 3] - stationary_shares(matrix)).sum() < 1e-10
 
 
+def test_rank_solves_the_walk_exactly(spark, data_dir):
+    assert_solves_the_walk(queries.zone_flow_rank(spark, data_dir), data_dir)
+
+
+def test_rank_by_joins_solves_the_same_walk(spark, awkward_dir, empty_dir):
+    for folder in (awkward_dir, empty_dir):
+        assert_solves_the_walk(flow_rank(too_long_to_index(spark, folder)), folder)
+
+
 def test_rank_converges_on_a_long_cycle_with_an_entrance(spark):
     routes = [(number, (number + 1) % 12) for number in range(12)] + [(12, 0)]
     matrix = np.zeros((14, 14))
@@ -63,12 +78,12 @@ def test_rank_converges_on_a_long_cycle_with_an_entrance(spark):
     assert np.abs(scores - stationary_shares(matrix)).sum() < 1e-10
 
 
-def test_communities_cannot_be_improved_by_a_move_or_a_merger(spark, data_dir):
+def assert_locally_best(grouping, data_dir):
     ids, boroughs, matrix = flow_matrix(data_dir)
     links = (matrix + matrix.T) * (1 - np.eye(len(ids)))
     used = links.sum(axis=0) > 0
     links, ids, boroughs = links[used][:, used], ids[used], boroughs[used]
-    result = bag(queries.zone_communities(spark, data_dir))
+    result = bag(grouping)
     assert [row[:2] for row in result] == list(zip(ids, links.sum(axis=0)))
     if not result:
         return
@@ -88,6 +103,14 @@ def test_communities_cannot_be_improved_by_a_move_or_a_merger(spark, data_dir):
         assert max(modularity(np.where(moved, group, groups)) for moved in moves) <= reached + 1e-9
 
 
+def test_communities_cannot_be_improved_by_a_move_or_a_merger(spark, data_dir):
+    assert_locally_best(queries.zone_communities(spark, data_dir), data_dir)
+
+
+def test_communities_found_by_joins_cannot_be_improved_either(spark, data_dir):
+    assert_locally_best(communities(too_long_to_index(spark, data_dir)), data_dir)
+
+
 def test_communities_split_one_borough_into_its_cliques(spark):
     cliques = [range(0, 4), range(4, 8), range(8, 12)]
     routes = [pair for clique in cliques for pair in itertools.permutations(clique, 2)] + [(0, 4), (5, 8), (3, 3)]
