@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.money import cents, exact_sum, from_cents, sum_cents
+from farelake.functions.money import exact_sum, from_cents, sum_cents
 from farelake.functions.periods import PERIOD_COLUMNS
 from farelake.operators.intervals import merge_runs
 from farelake.sources.monthly_table import MonthlyTable
 from farelake.streaming.base import StreamJob
 from farelake.streaming.landing import Landing
-from farelake.streaming.sinks import SnapshotTable, upsert_months
+from farelake.streaming.sinks import SnapshotTable, fold_into_months, upsert_months
 from farelake.trips.dimensions import with_zone, zones_named
 from farelake.trips.rules import IN_FILE_MONTH_SQL, suspect_sql
 from farelake.trips.schema import AIRPORTS, FILE_PERIOD_SQL, PICKUP
@@ -152,38 +152,51 @@ class DemandSpells(StreamJob):
 
     Spark's session windows need a watermark, which would drop late trips, and sort all of a zone's trips in
     one task. Here a batch is first condensed to one interval per zone and stretch of `gap_minutes`, inside
-    which no gap can occur. Those intervals then extend and join the stored spells.
+    which no gap can occur. Those intervals then extend and join the stored spells of their months. Spells are
+    stored cut at month ends, so that a batch rewrites no other months, and the pieces are joined on reading.
     """
 
-    schema = "pu_location_id int, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trips bigint, revenue double"
+    schema = """
+        pu_location_id int, first_pickup timestamp_ntz, last_pickup timestamp_ntz,
+        trips bigint, cents bigint, batch_id bigint
+    """
 
     def __init__(self, landing: Landing, folder: str, gap_minutes: int = 30):
         super().__init__(landing, folder)
         self.gap_minutes = gap_minutes
-        self.table = SnapshotTable(self.spark, f"{self.folder}/spells", self.schema)
+        self.table = MonthlyTable(self.spark, f"{self.folder}/spells", self.schema)
 
     def stream(self) -> DataFrame:
-        return _zoned_trips(self.landing).select("pu_location_id", PICKUP, "total_amount")
+        return _zoned_trips(self.landing).select(*PERIOD_COLUMNS, "pu_location_id", PICKUP, "total_amount")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stretches = batch.groupBy("pu_location_id", F.window(PICKUP, f"{self.gap_minutes} minutes")).agg(
+        stretch = F.window(PICKUP, f"{self.gap_minutes} minutes")["start"].alias("stretch")
+        intervals = batch.groupBy(*PERIOD_COLUMNS, "pu_location_id", stretch).agg(
             F.min(PICKUP).alias("first_pickup"),
             F.max(PICKUP).alias("last_pickup"),
             F.count("*").alias("trips"),
-            sum_cents("total_amount").alias("revenue"),
+            sum_cents("total_amount").alias("cents"),
         )
 
-        def extend(stored: DataFrame) -> DataFrame:
-            intervals = stored.withColumn("revenue", cents("revenue")).unionByName(stretches.drop("window"))
-            spells = merge_runs(
-                intervals, ["pu_location_id"], "first_pickup", "last_pickup", self.gap_minutes, ["trips", "revenue"]
-            )
-            return spells.withColumn("revenue", from_cents("revenue"))
+        def extend(rows: DataFrame) -> DataFrame:
+            # A month has at most a row per zone and stretch. One shuffle by month serves the merge and the write.
+            return self._join(rows.repartition(*PERIOD_COLUMNS), *PERIOD_COLUMNS)
 
-        self.table.advance(batch_id, extend)
+        fold_into_months(self.table, intervals.drop("stretch"), batch_id, extend)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        pieces = self.table.read()
+        month_start, gap = "make_timestamp_ntz(year, month, 1, 0, 0, 0)", f"INTERVAL {self.gap_minutes} MINUTES"
+        inside = F.expr(
+            f"first_pickup - {gap} >= {month_start} AND last_pickup + {gap} < {month_start} + INTERVAL 1 MONTH"
+        )
+        crossing = self._join(pieces.where(~inside))
+        spells = crossing.union(pieces.where(inside).select(crossing.columns))
+        return spells.withColumn("revenue", from_cents("cents")).drop("cents")
+
+    def _join(self, intervals: DataFrame, *within: str) -> DataFrame:
+        keys = ["pu_location_id", *within]
+        return merge_runs(intervals, keys, "first_pickup", "last_pickup", self.gap_minutes, ["trips", "cents"])
 
 
 def _zoned_trips(landing: Landing) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelake.functions.periods import periods_in
+from farelake.functions.periods import in_periods, periods_in
 from farelake.operators.joins import join_null_safe
 from farelake.sources.filesystem import FileSystem
 from farelake.sources.monthly_table import MonthlyTable, one_file_per_month
@@ -15,7 +16,7 @@ from farelake.sources.workspace import cached, small_table
 
 
 class SnapshotTable:
-    """A summary table that each batch publishes anew, in a folder named after the batch.
+    """A small table that each batch publishes anew, in a folder named after the batch.
 
     One rename publishes both the rows and the fact that the batch is applied. Readers take the newest
     snapshot; expiring the older ones is left to the storage's retention policy.
@@ -62,3 +63,20 @@ def upsert_months(table: MonthlyTable, updates: DataFrame, keys: Sequence[str])
         if periods := periods_in(updates):
             unaffected = join_null_safe(table.read(periods), updates.select(*keys), keys, "left_anti")
             table.replace(one_file_per_month(unaffected.unionByName(updates)), periods)
+
+
+def fold_into_months(
+    table: MonthlyTable, increments: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace each month that `increments` touches with `merge` of its stored rows and its increments.
+
+    Applying increments twice would count them twice. The table therefore has a column `batch_id`, which is
+    published with each month, and a replayed batch skips the months that it already reached.
+    """
+    table.recover()
+    with cached(increments):
+        touched = periods_in(increments)
+        reached = periods_in(table.read(touched).where(F.col("batch_id") >= batch_id))
+        if pending := sorted(set(touched) - set(reached)):
+            rows = table.read(pending).drop("batch_id").unionByName(increments.where(in_periods(pending)))
+            table.replace(merge(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")), pending)

@@ -62,6 +62,12 @@ def test_drifting_files_become_one_table(lake, source):
     assert bag(MonthlyFiles(lake.spark, source).trips()) == bag(lake.trips())
 
 
+def test_a_column_that_was_stored_without_a_type_loads_as_null(lake, source):
+    write_month(source, "2024-01", with_column(era_table([ride("2024-01-02")]), "airport_fee", pa.nulls(1)))
+    assert tuples(run(lake, source), "status") == [("ok",)]
+    assert tuples(lake.trips(), "airport_fee") == [(None,)]
+
+
 def test_times_stored_as_instants_keep_their_clock_reading(lake, source):
     table = era_table([ride("2024-03-10 02:30:00")])
     write_month(source, "2024-03", with_column(table, PICKUP, table[PICKUP].cast(pa.timestamp("us", "UTC"))))

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farelake.functions.periods import Period
 from farelake.lake.maintenance import compact
 from farelake.session import isolated_session
+from farelake.sources.filesystem import FileSystem
 from farelake.streaming.feeds import DistinctTrips, LakeIngest
 from farelake.streaming.landing import Landing
 from farelake.streaming.monitors import AirportRevenue, DemandSpells, HourlyBoroughDemand, QualityCounters, ZoneTotals
@@ -212,6 +214,40 @@ def test_a_running_job_picks_up_files_as_they_arrive(spark, landing):
     assert outcome(job) == EXPECTED[ZoneTotals]
 
 
+def test_a_late_trip_joins_spells_across_a_month_end_and_rewrites_only_its_own_month(spark, landing):
+    job = new_job(DemandSpells, spark, landing)
+    write_month(landing, "2019-12", [ride("2019-12-31 23:00")])
+    write_month(landing, "2020-01", [ride("2020-01-01 00:00"), ride("2020-01-15")])
+    job.catch_up()
+    january = data_files(job.table.folder(Period(2020, 1)))
+    write_month(landing / "v1", "2019-12", [ride("2019-12-31 23:30")])
+    job.catch_up()
+    assert outcome(job) == [
+        (1, at("2019-12-31 23:00"), at("2020-01-01"), 3, 36.0),
+        (1, at("2020-01-15"), at("2020-01-15"), 1, 12.0),
+    ]
+    assert data_files(job.table.folder(Period(2020, 1))) == january
+
+
+def test_a_batch_that_died_between_two_months_counts_once_in_each(spark, landing, monkeypatch):
+    move = FileSystem.move
+
+    def die_before_february(files, source, target):
+        if target.endswith("month=2"):
+            raise OSError("killed between two months")
+        move(files, source, target)
+
+    for month in ("2020-01", "2020-02"):
+        write_month(landing, month, [ride(f"{month}-15")])
+    job = new_job(DemandSpells, spark, landing)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed between"):
+        patch.setattr(FileSystem, "move", die_before_february)
+        job.catch_up()
+    assert bag(job.result(), "trips") == [(1,)]
+    job.catch_up()
+    assert bag(job.result(), "trips") == [(1,), (1,)]
+
+
 def test_a_file_delivered_twice_adds_no_distinct_trip(spark, landing):
     job = new_job(DistinctTrips, spark, landing)
     write_month(landing / "v1", "2024-03", FIRST_FILE * 3)
