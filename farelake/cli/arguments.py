@@ -42,10 +42,10 @@ def build_parser() -> ArgumentParser:
     command(commands.profile, "source").add_argument("--view", choices=SOURCE_VIEWS, default="columns")
     command(commands.layout, "lake").add_argument("--view", choices=LAKE_VIEWS, default="months")
     command(commands.inventory, "archive", "output")
-    _add_periods(command(commands.compact, "lake"))
+    _add_periods(command(commands.compact, "lake"), default="the fragmented ones")
     _add_limits(command(commands.reflag, "lake"))
-    _add_periods(command(commands.rollup, "lake"))
-    _add_periods(command(commands.export, "data", "output"))
+    _add_periods(command(commands.rollup, "lake"), default="those whose trips have changed")
+    _add_periods(command(commands.export, "data", "output"), default="all")
     _add_sql_options(command(commands.sql, "data"))
     _add_stream_options(command(commands.stream, "landing", "output"))
     _add_queries(command(commands.query))
@@ -62,8 +62,8 @@ def _add_limits(sub: ArgumentParser) -> None:
     sub.add_argument("--max-total", type=float, default=DEFAULT_LIMITS.max_total, metavar="DOLLARS")
 
 
-def _add_periods(sub: ArgumentParser) -> None:
-    sub.add_argument("--periods", nargs="+", help="by default all", **_MONTH)
+def _add_periods(sub: ArgumentParser, default: str) -> None:
+    sub.add_argument("--periods", nargs="+", help=f"by default {default}", **_MONTH)
 
 
 def _add_ingest_options(sub: ArgumentParser) -> None:

@@ -86,7 +86,8 @@ def inventory(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite months as few, sorted files with large row groups."""
-    _show(maintenance.compact(open_lake(spark, args.lake), args.periods), args)
+    lake = open_lake(spark, args.lake)
+    _show(maintenance.compact(lake, args.periods or maintenance.fragmented_periods(lake)), args)
 
 
 def reflag(spark: SparkSession, args: Namespace) -> None:

@@ -9,11 +9,9 @@ from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farelake.sources import footers
+from farelake.lake.versions import lake_version
 from farelake.sources.filesystem import FileSystem
-from farelake.sources.monthly_table import EMPTY_MONTH_FILE
 from farelake.sources.parquet import write_whole
 from farelake.trips.datasets import Lake
 
@@ -25,14 +23,6 @@ class Answer(NamedTuple):
     from_cache: bool
 
 
-def lake_version(lake: Lake) -> str:
-    """A fingerprint of the names, sizes and times of the files that hold the lake's rows. No file is opened."""
-    trips, zones = (footers.list_table(lake.spark, folder) for folder in (lake.trip_table.root, lake.zone_folder))
-    files = trips.union(zones).where(~F.col("file_path").endswith(f"/{EMPTY_MONTH_FILE}"))
-    count, digest = files.selectExpr("count(*)", "hex(coalesce(bit_xor(xxhash64(*)), 0))").first()
-    return f"{count}-{digest}"
-
-
 class ReportCache:
     """Results kept in `folder` under the version of the lake that they describe, for any session to reuse.
 

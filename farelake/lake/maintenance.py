@@ -14,7 +14,7 @@ from farelake.operators.conform import union_all
 from farelake.operators.ordering import descents_by_file, file_id
 from farelake.plans.revenue import trips_and_revenue
 from farelake.profiling.layout import month_layout, table_chunks
-from farelake.sources.monthly_table import ROW_GROUP_ROWS, MonthlyTable, regroup_by_month
+from farelake.sources.monthly_table import CODEC, ROW_GROUP_ROWS, MonthlyTable, regroup_by_month
 from farelake.sources.workspace import materialize, small_table
 from farelake.trips.datasets import Lake
 from farelake.trips.rules import Limits, flag_state, suspect_sql
@@ -39,6 +39,12 @@ def audit_layout(lake: Lake) -> DataFrame:
     return months.withColumnsRenamed({"first_time": "first_pickup", "last_time": "last_pickup"})
 
 
+def fragmented_periods(lake: Lake) -> list[Period]:
+    """The months worth compacting: those in another codec, or in over twice the row groups that their rows need."""
+    needed = F.ceil(F.col("num_rows") / ROW_GROUP_ROWS)
+    return periods_in(audit_layout(lake).where((F.col("row_groups") > 2 * needed) | (F.col("codec") != CODEC)))
+
+
 def compact(lake: Lake, periods: Sequence[Period] | None = None) -> DataFrame:
     """Rewrite months as few, sorted files with large row groups, and measure each before and after.
 

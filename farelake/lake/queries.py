@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.periods import PERIOD_COLUMNS, Period
+from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods
 from farelake.lake import maintenance, rollups
 from farelake.lake.cache import ReportCache
 from farelake.lake.export import export_trips
@@ -101,6 +101,17 @@ def refresh_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.merge_months(table, rollups.monthly_summary(resent.valid_trips(sound)), sound, rollups.MONTHLY_KEYS)
 
 
+def refresh_stale_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and summarise the trips, rebuild the resent months, and let the summaries find and redo just those."""
+    lake, resent = new_lake(open_delivery(spark, data_dir)), open_resent(spark, data_dir)
+    rollups.refresh_rollups(lake)
+    load_periods(lake, resent, resent.periods())
+    stale = rollups.stale_periods(lake)
+    rollups.refresh_rollups(lake, stale)
+    months = rollups.add_up(rollups.of_lake(lake).monthly.read(), PERIOD_COLUMNS)
+    return months.withColumn("refreshed", in_periods(stale))
+
+
 def cached_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask a cache for yearly revenue twice before and twice after late months arrive, and show each answer."""
     delivery, resent = open_delivery(spark, data_dir), open_resent(spark, data_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import day_of
 from farelake.functions.money import exact_sum
 from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, periods_in
+from farelake.lake.versions import month_versions
 from farelake.plans.revenue import trips_and_revenue
 from farelake.sources.monthly_table import MonthlyTable, one_file_per_month
 from farelake.sources.workspace import materialize
@@ -70,15 +71,23 @@ def add_up(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summary.groupBy(*keys).agg(F.sum("trips").alias("trips"), exact_sum("revenue").alias("revenue"))
 
 
+def stale_periods(lake: Lake) -> list[Period]:
+    """The months whose trips were loaded, rewritten or rolled back since their summaries were made."""
+    return periods_in(month_versions(lake).join(_summarised(lake).read(), [*PERIOD_COLUMNS, "version"], "left_anti"))
+
+
 def refresh_rollups(lake: Lake, periods: Sequence[Period] | None = None) -> DataFrame:
-    """Recompute months of the summaries in the lake's `rollups` folder, and count the monthly rows by change.
+    """Recompute the summaries of `periods`, by default the stale ones, and count the monthly rows by change.
 
     The trips are scanned once: the monthly summary is added up from the daily one.
     """
-    periods = lake.trip_table.periods() if periods is None else periods
+    periods = stale_periods(lake) if periods is None else periods
+    versions = materialize(month_versions(lake).where(in_periods(periods)))
     daily, monthly = of_lake(lake)
     daily.replace(one_file_per_month(daily_summary(lake.valid_trips(periods))), periods)
     changes = merge_months(monthly, add_up(daily.read(periods), MONTHLY_KEYS), periods, MONTHLY_KEYS)
+    # Recorded last, so that the months of an interrupted refresh stay stale.
+    _summarised(lake).replace(one_file_per_month(versions), periods)
     return changes.groupBy("change").count()
 
 
@@ -97,6 +106,11 @@ def merge_months(table: MonthlyTable, fresh: DataFrame, periods: Sequence[Period
     return changes.unionByName(other_months)
 
 
+def _summarised(lake: Lake) -> MonthlyTable:
+    """The version of each month's trips that the summaries describe."""
+    return MonthlyTable(lake.spark, f"{lake.folder}/{FOLDER}/versions", "version string")
+
+
 def _compare_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Both versions of a key meet in one aggregation, which unlike a join takes a null key for a key."""
     sides = old.select(*keys, F.struct(*values).alias("old")).unionByName(

@@ -1,7 +1,9 @@
 """Every command, from its arguments to its output and exit status."""
 
 import json
+import re
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -155,3 +157,8 @@ def test_every_named_query_is_a_command():
     parser = build_parser()
     assert all(parser.parse_args(["query", name, "data"]).query is query for name, query in named_queries().items())
     assert parser.parse_args(["--conf", "a.b=c=d", "history", "lake"]).conf == [("a.b", "c=d")]
+
+
+def test_every_named_query_is_documented():
+    catalogue = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == sorted(named_queries())

@@ -87,6 +87,15 @@ def test_compaction_sorts_and_merges_without_changing_rows(untidy_lake):
     assert bag(untidy_lake.trips()) == rows
 
 
+def test_only_fragmented_months_are_proposed_for_compaction(spark, lake):
+    for batch in range(2):
+        assert maintenance.fragmented_periods(lake) == []
+        lake.trip_table.append_once(trips_of(spark, [ride("2024-02-27")]), f"late-{batch}")
+    assert maintenance.fragmented_periods(lake) == [FEBRUARY]
+    maintenance.compact(lake, [FEBRUARY])
+    assert maintenance.fragmented_periods(lake) == []
+
+
 def test_compaction_of_chosen_months_leaves_the_rest(untidy_lake):
     february = data_files(untidy_lake.trip_table.folder(FEBRUARY))
     assert tuples(maintenance.compact(untidy_lake, [JANUARY]), "month") == [(1,)]
@@ -140,6 +149,25 @@ def test_rollups_follow_the_lake_and_a_second_refresh_changes_nothing(spark, lak
     assert data_files(monthly.root) == files
 
 
+def test_rollups_know_which_months_are_stale_even_after_a_rollback(spark, lake):
+    assert rollups.stale_periods(lake) == [JANUARY, FEBRUARY]
+    rollups.refresh_rollups(lake)
+    daily = rollups.of_lake(lake).daily
+    january = data_files(daily.folder(JANUARY))
+
+    def refreshed_trips():
+        assert rollups.stale_periods(lake) == [FEBRUARY]
+        rollups.refresh_rollups(lake)
+        assert rollups.stale_periods(lake) == []
+        return bag(rollups.add_up(daily.read(), ["month"]), "month", "trips")
+
+    lake.trip_table.replace(trips_of(spark, []), [FEBRUARY])
+    assert refreshed_trips() == [(1, 24)]
+    lake.trip_table.roll_back([FEBRUARY])
+    assert refreshed_trips() == [(1, 24), (2, 24)]
+    assert data_files(daily.folder(JANUARY)) == january
+
+
 def test_cache_answers_repeats_across_sessions_and_is_never_stale(spark, lake, tmp_path):
     def ask():
         cache = ReportCache(Lake(spark.newSession(), lake.folder), str(tmp_path / "cache"))
