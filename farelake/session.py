@@ -67,8 +67,10 @@ def in_parallel[Item, Result](
     spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Call a function that starts Spark jobs for several items at once, in the caller's job group and pool."""
+    # Where threads are not pinned there is nothing to inherit, and PySpark returns no decorator.
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+        calls = [pool.submit(inheriting(function) if callable(inheriting) else function, item) for item in items]
         return [call.result() for call in calls]
 
 
