@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from enum import StrEnum
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farelake.functions.periods import PERIOD_COLUMNS, Period
 from farelake.lake.history import loaded_editions, record_loads
 from farelake.lake.load import load_periods, load_zone_list
+from farelake.lake.waves import waves
 from farelake.operators.conform import schema_problem
 from farelake.sources.text import read_csv, write_csv_file
 from farelake.sources.workspace import small_table
@@ -23,9 +24,6 @@ from farelake.trips.schema import FIRST_PERIOD, LAST_PERIOD, TRIP_FIELDS, source
 
 log = logging.getLogger(__name__)
 
-# A wave keeps every core busy for some minutes. It is also the most work that a crash can cost.
-WAVE_ROWS_PER_CORE = 50_000_000
-
 REPORT_FILE = "ingest_report.csv"
 REPORT_SCHEMA = """
     year int, month int, status string, rows_read bigint, rows_written bigint, rows_discarded bigint,
@@ -81,7 +79,7 @@ def ingest(
 
     pending = {period: outcome.rows_read for period, outcome in outcomes.items() if outcome.status is Status.PENDING}
     seconds = {}
-    for wave in _waves(pending, WAVE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism):
+    for wave in waves(spark, pending):
         started = time.monotonic()
         outcomes |= _load(lake, delivery, wave, limits)
         seconds |= dict.fromkeys(wave, round(time.monotonic() - started, 3))
@@ -136,19 +134,6 @@ def _triage(period: Period, file: SourceFile | None, keep: bool) -> Outcome:
     return Outcome(Status.PENDING, file.num_rows)
 
 
-def _waves(rows_by_period: Mapping[Period, int], wave_rows: int) -> Iterator[list[Period]]:
-    """Consecutive months, gathered until they have at least `wave_rows`."""
-    wave, gathered = [], 0
-    for period, rows in rows_by_period.items():
-        wave.append(period)
-        gathered += rows
-        if gathered >= wave_rows:
-            yield wave
-            wave, gathered = [], 0
-    if wave:
-        yield wave
-
-
 def _load(lake: Lake, delivery: MonthlyFiles, periods: Sequence[Period], limits: Limits) -> dict[Period, Outcome]:
     failures = load_periods(lake, delivery, periods, limits)
     loaded = {period: delivery.files[period] for period in periods if period not in failures}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farelake.functions.hashing import row_hash
 from farelake.functions.money import exact_sum
 from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, periods_in
+from farelake.lake.waves import waves
 from farelake.operators.conform import union_all
 from farelake.operators.ordering import descents_by_file, file_id
 from farelake.plans.revenue import trips_and_revenue
@@ -54,13 +55,13 @@ def compact(lake: Lake, periods: Sequence[Period] | None = None) -> DataFrame:
     table.recover()
     layout = audit_layout(lake)
     before = materialize(layout if periods is None else layout.where(in_periods(periods)))
-    sizes = {Period(year, month): rows for year, month, rows in before.select(*PERIOD_COLUMNS, "num_rows").collect()}
+    sizes = _rows_by_period(before, "num_rows")
     chosen = sorted(sizes)
     if not chosen:
         return small_table(lake.spark, [], COMPACTION_SCHEMA)
     by_day = in_periods(period for period in chosen if sizes[period] >= DAILY_FILES_FROM_ROWS)
-    regrouped = regroup_by_month(table.read(chosen), within_month=F.when(by_day, F.dayofmonth(PICKUP)))
-    rewrite(table, chosen, regrouped)
+    for wave in waves(lake.spark, sizes):
+        rewrite(table, wave, regroup_by_month(table.read(wave), within_month=F.when(by_day, F.dayofmonth(PICKUP))))
 
     groups_before, groups_after = (
         measured.select(*PERIOD_COLUMNS, F.col("row_groups").alias(name))
@@ -91,21 +92,24 @@ def reflag(lake: Lake, limits: Limits) -> DataFrame:
     new_flag = F.expr(suspect_sql(limits))
     states = table.read().withColumns({"old_state": flag_state(F.col("is_suspect")), "new_state": flag_state(new_flag)})
     changes = materialize(trips_and_revenue(states, [*PERIOD_COLUMNS, "old_state", "new_state"]))
-    affected = periods_in(changes.where("old_state != new_state"))
-    rewrite(table, affected, table.read(affected).withColumn("is_suspect", new_flag), may_change=["is_suspect"])
+    affected = in_periods(periods_in(changes.where("old_state != new_state")))
+    for wave in waves(lake.spark, _rows_by_period(changes.where(affected), "trips")):
+        rewrite(table, wave, table.read(wave).withColumn("is_suspect", new_flag), may_change=["is_suspect"])
     return changes
 
 
 def rewrite(table: MonthlyTable, periods: Sequence[Period], rows: DataFrame, may_change: Sequence[str] = ()) -> None:
     """Replace months with `rows`, provided the written rows equal the stored ones outside `may_change`."""
-    if not periods:
-        return
     with table.stage(rows) as staged:
         if differing := _differing_months(table.read(periods).drop(*may_change), staged.read().drop(*may_change)):
             raise RewriteMismatch(f"the rewrite changes the rows of {', '.join(map(str, differing))}")
         table.publish(staged, periods)
 
 
+def _rows_by_period(summary: DataFrame, count: str) -> dict[Period, int]:
+    return {Period(year, month): rows for year, month, rows in summary.groupBy(PERIOD_COLUMNS).sum(count).collect()}
+
+
 def _differing_months(old: DataFrame, new: DataFrame) -> list[Period]:
     """Compare the count and an order-free checksum of each month; only those two figures are shuffled."""
     # 24 bits of each hash keep the sums within 64.

@@ -218,7 +218,7 @@ def test_a_stop_between_waves_keeps_the_months_published_so_far(lake, source, mo
     for month in ("2024-01", "2024-02", "2024-03"):
         write_month(source, month, [ride(f"{month}-02")] * lake.spark.sparkContext.defaultParallelism)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr("farelake.lake.ingest.WAVE_ROWS_PER_CORE", 2)
+        patch.setattr("farelake.lake.waves.WAVE_ROWS_PER_CORE", 2)
         patch.setattr(MonthlyTable, "publish", publish_before_march)
         run(lake, source, "2024-03")
     assert tuples(run(lake, source, "2024-03", reload_changed=True), "status") == [("skipped",), ("skipped",), ("ok",)]

@@ -87,6 +87,21 @@ def test_compaction_sorts_and_merges_without_changing_rows(untidy_lake):
     assert bag(untidy_lake.trips()) == rows
 
 
+def test_a_compaction_that_stops_between_waves_leaves_only_the_rest_to_do(untidy_lake, monkeypatch):
+    rewrite = maintenance.rewrite
+
+    def rewrite_before_february(table, periods, rows):
+        if FEBRUARY in periods:
+            raise KeyboardInterrupt
+        rewrite(table, periods, rows)
+
+    monkeypatch.setattr("farelake.lake.waves.WAVE_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(maintenance, "rewrite", rewrite_before_february)
+    with pytest.raises(KeyboardInterrupt):
+        maintenance.compact(untidy_lake)
+    assert (maintenance.fragmented_periods(untidy_lake), untidy_lake.trips().count()) == ([FEBRUARY], 96)
+
+
 def test_only_fragmented_months_are_proposed_for_compaction(spark, lake):
     for batch in range(2):
         assert maintenance.fragmented_periods(lake) == []
