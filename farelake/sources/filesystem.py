@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -53,6 +53,12 @@ class FileSystem:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
+    def write_bytes(self, path: str, content: bytes) -> str:
+        """Create a small file that must not exist yet, and return its fully qualified path."""
+        with closing(self._hadoop.create(self._path(path), False)) as stream:
+            stream.write(content)
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
@@ -74,3 +80,10 @@ class FileSystem:
             yield folder
         finally:
             self._hadoop.delete(self._path(folder), True)
+
+    def scratch_folder(self, parent: str) -> tuple[str, Callable[[], object]]:
+        """A new folder under `parent` that goes when the application ends, and a function that removes it sooner."""
+        folder = f"{parent}/scratch-{unique_name()}"
+        self.make_folder(folder)
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder, lambda: self._hadoop.delete(self._path(folder), True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
@@ -41,15 +41,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but through a written table, for the state of a loop that joins it.
+def scratch_folder(spark: SparkSession) -> tuple[str, Callable[[], object]]:
+    """A new shared folder that lasts as long as the application, and a function that removes it sooner."""
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).scratch_folder(parent)
+
+
+class LoopState:
+    """Stores the state of a loop pass by pass, and removes each table once the next one is written.
 
     A checkpoint inherits the size that Spark estimated for its plan. Joins multiply those estimates, so
     after some passes the number alone exhausts the planner's memory. A table has its true size.
     """
-    folder = new_folder(rows.sparkSession, "state")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self) -> None:
+        self._remove_previous: Callable[[], object] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder, remove = scratch_folder(rows.sparkSession)
+        rows.write.parquet(f"{folder}/rows", compression="zstd")
+        self._remove_previous()
+        self._remove_previous = remove
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through a written table, which is compressed, read by column and of known size."""
+    return LoopState().store(rows)
 
 
 @contextmanager
