@@ -9,9 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 import ahocorasick
 
+# A table of all pairs would have billions of entries, so it is filled on demand and holds this many.
+_TABLE_ENTRIES = 1 << 17
+
 
 class BacktrackingEncoder:
     """Encodes strings of symbols, each of which is a token by itself.
@@ -22,7 +26,7 @@ class BacktrackingEncoder:
     def __init__(self, spellings: Mapping[int, str], merges: Sequence[tuple[int, int, int]]):
         self._width = max(spellings) + 1
         self._lengths = [len(spellings.get(token, "")) for token in range(self._width)]
-        # The compatibility table: the rank at which each pair merges, and the rank and halves that made each token.
+        # The rank at which each pair merges, and the rank and halves that made each token.
         self._pair_ranks = {left * self._width + right: rank for rank, (left, right, _) in enumerate(merges)}
         self._origins = [(-1, -1, -1)] * self._width
         reachable = {token for token, spelling in spellings.items() if len(spelling) == 1}
@@ -43,6 +47,7 @@ class BacktrackingEncoder:
             self._next_shorter[token] = shorter
         self._automaton.make_automaton()
         self._longest = max(self._lengths)
+        self._compatibility_table = lru_cache(_TABLE_ENTRIES)(self.compatible)
 
     def compatible(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge of a rank below `until` crosses the border between two tokens.
@@ -64,10 +69,10 @@ class BacktrackingEncoder:
 
     def encode(self, word: str) -> list[int]:
         lengths, next_shorter, matches = self._lengths, self._next_shorter, self._automaton.iter_long
-        tokens, dead_ends, position = [], set(), 0
+        tokens, dead_ends, position, compatible = [], set(), 0, self._compatibility_table
         while position < len(word):
             _, token = next(matches(word[position : position + self._longest]))
-            while position + lengths[token] in dead_ends or (tokens and not self.compatible(tokens[-1], token)):
+            while position + lengths[token] in dead_ends or (tokens and not compatible(tokens[-1], token)):
                 while next_shorter[token] < 0:
                     dead_ends.add(position)
                     token = tokens.pop()

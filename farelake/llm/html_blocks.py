@@ -14,7 +14,9 @@ TEXT_BLOCKS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary table tbody td"
     " tfoot th thead tr ul".split()
 )
-CONTAINERS = frozenset("article aside center details dialog div fieldset footer form header main menu nav section".split())
+CONTAINERS = frozenset(
+    "article aside center details dialog div fieldset footer form header main menu nav section".split()
+)
 BLOCKS = TEXT_BLOCKS | CONTAINERS
 BREAKS = frozenset(("br", "hr"))
 WITHOUT_CONTENT = frozenset("area base body col embed head html img input link meta param source track wbr".split())
@@ -23,8 +25,12 @@ WITHOUT_CONTENT = frozenset("area base body col embed head html img input link m
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Elements, ARIA roles, and words in a class or id that mark the furniture around an article.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer label menu nav object select svg template video".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+)
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer"
     " menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sidebar"
@@ -162,7 +168,7 @@ class _Page:
 def _classify(tag: str, attributes: str) -> tuple[str, str, bool]:
     """From a start tag: the element's class, its mark as furniture, and whether it is declared to hold the content."""
     values = {key: "".join(forms) for key, *forms in _ATTRIBUTE.findall(attributes.lower())}
-    names = (re.findall("[a-z]+[0-9]*|[0-9]+[a-z]*", name) for key in ("class", "id") for name in values.get(key, "").split())
+    names = (re.findall("[a-z0-9]+", name) for key in ("class", "id") for name in values.get(key, "").split())
     words = {word for name in names if not MODIFIER_WORDS.intersection(name[:1]) for word in name}
     role = values.get("role")
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")

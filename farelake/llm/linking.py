@@ -64,7 +64,8 @@ def link_similar(rows: DataFrame, method: Similarity) -> DataFrame:
     items = store(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *shared))
 
     screen_schema = f"{_TILE_SCHEMA}, id bigint, hash_1 bigint, copies bigint, candidates binary"
-    screened = store(map_groups(_seats(store(method.visits(items))), _TILE, partial(_screen_tile, method), screen_schema))
+    seats = _seats(store(method.visits(items)))
+    screened = store(map_groups(seats, _TILE, partial(_screen_tile, method), screen_schema))
     wanted = broadcast_if_small(screened.select("id", "hash_1").distinct())
     contents = rows.join(wanted, ["id", "hash_1"], "semi").select("id", "content").dropDuplicates(["id"])
     verify_schema = "id bigint, links bigint, reached bigint"

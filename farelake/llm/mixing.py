@@ -142,8 +142,8 @@ def _refine(docs: DataFrame, plan: DataFrame, finer_bits: int) -> DataFrame:
     rules = plan.select(F.struct("*").alias("rule"))
     in_boundary = F.shiftright("position", finer_bits + BUCKET_BITS) == F.col("rule.threshold")
     inside = docs.join(rules, F.col("source").eqNullSafe(F.col("rule.source")) & in_boundary)
-    buckets = inside.groupBy("rule.budget", "source", "rule.wanted", F.shiftright("position", finer_bits).alias("bucket"))
-    histogram = buckets.agg(F.sum("size").alias("size"))
+    bucket = F.shiftright("position", finer_bits).alias("bucket")
+    histogram = inside.groupBy("rule.budget", "source", "rule.wanted", bucket).agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.partitionBy("budget", "source").orderBy("bucket")) - F.col("size")
     reached = histogram.withColumn("rest", F.col("wanted") - before).where("rest >= 0")
     boundaries = reached.groupBy("budget", "source").agg(F.max(F.struct("bucket", "rest", "size")).alias("boundary"))
