@@ -152,11 +152,11 @@ def _letters_or_space() -> np.ndarray:
 
 
 def _ngrams(text: str) -> np.ndarray:
-    """The n-grams of the lower-cased letters, with one space for each stretch of anything else."""
-    characters = _letters_or_space().take(code_points(f" {text.lower()} "))
+    """The n-grams of the case-folded letters, with one space for each stretch of anything else."""
+    if not any(map(str.isalpha, text)):
+        return code_points("")
+    characters = _letters_or_space().take(code_points(f" {text.casefold()} "))
     is_letter = characters != ord(" ")
-    if not is_letter.any():
-        return characters[:0]
     wanted = np.ones(len(characters), bool)
     np.logical_or(is_letter[1:], is_letter[:-1], out=wanted[1:])
     return ngram_buckets(characters[wanted], ORDERS, HASH_BITS)

@@ -111,7 +111,7 @@ def score_toxicity(
 
 def _ngrams(text: str) -> np.ndarray:
     # Line breaks and other control characters count as spaces, and so mark the ends of words.
-    return ngram_buckets(np.maximum(code_points(f" {text.lower()} "), ord(" ")), ORDERS, HASH_BITS)
+    return ngram_buckets(np.maximum(code_points(f" {text.casefold()} "), ord(" ")), ORDERS, HASH_BITS)
 
 
 def _examples(
