@@ -54,15 +54,16 @@ def extract_main_text(
     rule: TemplateRule = TemplateRule(),
     *,
     shard_bytes: int = 8 << 20,
+    shard_pages: int = 256,
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
     """Per page: its id, its url and its main `text`, as decoded blocks with single spaces, one to a line.
 
-    No task holds much more than `shard_bytes` of HTML. A larger host is dealt into shards, whose suffix arrays
-    propose passages; those are then counted on all of its pages. A passage with the required share of the host has
-    that share of some shard, so the result does not depend on `shard_bytes`.
+    No suffix array covers much more than `shard_bytes` of HTML or `shard_pages`. A larger host is dealt into shards,
+    whose suffix arrays propose passages; those are then counted on all of its pages. A passage with the required
+    share of the host has that share of some shard, so the result does not depend on the size of the shards.
 
     Null and empty HTML, and a page without an article, give the empty text. Pages of any length are read whole.
     Pages without a host count as one host. Every row counts and is returned, also if it is repeated or its id is
@@ -75,7 +76,7 @@ def extract_main_text(
         utf8(html_column).alias("html"),
     )
     schema = StructType(rows.schema.fields[:2]).add("text", "string")
-    shards = F.ceil(F.sum(F.length("html")) / shard_bytes).alias("shards")
+    shards = F.ceil(F.greatest(F.sum(F.length("html")) / shard_bytes, F.count("*") / shard_pages)).alias("shards")
     large_hosts = broadcast_if_small(rows.groupBy("host").agg(F.count("*").alias("pages"), shards).where("shards > 1"))
 
     of_small_hosts = map_groups(rows.join(large_hosts, "host", "anti"), ["host"], partial(_extract_host, rule), schema)
