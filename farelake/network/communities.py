@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.network.graph import ZoneGraph
-from farelake.network.indexed_search import IndexedSearch
-from farelake.network.joined_search import JoinedSearch
+from farelake.network.modularity import improve, modularity
+from farelake.operators.joins import join_null_safe
 from farelake.sources.workspace import small_table, store
 
 COMMUNITY_SCHEMA = "location_id int, trip_ends bigint, community int, modularity double"
 
-# Smaller gains in modularity are floating-point noise.
-MIN_GAIN = 1e-12
-
 
 def communities(graph: ZoneGraph) -> DataFrame:
     """Group the zones until neither moving one zone nor merging two groups raises modularity.
@@ -23,21 +20,26 @@ def communities(graph: ZoneGraph) -> DataFrame:
     should it end below the grouping by borough, it starts again from that. A `community` is named after
     its least id.
     """
-    if index := graph.index():
-        with index.hold(graph.both_ways(), "source") as edges:
-            return _nothing(graph) if edges.isEmpty() else _best_grouping(IndexedSearch(edges, index, MIN_GAIN))
-    edges = store(graph.both_ways())
-    return _nothing(graph) if edges.isEmpty() else _best_grouping(JoinedSearch(edges, graph.zones, MIN_GAIN))
-
-
-def _best_grouping(search: IndexedSearch | JoinedSearch) -> DataFrame:
-    groups, by_borough = search.improve(search.single_zones()), search.by_borough()
-    modularity = search.modularity(groups)
-    if modularity < search.modularity(by_borough):
-        groups = search.improve(by_borough)
-        modularity = search.modularity(groups)
-    return search.members(groups).withColumn("modularity", F.lit(modularity))
-
-
-def _nothing(graph: ZoneGraph) -> DataFrame:
-    return small_table(graph.spark, [], COMMUNITY_SCHEMA)
+    edges = store(graph.both_ways().groupBy("source", "target").agg(F.sum("trips").alias("trips")))
+    (all_ends,) = edges.agg(F.sum("trips")).first()
+    if not all_ends:
+        return small_table(graph.spark, [], COMMUNITY_SCHEMA)
+    links = edges.select("source", "target", (F.col("trips") / all_ends).alias("share"))
+    ends = edges.groupBy("source").sum("trips").toDF("node", "trip_ends")
+    zones = store(ends.join(graph.zones.toDF("node", "borough"), "node"))
+
+    def grouped_by(key: str) -> DataFrame:
+        named = _with_least_node(zones.withColumn("key", F.col(key)), "key", "group")
+        return store(named.select("node", (F.col("trip_ends") / all_ends).alias("weight"), "group"))
+
+    groups, by_borough = improve(links, grouped_by("node")), grouped_by("borough")
+    reached = modularity(links, groups)
+    if reached < modularity(links, by_borough):
+        groups = improve(links, by_borough)
+        reached = modularity(links, groups)
+    members = _with_least_node(groups, "group", "community").join(zones, "node")
+    return members.selectExpr("node AS location_id", "trip_ends", "community").withColumn("modularity", F.lit(reached))
+
+
+def _with_least_node(nodes: DataFrame, key: str, name: str) -> DataFrame:
+    return join_null_safe(nodes, nodes.groupBy(key).agg(F.min("node").alias(name)), [key])

@@ -1,75 +1,24 @@
-"""Trips condensed to weighted edges between listed zones.
-
-The algorithms on this graph iterate, and come in two forms. While the zone list is short, its one number per
-zone travels inside each plan, so that a pass is a single stage over the cached edges. A longer list stays in
-a table, and every pass joins it to the edges.
-"""
+"""Trips condensed to weighted edges between listed zones. The algorithms on it iterate by joins."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
-
-import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 
 from farelake.plans.demand import count_trips
-from farelake.sources.workspace import small_table, working_set
 from farelake.trips.dimensions import with_zone
 from farelake.trips.schema import ROUTE
 
-# One number for each of this many zones takes 80 KB.
-MAX_INDEXED_ZONES = 10_000
-ZONES_PER_TASK = 64
-
 
 class ZoneGraph:
     """`zones` (zone, borough) and the `edges` (source, target, trips) between their ids."""
 
-    def __init__(self, trips: DataFrame, zones: DataFrame, max_indexed_zones: int = MAX_INDEXED_ZONES):
+    def __init__(self, trips: DataFrame, zones: DataFrame):
         self.spark = trips.sparkSession
         self.zones = zones.selectExpr("LocationID AS zone", "Borough AS borough")
         routes = count_trips(trips, *ROUTE).toDF("source", "target", "trips")
         self.edges = with_zone(with_zone(routes, zones, "target"), zones, "source")
-        self.max_indexed_zones = max_indexed_zones
 
     def both_ways(self) -> DataFrame:
         """Every edge between different zones, once in each direction."""
         between_zones = self.edges.where("source != target")
         return between_zones.selectExpr("stack(2, source, target, target, source) AS (source, target)", "trips")
-
-    def index(self) -> ZoneIndex | None:
-        """The zones as positions in a vector; None if there are too many for that."""
-        listed = self.zones.take(self.max_indexed_zones + 1)
-        return ZoneIndex(self.spark, listed) if len(listed) <= self.max_indexed_zones else None
-
-
-class ZoneIndex:
-    """The zones as nodes 0 to `size` - 1, in order of id."""
-
-    def __init__(self, spark: SparkSession, zones: Iterable[Row]):
-        listed = sorted(zones, key=lambda row: row.zone)
-        self.size = len(listed)
-        self.ids = [row.zone for row in listed]
-        self.boroughs = [row.borough for row in listed]
-        self._nodes = small_table(spark, enumerate(self.ids), "node int, LocationID int")
-
-    def hold(self, edges: DataFrame, end: str) -> AbstractContextManager[DataFrame]:
-        """Turn the ends of edges into nodes and cache them by one `end`, so that aggregating by it needs no shuffle."""
-        numbered = edges.withColumnsRenamed({"source": "source_id", "target": "target_id"})
-        numbered = with_zone(numbered, self._nodes, "source_id", source="node")
-        numbered = with_zone(numbered, self._nodes, "target_id", target="node")
-        tasks = max(1, math.ceil(self.size / ZONES_PER_TASK))
-        return working_set(numbered.select("source", "target", "trips"), tasks, end)
-
-    def vector(self, entries: Iterable[Sequence]) -> np.ndarray:
-        """(node, value) pairs as an array, with 0 for the nodes that are absent."""
-        values = np.zeros(self.size)
-        for node, value in entries:
-            values[node] = value
-        return values
-
-    def trips_at(self, edges: DataFrame, end: str) -> np.ndarray:
-        """For each node, the trips of the held edges that have it at `end`."""
-        return self.vector(edges.groupBy(end).sum("trips").collect())

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.conform import union_all
 from farelake.operators.quantiles import MEDIAN, exact_quantiles
-from farelake.sources.workspace import materialize, store
+from farelake.sources.workspace import LoopState, store
 from farelake.trips.rules import only_timed
 from farelake.trips.schema import ROUTE
 
 PAIR = ["from_location_id", "to_location_id"]
-PATH_SCHEMA = "from_location_id int, to_location_id int, seconds bigint, legs int"
 
-# The matrix of legs between this many ids takes 32 MB.
-MAX_BROADCAST_IDS = 2048
+# The improvements of this many passes are kept apart before they are merged into the table of all paths.
+PASSES_PER_MERGE = 4
 
 
 def observed_legs(trips: DataFrame, min_trips: int) -> DataFrame:
@@ -28,59 +24,34 @@ def observed_legs(trips: DataFrame, min_trips: int) -> DataFrame:
     return routes.where(F.col("trips") >= min_trips).drop("trips").toDF(*PAIR, "seconds")
 
 
-def fastest_paths(legs: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+def fastest_paths(legs: DataFrame) -> DataFrame:
     """For each connected pair: the least `seconds`, the fewest `legs` that achieve it, and `direct_seconds`.
 
-    A network of at most `max_broadcast_ids` is broadcast and its origins are shared out among tasks. A
-    larger one is extended by joins, one leg at a time.
+    This is Bellman-Ford from all origins at once. A pass extends only the paths that the one before improved, and
+    stores only its own improvements.
     """
-    legs = materialize(legs)
-    ids = legs.select(F.explode(F.array(*PAIR))).distinct().take(max_broadcast_ids + 1)
-    if len(ids) <= max_broadcast_ids:
-        paths = _search_from_each_origin(legs, np.sort(np.array([row[0] for row in ids], dtype=np.int32)))
-    else:
-        paths = _extend_by_joins(legs)
-    return paths.join(legs.withColumnRenamed("seconds", "direct_seconds"), PAIR, "left")
-
-
-def _search_from_each_origin(legs: DataFrame, ids: np.ndarray) -> DataFrame:
-    # A chain has fewer legs than there are ids, so one integer orders chains by seconds and then by legs.
-    size, unreachable = len(ids), np.iinfo(np.int64).max // 2
-    origins, destinations, seconds = (column.to_numpy() for column in legs.toArrow().columns)
-    costs = np.full((size, size), unreachable)
-    costs[np.searchsorted(ids, origins), np.searchsorted(ids, destinations)] = seconds * size + 1
-    shared = legs.sparkSession.sparkContext.broadcast(costs)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for origin in (node for batch in batches for node in batch.column(0).to_pylist()):
-            best = np.full(size, unreachable)
-            best[origin] = 0
-            improved = np.array([origin])
-            while improved.size:
-                offers = (best[improved, None] + shared.value[improved]).min(axis=0)
-                improved = np.flatnonzero(offers < best)
-                best[improved] = offers[improved]
-            reached = np.flatnonzero((best > 0) & (best < unreachable))
-            time, leg_count = np.divmod(best[reached], size)
-            columns = [np.full(reached.size, ids[origin]), ids[reached], time, leg_count.astype(np.int32)]
-            yield pa.record_batch(columns, [*PAIR, "seconds", "legs"])
-
-    return legs.sparkSession.range(size).mapInArrow(search, PATH_SCHEMA)
-
-
-def _extend_by_joins(legs: DataFrame) -> DataFrame:
-    """Bellman-Ford from all origins at once. Only the paths that improved in one pass are extended in the next."""
-    onward = legs.toDF("via", "to_location_id", "onward_seconds")
-    paths = legs.withColumn("legs", F.lit(1))
-    length = 1
-    while not (newest := paths.where(F.col("legs") == length)).isEmpty():
-        extended = (
-            newest.withColumnRenamed("to_location_id", "via")
-            .join(onward, "via")
-            .where("from_location_id != to_location_id")
-            .selectExpr(*PAIR, "seconds + onward_seconds AS seconds", "legs + 1 AS legs")
-        )
-        best = paths.unionByName(extended).groupBy(PAIR).agg(F.min(F.struct("seconds", "legs")).alias("best"))
-        paths = store(best.select(*PAIR, "best.*"))
-        length += 1
-    return paths
+    legs = store(legs)
+    merged, passes = LoopState(), [LoopState() for _ in range(PASSES_PER_MERGE)]
+    newest = legs.withColumn("legs", F.lit(1))
+    known = [newest]
+    while not newest.isEmpty():
+        newest = passes[len(known) - 1].store(_improvements(newest, legs, union_all(known)))
+        known.append(newest)
+        if len(known) > PASSES_PER_MERGE:
+            known = [merged.store(_fastest(union_all(known)))]
+    return _fastest(union_all(known)).join(legs.withColumnRenamed("seconds", "direct_seconds"), PAIR, "left")
+
+
+def _improvements(paths: DataFrame, legs: DataFrame, known: DataFrame) -> DataFrame:
+    """The paths with one more leg that are faster than all known ones, which have fewer legs."""
+    chained = paths.withColumnRenamed("to_location_id", "via").join(legs.toDF("via", "to_location_id", "onward"), "via")
+    pairs = chained.where("from_location_id != to_location_id").groupBy(PAIR)
+    offers = pairs.agg(F.expr("min(seconds + onward) AS seconds"), F.expr("min(legs) + 1 AS legs"))
+    rivals = known.select(*PAIR, "seconds").toDF("origin", "destination", "known_seconds")
+    beaten = F.expr("origin = from_location_id AND destination = to_location_id AND known_seconds <= seconds")
+    return offers.join(rivals, beaten, "left_anti")
+
+
+def _fastest(paths: DataFrame) -> DataFrame:
+    """A pair gains a path with more legs only if that is faster, so its fastest is also its longest."""
+    return paths.groupBy(PAIR).agg(F.min("seconds").alias("seconds"), F.max("legs").alias("legs"))

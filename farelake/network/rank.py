@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.vectors import array_sql
-from farelake.network.graph import ZoneGraph, ZoneIndex
-from farelake.sources.workspace import small_table, store
+from farelake.network.graph import ZoneGraph
+from farelake.sources.workspace import LoopState, cached, small_table, store
 
 RANK_SCHEMA = "location_id int, departures bigint, arrivals bigint, score double"
 
-# Extrapolation is tried for this many steps. Plain steps follow, which always converge.
-ACCELERATED_STEPS = 60
+# This many steps make one job. The scores are then stored, and tested for convergence.
+STEPS_PER_CHECK = 8
+
+# A node beyond all zone ids, through which walkers leave the zones without departures. With it, a step is one join
+# and needs no total of those walkers.
+_HUB = 2**32
 
 
 def flow_rank(graph: ZoneGraph, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
@@ -26,61 +26,37 @@ def flow_rank(graph: ZoneGraph, damping: float = 0.85, tolerance: float = 1e-11)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    last_move = tolerance * (1 - damping)
-    if index := graph.index():
-        return _rank_indexed(graph, index, damping, last_move)
-    return _rank_by_joins(graph, damping, last_move)
-
-
-def _rank_indexed(graph: ZoneGraph, index: ZoneIndex, damping: float, last_move: float) -> DataFrame:
-    if not index.size:
-        return small_table(graph.spark, [], RANK_SCHEMA)
-    with index.hold(graph.edges, "target") as edges:
-        departures, arrivals = index.trips_at(edges, "source"), index.trips_at(edges, "target")
-        by_target = edges.groupBy("target")
-
-        def walk(scores: np.ndarray) -> np.ndarray:
-            per_trip = array_sql(damping * scores / np.maximum(departures, 1))
-            followed = index.vector(by_target.agg(F.expr(f"sum(trips * {per_trip}[source])")).collect())
-            return followed + (1 - followed.sum()) / index.size
-
-        scores = _fixed_point(walk, np.full(index.size, 1 / index.size), last_move)
-    rows = zip(index.ids, map(int, departures), map(int, arrivals), scores.tolist())
-    return small_table(graph.spark, rows, RANK_SCHEMA)
-
-
-def _rank_by_joins(graph: ZoneGraph, damping: float, last_move: float) -> DataFrame:
-    edges, size = store(graph.edges), graph.zones.count()
+    edges = store(graph.edges)
     departures = edges.groupBy("source").sum("trips").toDF("zone", "departures")
     arrivals = edges.groupBy("target").sum("trips").toDF("zone", "arrivals")
-    zones = graph.zones.select("zone").join(departures, "zone", "left").join(arrivals, "zone", "left").fillna(0)
-    scores = store(zones.withColumns({"score": F.lit(1 / size), "previous": F.lit(0.0)}))
-    while True:
-        moved, walking = scores.selectExpr("sum(abs(score - previous))", "sum(if(departures > 0, score, 0))").first()
-        if moved < last_move:
-            return scores.selectExpr("zone AS location_id", "departures", "arrivals", "score")
-        per_trip = scores.selectExpr("zone AS source", "try_divide(score, departures) AS per_trip")
-        followed = edges.join(per_trip, "source").groupBy("target").agg(F.expr("sum(trips * per_trip)"))
-        score = damping * F.zeroifnull("followed") + (1 - damping * walking) / size
-        reached = scores.join(followed.toDF("zone", "followed"), "zone", "left")
-        scores = store(reached.withColumns({"previous": F.col("score"), "score": score}).drop("followed"))
-
-
-def _fixed_point(step: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float) -> np.ndarray:
-    """Iterate until a step moves the vector by less than `tolerance`.
+    zones = store(graph.zones.select("zone").join(departures, "zone", "left").join(arrivals, "zone", "left").fillna(0))
+    size = zones.count()
+    if not size:
+        return small_table(graph.spark, [], RANK_SCHEMA)
 
-    Every step is a Spark job, so the next one starts from the blend of all earlier results that would have
-    moved least (Anderson acceleration). That takes about a third of the steps of plain iteration.
-    """
-    results, moves = [], []
-    current = start
-    while True:
-        result = step(current)
-        if np.abs(result - current).sum() < tolerance:
-            return result
-        results.append(result)
-        moves.append(result - current)
-        current = result
-        if 1 < len(results) <= ACCELERATED_STEPS:
-            blend = np.linalg.lstsq(np.diff(moves, axis=0).T, moves[-1], rcond=None)[0]
-            current = result - blend @ np.diff(results, axis=0)
+    scores, state = zones.select(F.col("zone").cast("bigint"), F.lit(1 / size).alias("score")), LoopState()
+    jumps = scores.withColumn("score", F.lit((1 - damping) / size))
+    # Each step shrinks the error by `damping` at least, and leaving out the hub's share at most multiplies it.
+    shrinkage, moved = damping**STEPS_PER_CHECK, 1.0
+    with cached(_moves(edges, zones, size).repartition("zone")) as moves:
+        while moved * shrinkage / (1 - shrinkage) * 2 * (1 + 2 * damping) >= tolerance:
+            previous = scores.withColumnRenamed("score", "previous")
+            for _ in range(STEPS_PER_CHECK):
+                followed = moves.join(scores, "zone").select("target", damping * F.col("chance") * F.col("score"))
+                scores = jumps.union(followed).groupBy("zone").agg(F.sum("score").alias("score"))
+            compared = state.store(scores.join(previous, "zone", "left").fillna(0))
+            (moved,), scores = compared.selectExpr("sum(abs(score - previous))").first(), compared.drop("previous")
+    (in_zones,) = scores.where(F.col("zone") != _HUB).agg(F.sum("score")).first()
+    ranked = zones.join(scores, "zone").withColumn("score", F.col("score") / in_zones)
+    return ranked.withColumnRenamed("zone", "location_id")
+
+
+def _moves(edges: DataFrame, zones: DataFrame, size: int) -> DataFrame:
+    """The `chance` of going from each `zone` to each `target`. Lingering in the hub keeps the walk from swinging."""
+    along_trips = edges.withColumnRenamed("source", "zone").join(zones, "zone")
+    return (
+        small_table(edges.sparkSession, [(_HUB, _HUB, 0.5)], "zone bigint, target bigint, chance double")
+        .union(along_trips.selectExpr("zone", "target", "trips / departures"))
+        .union(zones.where("departures = 0").select("zone", F.lit(_HUB), F.lit(1.0)))
+        .union(zones.select(F.lit(_HUB), "zone", F.lit(0.5 / size)))
+    )

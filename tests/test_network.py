@@ -12,7 +12,6 @@ from farelake.network.graph import ZoneGraph
 from farelake.network.paths import fastest_paths
 from farelake.network.rank import flow_rank
 from farelake.sources.workspace import small_table
-from farelake.trips.datasets import open_trips
 from tests.support import bag, ride, run_sql, run_stored_sql, trips_of, tuples, zones_of
 
 
@@ -49,11 +48,6 @@ def graph_of(spark, routes, zone_count):
     return ZoneGraph(trips, zones_of(spark, [(number, "Only", None, None) for number in range(zone_count)]))
 
 
-def too_long_to_index(spark, data_dir):
-    source = open_trips(spark, data_dir)
-    return ZoneGraph(source.valid_trips(), source.zones(), max_indexed_zones=3)
-
-
 def assert_solves_the_walk(ranking, data_dir):
     ids, _, matrix = flow_matrix(data_dir)
     ranked = np.array(bag(ranking))
@@ -65,11 +59,6 @@ def test_rank_solves_the_walk_exactly(spark, data_dir):
     assert_solves_the_walk(queries.zone_flow_rank(spark, data_dir), data_dir)
 
 
-def test_rank_by_joins_solves_the_same_walk(spark, awkward_dir, empty_dir):
-    for folder in (awkward_dir, empty_dir):
-        assert_solves_the_walk(flow_rank(too_long_to_index(spark, folder)), folder)
-
-
 def test_rank_converges_on_a_long_cycle_with_an_entrance(spark):
     routes = [(number, (number + 1) % 12) for number in range(12)] + [(12, 0)]
     matrix = np.zeros((14, 14))
@@ -107,10 +96,6 @@ def test_communities_cannot_be_improved_by_a_move_or_a_merger(spark, data_dir):
     assert_locally_best(queries.zone_communities(spark, data_dir), data_dir)
 
 
-def test_communities_found_by_joins_cannot_be_improved_either(spark, data_dir):
-    assert_locally_best(communities(too_long_to_index(spark, data_dir)), data_dir)
-
-
 def test_communities_split_one_borough_into_its_cliques(spark):
     cliques = [range(0, 4), range(4, 8), range(8, 12)]
     routes = [pair for clique in cliques for pair in itertools.permutations(clique, 2)] + [(0, 4), (5, 8), (3, 3)]
@@ -124,11 +109,10 @@ def test_paths_match_floyd_warshall(spark, data_dir):
     assert bag(queries.fastest_zone_paths(spark, data_dir)) == floyd_warshall(legs)
 
 
-@pytest.mark.parametrize("max_broadcast_ids", [2048, 3], ids=["broadcast", "joins"])
-def test_both_path_methods_prefer_fewer_legs_on_equal_times(spark, max_broadcast_ids):
+def test_paths_prefer_fewer_legs_on_equal_times(spark):
     pick = random.Random(3)
     pairs = pick.sample(list(itertools.permutations(range(-3, 12), 2)), 40)
-    chain = [(100 + number, 101 + number, 60) for number in range(6)]
+    chain = [(100 + number, 101 + number, 60) for number in range(11)]
     legs = [(*pair, pick.choice([60, 120, 180])) for pair in pairs] + chain + [(100, 102, 120), (100, 106, 9000)]
     table = small_table(spark, legs, "from_location_id int, to_location_id int, seconds bigint")
-    assert bag(fastest_paths(table, max_broadcast_ids)) == floyd_warshall(legs)
+    assert bag(fastest_paths(table)) == floyd_warshall(legs)
