@@ -1,7 +1,10 @@
 """Additive models fitted to cells: groups of trips that agree in all their features.
 
-A cell with a `weight` stands for all its trips. Every trip therefore informs the model, while the solver
-runs over a table whose size depends on the features and not on the number of trips.
+A cell stands for all its `trips`. Every trip therefore counts, while the solver runs over a table whose size depends
+on the features and not on the number of trips.
+
+The trips of a cell also share whatever the features leave out, so each cell has a shrunk effect of its own beside
+the effects that it shares with others. A dominant cell is then predicted by its own trips, without bending the rest.
 """
 
 from __future__ import annotations
@@ -15,15 +18,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import join_null_safe
+from farelake.operators.joins import BROADCAST_ROWS, broadcast_if_small, join_null_safe
 from farelake.sources.workspace import small_table
 
-# The widest model that Spark's least squares solves in a single pass.
-MAX_TERMS = 4096
+# A cell's own effect is halved when this many trips support it.
+CELL_PRIOR_TRIPS = 50.0
 
-# No cell weighs more than this share of all trips or, where trips are few, than this many.
-SATURATION_SHARE = 0.005
-SATURATION_TRIPS = 200
+# The largest vocabulary that Spark accepts. By default it would keep only the commonest terms.
+_ALL_TERMS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -37,14 +39,15 @@ class AdditiveModel:
     def with_sum(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the sum of the terms as `name`. A value that was not seen in training has no effect.
 
-        The effects are at most `MAX_TERMS` rows. Joining them keeps the scoring in generated code, where
-        Spark's own models would build a vector object for every row.
+        Joining the effects keeps the scoring in generated code, where Spark's own models would build a vector
+        object for every row.
         """
         linear = sum((F.col(column) * slope for column, slope in self.slopes.items()), F.lit(self.intercept))
         scored = rows.withColumn(name, linear)
         for column, effects in self.effects.items():
             table = small_table(rows.sparkSession, effects.items(), f"{column} int, _effect double")
-            matched = join_null_safe(scored, F.broadcast(table), [column], "left")
+            table = F.broadcast(table) if len(effects) <= BROADCAST_ROWS else table
+            matched = join_null_safe(scored, table, [column], "left")
             scored = matched.withColumn(name, F.col(name) + F.coalesce("_effect", F.lit(0.0))).drop("_effect")
         return scored
 
@@ -54,13 +57,12 @@ def log_band(column: str, width: float) -> Column:
     return F.rint(F.ln(column) / width).cast("int")
 
 
-def evidence(trips: Column, all_trips: float) -> Column:
-    """The weight of a cell with so many of all trips.
-
-    They share whatever the features leave out, and may be mere copies, so each further one tells less. This
-    keeps a dominant cell from bending the effects that it shares with all the others.
-    """
-    return trips / (1 + trips / max(SATURATION_SHARE * all_trips, SATURATION_TRIPS))
+def with_cell_effects(rows: DataFrame, cells: DataFrame, categories: Sequence[str], prediction: str) -> DataFrame:
+    """Correct the shared `prediction` of rows by their cell's own effect. `cells` have it too, and their `outcome`."""
+    effect = _own_share() * (F.col("outcome") - F.col(prediction))
+    effects = broadcast_if_small(cells.select(*categories, effect.alias("_effect")))
+    matched = join_null_safe(rows, effects, categories, "left")
+    return matched.withColumn(prediction, F.col(prediction) + F.coalesce("_effect", F.lit(0.0))).drop("_effect")
 
 
 def fit_additive(
@@ -71,11 +73,13 @@ def fit_additive(
 ) -> AdditiveModel:
     """Fit the cells' `label` to whole-number `categories` and to `numbers`.
 
-    Should the categories have more values than there is room for, the rarest are treated like unseen ones.
+    The cells' own effects need no solver: at the optimum each takes up a known share of its cell's residual. The
+    shared effects are fitted to what that leaves of the residuals of all its `trips`. A cell may have a row for each
+    label, whose `part` then says for what share of the trips.
     """
     terms = F.array(*(F.concat_ws("=", F.lit(column), column) for column in categories))
-    described = cells.withColumn("terms", terms)
-    encoder = CountVectorizer(inputCol="terms", outputCol="flags", vocabSize=MAX_TERMS - len(numbers)).fit(described)
+    described = cells.withColumns({"terms": terms, "weight": F.col("trips") * F.col("part") * (1 - _own_share())})
+    encoder = CountVectorizer(inputCol="terms", outputCol="flags", vocabSize=_ALL_TERMS).fit(described)
     vocabulary = encoder.vocabulary
     assembler = VectorAssembler(inputCols=["flags", *numbers], outputCol="features")
     fitted = estimator.setWeightCol("weight").fit(assembler.transform(encoder.transform(described)))
@@ -86,3 +90,7 @@ def fit_additive(
         column, _, value = term.partition("=")
         effects[column][int(value) if value else None] = effect
     return AdditiveModel(fitted.intercept, dict(zip(numbers, coefficients[len(vocabulary) :])), effects)
+
+
+def _own_share() -> Column:
+    return F.col("trips") / (F.col("trips") + CELL_PRIOR_TRIPS)

@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import row_hash
+from farelake.operators.conform import union_all
 from farelake.operators.joins import broadcast_if_small
-from farelake.operators.quantiles import MEDIAN, exact_quantiles
+from farelake.operators.quantiles import MEDIAN, accumulate, quantile
+from farelake.sources.workspace import store
 from farelake.trips.rules import with_duration
 from farelake.trips.schema import PICKUP, ROUTE
 
 
 class Signal(NamedTuple):
-    """A reading, the columns in which a trip's peers for it agree, and the least spread worth believing."""
+    """A reading, the columns in which peers for it agree, the most telling first, and the least credible spread."""
 
     name: str
     peers: Sequence[str]
@@ -27,7 +29,7 @@ class Signal(NamedTuple):
 SIGNALS = (
     Signal("distance_for_route", ROUTE, 0.2),
     Signal("duration_for_distance", ["distance_band", "part_of_day"], 0.25),
-    Signal("fare_for_ride", ["year", "ratecode_id", "distance_band"], 0.15),
+    Signal("fare_for_ride", ["ratecode_id", "distance_band", "year"], 0.15),
     Signal("total_for_charges", ["year", "payment_type"], 0.2),
 )
 
@@ -38,40 +40,63 @@ _EXTRAS = ("tip_amount", "tolls_amount", "congestion_surcharge", "airport_fee",
 
 # The first and last decile of a normal distribution lie this many standard deviations apart.
 _DECILE_SPAN = 2.563
-_LEVELS = {"low": Fraction(1, 10), "middle": MEDIAN, "high": Fraction(9, 10)}
+_LEVELS = (Fraction(1, 10), MEDIAN, Fraction(9, 10))
 
+_DEEPEST = max(len(signal.peers) for signal in SIGNALS)
 
-def learn_norms(trips: DataFrame, min_peers: int) -> DataFrame:
-    """The `typical` reading and its `spread` for each signal and group of at least `min_peers`, in one scan.
 
+def learn_norms(trips: DataFrame, prior_peers: int) -> DataFrame:
+    """The `typical` reading and its `spread` for each signal and group of peers, in one scan.
+
+    Groups nest: a route lies in its pickup zone, and that in the whole city, which has `depth` 0. Each takes the norm
+    of the group around it as if from `prior_peers` further trips, so even a trip without peers has a sound norm.
     Medians and deciles are used so that the faults themselves do not bend the norms.
     """
     cells = [
         cell
         for number, signal in enumerate(SIGNALS)
-        for cell in (F.lit(number), row_hash(signal.peers), F.rint(F.col(signal.name) / RESOLUTION).cast("int"))
+        for cell in (F.lit(number), F.rint(F.col(signal.name) / RESOLUTION).cast("int"), *_nested_keys(signal))
     ]
-    steps = _with_readings(trips).select(F.stack(F.lit(len(SIGNALS)), *cells).alias("signal", "peer_key", "step"))
-    groups = exact_quantiles(steps, ["signal", "peer_key"], "step", _LEVELS, count_as="peers")
-    return groups.where(F.col("peers") >= min_peers).select(
-        "signal",
-        "peer_key",
-        (F.col("middle") * RESOLUTION).alias("typical"),
-        ((F.col("high") - F.col("low")) * (RESOLUTION / _DECILE_SPAN)).alias("spread"),
-    )
+    keys = [f"key_{depth}" for depth in range(_DEEPEST + 1)]
+    steps = _with_readings(trips).select(F.stack(F.lit(len(SIGNALS)), *cells).alias("signal", "step", *keys))
+    counted = steps.where("step IS NOT NULL").groupBy(steps.columns).count()
+    nested = counted.select("*", F.posexplode(F.array(*keys)).alias("depth", "peer_key")).where("peer_key IS NOT NULL")
+    group = ["signal", "depth", "peer_key", "outer_key"]
+    histogram = nested.withColumn("outer_key", F.get(F.array(*keys), F.col("depth") - 1)).groupBy(*group, "step")
+    ranked = accumulate(histogram.agg(F.sum("count").alias("value_rows")), group, "step")
+    low, middle, high = (quantile("step", level) * RESOLUTION for level in _LEVELS)
+    figures = middle.alias("typical"), ((high - low) / _DECILE_SPAN).alias("spread")
+    own = store(ranked.groupBy(group).agg(F.sum("value_rows").alias("peers"), *figures))
+
+    levels = [own.where("depth = 0")]
+    # The deciles of up to ten trips are their extremes, faults included, so only further trips vouch for a spread.
+    support = {"typical": F.col("peers"), "spread": F.greatest(F.col("peers") - 10, F.lit(0))}
+    shrunk = {
+        name: (peers * F.col(name) + prior_peers * F.col(f"outer_{name}")) / (peers + prior_peers)
+        for name, peers in support.items()
+    }
+    for depth in range(1, _DEEPEST + 1):
+        outer = levels[-1].selectExpr("signal", "peer_key AS outer_key", *(f"{key} AS outer_{key}" for key in shrunk))
+        inner = own.where(F.col("depth") == depth).join(outer, ["signal", "outer_key"])
+        levels.append(inner.withColumns(shrunk).select(own.columns))
+    return store(union_all(levels).drop("outer_key", "peers"))
 
 
 def score_trips(trips: DataFrame, norms: DataFrame, threshold: float) -> DataFrame:
     """Add each signal's deviation from its norm in spreads, the largest as `anomaly_score`, and a verdict.
 
-    A deviation is null where the reading is missing or the trip has too few peers. `is_anomaly` says whether
-    the score exceeds `threshold`, and `anomaly_reason` then names the signal.
+    A deviation is null only where the reading is missing. A trip from a group that `norms` has never seen is held
+    against the whole city. `is_anomaly` says whether the score exceeds `threshold`, and `anomaly_reason` then names
+    the signal.
     """
-    norms = broadcast_if_small(norms)
+    citywide = {row.signal: (row.typical, row.spread) for row in norms.where("depth = 0").collect()}
     scored = _with_readings(trips)
     for number, signal in enumerate(SIGNALS):
-        norm = norms.where(F.col("signal") == number).drop("signal")
-        deviation = (F.col(signal.name) - F.col("typical")) / F.greatest("spread", F.lit(signal.min_spread))
+        finest = norms.where((F.col("signal") == number) & (F.col("depth") == len(signal.peers)))
+        norm = broadcast_if_small(finest.drop("signal", "depth"))
+        fallbacks = zip(("typical", "spread"), citywide.get(number, (None, None)))
+        typical, spread = (F.coalesce(name, F.lit(fallback)) for name, fallback in fallbacks)
+        deviation = (F.col(signal.name) - typical) / F.greatest(spread, F.lit(signal.min_spread))
         matched = scored.withColumn("peer_key", row_hash(signal.peers)).join(norm, "peer_key", "left")
         scored = matched.withColumn(signal.name, deviation).drop(*norm.columns)
 
@@ -84,8 +109,17 @@ def score_trips(trips: DataFrame, norms: DataFrame, threshold: float) -> DataFra
     )
 
 
+def _nested_keys(signal: Signal) -> list[Column]:
+    """A trip's groups from the whole city inwards, padded with nulls to the same number for every signal."""
+    inner = [row_hash(signal.peers[:depth]) for depth in range(1, len(signal.peers) + 1)]
+    return [F.lit(0).cast("bigint"), *inner, *[F.lit(None).cast("bigint")] * (_DEEPEST - len(inner))]
+
+
 def _with_readings(trips: DataFrame) -> DataFrame:
-    """Add each signal's reading under its name, on a logarithmic scale, and the bands that define peers."""
+    """Add each signal's reading under its name, on a logarithmic scale, and the bands that define peers.
+
+    Time and fare are taken per mile, so that they still mean something among trips of all distances.
+    """
 
     def log_of(column: str, offset: float) -> Column:
         return F.ln(F.when(F.col(column) < 0, 0).otherwise(F.col(column)) + offset)
@@ -95,8 +129,8 @@ def _with_readings(trips: DataFrame) -> DataFrame:
     rest = F.expr(f"(total_amount - fare_amount - ({extras})) * if(fare_amount < 0, -1, 1)")
     readings = with_duration(trips).withColumns({
         "distance_for_route": log_of("trip_distance", 0.2),
-        "duration_for_distance": log_of("seconds", 30),
-        "fare_for_ride": F.log1p(F.abs("fare_amount")),
+        "duration_for_distance": log_of("seconds", 30) - log_of("trip_distance", 0.2),
+        "fare_for_ride": F.log1p(F.abs("fare_amount")) - log_of("trip_distance", 1.5),
         "total_for_charges": F.signum(rest) * F.log1p(F.abs(rest) / 2),
     })
     return readings.withColumns({

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.models.additive import evidence, fit_additive, log_band
+from farelake.models.additive import fit_additive, log_band, with_cell_effects
 from farelake.sources.workspace import materialize
 from farelake.trips.rules import CREDIBLE_SECONDS
 from farelake.trips.schema import LAST_PERIOD, PICKUP
@@ -38,10 +38,11 @@ def predict_durations(training: DataFrame, trips: DataFrame) -> DataFrame:
     total, latest = cells.selectExpr("sum(recency)", "max(latest)").first()
     if total is None:
         return trips.withColumn("predicted_seconds", F.lit(None).cast("double"))
-    all_trips = total / latest
-    weighted = cells.withColumn("weight", evidence(F.col("recency") / latest, all_trips))
-    ridge = LinearRegression(solver="normal", regParam=PRIOR_TRIPS / all_trips, standardization=False)
-    scored = fit_additive(ridge, weighted, CATEGORIES, ["log_distance"]).with_sum(_with_features(trips), "log_seconds")
+    cells = cells.withColumns({"trips": F.col("recency") / latest, "part": F.lit(1), "outcome": F.col("label")})
+    ridge = LinearRegression(regParam=PRIOR_TRIPS * latest / total, standardization=False)
+    model = fit_additive(ridge, cells, CATEGORIES, ["log_distance"])
+    shared, fitted = (model.with_sum(rows, "log_seconds") for rows in (_with_features(trips), cells))
+    scored = with_cell_effects(shared, fitted, CATEGORIES, "log_seconds")
     shortest, longest = map(F.lit, CREDIBLE_SECONDS)
     predicted = F.least(F.greatest(F.exp("log_seconds"), shortest), longest)
     return scored.select(*trips.columns, predicted.alias("predicted_seconds"))

@@ -55,7 +55,7 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4,
     return cluster_profiles(hourly_profiles(open_trips(spark, data_dir).valid_trips(), min_trips), clusters)
 
 
-def trip_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 5.0, min_peers: int = 12) -> DataFrame:
+def trip_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = 5.0, prior_peers: int = 12) -> DataFrame:
     """Every trip, scored by how far its distance, duration, fare and total are from those of its peers."""
     trips = open_trips(spark, data_dir).trips()
-    return anomalies.score_trips(trips, anomalies.learn_norms(trips, min_peers), threshold)
+    return anomalies.score_trips(trips, anomalies.learn_norms(trips, prior_peers), threshold)

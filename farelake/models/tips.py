@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.models.additive import evidence, fit_additive, log_band
+from farelake.models.additive import fit_additive, log_band, with_cell_effects
 from farelake.plans.revenue import paid_by_card
 from farelake.sources.workspace import materialize
 from farelake.trips.schema import PICKUP
@@ -29,15 +29,18 @@ def predict_tips(training: DataFrame, trips: DataFrame) -> DataFrame:
     never inputs, as they give the answer away.
     """
     groups = _with_features(training).groupBy(CATEGORIES)
-    cells = materialize(groups.agg(F.count("*").alias("trips"), F.expr("avg(int(tipped)) AS share")))
-    all_trips, tipped_share = cells.selectExpr("sum(trips)", "sum(trips * share) / sum(trips)").first()
+    cells = materialize(groups.agg(F.count("*").alias("trips"), F.expr("avg(int(tipped)) AS outcome")))
+    all_trips, tipped_share = cells.selectExpr("sum(trips)", "sum(trips * outcome) / sum(trips)").first()
     if tipped_share in (None, 0.0, 1.0):
         return trips.withColumn("tip_probability", F.lit(tipped_share).cast("double"))
-    outcomes = cells.selectExpr("*", "stack(2, 1D, share, 0D, 1 - share) AS (label, part)").where("part > 0")
-    weighted = outcomes.withColumn("weight", evidence(F.col("trips"), all_trips) * F.col("part"))
+    labelled = cells.selectExpr("*", "stack(2, 1D, outcome, 0D, 1 - outcome) AS (label, part)").where("part > 0")
     logistic = LogisticRegression(regParam=PRIOR_PRECISION / all_trips, standardization=False, tol=1e-4)
-    scored = fit_additive(logistic, weighted, CATEGORIES).with_sum(_with_features(trips), "log_odds")
-    return scored.select(*trips.columns, (1 / (1 + F.exp(-F.col("log_odds")))).alias("tip_probability"))
+    model, chance = fit_additive(logistic, labelled, CATEGORIES), 1 / (1 + F.exp(-F.col("log_odds")))
+    scored, fitted = (
+        model.with_sum(rows, "log_odds").withColumn("chance", chance) for rows in (_with_features(trips), cells)
+    )
+    corrected = with_cell_effects(scored, fitted, CATEGORIES, "chance")
+    return corrected.select(*trips.columns, F.col("chance").alias("tip_probability"))
 
 
 def _with_features(trips: DataFrame) -> DataFrame:

@@ -24,6 +24,11 @@ def cumulative_histogram(
     """
     totals = [F.sum(term).alias(name) for name, term in (sums or {}).items()]
     histogram = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("value_rows"), *totals)
+    return accumulate(histogram, keys, value)
+
+
+def accumulate(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add `rows_up_to` and `group_rows` to a table that has the `value_rows` of each group and value."""
     so_far = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = F.sum("value_rows")

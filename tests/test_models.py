@@ -233,10 +233,61 @@ def test_planted_meter_faults_within_the_fixed_limits_are_found_and_explained(sp
         metered(2, 1.5, surplus=40.0, passenger_count=5),
     ]
     trips = trips_of(spark, [*ordinary, refund, unmeasured, *faults])
-    found = anomalies.score_trips(trips, anomalies.learn_norms(trips, min_peers=12), threshold=5.0).where("is_anomaly")
+    found = anomalies.score_trips(trips, anomalies.learn_norms(trips, prior_peers=12), threshold=5.0).where("is_anomaly")
     assert bag(found, "passenger_count", "is_suspect", "anomaly_reason") == [
         (2, False, "distance_for_route"),
         (3, False, "duration_for_distance"),
         (4, False, "fare_for_ride"),
         (5, False, "total_for_charges"),
     ]
+
+
+def test_a_fault_on_a_route_that_nobody_else_took_is_found_and_sound_trips_there_are_not(spark):
+    pick = random.Random(6)
+
+    def metered(origin, destination, miles):
+        charges = {"fare_amount": round(3 + 2.5 * miles, 2), "total_amount": round(6 + 2.5 * miles, 2)}
+        ends = {"PULocationID": origin, "DOLocationID": destination}
+        return ride("2024-05-01 09:00", 4 * miles, trip_distance=miles, **ends, **charges)
+
+    rides = [metered(number % 40, number, round(pick.uniform(1, 3), 2)) for number in range(300)]
+    trips = trips_of(spark, [*rides, metered(1, 900, 60.0), metered(901, 902, 70.0)])
+    unseen = trips_of(spark, [metered(903, 904, 80.0)])
+    scored = frame(anomalies.score_trips(trips.union(unseen), anomalies.learn_norms(trips, 12), threshold=5.0))
+    assert scored[[signal.name for signal in anomalies.SIGNALS]].notna().all(axis=None)
+    assert sorted(scored.trip_distance[scored.is_anomaly]) == [60.0, 70.0, 80.0]
+
+
+def generated_trips(spark, count, **columns):
+    """Ordinary trips whose given columns are SQL over `number` and `chance`, half of them to train on."""
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    trips = trips_of(spark, [ride("2024-01-01"), ride("2025-01-01")]).withColumn("number", numbers)
+    trips = trips.withColumn("chance", F.expr("pmod(xxhash64(year, number), 1000) / 1000"))
+    trips = trips.withColumns({name: F.expr(value) for name, value in columns.items()})
+    return trips.where("year = 2024"), trips.where("year = 2025")
+
+
+def test_a_cell_that_dominates_both_years_is_predicted_by_its_own_trips(spark):
+    training, later = generated_trips(
+        spark,
+        10_000,
+        pu_location_id="if(number < 3000, 1, number % 7)",
+        trip_distance="if(number < 3000, 2D, 1D + number % 11)",
+        ratecode_id="if(number < 3000, 1, number % 5)",
+        tipped="chance < if(number < 3000, 0.97, 0.5)",
+        seconds="if(number < 3000, 5000, 200 * (1 + number % 11)) + 100 * chance",
+    )
+    scored, predicted = frame(predict_tips(training, later)), frame(predict_durations(training, later))
+    assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.015)
+    error = (predicted.predicted_seconds - predicted.seconds).abs().mean()
+    assert error < 0.2 * (predicted.seconds.median() - predicted.seconds).abs().mean()
+
+
+def test_each_of_many_thousand_zones_gets_its_own_effect(spark):
+    training, later = generated_trips(
+        spark, 120_000, pu_location_id="number % 6000", tipped="number % 2 = 0", seconds="if(number % 2 = 0, 3000, 300)"
+    )
+    later = later.where("number < 6000")
+    scored, predicted = frame(predict_tips(training, later)), frame(predict_durations(training, later))
+    assert ((scored.tip_probability - scored.tipped).abs() < 0.4).all()
+    assert (np.log(predicted.predicted_seconds / predicted.seconds).abs() < 0.6).all()
