@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException, PySparkException
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -22,12 +24,16 @@ CONVERSION_CONDITIONS = frozenset({
     "NUMERIC_VALUE_OUT_OF_RANGE",
 })
 
-_CONDITION = re.compile(r"\[([A-Z][A-Z0-9_]+)(?:\.[A-Z0-9_]+)?\]")
-
 
 def conditions(error: Exception) -> set[str]:
-    """The error conditions named by a failure and by its causes."""
-    return set(_CONDITION.findall(str(error)))
+    """The main error conditions of a failure and of its causes. Messages are not read: callers can choose them."""
+    found = {error.getCondition()} if isinstance(error, PySparkException) else set()
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else getattr(error, "_origin", None)
+    while cause is not None:
+        if is_instance_of(SparkContext._gateway, cause, "org.apache.spark.SparkThrowable"):
+            found.add(cause.getCondition())
+        cause = cause.getCause()
+    return {condition.partition(".")[0] for condition in found if condition}
 
 
 def is_rejected_request(error: Exception) -> bool:
@@ -35,9 +41,9 @@ def is_rejected_request(error: Exception) -> bool:
     return isinstance(error, AnalysisException) or bool(conditions(error) & CONVERSION_CONDITIONS)
 
 
-def is_unreadable_file(error: Exception) -> bool:
-    """Whether a scan failed on one of its files."""
-    return "FAILED_READ_FILE" in conditions(error)
+def is_bad_data(error: Exception) -> bool:
+    """Whether a job failed on one of its files or values, rather than through the cluster."""
+    return "FAILED_READ_FILE" in conditions(error) or is_rejected_request(error)
 
 
 def message(error: Exception) -> str:

@@ -1,38 +1,30 @@
-"""Which edition of its source file each month of the lake was loaded from."""
+"""What happened to each month of the lake, and from which edition of its source file its rows are."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farelake.functions.periods import PERIOD_COLUMNS, Period
-from farelake.sources.filesystem import unique_name
-from farelake.sources.parquet import write_whole
+from farelake.functions.periods import Period
+from farelake.sources.monthly_table import Kind, LogEntry
 from farelake.sources.workspace import small_table
-from farelake.trips.datasets import Lake, SourceFile
-
-FOLDER = "history"
-HISTORY_SCHEMA = "run string, year int, month int, source_path string, source_rows bigint, edition string"
+from farelake.trips.datasets import Lake
 
-
-def record_loads(lake: Lake, loaded: Mapping[Period, SourceFile]) -> None:
-    """Add a run to the history. Call this after publishing: a crash in between then only costs a reload."""
-    if loaded:
-        run = unique_name()
-        lines = [(run, *period, file.path, file.num_rows, file.edition) for period, file in loaded.items()]
-        write_whole(small_table(lake.spark, lines, HISTORY_SCHEMA).coalesce(1), f"{lake.folder}/{FOLDER}/{run}")
+HISTORY_SCHEMA = """
+    run string, kind string, year int, month int, source_path string, source_rows bigint, source_edition string
+"""
+_NOTES = ("source_path", "source_rows", "source_edition")
 
 
 def read_history(lake: Lake) -> DataFrame:
-    """One row for every time that a month was loaded. A `run` is named after its time in UTC."""
-    if not lake.has(FOLDER):
-        return small_table(lake.spark, [], HISTORY_SCHEMA)
-    return lake.spark.read.schema(HISTORY_SCHEMA).parquet(f"{lake.folder}/{FOLDER}", recursiveFileLookup=True)
+    """One row for every time that a month was loaded, compacted, reflagged or rolled back, with its source since.
+
+    A `run` is named after its time in UTC. It is recorded by the very rename that publishes its months.
+    """
+    log = lake.trip_table.log()
+    lines = [(entry.publication, entry.kind.value, *entry.period, *map(entry.notes.get, _NOTES)) for entry in log]
+    return small_table(lake.spark, lines, HISTORY_SCHEMA)
 
 
-def loaded_editions(lake: Lake) -> dict[Period, str]:
-    """The `SourceFile.edition` from which each month was last loaded."""
-    latest = read_history(lake).groupBy(PERIOD_COLUMNS).agg(F.max_by("edition", "run"))
-    return {Period(year, month): edition for year, month, edition in latest.collect()}
+def current_editions(lake: Lake) -> dict[Period, LogEntry]:
+    """The load or rollback that gave each month its present rows."""
+    return {entry.period: entry for entry in lake.trip_table.log() if entry.kind in (Kind.LOAD, Kind.ROLLBACK)}

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.periods import PERIOD_COLUMNS, Period
-from farelake.lake.history import loaded_editions, record_loads
+from farelake.lake.history import current_editions
 from farelake.lake.load import load_periods, load_zone_list
 from farelake.lake.waves import waves
-from farelake.operators.conform import schema_problem
+from farelake.sources.monthly_table import Kind
 from farelake.sources.text import read_csv, write_csv_file
 from farelake.sources.workspace import small_table
 from farelake.trips.datasets import ZONE_LIST_FILE, Lake, MonthlyFiles, SourceFile
-from farelake.trips.rules import DEFAULT_LIMITS, Limits
+from farelake.trips.rules import Limits
 from farelake.trips.schema import FIRST_PERIOD, LAST_PERIOD, TRIP_FIELDS, source_file_name
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def ingest(
     rebuild: bool = False,
     *,
     reload_changed: bool = False,
-    limits: Limits = DEFAULT_LIMITS,
+    limits: Limits | None = None,
     zone_list: str | None = None,
 ) -> DataFrame:
     """Load the months from `first` to `last` into the lake, then save and return the report.
@@ -71,17 +71,22 @@ def ingest(
     loads them anew, and `reload_changed` does so for those whose source file is no longer the one they came
     from. `zone_list` is the zone CSV and defaults to the one in the source folder. The pending months load
     in waves of one job each, whose duration is the `seconds` of all its months.
+
+    Trips are flagged under the lake's limits. Any `limits` given take their place from now on, but change the
+    months that are not loaded only at the next `reflag`.
     """
     lake, delivery = Lake(spark, lake_root), MonthlyFiles(spark, source_folder)
     lake.trip_table.recover()
     outcomes = _plan(lake, delivery, first.through(last), rebuild, reload_changed)
     load_zone_list(lake, zone_list or f"{delivery.folder}/{ZONE_LIST_FILE}")
+    if limits:
+        lake.remember_limits(limits)
 
     pending = {period: outcome.rows_read for period, outcome in outcomes.items() if outcome.status is Status.PENDING}
     seconds = {}
     for wave in waves(spark, pending):
         started = time.monotonic()
-        outcomes |= _load(lake, delivery, wave, limits)
+        outcomes |= _load(lake, delivery, wave)
         seconds |= dict.fromkeys(wave, round(time.monotonic() - started, 3))
     write_csv_file(_report(lake, outcomes, seconds), f"{lake.folder}/{REPORT_FILE}")
     return read_report(lake)
@@ -115,29 +120,32 @@ def _plan(
     lake: Lake, delivery: MonthlyFiles, periods: Sequence[Period], rebuild: bool, reload_changed: bool
 ) -> dict[Period, Outcome]:
     keep = set() if rebuild else set(lake.trip_table.periods())
-    if keep and reload_changed:
-        editions = loaded_editions(lake)
-        keep &= {period for period, file in delivery.files.items() if editions.get(period) == file.edition}
-    return {period: _triage(period, delivery.files.get(period), period in keep) for period in periods}
+    editions = {period: entry for period, entry in current_editions(lake).items() if period in keep}
+    if reload_changed:
+        sources = {period: entry.notes.get("source_edition") for period, entry in editions.items()}
+        keep &= {period for period, file in delivery.files.items() if sources.get(period) == file.edition}
+    outcomes = {period: _triage(period, delivery.files.get(period), period in keep) for period in periods}
+    for period, entry in editions.items():
+        # A month that was rolled back is accounted for by the file that it came from, not by the one it gave up.
+        if entry.kind is Kind.ROLLBACK and period in outcomes and outcomes[period].status is Status.SKIPPED:
+            outcomes[period] = Outcome(Status.SKIPPED, entry.notes.get("source_rows", outcomes[period].rows_read))
+    return outcomes
 
 
 def _triage(period: Period, file: SourceFile | None, keep: bool) -> Outcome:
     """What the listing and the footer already decide about a period."""
     if file is None:
         return Outcome(Status.SOURCE_MISSING, error=f"{source_file_name(period)} was not delivered")
-    if file.error is not None:
-        return Outcome(Status.TRANSFORM_FAILED, error=f"unreadable footer: {file.error}")
-    if keep:
+    if keep and file.error is None:
         return Outcome(Status.SKIPPED, file.num_rows)
-    if problem := schema_problem(file.columns, TRIP_FIELDS):
-        return Outcome(Status.TRANSFORM_FAILED, error=problem)
+    if file.problem:
+        return Outcome(Status.TRANSFORM_FAILED, error=file.problem)
     return Outcome(Status.PENDING, file.num_rows)
 
 
-def _load(lake: Lake, delivery: MonthlyFiles, periods: Sequence[Period], limits: Limits) -> dict[Period, Outcome]:
-    failures = load_periods(lake, delivery, periods, limits)
+def _load(lake: Lake, delivery: MonthlyFiles, periods: Sequence[Period]) -> dict[Period, Outcome]:
+    failures = load_periods(lake, delivery, periods)
     loaded = {period: delivery.files[period] for period in periods if period not in failures}
-    record_loads(lake, loaded)
     log.info("published %d of the %d months from %s to %s", len(loaded), len(periods), periods[0], periods[-1])
     failed = {period: Outcome(Status.TRANSFORM_FAILED, error=reason) for period, reason in failures.items()}
     return failed | {period: Outcome(Status.OK, file.num_rows) for period, file in loaded.items()}

@@ -29,10 +29,8 @@ def load_zone_list(lake: Lake, csv_path: str) -> bool:
     return True
 
 
-def load_periods(
-    lake: Lake, delivery: Delivery, periods: Sequence[Period], limits: Limits = DEFAULT_LIMITS
-) -> dict[Period, str]:
-    """Replace each period with its delivered trips, and return the reason for each one that failed.
+def load_periods(lake: Lake, delivery: Delivery, periods: Sequence[Period]) -> dict[Period, str]:
+    """Replace each period with its delivered trips under the lake's limits, and return the reason for each failure.
 
     All periods go through one Spark job. Damage that shows only while rows are read fails that job as a
     whole; the periods are then halved until the bad one stands alone. Failures of the cluster itself are
@@ -41,20 +39,21 @@ def load_periods(
     if not periods:
         return {}
     try:
-        return _load_together(lake, delivery, periods, limits)
+        return _load_together(lake, delivery, periods)
     except errors.SPARK_ERRORS as error:
-        if not (errors.is_unreadable_file(error) or errors.is_rejected_request(error)):
+        if not errors.is_bad_data(error):
             raise
         if len(periods) == 1:
             return {periods[0]: errors.message(error)}
         log.warning("loading %s to %s failed; trying each half on its own", periods[0], periods[-1])
     half = len(periods) // 2
-    return load_periods(lake, delivery, periods[:half], limits) | load_periods(lake, delivery, periods[half:], limits)
+    return load_periods(lake, delivery, periods[:half]) | load_periods(lake, delivery, periods[half:])
 
 
 def new_lake(delivery: Delivery, limits: Limits = DEFAULT_LIMITS) -> Lake:
     """Load all delivered trips into a new lake in the shared folder, in a single pass that any fault fails."""
     lake = Lake(delivery.spark, new_folder(delivery.spark, "lake"))
+    lake.remember_limits(limits)
     lake.trip_table.replace(_by_month(delivery, delivery.trips(limits=limits)))
     return lake
 
@@ -69,12 +68,13 @@ def overflowing_periods(sources: Sequence[DataFrame]) -> dict[Period, str]:
     }
 
 
-def _load_together(lake: Lake, delivery: Delivery, periods: Sequence[Period], limits: Limits) -> dict[Period, str]:
+def _load_together(lake: Lake, delivery: Delivery, periods: Sequence[Period]) -> dict[Period, str]:
     sources = delivery.sources(periods)
     failures = overflowing_periods(sources)
     if sound := [period for period in periods if period not in failures]:
-        trips = to_trips([from_periods(rows, sound) for rows in sources] if failures else sources, limits)
-        lake.trip_table.replace(_by_month(delivery, trips), sound)
+        trips = to_trips([from_periods(rows, sound) for rows in sources] if failures else sources, lake.limits())
+        origins = {period: delivery.origin(period) for period in sound}
+        lake.trip_table.replace(_by_month(delivery, trips), sound, origins)
     return failures
 
 

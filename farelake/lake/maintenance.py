@@ -15,15 +15,12 @@ from farelake.operators.conform import union_all
 from farelake.operators.ordering import descents_by_file, file_id
 from farelake.plans.revenue import trips_and_revenue
 from farelake.profiling.layout import month_layout, table_chunks
-from farelake.sources.monthly_table import CODEC, ROW_GROUP_ROWS, MonthlyTable, regroup_by_month
+from farelake.sources.monthly_table import CODEC, ROW_GROUP_ROWS, Kind, MonthlyTable, regroup_by_month
 from farelake.sources.workspace import materialize, small_table
 from farelake.trips.datasets import Lake
 from farelake.trips.rules import Limits, flag_state, suspect_sql
 from farelake.trips.schema import PICKUP
 
-# From this size on, every day of a month fills row groups of its own.
-DAILY_FILES_FROM_ROWS = 31 * ROW_GROUP_ROWS
-
 COMPACTION_SCHEMA = """
     year int, month int, trips bigint, revenue double,
     out_of_order_rows bigint, groups_before bigint, groups_after bigint
@@ -49,7 +46,7 @@ def fragmented_periods(lake: Lake) -> list[Period]:
 def compact(lake: Lake, periods: Sequence[Period] | None = None) -> DataFrame:
     """Rewrite months as few, sorted files with large row groups, and measure each before and after.
 
-    Very large months are regrouped by day, so that a filter on pickup time can skip most of their files.
+    A month that is too large for one task is split among several, each of which sorts and writes its own files.
     """
     table = lake.trip_table
     table.recover()
@@ -59,9 +56,8 @@ def compact(lake: Lake, periods: Sequence[Period] | None = None) -> DataFrame:
     chosen = sorted(sizes)
     if not chosen:
         return small_table(lake.spark, [], COMPACTION_SCHEMA)
-    by_day = in_periods(period for period in chosen if sizes[period] >= DAILY_FILES_FROM_ROWS)
     for wave in waves(lake.spark, sizes):
-        rewrite(table, wave, regroup_by_month(table.read(wave), within_month=F.when(by_day, F.dayofmonth(PICKUP))))
+        rewrite(table, wave, regroup_by_month(table.read(wave)))
 
     groups_before, groups_after = (
         measured.select(*PERIOD_COLUMNS, F.col("row_groups").alias(name))
@@ -82,28 +78,43 @@ def sort_order_audit(stored_trips: DataFrame) -> DataFrame:
     )
 
 
-def reflag(lake: Lake, limits: Limits) -> DataFrame:
+def reflag(lake: Lake, limits: Limits, periods: Sequence[Period] | None = None) -> DataFrame:
     """Set the flags again under new limits, and return trips and revenue per month and change of state.
 
     Only months in which a flag changes are rewritten. Their files are already by month, so nothing is shuffled.
+    The lake remembers the limits for whatever is loaded later.
     """
     table = lake.trip_table
     table.recover()
-    new_flag = F.expr(suspect_sql(limits))
-    states = table.read().withColumns({"old_state": flag_state(F.col("is_suspect")), "new_state": flag_state(new_flag)})
+    lake.remember_limits(limits)
+    old_flag, new_flag = F.col("is_suspect"), F.expr(suspect_sql(limits))
+    states = table.read(periods).withColumns({"old_state": flag_state(old_flag), "new_state": flag_state(new_flag)})
     changes = materialize(trips_and_revenue(states, [*PERIOD_COLUMNS, "old_state", "new_state"]))
     affected = in_periods(periods_in(changes.where("old_state != new_state")))
     for wave in waves(lake.spark, _rows_by_period(changes.where(affected), "trips")):
-        rewrite(table, wave, table.read(wave).withColumn("is_suspect", new_flag), may_change=["is_suspect"])
+        rewrite(table, wave, table.read(wave).withColumn("is_suspect", new_flag), Kind.REFLAG, ["is_suspect"])
     return changes
 
 
-def rewrite(table: MonthlyTable, periods: Sequence[Period], rows: DataFrame, may_change: Sequence[str] = ()) -> None:
+def roll_back(lake: Lake, periods: Sequence[Period]) -> list[Period]:
+    """Give months the rows of their previous edition, flagged under today's limits. Returns those that had one."""
+    restored = lake.trip_table.roll_back(periods)
+    reflag(lake, lake.limits(), restored)
+    return restored
+
+
+def rewrite(
+    table: MonthlyTable,
+    periods: Sequence[Period],
+    rows: DataFrame,
+    kind: Kind = Kind.COMPACTION,
+    may_change: Sequence[str] = (),
+) -> None:
     """Replace months with `rows`, provided the written rows equal the stored ones outside `may_change`."""
     with table.stage(rows) as staged:
         if differing := _differing_months(table.read(periods).drop(*may_change), staged.read().drop(*may_change)):
             raise RewriteMismatch(f"the rewrite changes the rows of {', '.join(map(str, differing))}")
-        table.publish(staged, periods)
+        table.publish(staged, periods, kind)
 
 
 def _rows_by_period(summary: DataFrame, count: str) -> dict[Period, int]:

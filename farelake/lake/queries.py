@@ -6,23 +6,30 @@ the cluster's shared storage, so these never touch an existing lake; the command
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.money import exact_sum
 from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods
 from farelake.lake import maintenance, rollups
 from farelake.lake.cache import ReportCache
+from farelake.lake.drill import DoomedLake, WriterDied
 from farelake.lake.export import export_trips
 from farelake.lake.ingest import Status
 from farelake.lake.load import load_periods, new_lake, overflowing_periods
 from farelake.lake.reconcile import month_totals
+from farelake.lake.sync import sync
 from farelake.operators.conform import union_all
 from farelake.plans.demand import count_trips
 from farelake.plans.revenue import trips_and_revenue
 from farelake.profiling.folders import profile_lake
 from farelake.sources.monthly_table import MonthlyTable, one_file_per_month
+from farelake.sources.parquet import write_whole
 from farelake.sources.workspace import materialize, new_folder, small_table
-from farelake.trips.datasets import open_delivery, open_resent, open_trips
+from farelake.trips.datasets import Lake, open_delivery, open_resent, open_trips
+from farelake.trips.dimensions import with_zone
 from farelake.trips.rules import Limits
 from farelake.trips.schema import FIRST_PERIOD, LAST_PERIOD
 
@@ -72,7 +79,7 @@ def roll_back_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     attempted = resent.periods()
     rebuilt = sorted(set(attempted) - load_periods(lake, resent, attempted).keys())
     after_rebuild = materialize(count_trips(lake.trips(rebuilt), *PERIOD_COLUMNS))
-    restored = lake.trip_table.roll_back(rebuilt)
+    restored = maintenance.roll_back(lake, rebuilt)
     months = [(*period, period in restored) for period in rebuilt]
     return (
         small_table(spark, months, "year int, month int, rolled_back boolean")
@@ -82,14 +89,66 @@ def roll_back_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_during_month_swap(
+    spark: SparkSession, data_dir: str, first: Period = FIRST_PERIOD, last: Period = LAST_PERIOD
+) -> DataFrame:
+    """Kill a rebuild of the resent months while it publishes, and show what readers see before, then and in the end."""
+    lake, resent = new_lake(open_delivery(spark, data_dir)), open_resent(spark, data_dir)
+    rebuilt, seen = resent.periods(), {}
+
+    def look(moment: str) -> None:
+        seen[moment] = materialize(trips_and_revenue(Lake(spark, lake.folder).trips(), PERIOD_COLUMNS))
+
+    with suppress(WriterDied):
+        load_periods(DoomedLake(lake, when_staged=lambda: look("staged")), resent, rebuilt)
+    look("stopped")
+    load_periods(lake, resent, rebuilt)
+    look("finished")
+
+    months = small_table(spark, first.through(last), "year int, month int")
+    for moment in ("staged", "stopped", "finished"):
+        # With nothing to replace nothing is staged, and the lake stays as it was.
+        figures = seen.get(moment, seen["stopped"]).toDF(*PERIOD_COLUMNS, f"trips_{moment}", f"revenue_{moment}")
+        months = months.join(figures, PERIOD_COLUMNS, "left")
+    return months.fillna(0)
+
+
+def sync_serving_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy a lake to a serving root, rebuild its resent months, sync twice more, and show what each sync served."""
+    delivery, resent = open_delivery(spark, data_dir), open_resent(spark, data_dir)
+    working, serving = Lake(spark, new_folder(spark, "lake")), Lake(spark, new_folder(spark, "serving"))
+    write_whole(delivery.zones(), working.zone_folder)
+    load_periods(working, delivery, delivery.periods())
+
+    def serve(sync_no: int) -> DataFrame:
+        actions = sync(working, serving)
+        located = with_zone(serving.trips(), serving.zones(), "pu_location_id", how="left", listed_id="LocationID")
+        figures = located.groupBy(PERIOD_COLUMNS).agg(
+            F.count("*").alias("trips"),
+            F.count("listed_id").alias("zoned_trips"),
+            exact_sum("total_amount").alias("revenue"),
+        )
+        served = actions.join(materialize(figures), PERIOD_COLUMNS, "left").fillna(0)
+        return served.select(F.lit(sync_no).alias("sync_no"), "*")
+
+    before = serve(1)
+    load_periods(working, resent, resent.periods())
+    return union_all([before, serve(2), serve(3)])
+
+
 def daily_zone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily totals of the valid trips per pickup zone and payment type, and return the stored table."""
     return _new_daily_rollup(spark, data_dir).read().drop(*PERIOD_COLUMNS)
 
 
 def yearly_report_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily totals, and answer trips and revenue per year from them without touching a trip."""
-    return rollups.add_up(_new_daily_rollup(spark, data_dir).read(), ["year"]).orderBy("year")
+    """Trips and revenue per year from a lake's daily summary, reading trips only for months that it lacks or has stale.
+
+    Source rows come without a summary, so theirs is stored first.
+    """
+    source = open_trips(spark, data_dir)
+    daily = rollups.current_daily(source) if isinstance(source, Lake) else _new_daily_rollup(spark, data_dir).read()
+    return rollups.add_up(daily, ["year"]).orderBy("year")
 
 
 def refresh_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,12 @@ from farelake.functions.clock import day_of
 from farelake.functions.money import exact_sum
 from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, periods_in
 from farelake.lake.versions import month_versions
+from farelake.plans.demand import count_trips
 from farelake.plans.revenue import trips_and_revenue
+from farelake.sources.filesystem import FileSystem, unique_name
 from farelake.sources.monthly_table import MonthlyTable, one_file_per_month
-from farelake.sources.workspace import materialize
+from farelake.sources.parquet import write_whole
+from farelake.sources.workspace import materialize, small_table
 from farelake.trips.datasets import Lake, TripSource
 from farelake.trips.schema import PICKUP
 
@@ -29,6 +32,8 @@ DAILY_SUMS = {"revenue": "total_amount", "fares": "fare_amount", "tips": "tip_am
 MONTHLY_SCHEMA = "pu_location_id int, trips bigint, revenue double"
 MONTHLY_KEYS = [*PERIOD_COLUMNS, "pu_location_id"]
 
+_SUMMARISED_SCHEMA = "year int, month int, version string, trips bigint, revenue double"
+
 
 class Rollups(NamedTuple):
     """The summary tables of a lake."""
@@ -73,7 +78,27 @@ def add_up(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def stale_periods(lake: Lake) -> list[Period]:
     """The months whose trips were loaded, rewritten or rolled back since their summaries were made."""
-    return periods_in(month_versions(lake).join(_summarised(lake).read(), [*PERIOD_COLUMNS, "version"], "left_anti"))
+    return periods_in(month_versions(lake).join(_summarised(lake), [*PERIOD_COLUMNS, "version"], "left_anti"))
+
+
+def current_daily(lake: Lake) -> DataFrame:
+    """The daily summary of the lake as it is now. Only the trips of stale or unsummarised months are read."""
+    stale = stale_periods(lake)
+    stored = of_lake(lake).daily.read().where(~in_periods(stale))
+    return stored.unionByName(daily_summary(lake.valid_trips(stale))) if stale else stored
+
+
+def count_valid_trips(source: TripSource, *keys: str) -> DataFrame:
+    """The valid `trips` per year, or year and month. A month whose summary is current is answered from its record."""
+    if not (isinstance(source, Lake) and source.has(FOLDER)):
+        return count_trips(source.valid_trips(), *keys)
+    months = month_versions(source).join(_summarised(source), [*PERIOD_COLUMNS, "version"], "left").collect()
+    known = [(month.year, month.month, month.trips) for month in months if month.trips]
+    stale = [Period(month.year, month.month) for month in months if month.trips is None]
+    counts = small_table(source.spark, known, "year int, month int, trips bigint")
+    if stale:
+        counts = counts.unionByName(count_trips(source.valid_trips(stale), *PERIOD_COLUMNS))
+    return counts.groupBy(*keys).agg(F.sum("trips").alias("trips"))
 
 
 def refresh_rollups(lake: Lake, periods: Sequence[Period] | None = None) -> DataFrame:
@@ -84,10 +109,13 @@ def refresh_rollups(lake: Lake, periods: Sequence[Period] | None = None) -> Data
     periods = stale_periods(lake) if periods is None else periods
     versions = materialize(month_versions(lake).where(in_periods(periods)))
     daily, monthly = of_lake(lake)
+    # A rollback could bring back the version on record, which the summaries are about to stop describing.
+    _record_summarised(lake, periods, small_table(lake.spark, [], _SUMMARISED_SCHEMA))
     daily.replace(one_file_per_month(daily_summary(lake.valid_trips(periods))), periods)
     changes = merge_months(monthly, add_up(daily.read(periods), MONTHLY_KEYS), periods, MONTHLY_KEYS)
     # Recorded last, so that the months of an interrupted refresh stay stale.
-    _summarised(lake).replace(one_file_per_month(versions), periods)
+    totals = versions.join(add_up(monthly.read(periods), PERIOD_COLUMNS), PERIOD_COLUMNS, "left").fillna(0)
+    _record_summarised(lake, periods, totals)
     return changes.groupBy("change").count()
 
 
@@ -106,9 +134,18 @@ def merge_months(table: MonthlyTable, fresh: DataFrame, periods: Sequence[Period
     return changes.unionByName(other_months)
 
 
-def _summarised(lake: Lake) -> MonthlyTable:
-    """The version of each month's trips that the summaries describe."""
-    return MonthlyTable(lake.spark, f"{lake.folder}/{FOLDER}/versions", "version string")
+def _summarised(lake: Lake) -> DataFrame:
+    """The version of each month's trips that the summaries describe, and their totals. It is one small file."""
+    records = FileSystem(lake.spark, lake.folder).glob(f"{lake.folder}/{FOLDER}/summarised/[0-9]*")
+    if not records:
+        return small_table(lake.spark, [], _SUMMARISED_SCHEMA)
+    return lake.spark.read.schema(_SUMMARISED_SCHEMA).parquet(max(records).path)
+
+
+def _record_summarised(lake: Lake, periods: Sequence[Period], months: DataFrame) -> None:
+    if periods:
+        record = _summarised(lake).where(~in_periods(periods)).unionByName(months)
+        write_whole(record.repartition(1), f"{lake.folder}/{FOLDER}/summarised/{unique_name()}")
 
 
 def _compare_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

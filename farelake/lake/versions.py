@@ -8,24 +8,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.periods import folder_period
-from farelake.sources.footers import list_table
+from farelake.functions.periods import PERIOD_COLUMNS
+from farelake.sources.footers import list_months, list_table
 from farelake.sources.monthly_table import EMPTY_MONTH_FILE
 from farelake.trips.datasets import Lake
 
 
 def lake_version(lake: Lake) -> str:
     """One fingerprint of all files that hold trips or zones."""
-    files = list_table(lake.spark, lake.trip_table.root).union(list_table(lake.spark, lake.zone_folder))
+    files = list_months(lake.trip_table).drop(*PERIOD_COLUMNS).union(list_table(lake.spark, lake.zone_folder))
     with_rows = files.where(~F.col("file_path").endswith(f"/{EMPTY_MONTH_FILE}"))
     return with_rows.agg(_fingerprint()).first().version
 
 
 def month_versions(lake: Lake) -> DataFrame:
     """The `version` of each published month of trips."""
-    return list_table(lake.spark, lake.trip_table.root).groupBy(*folder_period("file_path")).agg(_fingerprint())
+    return list_months(lake.trip_table).groupBy(PERIOD_COLUMNS).agg(_fingerprint())
 
 
 def _fingerprint() -> Column:
-    digest = F.bit_xor(F.xxhash64("file_path", "size_bytes", "modified"))
+    # The path counts from the year's folder on, so that it does not matter by which route the lake is reached.
+    digest = F.bit_xor(F.xxhash64(F.substring_index("file_path", "/", -3), "size_bytes", "modified"))
     return F.concat_ws("-", F.count("*"), F.hex(digest)).alias("version")

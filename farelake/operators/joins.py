@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.sources.workspace import materialize
@@ -12,6 +12,9 @@ from farelake.sources.workspace import materialize
 # About 100 MB for the narrow, fixed-width tables that are passed here.
 BROADCAST_ROWS = 1_000_000
 
+# About 250 MB as a table of 64-bit keys alone.
+BROADCAST_HASHES = 5_000_000
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a join side, count it, and mark it for broadcast only if it is within `max_rows`.
@@ -23,6 +26,18 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def narrow_by_hash(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> DataFrame:
+    """At least the rows whose hash is among `hashes`, to spare an exact step that follows from shuffling the rest.
+
+    Up to `BROADCAST_HASHES` are broadcast. With more, the filter would cost the very shuffle that it is to save, so
+    all rows are returned.
+    """
+    stored = materialize(hashes.toDF("_hash"))
+    if stored.count() > BROADCAST_HASHES:
+        return rows
+    return rows.join(F.broadcast(stored), row_hash == F.col("_hash"), "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on equal keys where null equals null. The keys come from `left`."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.periods import Period, months_of
+from farelake.lake.rollups import count_valid_trips
 from farelake.plans import demand, estimates, revenue, routes, zones
 from farelake.sources.monthly_table import one_file_per_month
 from farelake.sources.parquet import write_whole
@@ -26,13 +27,13 @@ def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per year."""
-    return demand.count_trips(open_trips(spark, data_dir).valid_trips(), "year").orderBy("year")
+    """Trips per year. A lake with rollups reads only the months that have changed since."""
+    return count_valid_trips(open_trips(spark, data_dir), "year").orderBy("year")
 
 
 def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips for every month that has any, as a time series."""
-    return demand.count_trips(open_trips(spark, data_dir).valid_trips(), "year", "month").orderBy("year", "month")
+    return count_valid_trips(open_trips(spark, data_dir), "year", "month").orderBy("year", "month")
 
 
 def trips_in_month(spark: SparkSession, data_dir: str, period: Period = Period(2024, 1)) -> DataFrame:

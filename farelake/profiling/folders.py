@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.periods import Period
 from farelake.profiling import archive, layout, schemas
-from farelake.sources.footers import chunks_of, fields_of, files_of, list_folder, list_table, read_footers
+from farelake.sources.footers import chunks_of, fields_of, files_of, list_folder, list_folders, list_table, read_footers
 from farelake.sources.parquet import write_whole
 from farelake.sources.workspace import materialize
 from farelake.trips.datasets import Lake
@@ -60,7 +60,7 @@ def take_inventory(spark: SparkSession, archive_root: str, output: str) -> None:
     The archive has a folder per feed, with its source files in `raw` and its lake in `lake`. Paths are
     stored as archive/FEED/..., so that they do not depend on where the archive is mounted.
     """
-    delivered = list_folder(spark, f"{archive_root}/*/raw", "yellow_tripdata_*")
+    delivered = list_folders(spark, f"{archive_root}/*/raw", "yellow_tripdata_*")
     sources = _within_archive(materialize(read_footers(delivered, with_chunks=False)), "raw/[^/]+")
     lakes = _within_archive(read_footers(list_table(spark, f"{archive_root}/*/lake/trips")), "lake/trips(/[^/]+){3}")
     tables = {"footer_files": files_of(sources), "footer_fields": fields_of(sources), "footer_chunks": chunks_of(lakes)}

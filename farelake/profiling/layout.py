@@ -36,7 +36,7 @@ def finished(files: DataFrame) -> DataFrame:
 
 def table_chunks(table: MonthlyTable) -> DataFrame:
     """The chunks of a stored table, from its real footers. A damaged file fails the job rather than go unnoticed."""
-    described = footers.read_footers(footers.list_table(table.spark, table.root))
+    described = footers.read_footers(footers.list_months(table))
     sound = F.assert_true(F.col("error_text").isNull(), F.concat_ws(": ", "file_path", "error_text"))
     return footers.chunks_of(described.where(sound.isNull()))
 

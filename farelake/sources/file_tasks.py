@@ -1,9 +1,12 @@
-"""The part of footer reading that runs on executors. It needs nothing but pyarrow there."""
+"""The work on whole files that runs on executors: listing, footers and copies. It needs nothing but pyarrow there."""
 
 from __future__ import annotations
 
+import posixpath
+import zlib
 from collections.abc import Iterator
 from datetime import datetime
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 import pyarrow.fs
@@ -15,11 +18,35 @@ SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
 MAGIC = b"PAR1"
 TRAILER_BYTES = 8
 FILES_PER_BATCH = 64
+COPY_BYTES = 8 << 20
+
+Stores = dict[str, tuple[pyarrow.fs.FileSystem, str]]
+
+
+def list_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema, pattern: str) -> Iterator[pa.RecordBatch]:
+    """The files whose names match `pattern` in each of the given folders."""
+    stores: Stores = {}
+    for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
+        store, path = _locate(folder, stores)
+        found = (
+            (f"{folder}/{file.base_name}", file.size, file.mtime_ns // 10**6)
+            for file in store.get_file_info(pyarrow.fs.FileSelector(path))
+            if file.is_file and fnmatchcase(file.base_name, pattern)
+        )
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, file)) for file in found], schema)
+
+
+def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each `file_path` to its `target`, read the copy back, and add whether it is `identical`."""
+    stores: Stores = {}
+    for batch in batches:
+        verdicts = [_copy(file["file_path"], file["target"], stores) for file in batch.to_pylist()]
+        yield batch.append_column("identical", pa.array(verdicts, pa.bool_()))
 
 
 def describe_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema, with_chunks: bool) -> Iterator[pa.RecordBatch]:
     """Extend each listed file with its footer, or with the reason why it has none."""
-    stores: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
+    stores: Stores = {}
     for batch in batches:
         for start in range(0, batch.num_rows, FILES_PER_BATCH):
             listed = batch.slice(start, FILES_PER_BATCH).to_pylist()
@@ -27,7 +54,7 @@ def describe_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema, with_ch
             yield pa.RecordBatch.from_pylist(described, schema)
 
 
-def _footer_bytes(path: str, stores: dict[str, tuple[pyarrow.fs.FileSystem, str]]) -> bytes:
+def _footer_bytes(path: str, stores: Stores) -> bytes:
     """The end of a file. Storage errors are not caught, so that Spark retries the task."""
     with _open(path, stores) as file:
         size = file.size()
@@ -38,14 +65,38 @@ def _footer_bytes(path: str, stores: dict[str, tuple[pyarrow.fs.FileSystem, str]
         return MAGIC + file.read_at(length, size - length)
 
 
-def _open(path: str, stores: dict[str, tuple[pyarrow.fs.FileSystem, str]]) -> pa.NativeFile:
+def _copy(source: str, target: str, stores: Stores) -> bool:
+    store, path = _locate(target, stores)
+    store.create_dir(posixpath.dirname(path))
+    with _open(source, stores) as reader, store.open_output_stream(path, compression=None) as writer:
+        sent = _checksum(reader, writer)
+    with _open(target, stores) as reader:
+        return _checksum(reader) == sent
+
+
+def _checksum(reader: pa.NativeFile, writer: pa.NativeFile | None = None) -> tuple[int, int]:
+    """The length and CRC of a file, whose bytes are also passed on to any `writer`."""
+    checksum = 0
+    while block := reader.read(COPY_BYTES):
+        checksum = zlib.crc32(block, checksum)
+        if writer is not None:
+            writer.write(block)
+    return reader.tell(), checksum
+
+
+def _open(path: str, stores: Stores) -> pa.NativeFile:
+    store, inner = _locate(path, stores)
+    return store.open_input_file(inner)
+
+
+def _locate(path: str, stores: Stores) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme, _, rest = path.partition(":")
     authority, _, inner = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest.lstrip("/"))
     root = f"{SCHEME_ALIASES.get(scheme, scheme)}://{authority}/"
     if root not in stores:
         stores[root] = pyarrow.fs.FileSystem.from_uri(root)
     store, base = stores[root]
-    return store.open_input_file(f"{base.rstrip('/')}/{inner}")
+    return store, f"{base.rstrip('/')}/{inner}"
 
 
 def _describe(footer_bytes: bytes, with_chunks: bool) -> dict:

@@ -43,8 +43,11 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(pattern)) or []
         return [Entry(match.getPath().toString(), match.getLen(), match.getModificationTime()) for match in matches]
 
+    def count_matches(self, pattern: str) -> int:
+        return len(self._hadoop.globStatus(self._path(pattern)) or [])
+
     def matches_any(self, pattern: str) -> bool:
-        return bool(self._hadoop.globStatus(self._path(pattern)))
+        return self.count_matches(pattern) > 0
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file, without any byte order mark."""
@@ -57,6 +60,9 @@ class FileSystem:
         """Create a small file that must not exist yet, and return its fully qualified path."""
         with closing(self._hadoop.create(self._path(path), False)) as stream:
             stream.write(content)
+        return self.qualified(path)
+
+    def qualified(self, path: str) -> str:
         return self._hadoop.makeQualified(self._path(path)).toString()
 
     def make_folder(self, path: str) -> None:

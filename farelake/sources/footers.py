@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farelake.sources import footer_task
+from farelake.functions.periods import folder_period
+from farelake.sources import file_tasks
 from farelake.sources.filesystem import FileSystem
-from farelake.sources.monthly_table import DATA_FILES
+from farelake.sources.monthly_table import DATA_FILES, MonthlyTable
 from farelake.sources.workspace import small_table
 
 # The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(footer_task)
+cloudpickle.register_pickle_by_value(file_tasks)
 
 LISTING_SCHEMA = "file_path string, size_bytes bigint, modified bigint"
 
@@ -38,11 +40,36 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = DATA_FILES) ->
     return small_table(spark, files.glob(f"{folder}/{pattern}"), LISTING_SCHEMA)
 
 
-def list_table(spark: SparkSession, root: str) -> DataFrame:
-    """The data files of a partitioned table as Spark's readers see them. `root` may be a glob."""
-    if not FileSystem(spark, root).matches_any(root):
+def list_folders(spark: SparkSession, folders: str, pattern: str) -> DataFrame:
+    """Like `list_folder` for every folder that matches a glob. Executors list them, so the files may be many."""
+    found = FileSystem(spark, folders).glob(folders)
+    if not found:
+        raise FileNotFoundError(f"{folders} does not exist")
+    schema = StructType.fromDDL(LISTING_SCHEMA)
+    list_files = partial(file_tasks.list_files, schema=to_arrow_schema(schema), pattern=pattern)
+    return small_table(spark, found, LISTING_SCHEMA).mapInArrow(list_files, schema)
+
+
+def list_months(table: MonthlyTable) -> DataFrame:
+    """The data files of a table's published months, with their `year` and `month`."""
+
+    def scan(_: str, folders: Sequence[str]) -> DataFrame:
+        return list_table(table.spark, *folders).select("*", *folder_period("file_path"))
+
+    return table.gather(scan)
+
+
+def list_table(spark: SparkSession, *roots: str) -> DataFrame:
+    """The data files of partitioned tables as Spark's readers see them. A root may be a glob."""
+    present = [root for root in roots if FileSystem(spark, root).matches_any(root)]
+    if not present:
         return small_table(spark, [], LISTING_SCHEMA)
-    files = spark.read.format("binaryFile").load(root, pathGlobFilter=DATA_FILES, recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(present, pathGlobFilter=DATA_FILES, recursiveFileLookup=True)
+    return as_listing(files)
+
+
+def as_listing(files: DataFrame) -> DataFrame:
+    """The `LISTING_SCHEMA` of a scan of binary files, which then reads none of their content."""
     return files.selectExpr("path AS file_path", "length AS size_bytes", "unix_millis(modificationTime) AS modified")
 
 
@@ -52,13 +79,20 @@ def read_footers(listing: DataFrame, with_chunks: bool = True) -> DataFrame:
     A large file has thousands of chunks, so leave them out where counts and schemas are enough.
     """
     schema = StructType.fromDDL(FOOTER_SCHEMA)
-    describe = partial(footer_task.describe_files, schema=to_arrow_schema(schema), with_chunks=with_chunks)
+    describe = partial(file_tasks.describe_files, schema=to_arrow_schema(schema), with_chunks=with_chunks)
     # A listing is split by file size, but a footer costs the same whatever the size of its file.
     tasks = 4 * listing.sparkSession.sparkContext.defaultParallelism
-    footers = listing.coalesce(tasks).mapInArrow(describe, schema)
+    footers = listing.select(StructType.fromDDL(LISTING_SCHEMA).names).coalesce(tasks).mapInArrow(describe, schema)
     return footers.withColumn("file_name", F.substring_index("file_path", "/", -1))
 
 
+def copy_files(files: DataFrame) -> DataFrame:
+    """Copy each `file_path` to its fully qualified `target` on the executors, and add whether it is `identical`."""
+    tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
+    schema = files.withColumn("identical", F.lit(True)).schema
+    return files.repartition(tasks, "file_path").mapInArrow(file_tasks.copy_files, schema)
+
+
 def files_of(footers: DataFrame) -> DataFrame:
     """One row per file."""
     return footers.drop("fields", "chunks")

@@ -1,22 +1,30 @@
 """A Parquet table in year=YYYY/month=M folders whose months are published whole.
 
-Spark writes new months into a hidden staging folder, where they can be checked, and each month is then
-renamed into place. Readers therefore never see a half-written month, and a failed job changes nothing.
-Replaced months are kept under `_retired`, from where `roll_back` restores them; expiring them is left to
-the storage's retention policy. A table has one writer at a time.
+Spark writes new months into a hidden staging folder, where they can be checked. One rename to `_incoming` commits
+them together with a record of the publication. They are then moved into place month by month, and until that is
+done readers take them from where they wait. So wherever a writer dies, readers see all old or all new months, and
+the next writer finishes the moves. The record then goes to `_published`, which is the table's log.
+
+Replaced months are kept under `_retired`, from where `roll_back` restores them; expiring them is left to the
+storage's retention policy. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from enum import StrEnum
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake import errors
 from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, month_number
+from farelake.operators.conform import union_all
 from farelake.sources.filesystem import FileSystem, unique_name
 from farelake.sources.workspace import small_table
 
@@ -39,17 +47,35 @@ _DIRECT_READ_MONTHS = 24
 _SUMMARY_TASKS = 120
 
 _MONTH_FOLDER = re.compile(r"/year=(\d+)/month=(\d+)$")
+_RECORD = "_publication.json"
+
+
+class Kind(StrEnum):
+    """Why months were published. Only a load begins a new edition."""
+
+    LOAD = "load"
+    COMPACTION = "compaction"
+    REFLAG = "reflag"
+    ROLLBACK = "rollback"
+
+
+class LogEntry(NamedTuple):
+    """One month of one `publication`: the `edition` that it then had, and the `notes` of the load that made that."""
 
+    publication: str
+    kind: Kind
+    period: Period
+    edition: str | None
+    notes: Mapping[str, object]
 
-def regroup_by_month(rows: DataFrame, within_month: Column | None = None) -> DataFrame:
+
+def regroup_by_month(rows: DataFrame) -> DataFrame:
     """Bring each month's rows together so that they make few, full files.
 
     Adaptive execution splits a month that is too large for one task and merges small ones. Unlike range
     partitioning this needs no sampling pass, and it also splits a mass of identical rows.
     """
-    if within_month is None:
-        return rows.hint("rebalance", *PERIOD_COLUMNS)
-    return rows.withColumn("_slice", within_month).hint("rebalance", *PERIOD_COLUMNS, "_slice").drop("_slice")
+    return rows.hint("rebalance", *PERIOD_COLUMNS)
 
 
 def one_file_per_month(summary: DataFrame) -> DataFrame:
@@ -65,53 +91,104 @@ def one_file_per_month(summary: DataFrame) -> DataFrame:
 class MonthlyTable:
     """The table at `root`. `schema` lists the columns inside the files, and each file is in `sort_by` order."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, sort_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, sort_by: Sequence[str] = (), files: FileSystem | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.sort_by = tuple(sort_by)
-        self._files = FileSystem(spark, self.root)
+        self._files = files or FileSystem(spark, self.root)
 
     def folder(self, period: Period) -> str:
         return _month_folder(self.root, period)
 
     def periods(self) -> list[Period]:
         """The published months. A folder that holds only leftovers does not count."""
-        return [
-            period
-            for period in self._months_under(self.root)
-            if self._files.matches_any(f"{self.folder(period)}/[^_.]{DATA_FILES}")
-        ]
+
+        def listed(waiting: Mapping[Period, str]) -> list[Period]:
+            in_place = self._months_under(self.root)
+            filled = (month for month in in_place if self._files.matches_any(f"{self.folder(month)}/[^_.]{DATA_FILES}"))
+            return sorted({*filled, *waiting})
+
+        return self._undisturbed(listed)
 
     def read(self, periods: Sequence[Period] | None = None) -> DataFrame:
         """The rows of all months or of the given ones, with `year` and `month` from the folder names."""
         schema = f"{self.schema}, year int, month int"
-        direct = periods is not None and len(periods) <= _DIRECT_READ_MONTHS
-        folders = [self.folder(period) for period in sorted(set(periods))] if direct else [self.root]
-        folders = [folder for folder in folders if self._files.exists(folder)]
-        if not folders:
-            return small_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).options(basePath=self.root, pathGlobFilter=DATA_FILES).parquet(*folders)
+
+        def scan(base: str, folders: Sequence[str]) -> DataFrame:
+            if not folders:
+                return small_table(self.spark, [], schema)
+            return self.spark.read.schema(schema).options(basePath=base, pathGlobFilter=DATA_FILES).parquet(*folders)
+
+        return self.gather(scan, periods)
+
+    def gather(
+        self, scan: Callable[[str, Sequence[str]], DataFrame], periods: Sequence[Period] | None = None
+    ) -> DataFrame:
+        """Unite what `scan` makes of each base folder and the folders in it that hold published months.
+
+        Its result must have `year` and `month`, and must fix its files at once, as Spark's readers do.
+        """
+
+        def united(waiting: Mapping[Period, str]) -> DataFrame:
+            direct = periods is not None and len(periods) <= _DIRECT_READ_MONTHS
+            folders = [self.folder(period) for period in sorted(set(periods))] if direct else [self.root]
+            in_place = scan(self.root, [folder for folder in folders if self._files.exists(folder)])
+            elsewhere = (
+                scan(base, [_month_folder(base, period) for period in waiting if waiting[period] == base])
+                for base in set(waiting.values())
+            )
+            return union_all([in_place.where(~in_periods(waiting)), *elsewhere]) if waiting else in_place
+
+        rows = self._undisturbed(united)
         return rows if periods is None else rows.where(in_periods(periods))
 
+    def log(self) -> list[LogEntry]:
+        """Every month of every publication, the earliest first. Months that came by other ways have no edition."""
+
+        def records(_: Mapping[Period, str]) -> list[dict]:
+            paths = [file.path for file in sorted(self._files.glob(f"{self.root}/_published/*/{_RECORD}"))]
+            return [json.loads(self._files.read_text(path)) for path in paths] + list(filter(None, [self._pending()]))
+
+        entries, current, notes = [], {}, {}
+        for record in self._undisturbed(records):
+            name, kind = record["name"], Kind(record["kind"])
+            for period, month in _months_of(record).items():
+                if kind is Kind.LOAD:
+                    current[period], notes[name, period] = name, month["notes"]
+                elif kind is Kind.ROLLBACK:
+                    current[period] = month["edition"]
+                edition = current.get(period)
+                entries.append(LogEntry(name, kind, period, edition, notes.get((edition, period), {})))
+        return entries
+
     @contextmanager
-    def stage(self, rows: DataFrame) -> Iterator[MonthlyTable]:
+    def stage(self, rows: DataFrame | None = None) -> Iterator[MonthlyTable]:
         """Write rows where readers do not look, as a table that can be inspected and then published.
 
         Each task writes one file per month it holds, so rows of mixed months should first go through
-        `regroup_by_month`.
+        `regroup_by_month`. Without `rows`, the caller fills the table's folders.
         """
         columns = StructType.fromDDL(self.schema).names + PERIOD_COLUMNS
         with self._files.staging_folder(self.root) as folder:
             staged = MonthlyTable(self.spark, f"{folder}/rows", self.schema, self.sort_by)
-            in_order = self._in_file_order(rows.select(columns))
-            in_order.write.options(**PARQUET_OPTIONS).partitionBy(PERIOD_COLUMNS).parquet(staged.root)
+            if rows is not None:
+                in_order = self._in_file_order(rows.select(columns))
+                in_order.write.options(**PARQUET_OPTIONS).partitionBy(PERIOD_COLUMNS).parquet(staged.root)
             yield staged
 
-    def publish(self, staged: MonthlyTable, periods: Sequence[Period] | None = None) -> None:
+    def publish(
+        self,
+        staged: MonthlyTable,
+        periods: Sequence[Period] | None = None,
+        kind: Kind = Kind.LOAD,
+        notes: Mapping[Period, Mapping[str, object]] | None = None,
+    ) -> None:
         """Make the staged rows the content of `periods`, which default to the months that have staged rows.
 
-        A period without staged rows becomes empty.
+        A period without staged rows becomes empty. `notes` say where loaded months came from, for the log.
         """
         filled = set(self._months_under(staged.root))
         wanted = filled if periods is None else set(periods)
@@ -119,24 +196,35 @@ class MonthlyTable:
             raise ValueError(f"rows for {min(unexpected)} were staged, but that period is not being replaced")
         for period in wanted - filled:
             staged._write_empty(period)
-        self.recover()
-        self._swap_in({period: staged.folder(period) for period in wanted})
-
-    def replace(self, rows: DataFrame, periods: Sequence[Period] | None = None) -> None:
+        notes = notes or {}
+        self._commit(staged, kind, {period: {"from": "_incoming", "notes": notes.get(period, {})} for period in wanted})
+
+    def replace(
+        self,
+        rows: DataFrame,
+        periods: Sequence[Period] | None = None,
+        notes: Mapping[Period, Mapping[str, object]] | None = None,
+    ) -> None:
         """Stage and publish in one go."""
         with self.stage(rows) as staged:
-            self.publish(staged, periods)
+            self.publish(staged, periods, notes=notes)
 
     def roll_back(self, periods: Sequence[Period]) -> list[Period]:
-        """Give months the files that they had before they were last replaced, and return those that had any.
+        """Give months the last files of their previous edition, and return those that had one.
 
-        The files that make way are retired in turn, so rolling back twice changes nothing.
+        Compactions and reflags in between are passed over. The files that make way are retired in turn, so rolling
+        back twice changes nothing.
         """
         self.recover()
-        retired = {period: self._files.glob(_month_folder(f"{self.root}/_retired/*", period)) for period in periods}
-        previous = {period: max(editions).path for period, editions in retired.items() if editions}
-        self._swap_in(previous)
-        return sorted(previous)
+        current, previous = {}, {}
+        for entry in self.log():
+            if entry.edition != current.get(entry.period):
+                previous[entry.period] = {"from": f"_retired/{entry.publication}", "edition": current.get(entry.period)}
+            current[entry.period] = entry.edition
+        restored = sorted(self._waiting(previous).keys() & set(periods))
+        with self.stage() as nothing:
+            self._commit(nothing, Kind.ROLLBACK, {period: previous[period] for period in restored})
+        return restored
 
     def append(self, staged: MonthlyTable, token: str) -> None:
         """Add the staged rows to their months.
@@ -167,11 +255,14 @@ class MonthlyTable:
                 self.append(staged, token)
 
     def recover(self) -> None:
-        """Put back a month that an interrupted publication took away without replacing it."""
-        for period in self._months_under(self._outgoing):
-            if not self._files.exists(self.folder(period)):
-                self._files.move(_month_folder(self._outgoing, period), self.folder(period))
-        self._retire_outgoing()
+        """Move the months of a committed publication into place, if any are still waiting."""
+        if record := self._pending():
+            present, retired = set(self._months_under(self.root)), f"{self.root}/_retired/{record['name']}"
+            for period, base in sorted(self._waiting(_months_of(record)).items()):
+                if period in present:
+                    self._files.move(self.folder(period), _month_folder(retired, period))
+                self._files.move(_month_folder(base, period), self.folder(period))
+            self._files.move(f"{self.root}/_incoming", f"{self.root}/_published/{record['name']}")
 
     def _in_file_order(self, rows: DataFrame) -> DataFrame:
         """Sort each task's rows by month, as the writer demands, and then by `sort_by`.
@@ -185,22 +276,46 @@ class MonthlyTable:
         numbered = rows.withColumn("_row", F.monotonically_increasing_id())
         return numbered.sortWithinPartitions(*PERIOD_COLUMNS, *self.sort_by, "_row").drop("_row")
 
-    @property
-    def _outgoing(self) -> str:
-        """Where replaced months wait until the whole publication has succeeded."""
-        return f"{self.root}/_outgoing"
-
-    def _swap_in(self, folders: Mapping[Period, str]) -> None:
-        present = set(self._months_under(self.root))
-        for period, folder in sorted(folders.items()):
-            if period in present:
-                self._files.move(self.folder(period), _month_folder(self._outgoing, period))
-            self._files.move(folder, self.folder(period))
-        self._retire_outgoing()
-
-    def _retire_outgoing(self) -> None:
-        if self._files.exists(self._outgoing):
-            self._files.move(self._outgoing, f"{self.root}/_retired/{unique_name()}")
+    def _commit(self, staged: MonthlyTable, kind: Kind, months: Mapping[Period, Mapping]) -> None:
+        self.recover()
+        if months:
+            record = {"name": unique_name(), "kind": kind, "months": {str(key): months[key] for key in sorted(months)}}
+            self._files.write_bytes(f"{staged.root}/{_RECORD}", json.dumps(record).encode())
+            self._files.move(staged.root, f"{self.root}/_incoming")
+            self.recover()
+
+    def _pending(self) -> dict | None:
+        """The record of a publication that is committed but not finished."""
+        path = f"{self.root}/_incoming/{_RECORD}"
+        try:
+            return json.loads(self._files.read_text(path))
+        except (FileNotFoundError, *errors.SPARK_ERRORS):
+            if self._files.exists(path):
+                return json.loads(self._files.read_text(path))
+            return None
+
+    def _waiting(self, months: Mapping[Period, Mapping]) -> dict[Period, str]:
+        """The base folder of each month of a record that has not left it yet."""
+        bases = {period: f"{self.root}/{month['from']}" for period, month in months.items()}
+        return {period: base for period, base in bases.items() if self._files.exists(_month_folder(base, period))}
+
+    def _undisturbed[Result](self, look: Callable[[Mapping[Period, str]], Result]) -> Result:
+        """Look at the folders, given the waiting months, and do so again if a writer moved any meanwhile."""
+
+        def state() -> tuple[dict[Period, str], str | None, int]:
+            record = self._pending() or {"name": None, "months": {}}
+            waiting = self._waiting(_months_of(record))
+            return waiting, record["name"], self._files.count_matches(f"{self.root}/_published/*")
+
+        while True:
+            before = state()
+            try:
+                result = look(before[0])
+                if state() == before:
+                    return result
+            except (FileNotFoundError, *errors.SPARK_ERRORS):
+                if state() == before:
+                    raise
 
     def _months_under(self, root: str) -> list[Period]:
         matches = (_MONTH_FOLDER.search(entry.path) for entry in self._files.glob(f"{root}/year=*/month=*"))
@@ -215,3 +330,7 @@ class MonthlyTable:
 
 def _month_folder(root: str, period: Period) -> str:
     return f"{root}/year={period.year}/month={period.month}"
+
+
+def _months_of(record: Mapping) -> dict[Period, Mapping]:
+    return {Period.parse(period): month for period, month in record["months"].items()}

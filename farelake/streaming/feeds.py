@@ -1,23 +1,46 @@
-"""Streaming jobs that store the trips themselves."""
+"""Streaming jobs that store the trips themselves. They follow the arriving files, and vet each like the ingest."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from farelake import errors
+from farelake.functions.clock import day_of
+from farelake.functions.hashing import row_hash
+from farelake.functions.periods import PERIOD_COLUMNS, periods_in
+from farelake.lake.history import current_editions
+from farelake.lake.load import load_periods
 from farelake.operators.bags import rows_not_in
-from farelake.sources.filesystem import FileSystem
-from farelake.sources.monthly_table import regroup_by_month
+from farelake.operators.joins import narrow_by_hash
+from farelake.sources.filesystem import FileSystem, unique_name
+from farelake.sources.footers import list_table
+from farelake.sources.monthly_table import MonthlyTable, regroup_by_month
+from farelake.sources.parquet import write_whole
+from farelake.sources.workspace import materialize, small_table
 from farelake.streaming.base import StreamJob
-from farelake.trips.datasets import Lake
+from farelake.trips.datasets import Lake, MonthlyFiles, SourceFile, describe_sources, scan_sources
+from farelake.trips.rules import to_trips
+from farelake.trips.schema import PICKUP, TRIP_FIELDS
+
+RECEIPT_SCHEMA = "file_path string, edition string, is_month boolean, error string"
 
 
 class LakeIngest(StreamJob):
-    """Add each arriving trip exactly once to the lake in the job's folder.
+    """Keep the lake in the job's folder up to date with the arriving files, under the lake's limits.
+
+    A monthly file is a whole edition, and replaces its month. Of several, the latest that loads wins. One that is
+    overwritten under its own name is noticed with the next batch or start, as Spark reports each path only once. The
+    rows of a file with a `source_file` column are added to their months, exactly once.
 
-    The files have the layout of the batch ingest and no sink log, so reports and maintenance work on them.
+    A file that is unreadable, lacks a required column or holds an impossible value is set aside: it changes nothing,
+    does not stop the job, and has its reason in `receipts`. The lake has the layout of the batch ingest and no sink
+    log, so reports and maintenance work on it.
     """
 
     @cached_property
@@ -29,34 +52,154 @@ class LakeIngest(StreamJob):
         """The id that Spark keeps across restarts."""
         return json.loads(FileSystem(self.spark, self.folder).read_text(f"{self.checkpoint_folder}/metadata"))["id"]
 
-    def token(self, batch_id: int) -> str:
-        """What tells a batch from all others, including those of an earlier checkpoint with the same number."""
-        return f"{self.stream_id}-{batch_id}"
-
     def stream(self) -> DataFrame:
-        return self.landing.trips()
+        return self.landing.arrivals()
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        self._take_overwritten()
+        return super().start(every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.lake.trip_table.append_once(regroup_by_month(batch), self.token(batch_id))
+        # The token tells a batch from all others, including those of an earlier checkpoint with the same number.
+        token = f"{self.stream_id}-{batch_id}"
+        self._take_overwritten()
+        if not self.lake.has(f"receipts/{token}"):
+            self._take(describe_sources(batch), token)
 
     def result(self) -> DataFrame:
         return self.lake.trips()
 
+    def receipts(self) -> DataFrame:
+        """One row for each edition of each file that was taken up, with the `error` of those that were set aside."""
+        if not self.lake.has("receipts"):
+            return small_table(self.spark, [], RECEIPT_SCHEMA)
+        return self.spark.read.schema(RECEIPT_SCHEMA).parquet(f"{self.folder}/receipts", recursiveFileLookup=True)
+
+    def store(self, files: Sequence[SourceFile], token: str) -> dict[SourceFile, str]:
+        """Store the trips of files with sound footers, and return the reason for each file that failed even so."""
+        months = [file for file in files if _is_month(file)]
+        return self._replace_months(months) | self._add_files([file for file in files if not _is_month(file)], token)
+
+    def add(self, trips: DataFrame, token: str) -> None:
+        self.lake.trip_table.append_once(regroup_by_month(trips), token)
+
+    def _take(self, files: Sequence[SourceFile], token: str) -> None:
+        if files:
+            failures = {file: problem for file in files if (problem := _problem(file))}
+            failures |= self.store([file for file in files if file not in failures], token)
+            receipts = [(file.path, file.edition, _is_month(file), failures.get(file)) for file in files]
+            table = small_table(self.spark, receipts, RECEIPT_SCHEMA)
+            write_whole(table.coalesce(1), f"{self.folder}/receipts/{token}")
+
+    def _take_overwritten(self) -> None:
+        """Take up the monthly files whose path has a receipt, but whose present edition has none."""
+        if self.lake.has("receipts"):
+            months = self.receipts().where("is_month")
+            present = list_table(self.spark, *self.landing.patterns()).join(months, "file_path", "left_semi")
+            editions = present.withColumn("edition", F.concat_ws("-", "size_bytes", "modified"))
+            self._take(describe_sources(editions.join(months, ["file_path", "edition"], "left_anti")), unique_name())
+
+    def _replace_months(self, files: Sequence[SourceFile]) -> dict[SourceFile, str]:
+        """A replayed batch finds its editions in the lake's log, and leaves what was added to them since."""
+        if not files:
+            return {}
+        delivery = MonthlyFiles(self.spark, self.landing.folder, {file.period: file for file in files})
+        loaded = {period: entry.notes for period, entry in current_editions(self.lake).items()}
+        pending = [period for period in delivery.periods() if loaded.get(period) != delivery.origin(period)]
+        reasons = load_periods(self.lake, delivery, pending)
+        failures = {delivery.files[period]: reason for period, reason in reasons.items()}
+        earlier = [file for file in files if file.period in reasons and file not in failures]
+        return failures | self._replace_months(earlier)
+
+    def _add_files(self, files: Sequence[SourceFile], token: str) -> dict[SourceFile, str]:
+        """All files go through one job. Only if that fails on their content are they read one by one."""
+        try:
+            if files:
+                self.add(self._trips_of(files), token)
+            return {}
+        except errors.SPARK_ERRORS as error:
+            failures = self._unloadable(files) if errors.is_bad_data(error) else {}
+            if not failures:
+                raise
+        return failures | self._add_files([file for file in files if file not in failures], token)
+
+    def _unloadable(self, files: Sequence[SourceFile]) -> dict[SourceFile, str]:
+        failures = {}
+        for file in files:
+            try:
+                self._trips_of([file]).write.format("noop").mode("append").save()
+            except errors.SPARK_ERRORS as error:
+                if not errors.is_bad_data(error):
+                    raise
+                failures[file] = errors.message(error)
+        return failures
+
+    def _trips_of(self, files: Sequence[SourceFile]) -> DataFrame:
+        months = scan_sources(self.spark, filter(_is_month, files))
+        tables = scan_sources(self.spark, (file for file in files if not _is_month(file)))
+        named = [rows.withColumn("source_file", F.col("_metadata.file_name")) for rows in months]
+        return to_trips(named + tables, self.lake.limits())
+
 
 class DistinctTrips(LakeIngest):
-    """Keep a lake in which no trip occurs twice, however far apart its copies arrive.
+    """Keep a lake in which no trip occurs twice, however far apart its copies arrive. No file replaces another.
 
-    The stored trips are the job's memory. Copies always share a month, so a batch is compared only with the
-    months that it touches, and no state store has to hold a second copy of the whole history.
+    The job's memory is an index of a day and a hash per stored trip. A batch probes only its own days of that, and
+    stored trips are read only to confirm a hit, so no state store has to hold a second copy of the whole history.
     """
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table, token = self.lake.trip_table, self.token(batch_id)
+    @cached_property
+    def index(self) -> MonthlyTable:
+        return MonthlyTable(self.spark, f"{self.folder}/trip_hashes", "day date, hash bigint", sort_by=["day"])
+
+    def store(self, files: Sequence[SourceFile], token: str) -> dict[SourceFile, str]:
+        return self._add_files(files, token)
+
+    def add(self, trips: DataFrame, token: str) -> None:
+        table = self.lake.trip_table
         if table.finish_append(token):
             return
-        # Staging first reveals the batch's months without a second pass over it.
-        with table.stage(regroup_by_month(batch.distinct())) as arrived:
-            if begun := sorted(set(arrived.periods()) & set(table.periods())):
-                table.append_once(regroup_by_month(rows_not_in(arrived.read(), table.read(begun))), token)
-            else:
-                table.append(arrived, token)
+        with table.stage(regroup_by_month(trips.distinct())) as arrived:
+            hits = self._hits(arrived)
+            if hits is None:
+                self._append(arrived, token)
+                return
+            stored = narrow_by_hash(table.read(periods_in(hits)), _trip_hash(), hits.select("hash"))
+            with table.stage(rows_not_in(arrived.read(), stored).transform(regroup_by_month)) as unseen:
+                self._append(unseen, token)
+
+    def _hits(self, arrived: MonthlyTable) -> DataFrame | None:
+        """The entries of the arrived trips that the index already has; None if there are none."""
+        table = self.lake.trip_table
+        begun = sorted(set(arrived.periods()) & set(table.periods()))
+        if not begun:
+            return None
+        if unindexed := sorted(set(begun) - set(self.index.periods())):
+            self.index.replace(_index_entries(table.read(unindexed)), unindexed)
+        entries = materialize(_index_entries(arrived.read(begun)))
+        days = [day for (day,) in entries.select("day").distinct().collect()]
+        known = self.index.read(begun).where(F.col("day").isin(days))
+        hits = materialize(entries.join(narrow_by_hash(known, F.col("hash"), entries.select("hash")), "hash", "semi"))
+        return None if hits.isEmpty() else hits
+
+    def _append(self, staged: MonthlyTable, token: str) -> None:
+        """The index comes first: an entry without its trip costs a vain check, but the reverse would let a copy in."""
+        self.index.append_once(_index_entries(staged.read()), token)
+        self.lake.trip_table.append(staged, token)
+
+
+def _trip_hash() -> Column:
+    return row_hash(field.name for field in TRIP_FIELDS)
+
+
+def _index_entries(trips: DataFrame) -> DataFrame:
+    return trips.select(day_of(PICKUP).alias("day"), _trip_hash().alias("hash"), *PERIOD_COLUMNS)
+
+
+def _is_month(file: SourceFile) -> bool:
+    return file.period is not None and "source_file" not in file.columns
+
+
+def _problem(file: SourceFile) -> str | None:
+    is_placed = file.period is not None or "source_file" in file.columns
+    return file.problem or (None if is_placed else "neither its name nor a column source_file gives its month")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from farelake.functions.periods import Period
+from farelake.operators.conform import union_all
+from farelake.sources.footers import as_listing
 from farelake.trips.datasets import Delivery, from_periods
 from farelake.trips.schema import ERA_COLUMNS, ERA_MONTHS
 
@@ -40,15 +43,26 @@ class Landing(Delivery):
         streams = [self._era_stream(era) for era in ERA_COLUMNS]
         return streams if periods is None else [from_periods(stream, periods) for stream in streams]
 
-    def _era_stream(self, era: str) -> DataFrame:
-        columns = ERA_COLUMNS[era]
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in {"source_file": "string", **columns}.items())
+    def arrivals(self) -> DataFrame:
+        """The stream of the files themselves, as a listing, for jobs that vet each file before they read it."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        streams = (self._reader(schema).format("binaryFile").load(pattern) for pattern in self.patterns())
+        return union_all(map(as_listing, streams))
+
+    def patterns(self) -> list[str]:
+        """A glob per era for the places where its files arrive."""
+        return [self._era_pattern(era) for era in ERA_COLUMNS]
+
+    def _reader(self, schema: str) -> DataStreamReader:
         reader = self.spark.readStream.schema(schema).options(
             pathGlobFilter="*.parquet", recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE
         )
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        arrivals = reader.parquet(self._era_pattern(era))
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+
+    def _era_stream(self, era: str) -> DataFrame:
+        columns = ERA_COLUMNS[era]
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in {"source_file": "string", **columns}.items())
+        arrivals = self._reader(schema).parquet(self._era_pattern(era))
         return arrivals.selectExpr("coalesce(source_file, _metadata.file_name) AS source_file", *columns)
 
     def _era_pattern(self, era: str) -> str:

@@ -7,19 +7,21 @@ Reports work on any of them, and `open_trips` tells them apart by what the folde
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.periods import Period, in_periods
-from farelake.operators.conform import Field, conform, schema_of, union_all
+from farelake.operators.conform import Field, conform, schema_of, schema_problem, union_all
 from farelake.session import in_parallel
 from farelake.sources import footers
-from farelake.sources.filesystem import FileSystem
+from farelake.sources.filesystem import FileSystem, unique_name
 from farelake.sources.monthly_table import DATA_FILES, MonthlyTable
 from farelake.sources.parquet import read_table
 from farelake.sources.text import read_csv
@@ -46,6 +48,10 @@ class TripSource(ABC):
     def valid_trips(self, periods: Sequence[Period] | None = None) -> DataFrame:
         return only_valid(self.trips(periods))
 
+    def limits(self) -> Limits:
+        """The limits under which the trips are flagged."""
+        return DEFAULT_LIMITS
+
     def zones(self) -> DataFrame:
         """The zone list, from the folder's `zone_lookup` table or else from its CSV file."""
         if self.has("zone_lookup.parquet"):
@@ -85,6 +91,17 @@ class Lake(TripSource):
     def trips(self, periods: Sequence[Period] | None = None) -> DataFrame:
         return self.trip_table.read(periods)
 
+    def limits(self) -> Limits:
+        latest = max(self._files.glob(f"{self.folder}/limits/*.json"), default=None)
+        return Limits(**json.loads(self._files.read_text(latest.path))) if latest else DEFAULT_LIMITS
+
+    def remember_limits(self, limits: Limits) -> None:
+        """Make these the limits of all later loads, streams and audits. Earlier ones stay on record."""
+        if limits != self.limits():
+            with self._files.staging_folder(self.folder) as staging:
+                written = self._files.write_bytes(f"{staging}/limits.json", json.dumps(asdict(limits)).encode())
+                self._files.move(written, f"{self.folder}/limits/{unique_name()}.json")
+
     def zones(self) -> DataFrame:
         return self.spark.read.schema(schema_of(schema.ZONE_FIELDS)).parquet(self.zone_folder)
 
@@ -123,6 +140,10 @@ class Delivery(TripSource):
     ) -> DataFrame:
         return to_trips(self.sources(periods), limits, extra)
 
+    def origin(self, period: Period) -> dict[str, object]:
+        """What the lake's history should say about the source of a month."""
+        return {"source_path": self.folder}
+
     def _no_rows(self) -> DataFrame:
         return small_table(self.spark, [], f"source_file string, {schema_of(schema.RAW_FIELDS)}")
 
@@ -169,42 +190,72 @@ class SourceFile(NamedTuple):
     types: tuple[tuple[str, str | None], ...]
     error: str | None
 
+    @property
+    def period(self) -> Period | None:
+        """The month in the file's name."""
+        return schema.source_file_period(self.path.rpartition("/")[2])
+
+    @property
+    def problem(self) -> str | None:
+        """Why the footer alone rules out loading the file."""
+        if self.error is not None:
+            return f"unreadable footer: {self.error}"
+        return schema_problem(self.columns, schema.TRIP_FIELDS)
+
 
 class MonthlyFiles(Delivery):
     """A folder with one Parquet file per month, each with its own schema and the month in its name."""
 
     split_by_month = True
 
+    def __init__(self, spark: SparkSession, folder: str, chosen: Mapping[Period, SourceFile] | None = None):
+        super().__init__(spark, folder)
+        self._chosen = chosen
+
     @cached_property
     def files(self) -> dict[Period, SourceFile]:
-        """One short record per delivered month."""
-        listing = footers.list_folder(self.spark, self.folder, "yellow_tripdata_????-??.parquet")
-        found = {}
-        for row in footers.read_footers(listing, with_chunks=False).collect():
-            if period := schema.source_file_period(row.file_name):
-                fields = row.fields or []
-                columns = tuple(field.field_name for field in fields)
-                types = tuple((field.physical_type, field.logical_type) for field in fields)
-                edition = f"{row.size_bytes}-{row.modified}"
-                found[period] = SourceFile(row.file_path, edition, row.num_rows, columns, types, row.error_text)
-        return found
+        """One short record per delivered month: of the `chosen` files, or else of all in the folder."""
+        if self._chosen is not None:
+            return dict(self._chosen)
+        found = describe_sources(footers.list_folder(self.spark, self.folder, "yellow_tripdata_????-??.parquet"))
+        return {file.period: file for file in found if file.period}
 
     def periods(self) -> list[Period]:
         """The months for which a file was delivered."""
         return sorted(self.files)
 
     def sources(self, periods: Sequence[Period] | None = None) -> list[DataFrame]:
-        """Spark cannot scan files of conflicting types together, so there is one scan per schema."""
-        paths_by_schema = defaultdict(list)
-        for period, file in sorted(self.files.items()):
-            if periods is None or period in periods:
-                paths_by_schema[file.columns, file.types].append(file.path)
-        if not paths_by_schema:
-            return [self._no_rows()]
-        return [
-            self.spark.read.parquet(*paths).selectExpr("_metadata.file_name AS source_file", "*")
-            for paths in paths_by_schema.values()
-        ]
+        wanted = (file for period, file in sorted(self.files.items()) if periods is None or period in periods)
+        scans = scan_sources(self.spark, wanted)
+        return [rows.selectExpr("_metadata.file_name AS source_file", "*") for rows in scans] or [self._no_rows()]
+
+    def origin(self, period: Period) -> dict[str, object]:
+        file = self.files[period]
+        return {"source_path": file.path, "source_rows": file.num_rows, "source_edition": file.edition}
+
+
+def describe_sources(listing: DataFrame) -> list[SourceFile]:
+    """One short record per listed file, the earliest delivered first."""
+    described = footers.read_footers(listing, with_chunks=False).collect()
+    return [
+        SourceFile(
+            row.file_path,
+            f"{row.size_bytes}-{row.modified}",
+            row.num_rows,
+            tuple(field.field_name for field in row.fields or ()),
+            tuple((field.physical_type, field.logical_type) for field in row.fields or ()),
+            row.error_text,
+        )
+        for row in sorted(described, key=lambda row: (row.modified, row.file_path))
+    ]
+
+
+def scan_sources(spark: SparkSession, files: Iterable[SourceFile]) -> list[DataFrame]:
+    """Spark cannot scan files of conflicting types together, so there is one scan per schema."""
+    paths_by_schema = defaultdict(list)
+    for file in files:
+        paths_by_schema[file.columns, file.types].append(file.path)
+    return [spark.read.parquet(*paths) for paths in paths_by_schema.values()]
 
 
 def from_periods(source: DataFrame, periods: Sequence[Period]) -> DataFrame:

@@ -109,8 +109,9 @@ SPECIAL_ZONE_IDS = (264, 265)
 FLEXIBLE_FARE, CARD, CASH = 0, 1, 2
 STANDARD_RATE = 1
 
-# The official rate and payment codes, for folders that bring no code lists of their own.
+# The official vendor, rate and payment codes, for folders that bring no code lists of their own.
 CODE_LABELS = {
+    "VendorID": {code: f"meter vendor {code}" for code in (1, 2, 6, 7)},
     "RatecodeID": {
         1: "standard",
         2: "JFK",

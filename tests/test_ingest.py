@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.functions.periods import Period
+from farelake.lake import maintenance
 from farelake.lake.history import read_history
 from farelake.lake.ingest import REPORT_FILE, ingest, plan_ingest
 from farelake.lake.load import load_zone_list, new_lake
 from farelake.lake.reconcile import reconcile
 from farelake.operators.conform import SchemaMismatch
+from farelake.profiling.queries import suspect_trips
 from farelake.sources.monthly_table import MonthlyTable
 from farelake.trips.datasets import Lake, MonthlyFiles, open_delivery
 from farelake.trips.rules import Limits
@@ -196,7 +198,7 @@ def test_each_kind_of_bad_file_fails_alone(lake, source):
 
 
 def test_a_stop_before_publishing_leaves_nothing_and_the_next_run_completes(lake, source, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise KeyboardInterrupt
 
     write_month(source, "2024-01", [ride("2024-01-02")])
@@ -210,10 +212,10 @@ def test_a_stop_before_publishing_leaves_nothing_and_the_next_run_completes(lake
 def test_a_stop_between_waves_keeps_the_months_published_so_far(lake, source, monkeypatch):
     publish = MonthlyTable.publish
 
-    def publish_before_march(table, staged, periods):
+    def publish_before_march(table, staged, periods, **options):
         if Period(2024, 3) in periods:
             raise KeyboardInterrupt
-        publish(table, staged, periods)
+        publish(table, staged, periods, **options)
 
     for month in ("2024-01", "2024-02", "2024-03"):
         write_month(source, month, [ride(f"{month}-02")] * lake.spark.sparkContext.defaultParallelism)
@@ -258,3 +260,29 @@ def test_zone_list_keeps_its_text_and_is_loaded_once(lake, tmp_path):
     assert not load_zone_list(lake, str(tmp_path / "absent.csv"))
     assert bag(lake.zones()) == zones
     assert data_files(lake.folder) == before
+
+
+def test_the_limits_of_a_reflag_hold_for_later_loads_audits_and_rollbacks(spark, lake, source):
+    for miles in (45.0, 50.0):
+        write_month(source, "2024-01", [ride("2024-01-02", trip_distance=miles)])
+        run(lake, source, rebuild=True)
+    maintenance.reflag(lake, Limits(max_distance=30))
+    write_month(source, "2024-02", [ride("2024-02-02", trip_distance=50.0)])
+    run(lake, source, "2024-02")
+    maintenance.roll_back(lake, [Period(2024, 1)])
+    listed = bag(suspect_trips(spark, lake.folder), "month", "trip_distance", "reason")
+    assert listed == [(1, 45.0, "long_distance"), (2, 50.0, "long_distance")]
+    lake.remember_limits(Limits())
+    assert bag(suspect_trips(spark, lake.folder), "reason") == [("earlier_limits",)] * 2
+
+
+def test_a_rollback_passes_over_a_compaction_and_leaves_history_and_report_true(lake, source):
+    for rows in (3, 5):
+        write_month(source, "2024-01", [ride("2024-01-02")] * rows)
+        run(lake, source, rebuild=True)
+    maintenance.compact(lake)
+    assert (maintenance.roll_back(lake, [Period(2024, 1)]), lake.trips().count()) == ([Period(2024, 1)], 3)
+    history = tuples(read_history(lake).orderBy("run"), "kind", "source_rows")
+    assert history == [("load", 3), ("load", 5), ("compaction", 5), ("rollback", 3)]
+    assert tuples(run(lake, source), *COUNTS) == [("skipped", 3, 3, 0, 0)]
+    assert tuples(run(lake, source, reload_changed=True), *COUNTS) == [("ok", 5, 5, 0, 0)]

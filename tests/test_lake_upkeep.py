@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from farelake.functions.periods import Period
 from farelake.lake import maintenance, queries, rollups
 from farelake.lake.cache import ReportCache
-from farelake.plans.queries import revenue_by_year, trips_in_month
+from farelake.lake.sync import CopyMismatch, sync
+from farelake.plans.queries import revenue_by_year, trips_by_year, trips_in_month
+from farelake.session import isolated_session
 from farelake.sources.monthly_table import regroup_by_month
 from farelake.trips.datasets import Lake
 from farelake.trips.rules import Limits
@@ -213,3 +215,50 @@ def test_export_round_trips_with_nulls_and_unescaped_text(spark, data_dir):
         line = row.pop("record")
         assert json.loads(line) == row
         assert "\\u" not in line
+
+
+def test_a_month_that_is_split_among_tasks_is_compacted_into_sorted_files(spark, tmp_path):
+    session = isolated_session(
+        spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.files.minPartitionNum": "8"}
+    )
+    seconds = trips_of(session, RIDES[:1]).withColumn("second", F.explode(F.sequence(F.lit(1), F.lit(40_000))))
+    trips = seconds.withColumn(PICKUP, F.expr(f"timestampadd(SECOND, second, {PICKUP})")).drop("second")
+    large = Lake(session, tmp_path)
+    trips.repartition(16).write.partitionBy("year", "month").parquet(large.trip_table.root)
+    (result,) = maintenance.compact(large).collect()
+    assert (result.trips, result.revenue, result.out_of_order_rows) == (40_000, 480_000.0, 0)
+    assert 1 < result.groups_after < result.groups_before
+
+
+def test_yearly_reports_read_only_the_trips_of_stale_months(spark, lake):
+    def answers():
+        reports = [report(spark, lake.folder) for report in (queries.yearly_report_from_rollup, trips_by_year)]
+        scanned = {Path(path).parent.name for rows in reports for path in rows.inputFiles() if "/trips/" in path}
+        return scanned, [bag(rows, "year", "trips") for rows in reports]
+
+    assert answers() == ({"month=1", "month=2"}, [[(2024, 48)]] * 2)
+    rollups.refresh_rollups(lake)
+    assert answers() == (set(), [[(2024, 48)]] * 2)
+    lake.trip_table.replace(trips_of(spark, [ride("2024-02-01")]))
+    assert answers() == ({"month=2"}, [[(2024, 25)]] * 2)
+
+
+def test_a_sync_copies_bytes_leaves_kept_months_alone_and_publishes_no_bad_copy(spark, lake, tmp_path, monkeypatch):
+    def contents(stored):
+        return {name: Path(stored.folder, name).read_bytes() for name in data_files(Path(stored.folder))}
+
+    serving = Lake(spark, tmp_path / "served 100%")
+    # Made up for the test: what a killed writer leaves.
+    Path(lake.trip_table.folder(JANUARY), "trips.tmp").write_bytes(b"half a file")
+    assert bag(sync(lake, serving), "month", "action") == [(1, "copied"), (2, "copied")]
+    assert contents(serving) == contents(lake) and not list(Path(serving.folder).rglob("*.tmp"))
+
+    before = data_files(serving.folder)
+    maintenance.reflag(lake, Limits(max_distance=30))
+    with monkeypatch.context() as patch, pytest.raises(CopyMismatch, match="month=2"):
+        patch.setattr("farelake.lake.sync.copy_files", lambda files: files.withColumn("identical", F.lit(False)))
+        sync(lake, serving)
+    assert data_files(serving.folder) == before
+    assert bag(sync(lake, serving), "month", "action") == [(1, "kept"), (2, "replaced")]
+    assert contents(serving) == contents(lake) and len(before.items() & data_files(serving.folder).items()) == 1
+    assert serving.limits() == Limits(max_distance=30)

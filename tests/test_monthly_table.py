@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from farelake.functions.periods import Period
 from farelake.session import isolated_session
 from farelake.sources.filesystem import FileSystem
+from farelake.sources.footers import list_months
 from farelake.sources.monthly_table import ROW_GROUP_ROWS, MonthlyTable, regroup_by_month
 from farelake.sources.workspace import small_table
 from tests.support import bag, data_files
@@ -98,15 +99,36 @@ def test_a_failing_write_changes_nothing(table):
     assert content(table) == [(1, 1)]
 
 
-@pytest.mark.parametrize("fatal_move", range(5))
-def test_every_month_is_whole_after_an_interrupted_publication(table, monkeypatch, fatal_move):
+@pytest.mark.parametrize("fatal_move", range(6))
+def test_readers_see_whole_editions_wherever_a_publication_or_a_rollback_dies(table, monkeypatch, fatal_move):
+    old, new = [(1, 1), (2, 1)], [(1, 2), (1, 2), (2, 2), (2, 2)]
     table.replace(rows_of(table, january=[1], february=[1]))
-    with monkeypatch.context() as patch, pytest.raises(Killed):
-        die_at_move(patch, fatal_move)
-        table.replace(rows_of(table, january=[2, 2], february=[2, 2]))
-    table.recover()
-    for period in (JANUARY, FEBRUARY):
-        assert bag(table.read([period]), "value") in ([(1,)], [(2,), (2,)])
+    steps = [
+        (lambda: table.replace(rows_of(table, january=[2, 2], february=[2, 2])), old, new),
+        (lambda: table.roll_back([JANUARY, FEBRUARY]), new, old),
+    ]
+    for write, before, after in steps:
+        with monkeypatch.context() as patch, pytest.raises(Killed):
+            die_at_move(patch, fatal_move)
+            write()
+        expected = after if fatal_move else before
+        assert content(table) == bag(table.read([JANUARY, FEBRUARY]), "month", "value") == expected
+        assert table.periods() == bag(list_months(table), "year", "month") == [JANUARY, FEBRUARY]
+        (table.recover if fatal_move else write)()
+        assert bag(pq.read_table(table.root), "month", "value") == after
+
+
+def test_a_reader_that_a_publication_overtakes_looks_again(table):
+    table.replace(rows_of(table, january=[1]))
+    editions = [rows_of(table, january=[2])]
+
+    def scan_and_be_overtaken(base, _):
+        rows = table.spark.read.parquet(base)
+        if editions:
+            table.replace(editions.pop())
+        return rows
+
+    assert bag(table.gather(scan_and_be_overtaken), "value") == [(2,)]
 
 
 @pytest.mark.parametrize("fatal_move", range(3))

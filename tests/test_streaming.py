@@ -6,16 +6,28 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from farelake.functions.periods import Period
-from farelake.lake.maintenance import compact
+from farelake.lake.maintenance import compact, reflag
 from farelake.session import isolated_session
 from farelake.sources.filesystem import FileSystem
 from farelake.streaming.feeds import DistinctTrips, LakeIngest
 from farelake.streaming.landing import Landing
 from farelake.streaming.monitors import AirportRevenue, DemandSpells, HourlyBoroughDemand, QualityCounters, ZoneTotals
-from farelake.trips.schema import ERA_COLUMNS, PICKUP
-from tests.support import assert_same_table, at, bag, data_files, ride, run_stored_sql, write_month, write_zone_list
+from farelake.trips.rules import Limits
+from farelake.trips.schema import ERA_COLUMNS, PICKUP, source_file_name
+from tests.support import (
+    assert_same_table,
+    at,
+    bag,
+    data_files,
+    era_table,
+    ride,
+    run_stored_sql,
+    write_month,
+    write_zone_list,
+)
 
 
 def march(clock: str):
@@ -109,6 +121,12 @@ def new_job(job_type, spark, landing, **options):
     return job_type(Landing(spark, landing, **options), landing.parent / "output")
 
 
+def write_late_rows(folder, month, rows, era):
+    """Deliver further rows of a month. Unlike a monthly file, these name their `source_file` and replace nothing."""
+    named = [{"source_file": source_file_name(Period.parse(month)), **row} for row in rows]
+    write_month(folder, month, era_table(named, era, with_source=True))
+
+
 def outcome(job):
     return bag(job.result(), PICKUP, "total_amount") if isinstance(job, LakeIngest) else bag(job.result())
 
@@ -122,7 +140,7 @@ def test_late_rows_count_once_across_a_crash_between_sink_and_checkpoint(spark,
 
     write_month(landing / "v1", "2024-03", FIRST_FILE)
     new_job(job_type, spark, landing).catch_up()
-    write_month(landing / "v2", "2024-03", LATE_FILE, era="v2")
+    write_late_rows(landing / "v2", "2024-03", LATE_FILE, era="v2")
     with pytest.raises(StreamingQueryException, match="killed after"):
         new_job(Crashing, spark, landing).catch_up()
     write_month(landing / "v3", "2024-04", NEXT_MONTH, era="v3")
@@ -143,7 +161,7 @@ def test_files_may_arrive_in_reverse_and_one_per_batch(spark, landing, job_type)
     job = new_job(job_type, spark, landing, files_per_batch=1)
     assert outcome(job) == []
     for number, (month, rows) in enumerate([("2024-04", NEXT_MONTH), ("2024-03", LATE_FILE), ("2024-03", FIRST_FILE)]):
-        write_month(landing / "v3" / f"delivery-{number}", month, rows, era="v3")
+        write_late_rows(landing / "v3" / f"delivery-{number}", month, rows, era="v3")
     job.catch_up()
     assert outcome(job) == EXPECTED[job_type]
 
@@ -243,7 +261,7 @@ def test_a_batch_that_died_between_two_months_counts_once_in_each(spark, landing
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed between"):
         patch.setattr(FileSystem, "move", die_before_february)
         job.catch_up()
-    assert bag(job.result(), "trips") == [(1,)]
+    assert bag(job.result(), "trips") == [(1,), (1,)]
     job.catch_up()
     assert bag(job.result(), "trips") == [(1,), (1,)]
 
@@ -252,19 +270,59 @@ def test_a_file_delivered_twice_adds_no_distinct_trip(spark, landing):
     job = new_job(DistinctTrips, spark, landing)
     write_month(landing / "v1", "2024-03", FIRST_FILE * 3)
     job.catch_up()
-    files = data_files(job.folder)
+    files = data_files(job.lake.trip_table.root)
     write_month(landing / "v1" / "again", "2024-03", FIRST_FILE)
     job.catch_up()
-    assert (job.result().count(), data_files(job.folder)) == (5, files)
+    assert (job.result().count(), data_files(job.lake.trip_table.root)) == (5, files)
 
 
 def test_a_streamed_lake_can_be_compacted_and_then_continued(spark, landing):
     job = new_job(LakeIngest, spark, landing)
     for era, rows in (("v1", FIRST_FILE), ("v2", LATE_FILE)):
-        write_month(landing / era, "2024-03", rows, era=era)
+        write_late_rows(landing / era, "2024-03", rows, era=era)
         job.catch_up()
     assert bag(compact(job.lake), "groups_before", "groups_after") == [(2, 1)]
     write_month(landing / "v3", "2024-04", NEXT_MONTH, era="v3")
     job.catch_up()
     assert outcome(job) == ALL_TRIPS
     assert not list(Path(job.folder).rglob("_spark_metadata"))
+
+
+@pytest.mark.parametrize("job_type", [LakeIngest, DistinctTrips])
+def test_bad_files_are_set_aside_with_their_reason_and_the_rest_is_loaded(spark, landing, job_type):
+    write_month(landing, "2024-01", era_table([ride("2024-01-02")], "v2").drop_columns("total_amount"))
+    # Made up for the test: a file that only has the name of a delivery.
+    (landing / "yellow_tripdata_2024-02.parquet").write_bytes(b"no footer here")
+    write_month(landing, "2024-03", [ride("2024-03-02", passenger_count=2**40)], era="v2")
+    write_month(landing, "2024-04", [ride("2024-04-02")], era="v1")
+    job = new_job(job_type, spark, landing)
+    job.catch_up()
+    lacking, unreadable, overflowing, of_another_era = (error for _, error in bag(job.receipts(), "file_path", "error"))
+    assert "total_amount" in lacking and "unreadable footer" in unreadable and overflowing and not of_another_era
+    assert outcome(job) == [(at("2024-04-02"), 12.0)]
+
+
+def test_a_resent_month_ends_with_exactly_its_new_rows_under_the_lakes_limits(spark, landing):
+    job = new_job(LakeIngest, spark, landing)
+    write_month(landing, "2024-01", [ride("2024-01-02")], era="v2")
+    job.catch_up()
+    reflag(job.lake, Limits(max_distance=1))
+    for folder, rows in ((landing, 4), (landing / "v2", 2)):
+        write_month(folder, "2024-01", [ride("2024-01-03")] * rows, era="v2")
+        job.catch_up()
+        assert bag(job.result(), PICKUP, "is_suspect") == [(at("2024-01-03"), True)] * rows
+
+
+def test_distinct_trips_read_stored_rows_only_to_confirm_a_hash(spark, landing, monkeypatch):
+    job = new_job(DistinctTrips, spark, landing)
+    write_month(landing, "2020-01", [ride("2020-01-02")])
+    job.catch_up()
+    with monkeypatch.context() as patch:
+        patch.setattr(job.lake.trip_table, "read", None)
+        write_month(landing / "v1", "2020-01", [ride("2020-01-02", tip_amount=3.0)])
+        job.catch_up()
+    monkeypatch.setattr("farelake.streaming.feeds._trip_hash", lambda: F.lit(0).cast("bigint"))
+    for tip in (4.0, 5.0):
+        write_month(landing / "v1" / str(tip), "2020-01", [ride("2020-01-02", tip_amount=each) for each in (4.0, tip)])
+        job.catch_up()
+    assert bag(job.result(), "tip_amount") == [(2.0,), (3.0,), (4.0,), (5.0,)]
