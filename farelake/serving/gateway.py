@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from http import HTTPStatus
 from itertools import batched, groupby
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 
 from farelake import errors
 from farelake.serving.statements import is_query, is_read_only
-from farelake.serving.views import register_views
+from farelake.serving.views import lake_views
 from farelake.session import in_parallel, isolated_session, time_limit
 from farelake.sources.filesystem import FileSystem
 from farelake.sources.text import json_records
@@ -30,6 +31,12 @@ RESPONSES_PER_WRITE = 32
 # Callers can rely on failing conversions and on names in any case, whatever the cluster's defaults.
 _CALLER_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.caseSensitive": "false"}
 
+_REFUSAL = "statements that write are not served"
+
+
+class _ViewChanged(Exception):
+    """A statement replaced or dropped one of the lake's views."""
+
 
 class Response(NamedTuple):
     """On success `body` is a JSON array of records. On failure it is the message, and there are no counts."""
@@ -49,6 +56,7 @@ class SqlGateway:
 
     A statement is stopped after `timeout` seconds, and one that would write is refused. That prevents
     accidents but is no sandbox: give the application read-only credentials if the callers are not trusted.
+    No caller can change the lake's views or the fixed settings for those who come later.
     """
 
     def __init__(
@@ -63,7 +71,8 @@ class SqlGateway:
 
     def refresh(self) -> None:
         """Pick up the months that were published since the views were registered."""
-        register_views(self.lake, self.portuguese)
+        self._views = lake_views(self.lake, self.portuguese)
+        self._register_views()
 
     def answer(self, sql_text: str | None) -> Response:
         """Run one statement: 200 with up to `max_rows` records, 400 for a caller's mistake, else 500."""
@@ -71,11 +80,13 @@ class SqlGateway:
             return Response.failure(HTTPStatus.BAD_REQUEST, "the request holds no SQL")
         try:
             if not is_read_only(self.spark, sql_text):
-                return Response.failure(HTTPStatus.BAD_REQUEST, "statements that write are not served")
-            with time_limit(self.spark, self.timeout):
+                return Response.failure(HTTPStatus.BAD_REQUEST, _REFUSAL)
+            with self._keeping_views_and_settings(), time_limit(self.spark, self.timeout):
                 result = self.spark.sql(sql_text)
                 # One row beyond the cap tells whether there were more, without counting them.
                 records = json_records(result).take(self.max_rows + 1) if result.columns else []
+        except _ViewChanged:
+            return Response.failure(HTTPStatus.BAD_REQUEST, _REFUSAL)
         except errors.SPARK_ERRORS as error:
             if errors.is_rejected_request(error):
                 return Response.failure(HTTPStatus.BAD_REQUEST, errors.message(error))
@@ -98,6 +109,24 @@ class SqlGateway:
             small_table(spark, batch, RESPONSE_SCHEMA).write.mode("append").parquet(folder)
         return spark.read.schema(RESPONSE_SCHEMA).parquet(folder)
 
+    def _register_views(self) -> None:
+        for name, rows in self._views.items():
+            rows.createOrReplaceTempView(name)
+
+    @contextmanager
+    def _keeping_views_and_settings(self) -> Iterator[None]:
+        """Undo what the block did to them. Comparing afterwards catches every way of spelling such a statement."""
+        catalog = self.spark._jsparkSession.sessionState().catalog()
+        before = {name: catalog.getRawTempView(name) for name in self._views}
+        try:
+            yield
+        finally:
+            for key, value in _CALLER_SETTINGS.items():
+                self.spark.conf.set(key, value)
+        if not all(view.equals(catalog.getRawTempView(name)) for name, view in before.items()):
+            self._register_views()
+            raise _ViewChanged
+
     def _work_off(self, queue: Iterable[Row]) -> Iterator[tuple]:
         """Consecutive queries cannot affect each other, so they share the cluster. Commands run alone."""
         for queries, run in groupby(queue, lambda request: is_query(self.spark, request.sql_text or "")):

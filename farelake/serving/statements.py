@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
 from pyspark.sql import SparkSession
 
@@ -11,26 +12,47 @@ _SESSION_COMMANDS = frozenset({
     "CreateViewCommand",
     "DropVariable",
     "ExplainCommand",
+    "RefreshFunction",
+    "RefreshTable",
     "ResetCommand",
+    "SetCatalogAndNamespace",
     "SetCommand",
+    "SetNamespaceCommand",
     "SetVariable",
 })
 _INSPECTIONS = ("Describe", "Show")
 
+# These are harmless if their function is temporary.
+_FUNCTION_COMMANDS = frozenset({"CreateFunctionCommand", "CreateSQLFunctionCommand", "DropFunctionCommand"})
+
 
 def is_query(spark: SparkSession, sql_text: str) -> bool:
     """Whether the text is a well-formed query, as opposed to a command. Only queries can be described."""
     try:
-        return _plan_name(spark, f"DESCRIBE QUERY {sql_text}") == "DescribeQueryCommand"
+        return _parse(spark, f"DESCRIBE QUERY {sql_text}").nodeName() == "DescribeQueryCommand"
     except ParseException:
         return False
 
 
 def is_read_only(spark: SparkSession, sql_text: str) -> bool:
     """Whether the statement leaves storage and catalog alone. Bad syntax raises Spark's `ParseException`."""
-    name = _plan_name(spark, sql_text)
+    plan = _parse(spark, sql_text)
+    name = plan.nodeName()
+    if name in _FUNCTION_COMMANDS:
+        return plan.isTemp()
+    if name == "DropView":
+        return _is_temporary_or_absent(spark, plan.child())
     return name in _SESSION_COMMANDS or name.startswith(_INSPECTIONS) or is_query(spark, sql_text)
 
 
-def _plan_name(spark: SparkSession, sql_text: str) -> str:
-    return spark._jsparkSession.sessionState().sqlParser().parsePlan(sql_text).nodeName()
+def _is_temporary_or_absent(spark: SparkSession, view: JavaObject) -> bool:
+    """A name that is computed could turn out to be anything."""
+    if view.nodeName() != "UnresolvedIdentifier":
+        return False
+    parts = (view.nameParts().apply(index).replace("`", "``") for index in range(view.nameParts().size()))
+    name = ".".join(f"`{part}`" for part in parts)
+    return not spark.catalog.tableExists(name) or spark.catalog.getTable(name).isTemporary
+
+
+def _parse(spark: SparkSession, sql_text: str) -> JavaObject:
+    return spark._jsparkSession.sessionState().sqlParser().parsePlan(sql_text)

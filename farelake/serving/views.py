@@ -2,39 +2,25 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.lake import rollups
 from farelake.trips.datasets import TripSource
 from farelake.trips.rules import only_valid
-from farelake.trips.schema import PORTUGUESE_NAMES
+from farelake.trips.schema import PICKUP, PORTUGUESE_NAMES
 
 
-def register_views(lake: TripSource, portuguese: bool = False) -> None:
-    """Offer the lake's current files as the temporary views `trips`, `valid_trips` and `zones`.
+def lake_views(lake: TripSource, portuguese: bool = False) -> dict[str, DataFrame]:
+    """The lake's current files as `trips`, `valid_trips` and `zones`, and any `daily_rollup` and `monthly_rollup`.
 
-    Earlier views of these names are replaced. A lake with rollups also gets `daily_rollup` and
-    `monthly_rollup`. With `portuguese`, views and columns go by their `PORTUGUESE_NAMES`.
+    With `portuguese`, views and columns go by their `PORTUGUESE_NAMES`, and trips also have the weekday of their
+    pickup as `dia_semana`, which counts Sunday as 0 where Spark's `dayofweek` gives 1.
     """
-    trips = lake.trips()
+    trips = lake.trips().withColumn("dia_semana", F.dayofweek(PICKUP) - 1) if portuguese else lake.trips()
     views = {"trips": trips, "valid_trips": only_valid(trips), "zones": lake.zones()}
     if lake.has(rollups.FOLDER):
         views |= {f"{name}_rollup": table.read() for name, table in rollups.of_lake(lake)._asdict().items()}
     names = PORTUGUESE_NAMES if portuguese else {}
-    for view, rows in views.items():
-        # Spark would accept INSERT into a view of bare files; behind a projection the view is read-only.
-        rows.select(rows.columns).withColumnsRenamed(names).createOrReplaceTempView(names.get(view, view))
-    if portuguese:
-        _count_sunday_as_zero(lake.spark)
-
-
-def _count_sunday_as_zero(spark: SparkSession) -> None:
-    """Portuguese statements expect that of `dayofweek`, where Spark's gives 1. Only a UDF may shadow a built-in."""
-
-    def day_of_week(moments: pa.Array) -> pa.Array:
-        return pc.day_of_week(moments, week_start=7)
-
-    spark.udf.register("dayofweek", F.arrow_udf(day_of_week, "bigint"))
+    # Spark would accept INSERT into a view of bare files; behind a projection the view is read-only.
+    return {names.get(view, view): rows.select(rows.columns).withColumnsRenamed(names) for view, rows in views.items()}

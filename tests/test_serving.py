@@ -77,6 +77,7 @@ def test_caller_mistakes_are_told_from_failures(gateway):
         "SELECT CAST(Zone AS DATE) FROM zones": 400,
         "SELECT sum(CAST(total_amount * 1e12 AS INT)) FROM trips": 400,
         "SELECT raise_error('out of order') FROM trips": 500,
+        "SELECT raise_error('[CAST_OVERFLOW]')": 500,
         "SELECT fare_amount / trip_distance FROM trips": 500,
     }
     responses = {statement: gateway.answer(statement) for statement in expected}
@@ -131,14 +132,13 @@ def test_portuguese_statements_and_lakes_work_in_every_combination(spark, gatewa
     gateway.lake.trips().withColumnsRenamed(PORTUGUESE_NAMES).write.partitionBy("ano", "mes").parquet(f"{folder}/trips")
     gateway.lake.zones().write.parquet(f"{folder}/zones")
     statement = """
-        SELECT mes, dayofweek(tpep_pickup_datetime) AS weekday, is_suspeita
+        SELECT mes, dia_semana AS weekday, is_suspeita
         FROM trips_validas JOIN zones ON LocationID = pu_location_id WHERE ano = 2024 ORDER BY ALL
     """
     for lake in (gateway.lake, open_trips(spark, folder)):
         answer = SqlGateway(lake, portuguese=True).answer(statement)
         assert records(answer) == [{"mes": 3, "weekday": weekday, "is_suspeita": False} for weekday in (0, 1)]
         assert bag(weekday_hour_heatmap(spark, lake.folder, Period(2024, 3))) == [(0, 2, 1), (1, 8, 1)]
-    assert spark.sql("SELECT dayofweek(DATE '2024-03-10')").first()[0] == 1
 
 
 def test_callers_do_not_change_the_applications_session(spark, gateway):
@@ -148,6 +148,36 @@ def test_callers_do_not_change_the_applications_session(spark, gateway):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_harmless_statements_without_a_result_are_served(gateway):
+    statements = [
+        "CREATE TEMP VIEW `my view` AS SELECT 1",
+        "DROP VIEW `My View`",
+        "DROP VIEW IF EXISTS nothing",
+        "USE default",
+        "USE SCHEMA default",
+        "REFRESH TABLE trips",
+        "CREATE TEMPORARY FUNCTION doubled(x INT) RETURNS INT RETURN 2 * x",
+    ]
+    assert [gateway.answer(statement) for statement in statements] == [(200, 0, False, "[]")] * len(statements)
+    assert records(gateway.answer("SELECT doubled(month) AS n FROM trips ORDER BY 1 DESC LIMIT 1")) == [{"n": 8}]
+    assert gateway.answer("DROP TEMPORARY FUNCTION doubled").status == 200
+
+
+def test_a_lasting_view_cannot_be_dropped(spark, gateway):
+    spark.sql("CREATE OR REPLACE VIEW precious AS SELECT 1 AS one")
+    assert (gateway.answer("DROP VIEW default.precious").status, spark.catalog.tableExists("precious")) == (400, True)
+
+
+def test_no_request_changes_the_views_or_the_fixed_settings_for_later_ones(gateway):
+    for statement in ("SET spark.sql.ansi.enabled=false", "SET spark.sql.caseSensitive=true"):
+        assert gateway.answer(statement).status == 200
+    for view in ("trips", "VALID_TRIPS", "IDENTIFIER('zo' || 'nes')"):
+        assert gateway.answer(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT 1 x").status == 400
+    assert gateway.answer("SELECT CAST('twelve' AS INT)").status == 400
+    counts = [gateway.answer(f"SELECT * FROM {view}").row_count for view in ("Trips", "VALID_TRIPS", "zones")]
+    assert counts == [4, 2, 2]
+
+
 def test_refresh_shows_newly_published_months(spark, gateway):
     gateway.lake.trip_table.replace(trips_of(spark, [ride("2024-05-01")]))
     gateway.refresh()
@@ -176,7 +206,10 @@ def test_sample_requests(spark, sample_dir):
     texts = dict(spark.read.parquet(f"{sample_dir}/sql_requests.parquet").collect())
     responses = {row.request_id: row for row in serve_sql_requests(spark, sample_dir).collect()}
     assert responses.keys() == texts.keys()
-    assert {response.status for response in responses.values()} == {200, 400}
+    mistakes = ("count(* FROM", "ferry_rides", "driver_name", "fare_band(", "'twelve'")
+    rejected = {number for number, text in texts.items() if not text or any(part in text for part in mistakes)}
+    assert len(rejected) == 7
+    assert all(row.status == (400 if number in rejected else 200) for number, row in responses.items())
     assert all(len(json.loads(row.body)) == row.row_count for row in responses.values() if row.status == 200)
     by_text = {texts[number]: response for number, response in responses.items()}
     undecided = run_stored_sql("farelake.lake", "build_trip_lake", sample_dir)["is_suspect"].null_count
