@@ -13,7 +13,6 @@ from farelake.cli import commands
 from farelake.functions.periods import Period
 from farelake.profiling.folders import LAKE_VIEWS, SOURCE_VIEWS
 from farelake.serving.gateway import MAX_ROWS
-from farelake.trips.rules import DEFAULT_LIMITS
 from farelake.trips.schema import ERA_COLUMNS, FIRST_PERIOD, LAST_PERIOD
 
 _PARSERS = {Period: Period.parse, date: date.fromisoformat}
@@ -39,7 +38,9 @@ def build_parser() -> ArgumentParser:
     command(commands.reconcile, "source", "lake")
     command(commands.history, "lake")
     command(commands.roll_back, "lake").add_argument("periods", nargs="+", **_MONTH)
+    command(commands.sync, "lake", "serving")
     command(commands.profile, "source").add_argument("--view", choices=SOURCE_VIEWS, default="columns")
+    _add_explore_options(command(commands.explore, "source"))
     command(commands.layout, "lake").add_argument("--view", choices=LAKE_VIEWS, default="months")
     command(commands.inventory, "archive", "output")
     _add_periods(command(commands.compact, "lake"), default="the fragmented ones")
@@ -58,8 +59,8 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _add_limits(sub: ArgumentParser) -> None:
-    sub.add_argument("--max-distance", type=float, default=DEFAULT_LIMITS.max_distance, metavar="MILES")
-    sub.add_argument("--max-total", type=float, default=DEFAULT_LIMITS.max_total, metavar="DOLLARS")
+    sub.add_argument("--max-distance", type=float, metavar="MILES", help="by default the lake's present limit")
+    sub.add_argument("--max-total", type=float, metavar="DOLLARS", help="by default the lake's present limit")
 
 
 def _add_periods(sub: ArgumentParser, default: str) -> None:
@@ -76,6 +77,11 @@ def _add_ingest_options(sub: ArgumentParser) -> None:
     _add_limits(sub)
 
 
+def _add_explore_options(sub: ArgumentParser) -> None:
+    _add_periods(sub, default="all readable files")
+    sub.add_argument("--schemas-only", action="store_true", help="compare the columns without reading any rows")
+
+
 def _add_sql_options(sub: ArgumentParser) -> None:
     sub.add_argument("statement", help="the SQL text")
     sub.add_argument("-f", "--file", action="store_true", help="the statement names a file that holds the text")

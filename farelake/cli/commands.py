@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 import time
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +13,17 @@ from farelake.catalog import options_of
 from farelake.lake import ingest as ingestion
 from farelake.lake import maintenance, rollups
 from farelake.lake import reconcile as reconciliation
+from farelake.lake import sync as syncing
 from farelake.lake.cache import ReportCache
 from farelake.lake.export import export_trips
 from farelake.lake.history import read_history
 from farelake.profiling import folders
+from farelake.profiling.explore import explore_files, schema_changes
 from farelake.serving.gateway import SqlGateway
 from farelake.sources.parquet import write_whole
 from farelake.streaming import feeds, monitors
 from farelake.streaming.landing import Landing
-from farelake.trips.datasets import MonthlyFiles, open_lake, open_trips
+from farelake.trips.datasets import Lake, MonthlyFiles, open_lake, open_trips
 from farelake.trips.rules import Limits
 
 STREAM_JOBS = {
@@ -41,7 +44,7 @@ def ingest(spark: SparkSession, args: Namespace) -> int:
         report = ingestion.plan_ingest(*scope, reload_changed=args.reload_changed)
     else:
         report = ingestion.ingest(
-            *scope, reload_changed=args.reload_changed, limits=_limits(args), zone_list=args.zone_list
+            *scope, reload_changed=args.reload_changed, limits=_limits(spark, args), zone_list=args.zone_list
         )
     _show(report, args)
     months = dict(report.groupBy("status").count().collect())
@@ -57,23 +60,34 @@ def reconcile(spark: SparkSession, args: Namespace) -> int:
 
 
 def history(spark: SparkSession, args: Namespace) -> None:
-    """List when each month was loaded and from which file, latest first."""
+    """List each month's loads, rewrites and rollbacks with the file that its rows came from, latest first."""
     _show(read_history(open_lake(spark, args.lake)).orderBy("run", "year", "month", ascending=False), args)
 
 
 def roll_back(spark: SparkSession, args: Namespace) -> int:
-    """Give months the files that they had before they were last replaced. Exits with 1 if one had none."""
-    restored = open_lake(spark, args.lake).trip_table.roll_back(args.periods)
+    """Give months the rows of their previous edition. Exits with 1 if one had none."""
+    restored = maintenance.roll_back(open_lake(spark, args.lake), args.periods)
     for period in args.periods:
         print(f"{period}: {'rolled back' if period in restored else 'has no earlier edition'}")
     return int(set(restored) != set(args.periods))
 
 
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Publish a lake to a serving folder, copying and verifying only the months that are new or rewritten."""
+    _show(syncing.sync(open_lake(spark, args.lake), Lake(spark, args.serving)), args)
+
+
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Describe a folder of source files from its listing and footers, without reading rows."""
     _show(folders.profile_sources(spark, args.source, args.view), args)
 
 
+def explore(spark: SparkSession, args: Namespace) -> None:
+    """Summarise the columns of monthly source files, each beside its namesake in the file before."""
+    describe = schema_changes if args.schemas_only else explore_files
+    _show(describe(MonthlyFiles(spark, args.source), args.periods).orderBy("file_name", "column_key"), args)
+
+
 def layout(spark: SparkSession, args: Namespace) -> None:
     """Describe how a lake is stored and what reading it costs, from its footers."""
     _show(folders.profile_lake(open_lake(spark, args.lake), args.view), args)
@@ -92,7 +106,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def reflag(spark: SparkSession, args: Namespace) -> None:
     """Set the lake's suspect flags again under other limits."""
-    _show(maintenance.reflag(open_lake(spark, args.lake), _limits(args)), args)
+    _show(maintenance.reflag(open_lake(spark, args.lake), _limits(spark, args)), args)
 
 
 def rollup(spark: SparkSession, args: Namespace) -> None:
@@ -144,5 +158,7 @@ def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.show, truncate=80)
 
 
-def _limits(args: Namespace) -> Limits:
-    return Limits(args.max_distance, args.max_total)
+def _limits(spark: SparkSession, args: Namespace) -> Limits:
+    """The lake's limits, with those changed that were given."""
+    given = {name: value for name in ("max_distance", "max_total") if (value := getattr(args, name)) is not None}
+    return replace(Lake(spark, args.lake).limits(), **given)

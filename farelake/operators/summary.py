@@ -1,115 +1,79 @@
-"""A statistical profile of every column of a table, reading each column once."""
+"""A statistical profile of every column of a table, in one scan and one aggregation."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, TimestampNTZType
 
-from farelake.functions import clock
-from farelake.functions.money import percent
-from farelake.operators.conform import Field, conform, union_all
-from farelake.operators.quantiles import MEDIAN, cumulative_histogram, quantile
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-QUARTILES = {"q25": Fraction(1, 4), "q50": MEDIAN, "q75": Fraction(3, 4)}
+# The rank of a quartile is off by at most one part in this many.
+QUARTILE_ACCURACY = 1000
 
 # 2^14 registers count distinct values to about 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
-# Sketches are merged in two steps, so that no task receives one from every input split.
-SPLITS_PER_SHARD = 256
+# Each task sends one set of sketches per group, however many splits it reads.
+TASKS_PER_CORE = 2
 
-_COUNTS = {"column_name": "string", "row_count": "bigint", "filled": "bigint"}
-_FIGURES = {
-    "min_number": "double",
-    "max_number": "double",
-    "min_text": "string",
-    "max_text": "string",
-    "mean": "double",
-    "stddev": "double",
-    "approx_distinct": "bigint",
-    **dict.fromkeys(QUARTILES, "double"),
-}
 
+def summarize(rows: DataFrame, by: Sequence[str] = (), domains: Mapping[str, Sequence[int]] | None = None) -> DataFrame:
+    """One row per group and other column: type, null share, range, mean, sample deviation, distinct values, quartiles.
 
-def summarize(rows: DataFrame) -> DataFrame:
-    """One row per column: type, null share, range, mean, sample deviation, distinct values and quartiles.
-
-    Unlike `DataFrame.summary` this covers timestamps and booleans too. Numbers are expected to repeat, as
-    amounts, codes and ids do, and all their figures are exact. Other types get `min_text`, `max_text` and
-    an estimate of their distinct values.
+    Unlike `DataFrame.summary` this covers timestamps and booleans too, which get `min_text` and `max_text`. Distinct
+    values and quartiles come from sketches of fixed size. With `domains`, the allowed codes by lower-cased column
+    name, `unlisted_codes` counts the values of those columns that round to none of them.
     """
-    types = dict(enumerate(field.dataType for field in rows.schema))
-    numbered = rows.toDF(*map(_column_at, types))
-    # An ungrouped count has a row even when the table has none, so every column is listed.
-    listed = rows.agg(F.count("*").alias("row_count")).select("row_count", F.posexplode(F.lit(rows.columns)))
-    parts = [listed.toDF("row_count", "position", "column_name")]
-    if numbers := [position for position, data_type in types.items() if isinstance(data_type, NumericType)]:
-        parts.append(_number_figures(numbered, numbers))
-    if others := {position: data_type for position, data_type in types.items() if position not in numbers}:
-        parts.append(_other_figures(numbered, others))
-
-    fields = [Field(name, data_type, required=False) for name, data_type in (_COUNTS | _FIGURES).items()]
-    columns = union_all(conform(part, fields, carry=["position"]) for part in parts).groupBy("position")
-    profile = columns.agg(*(F.expr(f"max({field.name}) AS {field.name}") for field in fields))
-    return profile.fillna(0, ["filled", "approx_distinct"]).select(
-        "column_name",
-        F.lit([data_type.simpleString() for data_type in types.values()])[F.col("position")].alias("column_type"),
-        "row_count",
-        percent(F.col("row_count") - F.col("filled"), F.col("row_count")).alias("null_pct"),
-        *_FIGURES,
+    fields = [field for field in rows.schema if field.name not in by]
+    # Plain names stand in for the columns' own, which may hold dots or clash with a figure's.
+    plain = {field.name: f"_{position}" for position, field in enumerate(fields)}
+    profiles = []
+    for field in fields:
+        figures = _figures(plain[field.name], field.dataType)
+        if domains is not None:
+            codes = ", ".join(map(str, domains.get(field.name.lower(), ())))
+            unlisted = f"count_if(rint({plain[field.name]}) NOT IN ({codes}))"
+            figures["unlisted_codes"] = unlisted if codes else "bigint(NULL)"
+        profiles.append(f"struct({', '.join(f'{figure} AS {name}' for name, figure in figures.items())})")
+
+    tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    groups = rows.toDF(*(plain.get(name, name) for name in rows.columns)).coalesce(tasks).groupBy(*by)
+    profiled = groups.agg(F.expr(f"array({', '.join(profiles)}) AS profiles"))
+    return profiled.select(*by, F.posexplode("profiles").alias("position", "profile")).select(
+        *by,
+        F.lit(list(plain))[F.col("position")].alias("column_name"),
+        F.lit([field.dataType.simpleString() for field in fields])[F.col("position")].alias("column_type"),
+        "profile.*",
     )
 
 
-def _column_at(position: int) -> str:
-    """A plain name for a column, whose own may hold dots or clash with a figure's."""
-    return f"_{position}"
-
-
-def _number_figures(rows: DataFrame, positions: Sequence[int]) -> DataFrame:
-    """Counting the rows per value is one hash lookup in generated code, a fraction of what a sketch costs."""
-    numbers = ", ".join(f"double({_column_at(position)})" for position in positions)
-    values = rows.selectExpr(f"posexplode(array({numbers})) AS (column, value)")
-    histogram = cumulative_histogram(values, ["column"], "value")
-    mean = F.sum(F.col("value") * F.col("value_rows")).over(Window.partitionBy("column")) / F.col("group_rows")
-    squares = F.sum(F.col("value_rows") * F.pow(F.col("value") - F.col("centre"), 2))
-    columns = histogram.withColumn("centre", mean).groupBy("column")
-    return columns.agg(
-        F.lit(list(positions))[F.col("column")].alias("position"),
-        F.sum("value_rows").alias("filled"),
-        F.min("value").alias("min_number"),
-        F.max("value").alias("max_number"),
-        F.max("centre").alias("mean"),
-        F.sqrt(F.try_divide(squares, F.sum("value_rows") - 1)).alias("stddev"),
-        F.count("*").alias("approx_distinct"),
-        *(quantile("value", level).alias(name) for name, level in QUARTILES.items()),
-    )
-
-
-def _other_figures(rows: DataFrame, types: Mapping[int, DataType]) -> DataFrame:
-    profiles = F.array(*(_shard_profile(position, data_type) for position, data_type in types.items()))
-    shards = rows.withColumn("shard", F.floor(F.spark_partition_id() / SPLITS_PER_SHARD)).groupBy("shard")
-    columns = shards.agg(profiles.alias("profiles")).select(F.inline("profiles")).groupBy("position")
-    return columns.agg(
-        F.sum("filled").alias("filled"),
-        F.min("min_text").alias("min_text"),
-        F.max("max_text").alias("max_text"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
-    )
-
-
-def _shard_profile(position: int, data_type: DataType) -> Column:
-    def as_text(value: Column) -> Column:
-        return clock.as_full_text(value) if isinstance(data_type, TimestampNTZType) else value.cast("string")
-
-    column = _column_at(position)
-    return F.struct(
-        F.lit(position).alias("position"),
-        F.count(column).alias("filled"),
-        as_text(F.min(column)).alias("min_text"),
-        as_text(F.max(column)).alias("max_text"),
-        F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), DISTINCT_SKETCH_BITS).alias("sketch"),
-    )
+def _figures(column: str, data_type: DataType) -> dict[str, str]:
+    """SQL for each figure. Spark computes an aggregate that occurs in several of them only once."""
+    numeric = isinstance(data_type, NumericType)
+
+    def number(figure: str) -> str:
+        return figure if numeric else "double(NULL)"
+
+    def text(figure: str) -> str:
+        if isinstance(data_type, TimestampNTZType):
+            return f"rpad(string({figure}), 26, if(length(string({figure})) > 19, '0', '.000000'))"
+        return "string(NULL)" if numeric else f"string({figure})"
+
+    value, levels = f"double({column})", ", ".join(f"{level}D" for level in QUARTILES.values())
+    quartiles = f"percentile_approx({value}, array({levels}), {QUARTILE_ACCURACY})"
+    sketch = f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {DISTINCT_SKETCH_BITS})"
+    return {
+        "row_count": "count(*)",
+        "null_pct": f"try_divide((count(*) - count({column})) * 100D, count(*))",
+        "min_number": number(f"min({value})"),
+        "max_number": number(f"max({value})"),
+        "min_text": text(f"min({column})"),
+        "max_text": text(f"max({column})"),
+        "mean": number(f"avg({value})"),
+        "stddev": number(f"stddev_samp({value})"),
+        "approx_distinct": f"hll_sketch_estimate({sketch})",
+        **{name: number(f"{quartiles}[{place}]") for place, name in enumerate(QUARTILES)},
+    }

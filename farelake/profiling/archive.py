@@ -20,9 +20,6 @@ from farelake.trips.schema import SOURCE_FILE_FORMAT, SOURCE_FILE_PATTERN
 SOURCE_PATH_FORMAT = f"archive/%s/raw/{SOURCE_FILE_FORMAT}"
 LAKE_PATH_FORMAT = "archive/%s/lake/trips/year=%d/month=%d/trips.parquet"
 
-# A month that Spark wrote consists of such files instead, which together stand for that one.
-_PART_FILE = r"/part-[^/]*\.parquet\z"
-
 
 def volume(files: DataFrame) -> DataFrame:
     """Files, bytes and rows per feed. Unfinished downloads do not count; unreadable files do."""
@@ -36,15 +33,19 @@ def volume(files: DataFrame) -> DataFrame:
     )
 
 
-def backlog(files: DataFrame, chunks: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """What an ingest of `periods` would do with each month of each feed."""
+def backlog(files: DataFrame, chunks: DataFrame, periods: Sequence[Period], part_prefix: str = "") -> DataFrame:
+    """What an ingest of `periods` would do with each month of each feed.
+
+    Paths compare exactly, except that Parquet files whose names begin with any `part_prefix` stand for their month.
+    """
     feeds = files.select("feed").union(chunks.select("feed")).distinct()
     expected = feeds.select("feed", each_period(periods)).withColumns({
         "source_path": F.format_string(SOURCE_PATH_FORMAT, "feed", *PERIOD_COLUMNS),
         "lake_path": F.format_string(LAKE_PATH_FORMAT, "feed", *PERIOD_COLUMNS),
     })
     delivered = files.selectExpr("file_path AS source_path", "num_rows IS NOT NULL AS readable")
-    lake_path = F.regexp_replace("file_path", _PART_FILE, "/trips.parquet").alias("lake_path")
+    as_whole = F.regexp_replace("file_path", rf"/\Q{part_prefix}\E[^/]*\.parquet\z", "/trips.parquet")
+    lake_path = (as_whole if part_prefix else F.col("file_path")).alias("lake_path")
     loaded = chunks.select("file_path").distinct().groupBy(lake_path).agg(F.lit(True).alias("in_lake"))
     found = expected.join(delivered, "source_path", "left").join(loaded, "lake_path", "left").fillna(False, "in_lake")
     status = (

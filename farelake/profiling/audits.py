@@ -12,6 +12,7 @@ from farelake.functions.clock import day_of
 from farelake.functions.money import cents, exact_sum, from_cents, sum_or_zero
 from farelake.functions.periods import PERIOD_COLUMNS
 from farelake.operators.conform import Field
+from farelake.operators.joins import narrow_by_hash
 from farelake.plans.demand import count_trips
 from farelake.trips.dimensions import with_zone, zones_named
 from farelake.trips.rules import DEFAULT_LIMITS, Limits, flag_rules
@@ -35,7 +36,8 @@ def worst_suspects(trips: DataFrame, top: int, limits: Limits = DEFAULT_LIMITS)
     """Each month's `top` suspect trips by distance and total, with the first rule that each breaks.
 
     Equal readings are counted first, and both the list and the month's total come from those counts, so the
-    trips are scanned once. Spark cuts every task's counts to `top` per month before it ranks them.
+    trips are scanned once. Spark cuts every task's counts to `top` per month before it ranks them. A trip that
+    breaks none of `limits` was flagged under earlier ones, and awaits a reflag.
     """
     readings = count_trips(trips.where("is_suspect"), *PERIOD_COLUMNS, "trip_distance", "total_amount")
     worst_first = Window.partitionBy(PERIOD_COLUMNS).orderBy(F.desc("trip_distance"), F.desc("total_amount"))
@@ -46,7 +48,8 @@ def worst_suspects(trips: DataFrame, top: int, limits: Limits = DEFAULT_LIMITS)
     each_trip = F.explode(F.sequence(F.lit(1), F.least("trips", F.lit(top))))
     listed = leading(leading(readings).withColumn("copy", each_trip))
     totals = readings.groupBy(PERIOD_COLUMNS).agg(F.sum("trips").alias("period_suspects"))
-    reason = F.coalesce(*(F.when(F.expr(rule.condition), rule.name) for rule in flag_rules(limits)))
+    broken = (F.when(F.expr(rule.condition), rule.name) for rule in flag_rules(limits))
+    reason = F.coalesce(*broken, F.lit("earlier_limits"))
     return listed.join(totals, PERIOD_COLUMNS).select(
         *PERIOD_COLUMNS, "place", "trip_distance", "total_amount", reason.alias("reason"), "period_suspects"
     )
@@ -111,11 +114,14 @@ def charge_violations(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def match_refunds(trips: DataFrame) -> DataFrame:
     """Set each negative total against the charges with the same times, zones and amount.
 
-    Charges and reversals meet in one aggregation on the unsigned amount, so repeats never multiply.
+    Charges and reversals meet in one aggregation on the unsigned amount, so repeats never multiply. Only the
+    charges that share the hash of a reversal's key get that far.
     """
+    key = [PICKUP, DROPOFF, *ROUTE, F.abs(cents("total_amount")).alias("amount_cents")]
+    reversed_keys = trips.where("total_amount < 0").select(F.xxhash64(*key)).distinct()
     settled = (
-        trips.where("total_amount != 0")
-        .groupBy(PICKUP, DROPOFF, *ROUTE, F.abs(cents("total_amount")).alias("amount_cents"))
+        narrow_by_hash(trips.where("total_amount != 0"), F.xxhash64(*key), reversed_keys)
+        .groupBy(key)
         .agg(F.expr("count_if(total_amount < 0) AS reversals"), F.expr("count_if(total_amount > 0) AS charges"))
     )
     return settled.where("reversals > 0").withColumn("unmatched", F.expr("greatest(reversals - charges, 0)"))

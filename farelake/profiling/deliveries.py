@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.hashing import row_hash
 from farelake.functions.money import cents, exact_sum, from_cents, percent, sum_cents, sum_or_zero
 from farelake.functions.periods import PERIOD_COLUMNS
 from farelake.operators.bags import compare_bags, count_copies
-from farelake.operators.joins import broadcast_if_small, join_null_safe
+from farelake.operators.joins import broadcast_if_small, join_null_safe, narrow_by_hash
 from farelake.sources.workspace import materialize
-from farelake.trips.rules import IN_FILE_MONTH_SQL, Rule
+from farelake.trips.rules import IN_FILE_MONTH_SQL, Rule, suspect_sql
 from farelake.trips.schema import DROPOFF, FILE_MONTH_SQL, FILE_PERIOD_SQL, PICKUP
 
 # The columns that flexible fares do not record, by the name of their null count.
@@ -44,21 +45,29 @@ def rule_hits(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def rule_impact(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per file year and rule: the rows, revenue and miles that meet it, and their share of the year's.
 
+    The shares are given twice: of all delivered rows, and as `valid_..._pct` of the valid trips, on which the
+    reports run. The latter is how far their figures would fall without those trips.
+
     Rows are totalled per combination of rules that they meet, and only those totals are repeated per rule.
     """
     file_year = F.expr(f"year({FILE_MONTH_SQL}) AS year")
     totals = {"hits": F.count("*"), "revenue": sum_cents("total_amount"), "miles": sum_cents("trip_distance")}
-    combinations = raw.groupBy(file_year, *(F.expr(rule.condition).alias(rule.name) for rule in rules))
+    valid = F.expr(f"{IN_FILE_MONTH_SQL} AND NOT {suspect_sql()} AS valid")
+    combinations = raw.groupBy(file_year, valid, *(F.expr(rule.condition).alias(rule.name) for rule in rules))
     verdicts = ", ".join(f"'{rule.name}', '{rule.decision}', {rule.name}" for rule in rules)
     judged = combinations.agg(*(total.alias(name) for name, total in totals.items())).selectExpr(
-        "year", *totals, f"stack({len(rules)}, {verdicts}) AS (rule, decision, hit)"
+        "year", "valid", *totals, f"stack({len(rules)}, {verdicts}) AS (rule, decision, hit)"
+    )
+    met, valid_met, all_valid = (
+        {name: sum_or_zero(F.when(F.expr(among), F.col(name))) for name in totals}
+        for among in ("hit", "hit AND valid", "valid")
     )
-    met = {name: sum_or_zero(F.when(F.col("hit"), F.col(name))) for name in totals}
     return judged.groupBy("year", "rule", "decision").agg(
         met["hits"].alias("hits"),
         from_cents(met["revenue"]).alias("revenue"),
         from_cents(met["miles"]).alias("miles"),
         *(percent(part, F.sum(name)).alias(f"{name}_pct") for name, part in met.items()),
+        *(percent(part, all_valid[name]).alias(f"valid_{name}_pct") for name, part in valid_met.items()),
     )
 
 
@@ -130,15 +139,22 @@ def code_domains(raw: DataFrame, code_labels: DataFrame, columns: Sequence[str]
 
 
 def repeats(raw: DataFrame) -> DataFrame:
-    """Per file, the rows that are exact copies of another, and the revenue that they add."""
+    """Per file, the rows that are exact copies of another, and the revenue that they add.
+
+    Of most rows only a hash is shuffled. Whole rows are compared just where a hash repeats, which keeps it exact.
+    """
+    hashes = raw.select(row_hash(raw.columns).alias("hash"))
+    suspects = narrow_by_hash(raw, row_hash(raw.columns), count_copies(hashes).where("copies > 1").drop("copies"))
     surplus = F.col("copies") - 1
-    return count_copies(raw).groupBy("source_file").agg(
-        F.sum("copies").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
+    repeated = count_copies(suspects).groupBy("source_file").agg(
         F.sum(surplus).alias("surplus_rows"),
         F.max("copies").alias("most_copies"),
         from_cents(sum_or_zero(surplus * cents("total_amount"))).alias("surplus_revenue"),
     )
+    files = raw.groupBy("source_file").agg(F.count("*").alias("row_count")).join(repeated, "source_file", "left")
+    return files.fillna(1, "most_copies").fillna(0).selectExpr(
+        "source_file", "row_count", "row_count - surplus_rows AS distinct_rows", *repeated.columns[1:]
+    )
 
 
 def compare_editions(earlier: DataFrame, resent: DataFrame) -> DataFrame:

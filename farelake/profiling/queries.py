@@ -26,11 +26,14 @@ def source_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_backlog(
-    spark: SparkSession, data_dir: str, first: Period = FIRST_PERIOD, last: Period = LAST_PERIOD
+    spark: SparkSession, data_dir: str, first: Period = FIRST_PERIOD, last: Period = LAST_PERIOD, part_prefix: str = ""
 ) -> DataFrame:
-    """For each feed and month, whether its source is missing, unreadable, already loaded or waiting."""
+    """For each feed and month, whether its source is missing, unreadable, already loaded or waiting.
+
+    A loaded month is one file, trips.parquet. For lakes that Spark wrote, give the prefix 'part-' of their files.
+    """
     files, chunks = (read_table(spark, data_dir, name) for name in ("footer_files", "footer_chunks"))
-    return archive.backlog(files, chunks, first.through(last))
+    return archive.backlog(files, chunks, first.through(last), part_prefix)
 
 
 def footer_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +87,14 @@ def row_group_skipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range, spread, quartiles, distinct values and nulls of every column of every raw table."""
+    """Range, spread, quartiles, distinct values and nulls of every column of every raw table or monthly file."""
+    delivery = open_delivery(spark, data_dir)
+    if not isinstance(delivery, RawTables):
+        by_file = union_all(summarize(rows, ["source_file"]) for rows in delivery.sources())
+        return by_file.withColumnRenamed("source_file", "table_name")
     return union_all(
         summarize(table.drop("source_file")).select(F.lit(name).alias("table_name"), "*")
-        for name, table in RawTables(spark, data_dir).tables().items()
+        for name, table in delivery.tables().items()
     )
 
 
@@ -146,7 +153,8 @@ def discarded_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_trips(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The most extreme flagged trips of each month, as a starting point for investigation."""
-    return audits.worst_suspects(open_trips(spark, data_dir).trips(), top)
+    source = open_trips(spark, data_dir)
+    return audits.worst_suspects(source.trips(), top, source.limits())
 
 
 def special_zone_usage(spark: SparkSession, data_dir: str, first_id: int = 263) -> DataFrame:

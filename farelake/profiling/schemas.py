@@ -49,6 +49,19 @@ def drift_boundaries(fields: DataFrame) -> DataFrame:
     )
 
 
+def column_change(old_name: str, old_type: str, new_name: str, new_type: str) -> Column:
+    """In a word, what became of a column. Its name is null where it is absent."""
+    renamed, retyped = F.col(old_name) != F.col(new_name), ~F.col(old_type).eqNullSafe(F.col(new_type))
+    return (
+        F.when(F.isnull(old_name), "added")
+        .when(F.isnull(new_name), "removed")
+        .when(renamed & retyped, "renamed_retyped")
+        .when(renamed, "renamed")
+        .when(retyped, "retyped")
+        .otherwise("same")
+    )
+
+
 def compare_files(fields: DataFrame, old_file: str, new_file: str) -> DataFrame:
     """How each column changed from one file name to another, for every feed that has both files."""
 
@@ -64,16 +77,7 @@ def compare_files(fields: DataFrame, old_file: str, new_file: str) -> DataFrame:
     feed = Window.partitionBy("feed")
     has_both = (F.count("old").over(feed) > 0) & (F.count("new").over(feed) > 0)
     comparable = pairs.withColumn("has_both", has_both).where("has_both")
-    renamed = F.expr("old.field_name != new.field_name")
-    retyped = F.expr("old.physical_type IS DISTINCT FROM new.physical_type")
-    change = (
-        F.when(F.col("old").isNull(), "added")
-        .when(F.col("new").isNull(), "removed")
-        .when(renamed & retyped, "renamed_retyped")
-        .when(renamed, "renamed")
-        .when(retyped, "retyped")
-        .otherwise("same")
-    )
+    change = column_change("old.field_name", "old.physical_type", "new.field_name", "new.physical_type")
     return comparable.withColumn("change", change).selectExpr(
         "feed",
         "column_key",

@@ -2,6 +2,8 @@ WITH judged AS (
     SELECT
         year(file_month)::INT AS year,
         coalesce(total_amount::DECIMAL(18, 2), 0) AS total, coalesce(trip_distance::DECIMAL(18, 2), 0) AS distance,
+        date_trunc('month', tpep_pickup_datetime) = file_month
+            AND trip_distance > 0 AND trip_distance <= 100 AND total_amount <= 1000 AS valid,
         unnest([
             {rule: 'out_of_period', decision: 'discard',
                 hit: date_trunc('month', tpep_pickup_datetime) IS DISTINCT FROM file_month},
@@ -20,5 +22,8 @@ SELECT
     coalesce(sum(total) FILTER (hit), 0)::DOUBLE AS revenue, coalesce(sum(distance) FILTER (hit), 0)::DOUBLE AS miles,
     100 * hits / count(*) AS hits_pct,
     100 * revenue / nullif(sum(total), 0)::DOUBLE AS revenue_pct,
-    100 * miles / nullif(sum(distance), 0)::DOUBLE AS miles_pct
+    100 * miles / nullif(sum(distance), 0)::DOUBLE AS miles_pct,
+    100 * count(*) FILTER (hit AND valid) / nullif(count(*) FILTER (valid), 0) AS valid_hits_pct,
+    100 * sum(if(hit AND valid, total, 0))::DOUBLE / nullif(sum(total) FILTER (valid), 0)::DOUBLE AS valid_revenue_pct,
+    100 * sum(if(hit AND valid, distance, 0))::DOUBLE / sum(distance) FILTER (valid)::DOUBLE AS valid_miles_pct
 FROM judged GROUP BY year, rule, decision

@@ -92,7 +92,9 @@ def test_an_inventory_feeds_the_archive_queries(run, feed, tmp_path):
     tables = tmp_path / "inventory"
     run("inventory", feed.parent, tables)
 
-    assert sorted(table(run("query", "ingest_backlog", tables, *RANGE), "feed", "month", "status")) == [
+    assert ("skipped",) not in table(run("query", "ingest_backlog", tables, *RANGE), "status")
+    backlog = run("query", "ingest_backlog", tables, *RANGE, "--part-prefix", "part-")
+    assert sorted(table(backlog, "feed", "month", "status")) == [
         ("city cabs", "1", "skipped"),
         ("city cabs", "2", "skipped"),
         ("city cabs", "3", "source_missing"),
@@ -105,6 +107,15 @@ def test_an_inventory_feeds_the_archive_queries(run, feed, tmp_path):
     assert table(run("query", "required_column_check", tables), "complete") == [("true",)] * 3
 
 
+def test_exploring_sources_and_syncing_a_lake(run, feed, tmp_path):
+    explored = table(run("explore", feed / "raw", "--periods", "2024-01"), "column_key", "max_number")
+    assert ("trip_distance", "50.0") in explored
+    assert set(table(run("explore", feed / "raw", "--schemas-only"), "change")) == {("first",), ("same",)}
+    for action in ("copied", "kept"):
+        assert table(run("sync", feed / "lake", tmp_path / "served"), "action") == [(action,)] * 2
+    assert table(run("query", "trips_by_borough", tmp_path / "served"), "borough", "trips") == [("North", "2")]
+
+
 def test_upkeep_commands(run, feed):
     lake = feed / "lake"
     assert table(run("compact", lake, "--periods", "2024-01"), "trips", "groups_after") == [("2", "1")]

@@ -75,8 +75,7 @@ def test_column_summary_matches_the_sorted_columns(spark, data_dir):
         assert_profile(profile, tables[profile["table_name"]][profile["column_name"]])
 
 
-def test_column_summary_merges_unlike_shards(spark, monkeypatch):
-    monkeypatch.setattr(summary, "SPLITS_PER_SHARD", 2)
+def test_column_summary_merges_unlike_shards(spark):
     rows = spark.range(50_000, numPartitions=9).selectExpr(
         "1e9 + id * id / 1e6 AS `it's large.and.growing`",
         "if(id < 20000, NULL, id % 7) AS late",

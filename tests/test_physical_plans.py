@@ -86,3 +86,18 @@ def test_a_side_is_broadcast_only_within_its_bound(spark):
 
 def test_a_small_batch_is_compared_with_a_large_table_by_broadcast(spark):
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(rows_not_in(spark.range(10), spark.range(10**12))))
+
+
+@pytest.mark.parametrize("name", ["refund_matching", "repeated_trip_audit"])
+def test_audits_cut_their_rows_by_hash_before_shuffling_them_and_agree_without(spark, awkward_dir, monkeypatch, name):
+    narrowed = named_queries()[name](spark, awkward_dir)
+    assert re.search(r"BroadcastHashJoin \[xxhash64.* LeftSemi", plan_of(narrowed))
+    monkeypatch.setattr("farelake.operators.joins.BROADCAST_HASHES", 0)
+    whole = named_queries()[name](spark, awkward_dir)
+    assert "LeftSemi" not in plan_of(whole)
+    assert_same_table(narrowed, whole.toArrow())
+
+
+def test_the_column_summary_scans_and_shuffles_once_per_table(spark, sample_dir):
+    plan = plan_of(profiles.summarize_raw_columns(spark, sample_dir))
+    assert (plan.count("FileScan parquet"), plan.count("Exchange "), "Window" in plan) == (3, 3, False)
