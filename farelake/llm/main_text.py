@@ -12,20 +12,21 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.llm.hashing import tally, window_hashes, word_hashes
+from farelake.llm.hashing import window_hashes, word_hashes
 from farelake.llm.html_blocks import Block, Element, parse_blocks
 from farelake.llm.suffix_array import shared_passages
-from farelake.llm.tasks import Columns, map_groups, map_slices, texts_of, utf8
+from farelake.llm.tasks import Columns, columns_of, map_groups, map_slices, texts_of, utf8
 from farelake.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from farelake.sources.workspace import store
 
@@ -37,16 +38,23 @@ _MOSTLY = 0.7
 # In looking for the article, a repeated character counts this much of a unique one.
 _REPEATED_WEIGHT = 0.1
 
+_NO_PASSAGES = np.empty(0, np.uint64)
+_COUNT_SCHEMA = "host string, passage bigint, found bigint"
+
+# The sorted hashes of some passages of each host.
+Passages = Mapping[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class TemplateRule:
     """A passage belongs to the template if it has `min_tokens`, and is on `min_share` of the host's pages and on two.
 
-    The tokens are the words, and a marker before each block and at the end of the page.
+    The tokens are the words, and a marker before each block and at the end of the page. The share is low because
+    hosts rotate many adverts, menus and teasers.
     """
 
     min_tokens: int = 8
-    min_share: float = 0.1
+    min_share: float = 0.01
 
 
 def extract_main_text(
@@ -54,7 +62,7 @@ def extract_main_text(
     rule: TemplateRule = TemplateRule(),
     *,
     shard_bytes: int = 8 << 20,
-    shard_pages: int = 256,
+    shard_pages: int = 512,
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
@@ -62,8 +70,8 @@ def extract_main_text(
     """Per page: its id, its url and its main `text`, as decoded blocks with single spaces, one to a line.
 
     No suffix array covers much more than `shard_bytes` of HTML or `shard_pages`. A larger host is dealt into shards,
-    whose suffix arrays propose passages; those are then counted on all of its pages. A passage with the required
-    share of the host has that share of some shard, so the result does not depend on the size of the shards.
+    whose suffix arrays propose passages; those are then counted on all of its pages. No passage of the template can
+    be missed, so the result does not depend on the size of the shards.
 
     Null and empty HTML, and a page without an article, give the empty text. Pages of any length are read whole.
     Pages without a host count as one host. Every row counts and is returned, also if it is repeated or its id is
@@ -80,9 +88,10 @@ def extract_main_text(
     large_hosts = broadcast_if_small(rows.groupBy("host").agg(F.count("*").alias("pages"), shards).where("shards > 1"))
 
     of_small_hosts = map_groups(rows.join(large_hosts, "host", "anti"), ["host"], partial(_extract_host, rule), schema)
-    large = rows.join(large_hosts, "host")
-    templated = _with_passages(large, _templates(large, large_hosts, rule))
-    of_large_hosts = map_slices(templated, partial(_extract_pages, rule), schema)
+    shard = F.pmod(F.xxhash64("id", "url", "html"), "shards").alias("shard")
+    large = rows.join(large_hosts, "host").select(*rows.columns, shard)
+    templates = _templates(large, large_hosts, rule)
+    of_large_hosts = _map_with_passages(large, large_hosts, templates, partial(_extract_pages, rule), schema)
     return of_small_hosts.unionByName(of_large_hosts).toDF(id_column, url_column, "text")
 
 
@@ -155,53 +164,74 @@ def _weights(judged: list[tuple[Block, bool]], attribute: str) -> Counter:
 def _extract_host(rule: TemplateRule, host: pa.Table) -> Columns:
     pages = [_TokenisedPage(html) for html in texts_of(host["html"])]
     needed = max(math.ceil(rule.min_share * len(pages)), 2)
-    template = shared_passages([page.tokens for page in pages], rule.min_tokens, needed)
+    template = np.sort(shared_passages([page.tokens for page in pages], rule.min_tokens, needed)[0])
     return [host["id"], host["url"], [page.main_text(template, rule.min_tokens) for page in pages]]
 
 
 def _templates(pages: DataFrame, hosts: DataFrame, rule: TemplateRule) -> DataFrame:
-    """The `host` and `passage` of the templates of hosts with several shards."""
-    dealt = pages.select("host", "html", F.pmod(F.xxhash64("id", "url", "html"), "shards").alias("shard"))
-    proposed = map_groups(dealt, ["host", "shard"], partial(_propose_passages, rule), "host string, passage bigint")
-    searched = _with_passages(pages.select("host", "html"), proposed.distinct())
-    sightings = map_slices(searched, partial(_count_passages, rule), "host string, passage bigint, found bigint")
-    counts = sightings.groupBy("host", "passage").agg(F.sum("found").alias("found")).join(hosts, "host")
-    needed = F.greatest(F.ceil(F.col("pages") * rule.min_share), F.lit(2))
-    return counts.where(F.col("found") >= needed).select("host", "passage")
+    """The `host` and `passage` of the templates of hosts with several shards.
+
+    Shards report the passages that have half the required share there. What goes unreported is less than half the
+    share of the host, so the reports of a template's passage add up to the other half. That bounds the proposals of
+    a host by a fixed multiple of its mean page, however many pages it has.
+    """
 
+    def reaching(share: float, sightings: DataFrame) -> DataFrame:
+        counts = sightings.groupBy("host", "passage").agg(F.sum("found").alias("found")).join(hosts, "host")
+        return counts.where(F.col("found") >= F.col("pages") * share)
 
-def _with_passages(pages: DataFrame, passages: DataFrame) -> DataFrame:
-    """Each page with its host's `passages`. As each is on a good share of the pages, they fill only a few pages."""
-    passages = store(passages)
-    lists = passages.groupBy("host").agg(F.collect_list("passage").alias("passages"))
-    return pages.join(F.broadcast(lists) if passages.count() <= BROADCAST_ROWS else lists, "host", "left")
+    shards = pages.select("host", "shard", "html")
+    reports = map_groups(shards, ["host", "shard"], partial(_report_passages, rule), _COUNT_SCHEMA)
+    proposed = reaching(rule.min_share / 2, reports)
+    counted = _map_with_passages(shards, hosts, proposed, partial(_count_passages, rule), _COUNT_SCHEMA)
+    return reaching(rule.min_share, counted).where("found > 1")
 
 
-def _pages_and_passages(rows: pa.RecordBatch) -> Iterator[tuple[str, _TokenisedPage, np.ndarray]]:
-    by_host = {}
-    for host, html, passages in zip(rows["host"].to_pylist(), texts_of(rows["html"]), rows["passages"]):
-        if host not in by_host:
-            by_host[host] = np.sort(np.array(passages.values if passages.is_valid else [], np.int64).view(np.uint64))
-        yield host, _TokenisedPage(html), by_host[host]
+def _map_with_passages(
+    pages: DataFrame,
+    hosts: DataFrame,
+    passages: DataFrame,
+    function: Callable[[pa.Table | pa.RecordBatch, Passages], Columns],
+    schema: str | StructType,
+) -> DataFrame:
+    """Hand `function` pages and their hosts' passages: by broadcast if those are few, and else shard by shard."""
+    passages = store(passages.select("host", "passage"))
+    if passages.count() <= BROADCAST_ROWS:
+        shared = pages.sparkSession.sparkContext.broadcast(_by_host(passages.toArrow()))
+        return map_slices(pages, lambda slices: (function(rows, shared.value) for rows in slices), schema)
 
+    def apply(shard: pa.Table) -> Columns:
+        is_page = shard["passage"].is_null()
+        return function(shard.filter(is_page), _by_host(shard.filter(pc.invert(is_page))))
 
-def _propose_passages(rule: TemplateRule, shard: pa.Table) -> Columns:
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    copies = passages.join(hosts, "host").select("host", "passage", every_shard)
+    return map_groups(pages.unionByName(copies, allowMissingColumns=True), ["host", "shard"], apply, schema)
+
+
+def _by_host(passages: pa.Table) -> Passages:
+    lists = passages.group_by("host", use_threads=False).aggregate([("passage", "list")])
+    hashes = (np.sort(own.values.to_numpy().view(np.uint64)) for own in lists["passage_list"])
+    return dict(zip(lists["host"].to_pylist(), hashes))
+
+
+def _report_passages(rule: TemplateRule, shard: pa.Table) -> Columns:
     streams = [_TokenisedPage(html).tokens for html in texts_of(shard["html"])]
-    passages = shared_passages(streams, rule.min_tokens, math.floor(rule.min_share * len(streams)))
-    return [pa.repeat(shard["host"][0], len(passages)), passages.view(np.int64)]
+    passages, found = shared_passages(streams, rule.min_tokens, math.ceil(rule.min_share / 2 * len(streams)))
+    return [pa.repeat(shard["host"][0], len(passages)), passages.view(np.int64), found]
 
 
-def _count_passages(rule: TemplateRule, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for rows in slices:
-        found = defaultdict(list)
-        for host, page, proposed in _pages_and_passages(rows):
-            found[host].append(tally(page.passages_among(proposed, rule.min_tokens)[1])[0])
-        for host, per_page in found.items():
-            passages, pages = tally(np.concatenate(per_page))
-            yield [[host] * len(passages), passages.view(np.int64), pages]
+def _count_passages(rule: TemplateRule, pages: pa.Table | pa.RecordBatch, proposed: Passages) -> Columns:
+    found = defaultdict(Counter)
+    for host, html in zip(pages["host"].to_pylist(), texts_of(pages["html"])):
+        _, passages = _TokenisedPage(html).passages_among(proposed.get(host, _NO_PASSAGES), rule.min_tokens)
+        found[host].update(set(passages.view(np.int64).tolist()))
+    return columns_of((host, *entry) for host, counts in found.items() for entry in counts.items())
 
 
-def _extract_pages(rule: TemplateRule, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for rows in slices:
-        texts = [page.main_text(template, rule.min_tokens) for _, page, template in _pages_and_passages(rows)]
-        yield [rows["id"], rows["url"], texts]
+def _extract_pages(rule: TemplateRule, pages: pa.Table | pa.RecordBatch, templates: Passages) -> Columns:
+    texts = [
+        _TokenisedPage(html).main_text(templates.get(host, _NO_PASSAGES), rule.min_tokens)
+        for host, html in zip(pages["host"].to_pylist(), texts_of(pages["html"]))
+    ]
+    return [pages["id"], pages["url"], texts]

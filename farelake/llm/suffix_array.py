@@ -25,8 +25,8 @@ def sort_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarr
     return np.argsort(ranks, kind="stable"), ranks
 
 
-def shared_passages(streams: Sequence[np.ndarray], length: int, min_streams: int) -> np.ndarray:
-    """The sorted `window_hashes` of the runs of `length` tokens that occur in at least `min_streams` streams.
+def shared_passages(streams: Sequence[np.ndarray], length: int, min_streams: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `window_hashes` of the runs of `length` tokens that occur in at least `min_streams`, and in how many.
 
     A longer shared substring consists of such runs, so together they cover exactly the shared substrings of that
     length or more. Repeats within one stream count once.
@@ -36,9 +36,10 @@ def shared_passages(streams: Sequence[np.ndarray], length: int, min_streams: int
     suffixes, ranks = sort_suffixes(np.unique(tokens, return_inverse=True)[1], length)
     suffixes = suffixes[suffixes + length <= np.cumsum(sizes)[owners[suffixes]]]
     if not len(suffixes):
-        return tokens[:0]
+        return tokens[:0], suffixes
     new_passage = np.diff(ranks[suffixes], prepend=-1) != 0
     new_stream = new_passage | (np.diff(owners[suffixes], prepend=-1) != 0)
     firsts = np.flatnonzero(new_passage)
-    frequent = np.add.reduceat(new_stream, firsts, dtype=int) >= min_streams
-    return np.sort(window_hashes(tokens, length)[suffixes[firsts[frequent]]])
+    found = np.add.reduceat(new_stream, firsts, dtype=int)
+    frequent = found >= min_streams
+    return window_hashes(tokens, length)[suffixes[firsts[frequent]]], found[frequent]

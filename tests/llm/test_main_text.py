@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from farelake.llm.hashing import window_hashes, word_hashes
-from farelake.llm.main_text import extract_main_text
+from farelake.llm.main_text import TemplateRule, extract_main_text
 from farelake.llm.suffix_array import shared_passages, sort_suffixes
 from farelake.sources.workspace import small_table
 from tests.llm.support import prose
@@ -44,8 +44,8 @@ def test_shared_passages_equal_counting_every_window(length, min_streams):
     pick = random.Random(2)
     streams = [word_hashes(pick.choices([b"a", b"b", b"c"], k=pick.randrange(40))) for _ in range(60)]
     counts = Counter(window for stream in streams for window in set(window_hashes(stream, length).tolist()))
-    expected = sorted(window for window, count in counts.items() if count >= min_streams)
-    assert shared_passages(streams, length, min_streams).tolist() == expected
+    expected = sorted((window, count) for window, count in counts.items() if count >= min_streams)
+    assert sorted(zip(*shared_passages(streams, length, min_streams))) == expected
 
 
 @pytest.mark.parametrize("shard_bytes", [8 << 20, 9000, 700])
@@ -65,6 +65,19 @@ def test_templates_without_telling_markup_are_removed_however_a_host_is_split(sp
     assert bag(extracted, "page_id", "text") == [*expected, (100, footer)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [10_000, 0], ids=["broadcast", "shuffled"])
+def test_the_share_of_a_passage_is_counted_exactly_across_shards(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("farelake.llm.main_text.BROADCAST_ROWS", broadcast_rows)
+    pick = random.Random(5)
+    frequent, rare, stories = prose(pick, 12), prose(pick, 12), [prose(pick, 20) for _ in range(200)]
+    extras = [frequent] * 20 + [rare] * 19 + [""] * 161
+    rows = [(number, "http://one.example", f"<p>{stories[number]}<p>{extras[number]}") for number in range(200)]
+    extracted = extract_main_text(small_table(spark, rows, PAGES), TemplateRule(min_share=0.1), shard_pages=30)
+    assert bag(extracted, "page_id", "text") == [
+        (number, f"{story}\n{rare}" if extras[number] == rare else story) for number, story in enumerate(stories)
+    ]
+
+
 def test_pages_that_are_alone_on_their_hosts(spark):
     rows = [(number, f"http://{number}.example", html) for number, html in enumerate(SINGLE_PAGES)]
     extracted = extract_main_text(small_table(spark, rows, PAGES))
