@@ -44,11 +44,11 @@ def test_nested_budgets_meet_their_targets_to_half_a_document(spark):
 
 
 def test_odd_rows_and_clashing_columns_without_python_or_sorting(spark):
-    rows = [(1, None, "mute"), (2, " \t", "mute"), (3, "w " * 500_000, "unwanted"), *[(None, "a\xa0b\vc", None)] * 2]
+    rows = [(1, None, "mute"), (2, " \t", "mute"), (3, "w " * 500_000, "other"), *[(None, "a\xa0b\vc", None)] * 2]
     docs = small_table(spark, rows, DOCS).selectExpr("*", "1 AS mix", "2 AS copy", "3 AS size", "4 AS budget")
     measured = mixing.measure_documents(docs)
     plan = mixing.plan_mix(measured, mixing.named_weights({None: 1, "mute": 1}), [1], max_passes=2)
-    assert bag(plan, "source", "source_size", "target") == [(None, 4, 8.0), ("mute", 0, 0.0), ("unwanted", 500_000, 0.0)]
+    assert bag(plan, "source", "source_size", "target") == [(None, 4, 8.0), ("mute", 0, 0.0), ("other", 500_000, 0.0)]
     mix = mixing.take_mix(docs, plan, 1)
     assert bag(mix) == [(*rows[-1], 1, 2, 3, 4)] * 4
     steps = mix._jdf.queryExecution().executedPlan().toString()
