@@ -20,7 +20,7 @@ from farelake.sources.text import read_csv, write_csv_file
 from farelake.sources.workspace import small_table
 from farelake.trips.datasets import ZONE_LIST_FILE, Lake, MonthlyFiles, SourceFile
 from farelake.trips.rules import Limits
-from farelake.trips.schema import FIRST_PERIOD, LAST_PERIOD, TRIP_FIELDS, source_file_name
+from farelake.trips.schema import FIRST_PERIOD, LAST_PERIOD, source_file_name
 
 log = logging.getLogger(__name__)
 

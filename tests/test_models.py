@@ -233,7 +233,7 @@ def test_planted_meter_faults_within_the_fixed_limits_are_found_and_explained(sp
         metered(2, 1.5, surplus=40.0, passenger_count=5),
     ]
     trips = trips_of(spark, [*ordinary, refund, unmeasured, *faults])
-    found = anomalies.score_trips(trips, anomalies.learn_norms(trips, prior_peers=12), threshold=5.0).where("is_anomaly")
+    found = anomalies.score_trips(trips, anomalies.learn_norms(trips, 12), threshold=5.0).where("is_anomaly")
     assert bag(found, "passenger_count", "is_suspect", "anomaly_reason") == [
         (2, False, "distance_for_route"),
         (3, False, "duration_for_distance"),
