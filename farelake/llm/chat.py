@@ -24,13 +24,17 @@ from farelake.llm.chat_template import (
     unescape,
 )
 from farelake.llm.tasks import SLICE_BYTES, Columns, columns_of, map_slices
+from farelake.operators.joins import broadcast_if_small, join_null_safe
 
 FORMATTED_COLUMNS = f"""
-    piece int, text string, loss_spans array<struct<start bigint, stop bigint>>,
+    stretch bigint, piece int, text string, loss_spans array<struct<start bigint, stop bigint>>,
     attachments array<{ATTACHMENT_TYPE}>, attachment_tokens bigint
 """
 DIGEST_COLUMNS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
+# So many consecutive turn numbers of a conversation make a stretch, which one task assembles.
+STRETCH_TURNS = 1024
+
 _DIGESTS_AT_ONCE = 4096
 
 
@@ -56,9 +60,9 @@ def format_conversations(
     `parts` is an array of structs with some or all fields of `PART_TYPE`. `loss_spans` are the contents of the turns
     of `trained_roles`, and `attachments` follow the order of their placeholders; both count code points of `text`.
 
-    A conversation is one row with `piece` 0, unless its text passes `piece_chars`: then it continues with its next
-    turn in piece 1, and so on. Turns are flattened where they are read, and only streamed through after the one
-    shuffle, so no conversation is ever held whole, however long.
+    An ordinary conversation is one row. A very long one is split between turns, and its rows follow one another by
+    `stretch` and `piece`: each stretch of turn numbers goes to a task of its own, as do the turns without a number,
+    and begins a new piece whenever its text has passed `piece_chars`.
 
     Turns are ordered by number, null last, and then by role and content. Repeated rows are all kept. A null role is
     the empty role, null parts are no content, and rows with a null id form one conversation. Other columns are
@@ -72,28 +76,31 @@ def format_conversations(
     )
     flat_columns = StructType.fromDDL(f"content string, attachments array<{ATTACHMENT_TYPE}>")
     flat = map_slices(rows, partial(_flatten_turns, costs), StructType([*rows.schema.fields[:3], *flat_columns]))
-    in_order = flat.repartition("id").sortWithinPartitions("id", F.asc_nulls_last("turn"), *flat.columns[2:])
+    stretches = flat.withColumn("stretch", _stretch("turn")).repartition("id", "stretch")
+    in_order = stretches.sortWithinPartitions("id", "stretch", *flat.columns[1:])
     assemble = partial(_assemble, frozenset(trained_roles), piece_chars)
     return map_slices(in_order, assemble, _with_id(rows, FORMATTED_COLUMNS)).withColumnRenamed("id", id_column)
 
 
-def digest_conversations(formatted: DataFrame, *, in_order: bool = False) -> DataFrame:
+def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give each one's id and `DIGEST_COLUMNS`, to check them against a source.
 
     `turns_sha256` covers role, line break, content and line break of every turn that parsing the text finds.
-    `loss_chars` and `loss_sha256` cover the unescaped text under the loss spans. Rows that come straight from
-    `format_conversations` are `in_order`, and need no second shuffle.
+    `loss_chars` and `loss_sha256` cover the unescaped text under the loss spans. SHA-256 cannot be computed in parts,
+    so the pieces of a conversation stream through one task, which holds one of them at a time.
     """
     id_column = formatted.columns[0]
-    pieces = formatted.select(F.col(id_column).alias("id"), "piece", "text", "loss_spans")
-    if not in_order:
-        pieces = pieces.repartition("id").sortWithinPartitions("id", "piece")
+    return _digest_in_order(formatted.repartition(id_column).sortWithinPartitions(id_column, "stretch", "piece"))
 
-    def digest_all(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        digests = ((conversation, *_digest(rows)) for conversation, rows in _by_conversation(slices))
-        return map(columns_of, batched(digests, _DIGESTS_AT_ONCE))
 
-    return map_slices(pieces, digest_all, _with_id(pieces, DIGEST_COLUMNS)).withColumnRenamed("id", id_column)
+def round_trip_digests(turns: DataFrame, parts: Column | str = "parts") -> DataFrame:
+    """Format conversations and digest them. Only those of several stretches are shuffled a second time."""
+    is_split = (F.min(_stretch("turn")) < F.max(_stretch("turn"))).alias("is_split")
+    split_ids = broadcast_if_small(turns.groupBy("conv_id").agg(is_split).where("is_split").select("conv_id"))
+    whole, split = (
+        format_conversations(join_null_safe(turns, split_ids, ["conv_id"], how), parts) for how in ("anti", "semi")
+    )
+    return _digest_in_order(whole).unionByName(digest_conversations(split))
 
 
 @dataclass
@@ -122,8 +129,12 @@ def _with_id(rows: DataFrame, columns: str) -> StructType:
     return StructType([rows.schema["id"], *StructType.fromDDL(columns)])
 
 
-def _by_conversation(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, Iterator[dict]]]:
-    return groupby((row for rows in slices for row in rows.to_pylist()), key=itemgetter("id"))
+def _stretch(turn_column: str) -> Column:
+    return F.coalesce(F.floor(F.col(turn_column) / STRETCH_TURNS), F.lit(2**63 - 1))
+
+
+def _runs(slices: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[object, Iterator[dict]]]:
+    return groupby((row for rows in slices for row in rows.to_pylist()), key=itemgetter(*keys))
 
 
 def _flatten_turns(costs: MediaCosts, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -148,9 +159,9 @@ def _pieces(turns: Iterable[dict], trained_roles: Collection[str], piece_chars:
 
 def _assemble(trained_roles: Collection[str], piece_chars: int, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     rows, held = [], 0
-    for conversation, turns in _by_conversation(slices):
+    for place, turns in _runs(slices, "id", "stretch"):
         for number, piece in enumerate(_pieces(turns, trained_roles, piece_chars)):
-            rows.append((conversation, number, *piece.columns()))
+            rows.append((*place, number, *piece.columns()))
             held += piece.length
             if held > SLICE_BYTES:
                 yield columns_of(rows)
@@ -158,6 +169,18 @@ def _assemble(trained_roles: Collection[str], piece_chars: int, slices: Iterator
     yield columns_of(rows)
 
 
+def _digest_in_order(formatted: DataFrame) -> DataFrame:
+    """The pieces of each conversation must follow one another in one partition."""
+
+    def digest_all(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        digests = ((conversation, *_digest(rows)) for conversation, rows in _runs(slices, "id"))
+        return map(columns_of, batched(digests, _DIGESTS_AT_ONCE))
+
+    id_column = formatted.columns[0]
+    pieces = formatted.select(F.col(id_column).alias("id"), "text", "loss_spans")
+    return map_slices(pieces, digest_all, _with_id(pieces, DIGEST_COLUMNS)).withColumnRenamed("id", id_column)
+
+
 def _digest(pieces: Iterable[dict]) -> tuple[int, str, int, str, int]:
     turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
     turns = loss_chars = formatted_chars = 0

@@ -5,7 +5,7 @@ import hashlib
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farelake.llm.chat import digest_conversations, format_conversations, text_parts
+from farelake.llm.chat import digest_conversations, format_conversations, round_trip_digests, text_parts
 from farelake.llm.chat_template import PART_TYPE, TURN_END, MediaCosts, PartVisitor, read_turns, turn_opening
 from farelake.sources.workspace import small_table
 from tests.support import bag
@@ -69,18 +69,21 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     ]
     turns = small_table(spark, rows, TURNS).selectExpr("*", "1 AS id", "2 AS parts", "3 AS content", "4 AS piece")
     in_order = f"\n\nassistant\n{long_text}\nuser\nb\nassistant\ntwice\nassistant\ntwice\nuser\nlast\n"
-    digests = digest_conversations(format_conversations(turns, text_parts()), in_order=True)
+    digests = round_trip_digests(turns, text_parts())
     assert bag(digests.drop("formatted_chars")) == [
         (None, 1, sha("assistant\n\n"), 0, sha("")),
         (1, 6, sha(in_order), len(long_text) + 10, sha(long_text + "twicetwice")),
     ]
 
 
-def test_a_long_conversation_comes_in_pieces_that_read_back_the_same(spark):
+def test_a_long_conversation_is_split_among_tasks_and_rows_and_reads_back_in_order(spark):
     turns = spark.range(3000).selectExpr("7L AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text")
-    whole, pieces = (format_conversations(turns, text_parts(), piece_chars=size) for size in (1 << 20, 500))
-    assert len(lengths := bag(pieces.selectExpr("length(text)"))) > 100 and max(lengths) < (550,)
-    assert bag(digest_conversations(pieces.repartition(5))) == bag(digest_conversations(whole))
+    pieces = format_conversations(turns, text_parts(), piece_chars=500)
+    stretches, lengths = zip(*bag(pieces.selectExpr("stretch", "length(text)")))
+    assert set(stretches) == {0, 1, 2} and max(lengths) < 550
+    (digest,) = bag(digest_conversations(pieces.repartition(5)))
+    assert [digest] == bag(round_trip_digests(turns, text_parts()))
+    assert sha("".join(map(str, range(3000)))) in digest
 
 
 def test_no_turns_give_no_conversations(spark):
