@@ -37,10 +37,12 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Learn the languages from `lang`, and drop the documents that are not mostly and probably in one of them.
 
     Texts that are null or have no letter go, and a score right at the threshold stays. A document with a null `lang`
-    is judged by its text, and repeated rows share their fate. If no document names a language, none can be identified.
+    is judged by its text, and repeated rows share their fate. If no language is learned, all with a letter stay.
     """
-    language = unused_name(docs, "language")
-    identified = identify_languages(docs, recipe.learn_languages(docs), result_column=language)
+    model, language = recipe.learn_languages(docs), unused_name(docs, "language")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(docs, model, result_column=language)
     return identified.where(F.col(language).score >= recipe.LANGUAGE_SCORE_FROM).drop(language)
 
 
