@@ -70,5 +70,10 @@ def test_every_row_of_the_mix_is_tokenised(results):
     assert tokenised == [(number, len(ids), np.array(ids, bpe.ID_TYPE).tobytes()) for number, ids in expected]
 
 
+def test_without_any_known_language_only_letterless_documents_go(spark):
+    docs = small_table(spark, [(1, "kalo", None, None, None), (2, "42", None, None, None)], DOCS)
+    assert bag(corpus_pipeline.drop_unidentified(spark, docs, ""), "doc_id") == [(1,)]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0
