@@ -42,7 +42,8 @@ def options_of(query: Query) -> dict[str, object]:
 
 def equivalent_sql(query: Query) -> str | None:
     """One DuckDB statement over the delivered tables that returns the query's whole result, if there is one."""
-    return stored_sql(query.__module__.rpartition(".")[0], query.__name__)
+    package = query.__module__.rpartition(".")[0]
+    return stored_sql(package, query.__name__) if package else None
 
 
 def stored_sql(package: str, name: str) -> str | None:
