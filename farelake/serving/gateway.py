@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from farelake import errors
 from farelake.serving.statements import is_query, is_read_only
 from farelake.serving.views import lake_views
-from farelake.session import in_parallel, isolated_session, time_limit
+from farelake.session import PARALLEL_CALLS, in_parallel, isolated_session, time_limit
 from farelake.sources.filesystem import FileSystem
 from farelake.sources.text import json_records
 from farelake.sources.workspace import new_folder, small_table
@@ -25,8 +25,9 @@ log = logging.getLogger(__name__)
 MAX_ROWS = 10_000
 RESPONSE_SCHEMA = "request_id bigint, status int, row_count bigint, truncated boolean, body string"
 
-# How many responses are held in memory before they are written out.
+# Responses are written out once so many are held in memory, or so many characters.
 RESPONSES_PER_WRITE = 32
+CHARACTERS_PER_WRITE = 64 << 20
 
 # Callers can rely on failing conversions and on names in any case, whatever the cluster's defaults.
 _CALLER_SETTINGS = {"spark.sql.ansi.enabled": "true", "spark.sql.caseSensitive": "false"}
@@ -105,7 +106,7 @@ class SqlGateway:
         folder = new_folder(spark, "responses")
         FileSystem(spark, folder).make_folder(folder)
         queue = requests.select("request_id", "sql_text").orderBy("request_id").toLocalIterator()
-        for batch in batched(self._work_off(queue), RESPONSES_PER_WRITE):
+        for batch in _in_writes(self._work_off(queue)):
             small_table(spark, batch, RESPONSE_SCHEMA).write.mode("append").parquet(folder)
         return spark.read.schema(RESPONSE_SCHEMA).parquet(folder)
 
@@ -130,7 +131,18 @@ class SqlGateway:
     def _work_off(self, queue: Iterable[Row]) -> Iterator[tuple]:
         """Consecutive queries cannot affect each other, so they share the cluster. Commands run alone."""
         for queries, run in groupby(queue, lambda request: is_query(self.spark, request.sql_text or "")):
-            for batch in batched(run, RESPONSES_PER_WRITE if queries else 1):
+            for batch in batched(run, PARALLEL_CALLS if queries else 1):
                 ids, texts = zip(*batch)
                 for request_id, response in zip(ids, in_parallel(self.spark, self.answer, texts)):
                     yield (request_id, *response)
+
+
+def _in_writes(responses: Iterable[tuple]) -> Iterator[list[tuple]]:
+    held = []
+    for response in responses:
+        held.append(response)
+        if len(held) == RESPONSES_PER_WRITE or sum(len(body) for *_, body in held) >= CHARACTERS_PER_WRITE:
+            yield held
+            held = []
+    if held:
+        yield held
