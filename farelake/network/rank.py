@@ -38,7 +38,8 @@ def flow_rank(graph: ZoneGraph, damping: float = 0.85, tolerance: float = 1e-11)
     jumps = scores.withColumn("score", F.lit((1 - damping) / size))
     # Each step shrinks the error by `damping` at least, and leaving out the hub's share at most multiplies it.
     shrinkage, moved = damping**STEPS_PER_CHECK, 1.0
-    with cached(_moves(edges, zones, size).repartition("zone")) as moves:
+    tasks = graph.spark.sparkContext.defaultParallelism
+    with cached(_moves(edges, zones, size).repartition(tasks, "zone")) as moves:
         while moved * shrinkage / (1 - shrinkage) * 2 * (1 + 2 * damping) >= tolerance:
             previous = scores.withColumnRenamed("score", "previous")
             for _ in range(STEPS_PER_CHECK):

@@ -93,8 +93,8 @@ class LakeIngest(StreamJob):
 
     def _take_overwritten(self) -> None:
         """Take up the monthly files whose path has a receipt, but whose present edition has none."""
-        if self.lake.has("receipts"):
-            months = self.receipts().where("is_month")
+        months = self.receipts().where("is_month")
+        if not months.isEmpty():
             present = list_table(self.spark, *self.landing.patterns()).join(months, "file_path", "left_semi")
             editions = present.withColumn("edition", F.concat_ws("-", "size_bytes", "modified"))
             self._take(describe_sources(editions.join(months, ["file_path", "edition"], "left_anti")), unique_name())
