@@ -11,7 +11,8 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -37,7 +38,7 @@ _BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
 # Where words have an end marker, their last byte is a symbol of its own, this far above the ordinary one.
 _WORD_END_SHIFT = 0x200
 
-# Each worker remembers the ids of this many recent words, if they are short: some 60 MB.
+# A worker remembers the ids of this many short words, both as written and as normalised: some 100 MB in all.
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_LENGTH = 64
 
@@ -177,9 +178,15 @@ def _supported_settings(definition: str) -> dict:
     return settings
 
 
-@lru_cache(maxsize=1)
-def _worker_codec(definition: str) -> Codec:
-    return Codec(definition)
+@dataclass(frozen=True)
+class _SharedVocabulary:
+    """As a broadcast, it lets a worker keep its codec from task to task, and free it once other jobs come."""
+
+    definition: str
+
+    @cached_property
+    def codec(self) -> Codec:
+        return Codec(self.definition)
 
 
 def _convert_column(
@@ -188,13 +195,13 @@ def _convert_column(
     """Only the application's own machine needs the vocabulary file, whose size does not depend on the data."""
     definition = Path(path).read_text("utf-8")
     _supported_settings(definition)
-    shared = rows.sparkSession.sparkContext.broadcast(definition)
+    shared = rows.sparkSession.sparkContext.broadcast(_SharedVocabulary(definition))
     results = StructType.fromDDL(ddl)
     kept = [column for column in keep if column.lower() not in results.names]
 
     def apply(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices:
-            codec, (*others, values) = _worker_codec(shared.value), batch.columns
+            codec, (*others, values) = shared.value.codec, batch.columns
             yield [*others, *columns_of(convert(codec, item) for item in values.to_pylist())]
 
     schema = StructType([*rows.select(*kept).schema, *results])
