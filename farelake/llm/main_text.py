@@ -130,9 +130,9 @@ def _article_blocks(blocks: list[Block], repeated: list[bool]) -> list[Block]:
     own_slots = {block.element.slot for block, again in judged if not again and block.link_share <= _MOSTLY}
     # The body holds everything, so standing in it says nothing about a block.
     prose_slots = own_slots - {0}
-    if not own_slots:
-        # A page that the host has many copies of is covered throughout, and keeps its weightiest container.
-        prose_slots = {slot for slot, weight in _weights(judged, "slot").most_common(1) if weight}
+    if article or not own_slots:
+        # A story that the host has published several times is covered throughout, so the weightiest container stays.
+        prose_slots |= {slot for slot, weight in _weights(judged, "slot").most_common(1) if weight}
     if article:
         prose_slots.add(article.slot)
     return [

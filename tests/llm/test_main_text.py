@@ -90,3 +90,11 @@ def test_copies_keep_their_article_and_odd_rows_are_returned(spark):
     pages = small_table(spark, rows, PAGES).selectExpr("*", "1 AS host", "2 AS text", "3 AS id", "4 AS shards")
     assert bag(extract_main_text(pages)) == [(None, None, story)] * 2 + [(1, "?", story)] * 2
     assert bag(extract_main_text(pages.limit(0))) == []
+
+
+def test_a_story_that_is_published_under_two_titles_stays_but_a_notice_in_it_goes(spark):
+    story, notice = prose(random.Random(6), 200), prose(random.Random(7), 12)
+    page = f"<article><h1>%s</h1><div><p>{story}</div><div>{notice}</div></article>"
+    rows = [(number, "http://one.example", page % title) for number, title in enumerate(["First", "Second"])]
+    extracted = extract_main_text(small_table(spark, rows, PAGES))
+    assert bag(extracted, "text") == [(f"First\n{story}",), (f"Second\n{story}",)]
