@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.columns import unused_name
-from farelake.llm.tasks import ship_library
+from farelake.llm.tasks import prepare_workers
 
 # Rows are numbered in about this many cells, and at least one per shard. It bounds the broadcast of their offsets.
 NUMBERING_CELLS = 1 << 16
@@ -38,7 +38,7 @@ def shard_of(spark: SparkSession, key_column: str, shards: int) -> Column:
     """A key's shard, from 0. Keys are hashed as text, so widening their type moves nothing. Null is a key too."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ship_library(spark)
+    prepare_workers(spark)
 
     def jump(keys: pa.Array) -> pa.Array:
         return pa.array(jump_hash(keys.to_numpy(), shards))

@@ -18,15 +18,25 @@ from pyspark.sql.types import DataType, StructType
 from farelake.sources.filesystem import FileSystem
 from farelake.sources.workspace import scratch_folder
 
-# Spark sends up to 10,000 rows at once, however long. They are worked on in slices of about this size.
+# Whatever the size of Spark's batches, they are worked on in slices of about this size.
 SLICE_BYTES = 2 << 20
 
+# Each task holds several copies of a batch outside the heap, and by default one of texts has up to 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Columns = Sequence[Sequence]
 
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and give the session small Arrow batches unless it has chosen a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors. One that runs from an archive was shipped on submission."""
     package = resources.files("farelake")
     if spark.sparkContext in _supplied_contexts or not isinstance(package, Path):
@@ -57,7 +67,7 @@ def columns_of(rows: Iterable[Sequence]) -> Columns:
 
 def map_texts(spark: SparkSession, function: Callable[[str], object], column: str, result_type: str) -> Column:
     """A column with the result of `function` for each text. The rest of each row stays in the JVM."""
-    ship_library(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -70,7 +80,7 @@ def map_slices(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Stream each partition through `function`, which takes slices of rows and yields lists of result columns."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = _arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +94,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str | StructType
 ) -> DataFrame:
     """Turn each group into a list of result columns. The caller must have bounded the size of the groups."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = _arrow_schema(schema)
 
     def apply(group: pa.Table) -> pa.Table:
