@@ -14,13 +14,14 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.columns import unused_name
 from farelake.llm.hashing import tally, window_hashes, word_hashes
-from farelake.llm.linking import link_similar
+from farelake.llm.linking import fingerprint, link_similar
 from farelake.llm.tasks import Columns, columns_of, texts_of, utf8
+from farelake.operators.joins import broadcast_if_small
 from farelake.sources.workspace import store
 
 BAND_VALUES = 5
@@ -32,6 +33,9 @@ _USUAL_SHINGLES = 4096
 # Shingles are hashed and intersected this many at a time, which bounds the memory that long documents need.
 _SHINGLES_AT_ONCE = 4096
 
+# Any document may link with any other, so all share one scope.
+_SCOPE = ""
+
 
 @dataclass(frozen=True)
 class ShingleJaccard:
@@ -145,7 +149,7 @@ def jaccard_classes(
     different near copies takes time in the square of its size, spread over many tasks.
     """
     rows = docs.select(
-        F.col(id_column).cast("long").alias("id"), F.lit("").alias("scope"), utf8(text_column).alias("content")
+        F.col(id_column).cast("long").alias("id"), F.lit(_SCOPE).alias("scope"), utf8(text_column).alias("content")
     )
     return link_similar(rows, method).select(
         F.col("id").alias(id_column),
@@ -158,11 +162,26 @@ def jaccard_classes(
 def drop_near_duplicates(
     docs: DataFrame, method: ShingleJaccard = ShingleJaccard(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One unchanged row of `docs` for each class of `jaccard_classes`: that with the least id, once."""
-    kept_id = unused_name(docs, "kept_id")
+    """One unchanged row of `docs` for each class of `jaccard_classes`: that with the least id, once.
+
+    Of rows that share that id, the one whose text was compared stays. A hash of the whole row decides between equal
+    texts, so the result does not depend on the order of the rows. Rows without an id go.
+
+    The ids to remove are broadcast if they are few. Then only rows with a repeated id are shuffled, and of those
+    just each task's best.
+    """
+    doc_id, key, place = F.col(id_column).cast("long"), unused_name(docs, "key"), unused_name(docs, "place")
     classes = jaccard_classes(docs, method, id_column=id_column, text_column=text_column)
-    kept = classes.where("kept").select(F.col(id_column).cast(docs.select(id_column).schema[0].dataType).alias(kept_id))
-    return docs.join(kept, F.col(id_column) == F.col(kept_id), "semi").dropDuplicates([id_column])
+    dropped = store(classes.where("NOT kept").select(doc_id.alias(key)))
+    identified = docs.where(doc_id.isNotNull())
+    repeated = store(identified.groupBy(doc_id.alias(key)).count().where("count > 1").select(key))
+
+    unique = identified.join(broadcast_if_small(dropped.union(repeated)), doc_id == F.col(key), "anti")
+    rivals = identified.join(broadcast_if_small(repeated.join(dropped, key, "anti")), doc_id == F.col(key), "semi")
+    order = [*fingerprint(F.lit(_SCOPE), utf8(text_column)).values(), F.xxhash64(F.struct("*").cast("string"))]
+    by_order = Window.partitionBy(doc_id).orderBy(key)
+    ranked = rivals.withColumn(key, F.array(*order)).withColumn(place, F.row_number().over(by_order))
+    return unique.union(ranked.where(F.col(place) == 1).drop(key, place))
 
 
 def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:

@@ -16,7 +16,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.components import smallest_reachable
@@ -45,15 +45,18 @@ class Similarity(Protocol):
         """The pairs that are linked, among candidates given as a square matrix over `contents`."""
 
 
+def fingerprint(scope: Column, content: Column) -> dict[str, Column]:
+    """Two 64-bit hashes by name, in which copies agree."""
+    return {name: F.xxhash64(F.lit(name), scope, content) for name in _FINGERPRINT}
+
+
 def link_similar(rows: DataFrame, method: Similarity) -> DataFrame:
     """For rows of `id`, `scope` and `content`: each `id`, its `n_links` and the least id that it reaches, `component`.
 
     Rows are copies if they agree in scope and content. Rows with a null id are left out. Of rows that share an id,
-    one counts, chosen by a hash of its content.
+    the one with the least `fingerprint` counts.
     """
-    rows = rows.where("id IS NOT NULL").withColumns(
-        {name: F.xxhash64(F.lit(name), "scope", "content") for name in _FINGERPRINT}
-    )
+    rows = rows.where("id IS NOT NULL").withColumns(fingerprint(F.col("scope"), F.col("content")))
     sketch_schema = "id bigint, hash_1 bigint, hash_2 bigint, scope string, sketch binary, load double"
     sketched = map_slices(rows, partial(_sketch_rows, method), sketch_schema)
     one_per_id = sketched.groupBy("id").agg(F.min(F.struct(*sketched.columns[1:])).alias("row"))

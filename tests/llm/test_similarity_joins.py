@@ -8,7 +8,7 @@ import pytest
 
 from farelake.llm.components import smallest_reachable
 from farelake.llm.embedding_dedup import embedding_components, quantise
-from farelake.llm.jaccard import ShingleJaccard, jaccard_classes
+from farelake.llm.jaccard import ShingleJaccard, drop_near_duplicates, jaccard_classes
 from farelake.sources.workspace import small_table
 from tests.llm.support import classes_of, prose, words
 from tests.support import bag
@@ -54,6 +54,22 @@ def test_jaccard_classes_equal_comparing_all_pairs(spark):
     assert bag(result, "doc_id", "n_links", "class_id", "kept") == classes_of(ids, linked)
 
 
+def test_the_row_that_stays_of_a_repeated_id_is_the_one_compared_in_any_order(spark):
+    pick = random.Random(5)
+    common = prose(pick, 40)
+    texts = [(number, text) for number in range(1, 13) for text in (common, prose(pick, 40))]
+    rows = [(*text, source) for text in [(0, common), *texts, (50, None), (None, "no id")] for source in "ab"]
+    results = []
+    for ordered in (rows, rows[::-1]):
+        docs = small_table(spark, [*ordered, (60, prose(random.Random(6), 40), "a")], f"{DOCS}, key string")
+        kept = drop_near_duplicates(docs.coalesce(1).selectExpr("*", "1 AS place", "map(1, 2) AS count"))
+        assert kept.columns == ["doc_id", "text", "key", "place", "count"]
+        results.append(bag(kept, "doc_id", "text", "key"))
+    ids = [number for number, _, _ in results[0]]
+    assert [number for number, text, _ in results[0] if text == common] == [0]
+    assert results[0] == results[1] and ids == sorted({*ids, 0, 50, 60})
+
+
 def test_candidates_are_dropped_exactly_when_their_posterior_is_below_the_tolerance():
     method, similarities = ShingleJaccard(), np.linspace(0, 1, 100_001)
 
