@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.network.graph import ZoneGraph
+from farelake.session import temporarily
 from farelake.sources.workspace import LoopState, cached, small_table, store
 
 RANK_SCHEMA = "location_id int, departures bigint, arrivals bigint, score double"
@@ -34,30 +35,47 @@ def flow_rank(graph: ZoneGraph, damping: float = 0.85, tolerance: float = 1e-11)
     if not size:
         return small_table(graph.spark, [], RANK_SCHEMA)
 
-    scores, state = zones.select(F.col("zone").cast("bigint"), F.lit(1 / size).alias("score")), LoopState()
-    jumps = scores.withColumn("score", F.lit((1 - damping) / size))
+    scores = _walk(_moves(edges, zones, size), zones, size, damping, tolerance)
+    (in_zones,) = scores.where(F.col("zone") != _HUB).agg(F.sum("score")).first()
+    ranked = zones.join(scores, "zone").withColumn("score", F.col("score") / in_zones)
+    return ranked.withColumnRenamed("zone", "location_id")
+
+
+def _walk(moves: DataFrame, zones: DataFrame, size: int, damping: float, tolerance: float) -> DataFrame:
+    """The converged `score` of each `zone` and of the hub.
+
+    A step leaves the scores partitioned like the cached moves, so it is one stage that shuffles only partial sums.
+    Adaptive execution would undo that partitioning, and plan all remaining steps anew after each one.
+    """
+    spark, state = moves.sparkSession, LoopState()
+    tasks = spark.sparkContext.defaultParallelism
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    scores = zones.select(F.col("zone").cast("bigint"), F.lit(1 / size).alias("score"))
+    jumped = F.when(F.col("zone") != _HUB, (1 - damping) / size).otherwise(0.0)
     # Each step shrinks the error by `damping` at least, and leaving out the hub's share at most multiplies it.
     shrinkage, moved = damping**STEPS_PER_CHECK, 1.0
-    tasks = graph.spark.sparkContext.defaultParallelism
-    with cached(_moves(edges, zones, size).repartition(tasks, "zone")) as moves:
+    with temporarily(spark, fixed_plan), cached(moves.repartition(tasks, "zone")) as moves:
         while moved * shrinkage / (1 - shrinkage) * 2 * (1 + 2 * damping) >= tolerance:
             previous = scores.withColumnRenamed("score", "previous")
             for _ in range(STEPS_PER_CHECK):
-                followed = moves.join(scores, "zone").select("target", damping * F.col("chance") * F.col("score"))
-                scores = jumps.union(followed).groupBy("zone").agg(F.sum("score").alias("score"))
+                followed = moves.join(scores.hint("shuffle_hash"), "zone")
+                arriving = followed.selectExpr("target AS zone", "chance * score AS share").groupBy("zone")
+                scores = arriving.agg((jumped + damping * F.sum("share")).alias("score"))
             compared = state.store(scores.join(previous, "zone", "left").fillna(0))
             (moved,), scores = compared.selectExpr("sum(abs(score - previous))").first(), compared.drop("previous")
-    (in_zones,) = scores.where(F.col("zone") != _HUB).agg(F.sum("score")).first()
-    ranked = zones.join(scores, "zone").withColumn("score", F.col("score") / in_zones)
-    return ranked.withColumnRenamed("zone", "location_id")
+    return scores
 
 
 def _moves(edges: DataFrame, zones: DataFrame, size: int) -> DataFrame:
-    """The `chance` of going from each `zone` to each `target`. Lingering in the hub keeps the walk from swinging."""
+    """The `chance` of going from each `zone` to each `target`. Lingering in the hub keeps the walk from swinging.
+
+    Each zone also has a move to itself that is never taken, so that it keeps its row where nobody arrives.
+    """
     along_trips = edges.withColumnRenamed("source", "zone").join(zones, "zone")
     return (
         small_table(edges.sparkSession, [(_HUB, _HUB, 0.5)], "zone bigint, target bigint, chance double")
         .union(along_trips.selectExpr("zone", "target", "trips / departures"))
         .union(zones.where("departures = 0").select("zone", F.lit(_HUB), F.lit(1.0)))
         .union(zones.select(F.lit(_HUB), "zone", F.lit(0.5 / size)))
+        .union(zones.selectExpr("zone", "zone AS target", "0D"))
     )

@@ -65,6 +65,7 @@ def test_rank_converges_on_a_long_cycle_with_an_entrance(spark):
     matrix[tuple(zip(*routes))] = 1
     scores = np.array(bag(flow_rank(graph_of(spark, routes, 14))))[:, 3]
     assert np.abs(scores - stationary_shares(matrix)).sum() < 1e-10
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
 def assert_locally_best(grouping, data_dir):
