@@ -34,16 +34,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from `lang`, and drop the documents that are not mostly and probably in one of them.
+    """Learn the languages from `lang`, and drop the documents that are not mostly and probably in those.
 
-    Texts that are null or have no letter go, and a score right at the threshold stays. A document with a null `lang`
-    is judged by its text, and repeated rows share their fate. If no language is learned, all with a letter stay.
+    A mixture of learned languages stays, as does a confidence right at the threshold. Texts that are null, have no
+    letter or are in an unlearned script go. A document with a null `lang` is judged by its text, and repeated rows
+    share their fate. If no language is learned, all with a letter stay.
     """
     model, language = recipe.learn_languages(docs), unused_name(docs, "language")
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(docs, model, result_column=language)
-    return identified.where(F.col(language).score >= recipe.LANGUAGE_SCORE_FROM).drop(language)
+    return identified.where(F.col(language).confidence >= recipe.LANGUAGE_CONFIDENCE_FROM).drop(language)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A document is taken for a bag of character n-grams, each drawn from one language's distribution. Expectation-
 maximisation estimates the languages' proportions, and a language is admitted only if the likelihood that it adds
-outweighs a penalty (after Lui, Lau and Baldwin, 2014).
+outweighs a penalty (after Lui, Lau and Baldwin, 2014). On the same terms a uniform distribution may be admitted, to
+stand for whatever is in none of the learned languages.
 """
 
 from __future__ import annotations
@@ -30,11 +31,14 @@ HASH_BITS = 17
 # The model is broadcast, and takes half a megabyte per language. Training refuses more than this.
 MAX_LANGUAGES = 512
 
-RESULT_TYPE = "struct<lang string, score double, mixture array<struct<lang string, share double>>>"
+RESULT_TYPE = "struct<lang string, score double, mixture array<struct<lang string, share double>>, confidence double>"
 
 # Each language is blended with the mean of all, so that a name or a loan word rules none of them out.
 _BLEND = 0.01
 
+# The share of a learned language's n-grams that are taken to be as arbitrary as those of an unknown one.
+_ARBITRARY = 1e-3
+
 # Expectation-maximisation stops at a step that adds less than this to the log-likelihood.
 _CONVERGED = 0.5
 
@@ -43,26 +47,30 @@ _CONVERGED = 0.5
 class LanguageModel:
     """The languages in order of code point, and each n-gram bucket's (row) likelihood under each (column).
 
-    A row is scaled to a mean of 1, which changes neither proportions nor differences of log-likelihood.
+    A row is scaled to a mean of 1, which changes neither proportions nor differences of log-likelihood. `unknown`
+    has each bucket's likelihood under the uniform distribution, on the same scale.
     """
 
     languages: tuple[str, ...]
     likelihoods: np.ndarray
+    unknown: np.ndarray
 
-    def identify(self, text: str, penalty: float) -> tuple[str, float, list[tuple[str, float]]]:
+    def identify(self, text: str, penalty: float) -> tuple[str, float, list[tuple[str, float]], float]:
         """A value of `RESULT_TYPE`."""
         buckets, counts = tally(_ngrams(text))
         if not len(buckets) or not self.languages:
-            return UNDETERMINED, 0.0, []
+            return UNDETERMINED, 0.0, [], 0.0
         likelihoods, counts = self.likelihoods.take(buckets, axis=0), counts.astype(np.float32)
-        alone = counts @ np.log(likelihoods)
-        chosen, shares = _select_languages(likelihoods, counts, alone, penalty * math.log(1 + counts.sum()))
+        alone, cost = counts @ np.log(likelihoods), penalty * math.log(1 + counts.sum())
+        chosen, shares = _select_languages(likelihoods, counts, alone, cost)
+        known = _known_share(likelihoods[:, chosen] @ shares, self.unknown.take(buckets), counts, cost)
         mixture = sorted(zip(chosen, shares.tolist()), key=lambda member: (-member[1], member[0]))
         main, share = mixture[0]
         # A short text may fit another language nearly as well. Each character is in several overlapping n-grams.
         certainty = 1 / np.exp((alone - alone[main]) / sum(ORDERS)).sum() if len(chosen) == 1 else 1
-        named = [(self.languages[language], part) for language, part in mixture]
-        return self.languages[main], min(float(share * certainty), 1.0), named
+        named = [(self.languages[language], part * known) for language, part in mixture]
+        confidence = min(known * float(certainty), 1.0)
+        return self.languages[main], share * confidence, named, confidence
 
 
 def train_languages(docs: DataFrame, *, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
@@ -80,13 +88,14 @@ def train_languages(docs: DataFrame, *, text_column: str = "text", language_colu
     seen = per_language.toArrow().sort_by("lang")
     frequencies = np.zeros((1 << HASH_BITS, len(seen)), np.float32)
     if not len(seen):
-        return LanguageModel((), frequencies)
+        return LanguageModel((), frequencies, np.ones(len(frequencies), np.float32))
     for column, entries in enumerate(seen["counts"]):
         buckets, sightings = (field.to_numpy() for field in entries.values.flatten())
         frequencies[buckets, column] = sightings / sightings.sum()
     mean = frequencies.mean(axis=1, keepdims=True)
     relative = np.divide(frequencies, mean, out=np.ones_like(frequencies), where=mean > 0)
-    return LanguageModel(tuple(seen["lang"].to_pylist()), (1 - _BLEND) * relative + _BLEND)
+    unknown = 1 / (mean.ravel() * len(mean) + _ARBITRARY)
+    return LanguageModel(tuple(seen["lang"].to_pylist()), (1 - _BLEND) * relative + _BLEND, unknown)
 
 
 def identify_languages(
@@ -99,13 +108,14 @@ def identify_languages(
 ) -> DataFrame:
     """`docs` with a struct of `RESULT_TYPE` for each whole text, in place of any column named `result_column`.
 
-    `mixture` lists the languages found with their shares, the largest first, and `lang` is that first one. `score`
-    is its share, or for a text in one language the probability that it is this one. Each language beyond the first
-    must add `penalty` times the logarithm of the number of n-grams to the log-likelihood.
+    `mixture` lists the languages found with their shares, the largest first, and `lang` is that first one. What the
+    shares leave of 1 is in no learned language. `score` is the first share and `confidence` the sum of all; where
+    only one language is found, both are multiplied by the probability that it is the right one. Each language beyond
+    the first must add `penalty` times the logarithm of the number of n-grams to the log-likelihood.
 
     Ties go to the language that sorts first. A text that is null or has no letter, and any text if the model has
-    learned nothing, is `und` with score 0. Every row stays, repeated or not, and nothing is shuffled. A long text
-    needs memory in proportion to its length.
+    learned nothing, is `und` with score and confidence 0. Every row stays, repeated or not, and nothing is shuffled.
+    A long text needs memory in proportion to its length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     result = map_texts(docs.sparkSession, lambda text: shared.value.identify(text, penalty), text_column, RESULT_TYPE)
@@ -144,6 +154,13 @@ def _select_languages(
     return chosen, shares
 
 
+def _known_share(known: np.ndarray, unknown: np.ndarray, counts: np.ndarray, cost: float) -> float:
+    """The share that the chosen languages keep against an unknown one; 1 unless that is worth its cost."""
+    relative = np.column_stack([np.ones_like(known), unknown / known])
+    shares, gain = fit_proportions(relative, counts, np.array([0.99, 0.01]))
+    return float(shares[0]) if gain > cost else 1.0
+
+
 @cache
 def _letters_or_space() -> np.ndarray:
     """For each code point, itself if it is a letter and else a space."""

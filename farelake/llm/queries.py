@@ -50,6 +50,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("language.lang").alias("lang_pred"),
         "language.score",
         "language.mixture",
+        "language.confidence",
     )
 
 

@@ -11,8 +11,8 @@ from farelake.llm.toxicity import ToxicityModel, train_toxicity
 
 TOXIC_FROM = 0.3
 
-# A document must be mostly, and more likely than not, in its main language.
-LANGUAGE_SCORE_FROM = 0.5
+# A document must be mostly, and more likely than not, in the languages found for it.
+LANGUAGE_CONFIDENCE_FROM = 0.5
 
 MIX_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5

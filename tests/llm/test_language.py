@@ -53,10 +53,20 @@ def test_expectation_maximisation_reaches_the_best_of_a_grid():
 
 def test_texts_without_letters_are_undetermined_and_an_unknown_script_is_doubtful(spark, model):
     *letterless, foreign = identified(spark, model, [None, "", "", " 12 … ²½ 🙂", "言語"])
-    assert [tuple(result) for result in letterless] == [("und", 0.0, [])] * 4
+    assert [tuple(result) for result in letterless] == [("und", 0.0, [], 0.0)] * 4
     assert foreign.lang in model.languages and foreign.score < 0.5
 
 
+def test_text_in_an_unlearned_language_counts_for_none_of_the_learned_ones(spark, model):
+    pick = random.Random(5)
+    known, foreign = prose(pick, 300), prose(pick, 100).translate(str.maketrans("kalomiturens", "καλομιτυρενσ"))
+    thirds = " ".join(prose(pick, 100, language) for language in SYLLABLES)
+    alien, partly, mixed = identified(spark, model, [foreign, f"{known} {foreign}", thirds])
+    assert alien.lang in model.languages and alien.score <= alien.confidence < 0.2
+    assert partly.lang == "aa" and partly.confidence == pytest.approx(0.75, abs=0.05)
+    assert mixed.score < 0.5 and mixed.confidence == 1
+
+
 def test_ties_go_to_the_first_language_and_nothing_is_learned_from_nothing(spark):
     twins = train_languages(small_table(spark, [("kalo", "y"), ("kalo", "x")], DOCS))
     assert identified(spark, twins, ["kalo"])[0][:2] == ("x", 0.5)

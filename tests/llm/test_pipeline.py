@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from farelake.llm import bpe, recipe
 from farelake.sources.workspace import small_table, store
-from tests.llm.support import prose
+from tests.llm.support import SYLLABLES, prose
 from tests.support import bag, tuples
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -70,6 +70,14 @@ def test_every_row_of_the_mix_is_tokenised(results):
     assert tokenised == [(number, len(ids), np.array(ids, bpe.ID_TYPE).tobytes()) for number, ids in expected]
 
 
+def test_a_mixture_of_learned_languages_stays_and_an_unlearned_script_goes(spark):
+    pick = random.Random(2)
+    rows = [(number, prose(pick, 300, language), language) for number, language in enumerate(list(SYLLABLES) * 5)]
+    rows += [(15, " ".join(prose(pick, 50, language) for language in SYLLABLES), None), (16, "καλο μιτυ " * 40, None)]
+    docs = small_table(spark, rows, "doc_id bigint, text string, lang string")
+    assert bag(corpus_pipeline.drop_unidentified(spark, docs, ""), "doc_id") == [(number,) for number in range(16)]
+
+
 def test_without_any_known_language_only_letterless_documents_go(spark):
     docs = small_table(spark, [(1, "kalo", None, None, None), (2, "42", None, None, None)], DOCS)
     assert bag(corpus_pipeline.drop_unidentified(spark, docs, ""), "doc_id") == [(1,)]
