@@ -95,6 +95,7 @@ def _add_stream_options(sub: ArgumentParser) -> None:
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; else catch up and end")
     sub.add_argument("--files-per-batch", type=int)
     sub.add_argument("--pause", choices=ERA_COLUMNS, nargs="+", default=(), help="eras to leave for a later start")
+    sub.add_argument("--limits-of", metavar="LAKE", help="let a monitor judge trips by this lake's present limits")
 
 
 def _add_queries(parent: ArgumentParser) -> None:

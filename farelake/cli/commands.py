@@ -136,7 +136,8 @@ def sql(spark: SparkSession, args: Namespace) -> int:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a landing folder with one of the streaming jobs, resuming where it last stopped."""
-    job = STREAM_JOBS[args.job](Landing(spark, args.landing, args.files_per_batch, args.pause), args.output)
+    limits = open_lake(spark, args.limits_of).limits() if args.limits_of else Limits()
+    job = STREAM_JOBS[args.job](Landing(spark, args.landing, args.files_per_batch, args.pause, limits), args.output)
     job.start(args.every).awaitTermination()
     _show(job.result(), args)
 

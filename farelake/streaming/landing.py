@@ -11,6 +11,7 @@ from farelake.functions.periods import Period
 from farelake.operators.conform import union_all
 from farelake.sources.footers import as_listing
 from farelake.trips.datasets import Delivery, from_periods
+from farelake.trips.rules import DEFAULT_LIMITS, Limits
 from farelake.trips.schema import ERA_COLUMNS, ERA_MONTHS
 
 # By default Spark ignores a file that is a week older than the newest it has seen, as a copied backfill can be.
@@ -28,16 +29,28 @@ class Landing(Delivery):
 
     The files of `paused` eras wait for a later start. A job can so go live on recent data and take up
     the history when the cluster has room.
+
+    Monitors judge trips by `limits`, and agree with a lake's reports if these are that lake's. The jobs that store
+    trips always use the limits of their own lake.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, files_per_batch: int | None = None, paused: Collection[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        files_per_batch: int | None = None,
+        paused: Collection[str] = (),
+        limits: Limits = DEFAULT_LIMITS,
     ):
         if unknown := set(paused) - ERA_COLUMNS.keys():
             raise ValueError(f"unknown eras: {', '.join(sorted(unknown))}")
         super().__init__(spark, folder)
         self.files_per_batch = files_per_batch
         self.paused = frozenset(paused)
+        self._limits = limits
+
+    def limits(self) -> Limits:
+        return self._limits
 
     def sources(self, periods: Sequence[Period] | None = None) -> list[DataFrame]:
         streams = [self._era_stream(era) for era in ERA_COLUMNS]

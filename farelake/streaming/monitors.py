@@ -38,7 +38,7 @@ class QualityCounters(StreamJob):
             "source_file",
             "int(VendorID) AS vendor_id",
             f"({IN_FILE_MONTH_SQL}) IS TRUE AS kept",
-            f"{suspect_sql()} AS is_suspect",
+            f"{suspect_sql(self.landing.limits())} AS is_suspect",
         )
         counters = judged.groupBy(*map(F.expr, FILE_PERIOD_SQL), "vendor_id").agg(
             F.count("*").alias("rows_read"),

@@ -135,10 +135,10 @@ class Delivery(TripSource):
     def trips(
         self,
         periods: Sequence[Period] | None = None,
-        limits: Limits = DEFAULT_LIMITS,
+        limits: Limits | None = None,
         extra: Sequence[Field] = (),
     ) -> DataFrame:
-        return to_trips(self.sources(periods), limits, extra)
+        return to_trips(self.sources(periods), limits or self.limits(), extra)
 
     def origin(self, period: Period) -> dict[str, object]:
         """What the lake's history should say about the source of a month."""

@@ -157,6 +157,12 @@ def test_stream_follows_the_folder_that_the_ingest_reads(run, loaded_feed, tmp_p
     assert sorted(table(run(*job), "month", "rows_read", "alert")) == [("1", "3", "true"), ("2", "1", "false")]
 
 
+def test_a_monitor_can_take_the_limits_of_a_lake(run, loaded_feed, tmp_path):
+    run("ingest", loaded_feed / "raw", tmp_path / "lake", *RANGE, "--max-distance", "0.001")
+    job = ["stream", loaded_feed / "raw", tmp_path / "counters", "--job", "quality", "--limits-of", tmp_path / "lake"]
+    assert sorted(table(run(*job), "month", "rows_suspect")) == [("1", "2"), ("2", "1")]
+
+
 def test_query_options_output_and_cache(run, loaded_feed, tmp_path):
     report = ["query", "same_month_across_years", loaded_feed / "lake", "--month", "1", "--years", "2023", "2024"]
     for output in ("computed", "reused"):

@@ -326,3 +326,11 @@ def test_distinct_trips_read_stored_rows_only_to_confirm_a_hash(spark, landing,
         write_month(landing / "v1" / str(tip), "2020-01", [ride("2020-01-02", tip_amount=each) for each in (4.0, tip)])
         job.catch_up()
     assert bag(job.result(), "tip_amount") == [(2.0,), (3.0,), (4.0,), (5.0,)]
+
+
+def test_monitors_leave_out_the_trips_beyond_their_limits(spark, tmp_path):
+    rides = [ride(march("05:00"), trip_distance=miles) for miles in (30.0, 50.0)]
+    write_month(tmp_path / "landing", "2024-03", rides, era="v2")
+    job = ZoneTotals(Landing(spark, tmp_path / "landing", limits=Limits(max_distance=30)), tmp_path / "totals")
+    job.catch_up()
+    assert bag(job.result(), "trips") == [(1,)]
