@@ -116,10 +116,23 @@ class ShingleJaccard:
         return candidates
 
     def verify(self, contents: pa.Array, candidates: np.ndarray) -> np.ndarray:
-        sets = [tally(self.shingles(text))[0] for text in texts_of(contents)]
+        sets = self._shingle_sets(contents)
         sizes, common = np.array([len(shingles) for shingles in sets]), _intersection_sizes(sets)
         return candidates & (common / (sizes[:, None] + sizes - common) >= self.threshold)
 
+    def centre(self, contents: pa.Array) -> bytes:
+        """The shingles that most of the texts have."""
+        shingles, holders = tally(np.concatenate(self._shingle_sets(contents)))
+        return shingles[2 * holders > len(contents)].tobytes()
+
+    def close_to(self, centres: pa.Array, contents: pa.Array) -> list[bool]:
+        """One minus the Jaccard similarity is a metric."""
+        pairs = zip((np.frombuffer(centre, np.uint64) for centre in centres.to_pylist()), self._shingle_sets(contents))
+        return [_similarity(centre, shingles) > (1 + self.threshold) / 2 for centre, shingles in pairs]
+
+    def _shingle_sets(self, contents: pa.Array) -> list[np.ndarray]:
+        return [tally(self.shingles(text))[0] for text in texts_of(contents)]
+
     def _signature(self, shingles: np.ndarray) -> bytes | None:
         """The MinHash values, folded to 16 bits. Chance agreements can only keep a candidate longer."""
         if not len(shingles):
@@ -145,13 +158,15 @@ def jaccard_classes(
 
     Null, empty and blank texts link with nothing. Texts shorter than a shingle link only if their words are the
     same. Rows that share an id are one document, rows without an id are left out, and other columns are ignored. An
-    empty table gives an empty result. Exact copies cost no comparisons; counting the links within a group of
-    different near copies takes time in the square of its size, spread over many tasks.
+    empty table gives an empty result.
+
+    Exact copies cost no comparisons, and light edits of one original cost one each, however many there are. Only
+    the looser members of a group are compared with all the others, in tiles that are spread over many tasks.
     """
     rows = docs.select(
         F.col(id_column).cast("long").alias("id"), F.lit(_SCOPE).alias("scope"), utf8(text_column).alias("content")
     )
-    return link_similar(rows, method).select(
+    return link_similar(rows, method, metric=method).select(
         F.col("id").alias(id_column),
         F.col("component").alias("class_id"),
         "n_links",
@@ -184,6 +199,11 @@ def drop_near_duplicates(
     return unique.union(ranked.where(F.col(place) == 1).drop(key, place))
 
 
+def _similarity(left: np.ndarray, right: np.ndarray) -> float:
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return common / (len(left) + len(right) - common)
+
+
 def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
     """The number of members that each two different sets share, as products of incidence matrices."""
     members = np.concatenate(sets)

@@ -3,7 +3,7 @@
 1. Each row gets a small sketch, and exact copies are folded into one item.
 2. The method gives each item a home, named by an `anchor` id, and lists the homes in which it may have partners.
 3. Homes are cut into blocks of bounded load. Two blocks make a tile, so every pair belongs to exactly one tile, and
-   a home with a third of all rows becomes many small tasks.
+   a home with a third of all rows becomes many small tasks. The pairs within a home's clique need no tile at all.
 4. Each tile is screened on sketches. Only items that keep a candidate have their full content sent to the tile.
 5. The tile verifies its candidates, and returns one row per item: its links, and the least id that it reaches there.
 """
@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.cliques import LINK_SCHEMA, Metric, clique_links
 from farelake.llm.components import smallest_reachable
 from farelake.llm.tasks import Columns, map_groups, map_slices
 from farelake.operators.joins import broadcast_if_small
-from farelake.sources.workspace import store
+from farelake.sources.workspace import small_table, store
 
 _TILE = ("left_anchor", "left_block", "right_anchor", "right_block")
 _TILE_SCHEMA = ", ".join(f"{key} bigint" for key in _TILE)
@@ -50,11 +51,11 @@ def fingerprint(scope: Column, content: Column) -> dict[str, Column]:
     return {name: F.xxhash64(F.lit(name), scope, content) for name in _FINGERPRINT}
 
 
-def link_similar(rows: DataFrame, method: Similarity) -> DataFrame:
+def link_similar(rows: DataFrame, method: Similarity, metric: Metric | None = None) -> DataFrame:
     """For rows of `id`, `scope` and `content`: each `id`, its `n_links` and the least id that it reaches, `component`.
 
     Rows are copies if they agree in scope and content. Rows with a null id are left out. Of rows that share an id,
-    the one with the least `fingerprint` counts.
+    the one with the least `fingerprint` counts. A `metric` saves comparisons, and changes no result.
     """
     rows = rows.where("id IS NOT NULL").withColumns(fingerprint(F.col("scope"), F.col("content")))
     sketch_schema = "id bigint, hash_1 bigint, hash_2 bigint, scope string, sketch binary, load double"
@@ -66,13 +67,16 @@ def link_similar(rows: DataFrame, method: Similarity) -> DataFrame:
     shared = (F.first(column).alias(column) for column in ("scope", "sketch", "load"))
     items = store(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *shared))
 
+    visits, contents_of = store(method.visits(items)), partial(_contents, rows)
+    if metric:
+        cliques = clique_links(visits.where("anchor = visited"), contents_of, metric)
+    else:
+        cliques = small_table(rows.sparkSession, [], LINK_SCHEMA)
+
     screen_schema = f"{_TILE_SCHEMA}, id bigint, hash_1 bigint, copies bigint, candidates binary"
-    seats = _seats(store(method.visits(items)))
-    screened = store(map_groups(seats, _TILE, partial(_screen_tile, method), screen_schema))
-    wanted = broadcast_if_small(screened.select("id", "hash_1").distinct())
-    contents = rows.join(wanted, ["id", "hash_1"], "semi").select("id", "content").dropDuplicates(["id"])
-    verify_schema = "id bigint, links bigint, reached bigint"
-    verified = store(map_groups(screened.join(contents, "id"), _TILE, partial(_verify_tile, method), verify_schema))
+    screened = store(map_groups(_seats(visits, cliques), _TILE, partial(_screen_tile, method), screen_schema))
+    candidates = screened.join(contents_of(screened), "id")
+    verified = store(map_groups(candidates, _TILE, partial(_verify_tile, method), LINK_SCHEMA).union(cliques))
 
     links = verified.groupBy("id").agg(F.sum("links").alias("links"))
     components = smallest_reachable(verified.where("reached < id").selectExpr("id AS high", "reached AS low"))
@@ -88,13 +92,27 @@ def _sketch_rows(method: Similarity, slices: Iterator[pa.RecordBatch]) -> Iterat
         yield [*rows.select(["id", *_FINGERPRINT, "scope"]).columns, *method.sketch(rows["content"])]
 
 
-def _seats(visits: DataFrame) -> DataFrame:
-    """Each item once for every tile in which it takes part."""
-    homes = visits.where("anchor = visited").groupBy("anchor").agg(F.ceil(F.sum("load")).alias("blocks"))
+def _contents(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """The `id` and `content` of each of the items, once."""
+    wanted = broadcast_if_small(items.select("id", "hash_1").distinct())
+    return rows.join(wanted, ["id", "hash_1"], "semi").select("id", "content").dropDuplicates(["id"])
+
+
+def _seats(visits: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each item once for every tile in which it takes part. The blocks of a home's clique have negative numbers."""
+    visits, in_clique = visits.join(cliques.select("id", "reached"), "id", "left"), F.col("reached").isNotNull()
+    homes = visits.where("anchor = visited").groupBy("anchor").agg(
+        F.greatest(F.ceil(F.sum(F.when(~in_clique, F.col("load")))), F.lit(1)).alias("blocks"),
+        F.ceil(F.sum(F.when(in_clique, F.col("load")).otherwise(0))).alias("clique_blocks"),
+    )
     homes = broadcast_if_small(homes)
-    sized = visits.join(homes, "anchor").join(homes.toDF("visited", "visited_blocks"), "visited")
-    seats = sized.withColumn("visited_block", F.explode(F.sequence(F.lit(0), F.col("visited_blocks") - 1)))
-    own = F.struct("anchor", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+    visited = homes.selectExpr("anchor AS visited", "-clique_blocks AS first_block", "blocks - 1 AS last_block")
+    sized = visits.join(homes, "anchor").join(visited, "visited")
+    first_block = F.when(in_clique & (F.col("anchor") == F.col("visited")), 0).otherwise(F.col("first_block"))
+    seats = sized.withColumn("visited_block", F.explode(F.sequence(first_block, "last_block")))
+    draw = F.xxhash64("id")
+    block = F.when(in_clique, -1 - F.pmod(draw, "clique_blocks")).otherwise(F.pmod(draw, "blocks"))
+    own = F.struct("anchor", block.alias("block"))
     other = F.struct(F.col("visited").alias("anchor"), F.col("visited_block").alias("block"))
     corners = (side[field] for side in (F.least(own, other), F.greatest(own, other)) for field in ("anchor", "block"))
     tile = (corner.alias(key) for corner, key in zip(corners, _TILE))

@@ -4,8 +4,10 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from farelake.llm import linking
 from farelake.llm.components import smallest_reachable
 from farelake.llm.embedding_dedup import embedding_components, quantise
 from farelake.llm.jaccard import ShingleJaccard, drop_near_duplicates, jaccard_classes
@@ -26,6 +28,12 @@ def edited(pick, base, edits):
     return " ".join(f"x{pick.random()}" if at in places else word for at, word in enumerate(base))
 
 
+def linked_texts(texts):
+    sets = [shingle_set(text) for text in texts]
+    common = np.array([[len(one & other) for other in sets] for one in sets])
+    return (common > 0) & (5 * common >= 4 * (np.add.outer(common.diagonal(), common.diagonal()) - common))
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(-20, 20), 40)
     pairs = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(100, 400)), (900, 100)]
@@ -44,14 +52,39 @@ def test_jaccard_classes_equal_comparing_all_pairs(spark):
     texts += [" ".join(numbered[:length]) for length in (11, 12, 14)]
     texts += [None, None, "", "", " \n", "Two words", "two\tWORDS", "two words more"]
     ids = pick.sample(range(-50, 10**12), len(texts))
-    sets = [shingle_set(text) for text in texts]
-    common = np.array([[len(one & other) for other in sets] for one in sets])
-    linked = (common > 0) & (5 * common >= 4 * (np.add.outer(common.diagonal(), common.diagonal()) - common))
 
     rows = [*zip(ids, texts), (ids[0], texts[0]), (None, texts[1])]
     docs = small_table(spark, rows, DOCS).selectExpr("*", "1 AS id", "2 AS content", "3 AS kept", "4 AS n_links")
     result = jaccard_classes(docs, ShingleJaccard(block_rows=16))
-    assert bag(result, "doc_id", "n_links", "class_id", "kept") == classes_of(ids, linked)
+    assert bag(result, "doc_id", "n_links", "class_id", "kept") == classes_of(ids, linked_texts(texts))
+
+
+def test_texts_that_are_close_to_a_centre_are_all_linked():
+    pick, method = random.Random(7), ShingleJaccard()
+    original = words(pick, 400)
+    texts = np.array([edited(pick, original, pick.randint(1, 9)) for _ in range(200)])
+    contents = pa.array([text.encode() for text in texts])
+    centre = method.centre(contents)
+    assert centre == np.unique(method.shingles(" ".join(original))).tobytes()
+    close = method.close_to(pa.repeat(centre, len(texts)), contents)
+    assert sum(close) > 50 and linked_texts(texts[close]).all() and not linked_texts(texts).all()
+    assert not any(method.close_to(pa.repeat(b"", len(texts)), contents))
+
+
+def test_a_crowd_of_light_edits_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    pick, seat_counts, seat = random.Random(8), [], linking._seats
+    original = words(pick, 150)
+    texts = [edited(pick, original, 1) for _ in range(600)] + [edited(pick, original, 3) for _ in range(10)]
+    texts += texts[:20] + texts[-2:]
+
+    def counted_seats(visits, cliques):
+        seat_counts.append(seat(visits, cliques).count())
+        return seat(visits, cliques)
+
+    monkeypatch.setattr(linking, "_seats", counted_seats)
+    result = jaccard_classes(small_table(spark, enumerate(texts), DOCS), ShingleJaccard(block_rows=16))
+    assert bag(result, "doc_id", "n_links", "class_id", "kept") == classes_of(range(len(texts)), linked_texts(texts))
+    assert seat_counts[0] < 2 * len(texts)
 
 
 def test_the_row_that_stays_of_a_repeated_id_is_the_one_compared_in_any_order(spark):
