@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.llm.hashing import code_points, ngram_buckets, tally
+from farelake.llm.jaccard import jaccard_classes
 from farelake.llm.tasks import Columns, map_slices, map_texts, texts_of, utf8
 from farelake.operators.joins import broadcast_if_small
 from farelake.sources.workspace import store
@@ -67,7 +68,6 @@ def train_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 50_000,
-    max_features: int = 10_000,
     penalty: float = 3.0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -75,18 +75,20 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the classifier on the whole texts of the documents that `labels` marks 1 (toxic) or 0.
 
-    It learns from at most `max_examples` of them, drawn by a hash of the id, and uses the `max_features` n-grams
-    that depend on the label most surely. `penalty` weighs half the squared weights against the total log loss.
+    It learns from at most `max_examples` of them, drawn by a hash of the id, and uses every n-gram that depends on
+    the label significantly. `penalty` weighs half the squared weights against the total log loss.
 
     Null labels and ids are ignored, and a null text is empty. Repeated rows and equal texts count once, as toxic if
-    any of their labels says so. Where there is nothing to learn, as from one class or no rows, every text scores
-    the share of toxic examples, or 0 without any.
+    any of their labels says so. A group of near copies counts once for each label in it. Where there is nothing to
+    learn, as from one class or no rows, every text scores the share of toxic examples, or 0 without any.
     """
     examples = store(_examples(docs, labels, max_examples, id_column, text_column, label_column))
-    count, share = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    (share,) = examples.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()
     if share in (0, 1):
         return ToxicityModel(np.empty(0, int), np.empty(0), np.empty(0), math.inf if share else -math.inf)
-    buckets, ratios = _log_count_ratios(examples, max_features)
+    examples = store(_fold_near_copies(examples))
+    count, share = examples.agg(F.count("*"), F.avg("label")).first()
+    buckets, ratios = _log_count_ratios(examples)
     model = ToxicityModel(buckets, ratios, np.zeros(len(buckets)), math.log(share / (1 - share)))
     if not len(buckets):
         return model
@@ -125,6 +127,14 @@ def _examples(
     return texts.join(broadcast_if_small(drawn), "id").groupBy("text").agg(F.max("label").alias("label"))
 
 
+def _fold_near_copies(examples: DataFrame) -> DataFrame:
+    """One text per group of near copies and label. Labels stay apart, since an edit may be what makes a text toxic."""
+    keyed = examples.withColumn("key", F.xxhash64("text"))
+    classes = jaccard_classes(keyed, id_column="key").join(keyed.select("key", "label"), "key")
+    kept = classes.groupBy("class_id", "label").agg(F.min("key").alias("key")).select("key")
+    return keyed.join(broadcast_if_small(kept), "key", "semi").drop("key")
+
+
 def _count_ngrams(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Per bucket, the clean and the toxic texts of a partition that have it."""
     counts = np.zeros((2, 1 << HASH_BITS), np.int32)
@@ -136,7 +146,7 @@ def _count_ngrams(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield [seen, *counts[:, seen]]
 
 
-def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     partial_counts = map_slices(examples, _count_ngrams, "bucket int, clean int, toxic int")
     counts = store(partial_counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
@@ -150,8 +160,7 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     )
     # Two made-up sightings, divided like all the real ones, pull the ratio of a rare n-gram towards zero.
     ratio = F.log((toxic + 2 * share) / all_toxic) - F.log((clean + 2 * (1 - share)) / all_clean)
-    telling = counts.where(evidence > _SIGNIFICANT).orderBy(evidence.desc(), "bucket").limit(max_features)
-    chosen = telling.select("bucket", ratio.alias("ratio")).toArrow()
+    chosen = counts.where(evidence > _SIGNIFICANT).select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
 

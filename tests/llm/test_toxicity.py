@@ -1,6 +1,7 @@
 """The toxicity classifier. All texts and insults are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -20,6 +21,15 @@ def insulting(pick, count):
     return " ".join(text)
 
 
+def gibberish(pick, count):
+    return ["".join(pick.choices(ascii_lowercase, k=7)) for _ in range(count)]
+
+
+def trained_on(spark, clean, toxic):
+    labels = enumerate([0] * len(clean) + [1] * len(toxic))
+    return train_toxicity(small_table(spark, enumerate(clean + toxic), DOCS), small_table(spark, labels, LABELS))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     pick = random.Random(1)
@@ -58,3 +68,21 @@ def test_with_nothing_to_learn_every_text_scores_the_share_of_toxic_examples(spa
     model = train_toxicity(docs, small_table(spark, labels, LABELS))
     assert bag(score_toxicity(docs, model), "score") == [(score,), (score,)]
     assert bag(score_toxicity(docs.limit(0), model)) == []
+
+
+def test_a_rare_insult_is_learned_beside_many_near_copies_of_a_long_text(spark):
+    pick = random.Random(4)
+    clean, rant = [prose(pick, 80) for _ in range(300)], " ".join(gibberish(pick, 1000))
+    # The insult occurs only in near copies of clean texts, which must not be folded into those.
+    toxic = [f"{text} grobbsnivv" for text in clean[:15]] + [f"{rant} {number}" for number in range(150)]
+    model, unseen = trained_on(spark, clean, toxic), [prose(pick, 80) for _ in range(20)]
+    assert all(model.score(text) < 0.3 <= model.score(f"{text} grobbsnivv") for text in unseen)
+    assert len(model.buckets) < 1000
+
+
+def test_every_telling_ngram_is_used_however_many_there_are(spark):
+    pick = random.Random(5)
+    kind, rude = gibberish(pick, 800), gibberish(pick, 800)
+    clean, toxic = ([" ".join(pick.sample(pool, len(pool))) for _ in range(30)] for pool in (kind, rude))
+    model = trained_on(spark, clean, [f"{text} grobbsnivv" for text in toxic[:15]] + toxic[15:])
+    assert len(model.buckets) > 20_000 and len(model.features("grobbsnivv")[0]) > 25
