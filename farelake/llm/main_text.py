@@ -1,6 +1,6 @@
 """Extract the main text of web pages by removing what their host repeats.
 
-The token streams of a host's pages are concatenated, and a suffix array finds the long passages that recur on many
+The token streams of a host's pages are concatenated, and a suffix array finds the long passages that recur on
 distinct pages: the host's template. Blocks that the template covers are removed, and the unique runs are kept.
 
 Repetition alone errs in two ways, which the page's structure corrects. Articles quote one another, so a covered
@@ -11,7 +11,7 @@ may have a single page, so what the markup declares to be furniture goes as well
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.llm.hashing import window_hashes, word_hashes
+from farelake.llm.hashing import tally, window_hashes, word_hashes
 from farelake.llm.html_blocks import Block, Element, parse_blocks
 from farelake.llm.suffix_array import shared_passages
 from farelake.llm.tasks import Columns, columns_of, map_groups, map_slices, texts_of, utf8
@@ -39,7 +39,8 @@ _MOSTLY = 0.7
 _REPEATED_WEIGHT = 0.1
 
 _NO_PASSAGES = np.empty(0, np.uint64)
-_COUNT_SCHEMA = "host string, passage bigint, found bigint"
+_REPORT_SCHEMA = "host string, pages bigint, shard bigint, bucket bigint, passages binary, found binary"
+_TEMPLATE_SCHEMA = "host string, passage bigint, holders array<bigint>"
 
 # The sorted hashes of some passages of each host.
 Passages = Mapping[str, np.ndarray]
@@ -47,14 +48,17 @@ Passages = Mapping[str, np.ndarray]
 
 @dataclass(frozen=True)
 class TemplateRule:
-    """A passage belongs to the template if it has `min_tokens`, and is on `min_share` of the host's pages and on two.
+    """A passage belongs to the template if it has `min_tokens` and is on two of the host's pages, however many it has.
 
-    The tokens are the words, and a marker before each block and at the end of the page. The share is low because
-    hosts rotate many adverts, menus and teasers.
+    The tokens are the words, and a marker before each block and at the end of the page. A caller may also demand a
+    `min_share` of the pages. By default there is none, because hosts rotate many adverts, menus and teasers.
     """
 
     min_tokens: int = 8
-    min_share: float = 0.01
+    min_share: float = 0.0
+
+    def pages_needed(self, pages: int) -> int:
+        return max(math.ceil(self.min_share * pages), 2)
 
 
 def extract_main_text(
@@ -70,8 +74,8 @@ def extract_main_text(
     """Per page: its id, its url and its main `text`, as decoded blocks with single spaces, one to a line.
 
     No suffix array covers much more than `shard_bytes` of HTML or `shard_pages`. A larger host is dealt into shards,
-    whose suffix arrays propose passages; those are then counted on all of its pages. No passage of the template can
-    be missed, so the result does not depend on the size of the shards.
+    whose suffix arrays count every passage; those counts are then added up. No passage of the template can be
+    missed, so the result does not depend on the size of the shards.
 
     Null and empty HTML, and a page without an article, give the empty text. Pages of any length are read whole.
     Pages without a host count as one host. Every row counts and is returned, also if it is repeated or its id is
@@ -89,9 +93,8 @@ def extract_main_text(
 
     of_small_hosts = map_groups(rows.join(large_hosts, "host", "anti"), ["host"], partial(_extract_host, rule), schema)
     shard = F.pmod(F.xxhash64("id", "url", "html"), "shards").alias("shard")
-    large = rows.join(large_hosts, "host").select(*rows.columns, shard)
-    templates = _templates(large, large_hosts, rule)
-    of_large_hosts = _map_with_passages(large, large_hosts, templates, partial(_extract_pages, rule), schema)
+    large = rows.join(large_hosts, "host").select("*", shard)
+    of_large_hosts = _map_with_passages(large, _templates(large, rule), partial(_extract_pages, rule), schema)
     return of_small_hosts.unionByName(of_large_hosts).toDF(id_column, url_column, "text")
 
 
@@ -163,49 +166,39 @@ def _weights(judged: list[tuple[Block, bool]], attribute: str) -> Counter:
 
 def _extract_host(rule: TemplateRule, host: pa.Table) -> Columns:
     pages = [_TokenisedPage(html) for html in texts_of(host["html"])]
-    needed = max(math.ceil(rule.min_share * len(pages)), 2)
+    needed = rule.pages_needed(len(pages))
     template = np.sort(shared_passages([page.tokens for page in pages], rule.min_tokens, needed)[0])
     return [host["id"], host["url"], [page.main_text(template, rule.min_tokens) for page in pages]]
 
 
-def _templates(pages: DataFrame, hosts: DataFrame, rule: TemplateRule) -> DataFrame:
-    """The `host` and `passage` of the templates of hosts with several shards.
+def _templates(pages: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The `host` and `passage` of the templates of hosts with several shards, and the shards that have it, `holders`.
 
-    Shards report the passages that have half the required share there. What goes unreported is less than half the
-    share of the host, so the reports of a template's passage add up to the other half. That bounds the proposals of
-    a host by a fixed multiple of its mean page, however many pages it has.
+    A passage that is unique in its shard may recur in another, so all are reported. They travel packed, dealt by
+    hash into as many buckets as the host has shards, so a bucket holds about as many as one shard does.
     """
-
-    def reaching(share: float, sightings: DataFrame) -> DataFrame:
-        counts = sightings.groupBy("host", "passage").agg(F.sum("found").alias("found")).join(hosts, "host")
-        return counts.where(F.col("found") >= F.col("pages") * share)
-
-    shards = pages.select("host", "shard", "html")
-    reports = map_groups(shards, ["host", "shard"], partial(_report_passages, rule), _COUNT_SCHEMA)
-    proposed = reaching(rule.min_share / 2, reports)
-    counted = _map_with_passages(shards, hosts, proposed, partial(_count_passages, rule), _COUNT_SCHEMA)
-    return reaching(rule.min_share, counted).where("found > 1")
+    shards = pages.select("host", "pages", "shards", "shard", "html")
+    reports = map_groups(shards, ["host", "shard"], partial(_report_passages, rule), _REPORT_SCHEMA)
+    return map_groups(reports, ["host", "bucket"], partial(_repeated_passages, rule), _TEMPLATE_SCHEMA)
 
 
 def _map_with_passages(
     pages: DataFrame,
-    hosts: DataFrame,
     passages: DataFrame,
     function: Callable[[pa.Table | pa.RecordBatch, Passages], Columns],
     schema: str | StructType,
 ) -> DataFrame:
     """Hand `function` pages and their hosts' passages: by broadcast if those are few, and else shard by shard."""
-    passages = store(passages.select("host", "passage"))
+    passages = store(passages)
     if passages.count() <= BROADCAST_ROWS:
-        shared = pages.sparkSession.sparkContext.broadcast(_by_host(passages.toArrow()))
+        shared = pages.sparkSession.sparkContext.broadcast(_by_host(passages.select("host", "passage").toArrow()))
         return map_slices(pages, lambda slices: (function(rows, shared.value) for rows in slices), schema)
 
     def apply(shard: pa.Table) -> Columns:
         is_page = shard["passage"].is_null()
         return function(shard.filter(is_page), _by_host(shard.filter(pc.invert(is_page))))
 
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    copies = passages.join(hosts, "host").select("host", "passage", every_shard)
+    copies = passages.select("host", "passage", F.explode("holders").alias("shard"))
     return map_groups(pages.unionByName(copies, allowMissingColumns=True), ["host", "shard"], apply, schema)
 
 
@@ -217,16 +210,28 @@ def _by_host(passages: pa.Table) -> Passages:
 
 def _report_passages(rule: TemplateRule, shard: pa.Table) -> Columns:
     streams = [_TokenisedPage(html).tokens for html in texts_of(shard["html"])]
-    passages, found = shared_passages(streams, rule.min_tokens, math.ceil(rule.min_share / 2 * len(streams)))
-    return [pa.repeat(shard["host"][0], len(passages)), passages.view(np.int64), found]
+    passages, found = shared_passages(streams, rule.min_tokens, 1)
+    buckets = passages.view(np.int64) % shard["shards"][0].as_py()
+    order = np.argsort(buckets, kind="stable")
+    numbers, starts = np.unique(buckets[order], return_index=True)
+    origin = [shard[column][0].as_py() for column in ("host", "pages", "shard")]
+    return columns_of(
+        (*origin, bucket, passages[own].tobytes(), found[own].astype(np.int32).tobytes())
+        for bucket, own in zip(numbers.tolist(), np.split(order, starts[1:]))
+    )
 
 
-def _count_passages(rule: TemplateRule, pages: pa.Table | pa.RecordBatch, proposed: Passages) -> Columns:
-    found = defaultdict(Counter)
-    for host, html in zip(pages["host"].to_pylist(), texts_of(pages["html"])):
-        _, passages = _TokenisedPage(html).passages_among(proposed.get(host, _NO_PASSAGES), rule.min_tokens)
-        found[host].update(set(passages.view(np.int64).tolist()))
-    return columns_of((host, *entry) for host, counts in found.items() for entry in counts.items())
+def _repeated_passages(rule: TemplateRule, reports: pa.Table) -> Columns:
+    passages = np.frombuffer(b"".join(reports["passages"].to_pylist()), np.int64)
+    found = np.frombuffer(b"".join(reports["found"].to_pylist()), np.int32)
+    shards = np.repeat(reports["shard"].to_numpy(), pc.binary_length(reports["found"]).to_numpy() // found.itemsize)
+    order = np.argsort(passages)
+    distinct, holders = tally(passages)
+    totals = np.add.reduceat(found[order], holders.cumsum() - holders, dtype=int)
+    repeated = totals >= rule.pages_needed(reports["pages"][0].as_py())
+    offsets = np.append(0, holders[repeated].cumsum())
+    lists = pa.ListArray.from_arrays(offsets, shards[order[np.repeat(repeated, holders)]])
+    return [pa.repeat(reports["host"][0], len(lists)), distinct[repeated], lists]
 
 
 def _extract_pages(rule: TemplateRule, pages: pa.Table | pa.RecordBatch, templates: Passages) -> Columns:

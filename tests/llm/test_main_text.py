@@ -98,3 +98,15 @@ def test_a_story_that_is_published_under_two_titles_stays_but_a_notice_in_it_goe
     rows = [(number, "http://one.example", page % title) for number, title in enumerate(["First", "Second"])]
     extracted = extract_main_text(small_table(spark, rows, PAGES))
     assert bag(extracted, "text") == [(f"First\n{story}",), (f"Second\n{story}",)]
+
+
+@pytest.mark.parametrize(("shard_pages", "broadcast_rows"), [(2000, 100_000), (40, 100_000), (40, 0)])
+def test_adverts_on_a_tiny_share_of_a_large_host_are_removed(spark, monkeypatch, shard_pages, broadcast_rows):
+    monkeypatch.setattr("farelake.llm.main_text.BROADCAST_ROWS", broadcast_rows)
+    pick = random.Random(8)
+    adverts, stories = [prose(pick, 12) for _ in range(240)], [prose(pick, 20) for _ in range(1200)]
+    pages = [("http://one.example", f"<p>{story}<p>{advert}") for story, advert in zip(stories, adverts * 5)]
+    pages += [("http://two.example", f"<p>{advert}") for advert in adverts]
+    rows = [(number, *page) for number, page in enumerate(pages)]
+    extracted = extract_main_text(small_table(spark, rows, PAGES), shard_pages=shard_pages)
+    assert bag(extracted, "page_id", "text") == list(enumerate(stories + adverts))
