@@ -3,12 +3,14 @@
 Every vector is filed under its most probable part. A query visits its several most probable parts, whose vectors are
 ranked by their exact distances. How many parts it must visit is measured against brute force, so the recall holds
 on any data: well clustered vectors need a few parts, and vectors without any structure most of them.
+
+Vectors of different lengths have no distance, so each length has its own parts, router and number of probes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -42,14 +44,15 @@ _DISTANCES_AT_ONCE = 2 << 20
 class NeighbourIndex:
     """The stored `rows` (id, vector, part), the `sizes` of the parts, and how queries are sent to them.
 
-    `recall` is the share of their true neighbours that held-out vectors find in their first `probes` parts. An index
-    of no vectors has no router.
+    Each length of vector has one of the `routers`, and the parts are numbered through in their order. `probes` has
+    a number for each router, or one for all. `recall` is the share of their true neighbours that held-out vectors
+    find in that many parts, for the length that does worst. An index of no vectors has no routers.
     """
 
     rows: DataFrame
-    router: Router | None
+    routers: Mapping[int, Router]
     sizes: np.ndarray
-    probes: int
+    probes: np.ndarray | int
     recall: float
 
 
@@ -63,36 +66,46 @@ def build_index(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> NeighbourIndex:
-    """Index every usable vector, with parts learned from at most `sample_rows` of them, drawn by a hash of the id.
+    """Index every usable vector, with parts learned from at most `sample_rows` per length, drawn by a hash of the id.
 
-    Up to `held_out_rows` of the sample are not learned from. Their `k` true neighbours among all vectors are found
-    by brute force, and the index probes as many parts as they need to find `target_recall` of those.
+    Up to `held_out_rows` of a sample are not learned from. Their `k` true neighbours among all vectors of that length
+    are found by brute force, and the index probes as many parts as they need to find `target_recall` of those.
 
-    Vectors take no part if they are null, empty or zero, have a null or non-finite component or a null id, or are
-    not of the commonest length. Other columns are ignored.
+    Vectors take no part if they are null, empty or zero, or have a null or non-finite component or a null id. Other
+    columns are ignored.
     """
     vectors = _usable(embeddings, id_column, vector_column)
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return NeighbourIndex(vectors.withColumn("part", F.lit(0)), None, np.empty(0, int), 0, 1.0)
-    length, count = commonest
-    vectors = vectors.where(F.size("vector") == length)
-
-    ids, sample = _draw_sample(vectors, count, max(min(sample_rows, SAMPLE_VALUES // length), 1))
-    held_out = min(held_out_rows, len(sample) // 4)
-    learned = sample[held_out:]
-    parts = max(min(math.isqrt(count) // 2, len(learned) // _SAMPLE_ROWS_PER_PART), 1)
-    router = learn_router(learned, _neighbour_graph(vectors.sparkSession, learned, k), parts)
+    counts = sorted(vectors.groupBy(F.size("vector")).count().collect())
+    if not counts:
+        return NeighbourIndex(vectors.withColumn("part", F.lit(0)), {}, np.empty(0, int), 0, 1.0)
+
+    routers, held_out = {}, {}
+    for length, count in counts:
+        if count < 2 * _SAMPLE_ROWS_PER_PART:
+            # Too few for two parts, so there is nothing to learn.
+            routers[length] = Router(np.zeros(length), 1.0, np.zeros((length + 1, 1)))
+            continue
+        wanted = max(min(sample_rows, SAMPLE_VALUES // length), 1)
+        ids, sample = _draw_sample(_of_lengths(vectors, length), count, wanted)
+        spared = min(held_out_rows, len(sample) // 4)
+        held_out[length], learned = (ids[:spared], sample[:spared].copy()), sample[spared:]
+        parts = max(min(math.isqrt(count) // 2, len(learned) // _SAMPLE_ROWS_PER_PART), 1)
+        routers[length] = learn_router(learned, _neighbour_graph(vectors.sparkSession, learned, k), parts)
+    numbers = _part_numbers(routers)
 
     def file_rows(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices:
-            yield [*batch.columns, router.logits(matrix_of(batch["vector"])).argmax(axis=1)]
+        for length, batch in _by_length(slices):
+            yield [*batch.columns, numbers[length][routers[length].logits(matrix_of(batch["vector"])).argmax(axis=1)]]
 
     rows = store(map_slices(vectors, file_rows, _extended(vectors, "part int")))
-    recalls = _recall_by_probes(rows, router, ids[:held_out], sample[:held_out], k)
-    probes = min(int(np.searchsorted(recalls, target_recall)) + 1, parts)
-    return NeighbourIndex(rows, router, _part_sizes(rows, parts), probes, float(recalls[probes - 1]))
+    probes, recall = dict.fromkeys(routers, 1), 1.0
+    for length, (ids, sample) in held_out.items():
+        own = _of_lengths(rows, length).withColumn("part", F.col("part") - int(numbers[length][0]))
+        recalls = _recall_by_probes(own, routers[length], ids, sample, k)
+        probes[length] = min(int(np.searchsorted(recalls, target_recall)) + 1, len(recalls))
+        recall = min(recall, float(recalls[probes[length] - 1]))
+    sizes = _part_sizes(rows, sum(router.parts for router in routers.values()))
+    return NeighbourIndex(rows, routers, sizes, np.array(list(probes.values())), recall)
 
 
 def search(
@@ -108,25 +121,28 @@ def search(
 
     A query never finds its own id, and probes further parts until they hold `k` others, so it gets all vectors if
     there are fewer. Ties go to the smaller id. An id that occurs in several rows is listed once, at its least
-    distance. Queries that could not have been indexed get no rows, nor does any query of an empty index.
+    distance. A query meets the vectors of its own length, and gets no rows if there are none or if it could not have
+    been indexed.
 
     Nothing that grows with the queries is broadcast: they meet the vectors of a part in blocks of `block_values`.
     """
-    if index.router is None:
+    if not index.routers:
         return small_table(queries.sparkSession, [], RESULT_SCHEMA)
-    router, sizes, probes, length = index.router, index.sizes, index.probes, len(index.router.centre)
-    asked = _usable(queries, id_column, vector_column).where(F.size("vector") == length)
+    routers, sizes, numbers = index.routers, index.sizes, _part_numbers(index.routers)
+    probes = dict(zip(routers, np.broadcast_to(index.probes, len(routers))))
+    asked = _of_lengths(_usable(queries, id_column, vector_column), *routers)
 
     def route(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices:
-            ranking = router.ranking(matrix_of(batch["vector"]))
-            needed = np.maximum((sizes[ranking].cumsum(axis=1) <= k).sum(axis=1) + 1, probes)
+        for length, batch in _by_length(slices):
+            ranking = numbers[length][routers[length].ranking(matrix_of(batch["vector"]))]
+            needed = np.maximum((sizes[ranking].cumsum(axis=1) <= k).sum(axis=1) + 1, probes[length])
             yield [*batch.columns, [parts[:count] for parts, count in zip(ranking, needed)]]
 
     routed = store(map_slices(asked, route, _extended(asked, "parts array<int>")))
     visits = routed.select("id", "vector", F.explode("parts").alias("part"))
-    block_rows = max(block_values // length, 1)
-    row_blocks, query_blocks = (_blocks(counts, block_rows) for counts in (sizes, _part_sizes(visits, router.parts)))
+    lengths = np.repeat(list(routers), [router.parts for router in routers.values()])
+    block_rows = np.maximum(block_values // lengths, 1)
+    row_blocks, query_blocks = (_blocks(counts, block_rows) for counts in (sizes, _part_sizes(visits, len(sizes))))
     candidates = _spread(index.rows, row_blocks, query_blocks).toDF("id", "vector", "part", "row_block", "query_block")
     visitors = _spread(visits, query_blocks, row_blocks).toDF("id", "vector", "part", "query_block", "row_block")
     cells = candidates.withColumn("is_query", F.lit(False)).unionByName(visitors.withColumn("is_query", F.lit(True)))
@@ -161,6 +177,24 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return vectors.where(F.col("id").isNotNull() & is_usable("vector"))
 
 
+def _of_lengths(rows: DataFrame, *lengths: int) -> DataFrame:
+    return rows.where(F.size("vector").isin(*lengths))
+
+
+def _by_length(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each length of vector in each slice, with the rows that have it."""
+    for batch in slices:
+        lengths = pc.list_value_length(batch["vector"])
+        for length in lengths.unique():
+            yield length.as_py(), batch.filter(pc.equal(lengths, length))
+
+
+def _part_numbers(routers: Mapping[int, Router]) -> dict[int, np.ndarray]:
+    """For each length, the numbers that the parts of its router have in the whole index."""
+    ends = np.cumsum([router.parts for router in routers.values()])
+    return {length: np.arange(end - router.parts, end) for (length, router), end in zip(routers.items(), ends)}
+
+
 def _extended(rows: DataFrame, column: str) -> StructType:
     return StructType([*rows.schema, *StructType.fromDDL(column)])
 
@@ -222,7 +256,7 @@ def _part_sizes(rows: DataFrame, parts: int) -> np.ndarray:
     return sizes
 
 
-def _blocks(sizes: np.ndarray, block_rows: int) -> Column:
+def _blocks(sizes: np.ndarray, block_rows: np.ndarray) -> Column:
     """The number of blocks into which the `part` of a row is cut."""
     return F.expr(array_sql(np.maximum(-(-sizes // block_rows), 1)))[F.col("part")]
 

@@ -68,3 +68,19 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
 def test_without_candidates_there_are_no_rows(spark, rows):
     table = small_table(spark, rows, VECTORS)
     assert bag(search(build_index(table), table)) == []
+
+
+def test_vectors_of_every_length_find_their_neighbours_among_that_length(spark):
+    draw, rows, expected = np.random.default_rng(4), [], []
+    for count, length in ((700, 6), (500, 9), (30, 2), (4, 7)):
+        vectors, first = draw.normal(size=(count, length)), len(rows)
+        rows += enumerate(vectors.tolist(), first)
+        true = true_neighbours(vectors, range(count))
+        expected.append([(first + query, rank, first + other, score) for query, rank, other, score in true])
+    table = small_table(spark, rows, VECTORS)
+    index = build_index(table)
+    found = set(bag(search(index, table), "query_id", "vec_id"))
+    for true in expected:
+        assert sum((query, other) in found for query, _, other, _ in true) >= 0.93 * len(true)
+    exact = search(replace(index, probes=len(index.sizes)), table, block_values=1000)
+    assert_close(bag(exact), [row for true in expected for row in true], tolerance=1e-14)
