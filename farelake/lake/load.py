@@ -54,7 +54,7 @@ def new_lake(delivery: Delivery, limits: Limits = DEFAULT_LIMITS) -> Lake:
     """Load all delivered trips into a new lake in the shared folder, in a single pass that any fault fails."""
     lake = Lake(delivery.spark, new_folder(delivery.spark, "lake"))
     lake.remember_limits(limits)
-    lake.trip_table.replace(_by_month(delivery, delivery.trips(limits=limits)))
+    lake.trip_table.replace(_by_month(delivery, to_trips(delivery.sources_to_load(), limits)))
     return lake
 
 
@@ -69,7 +69,7 @@ def overflowing_periods(sources: Sequence[DataFrame]) -> dict[Period, str]:
 
 
 def _load_together(lake: Lake, delivery: Delivery, periods: Sequence[Period]) -> dict[Period, str]:
-    sources = delivery.sources(periods)
+    sources = delivery.sources_to_load(periods)
     failures = overflowing_periods(sources)
     if sound := [period for period in periods if period not in failures]:
         trips = to_trips([from_periods(rows, sound) for rows in sources] if failures else sources, lake.limits())

@@ -15,7 +15,7 @@ from farelake.operators.conform import union_all
 from farelake.operators.ordering import descents_by_file, file_id
 from farelake.plans.revenue import trips_and_revenue
 from farelake.profiling.layout import month_layout, table_chunks
-from farelake.sources.monthly_table import CODEC, ROW_GROUP_ROWS, Kind, MonthlyTable, regroup_by_month
+from farelake.sources.monthly_table import CODEC, ROW_GROUP_ROWS, Kind, MonthlyTable, regroup_by_month, sorting_session
 from farelake.sources.workspace import materialize, small_table
 from farelake.trips.datasets import Lake
 from farelake.trips.rules import Limits, flag_state, suspect_sql
@@ -82,7 +82,7 @@ def reflag(lake: Lake, limits: Limits, periods: Sequence[Period] | None = None)
     """Set the flags again under new limits, and return trips and revenue per month and change of state.
 
     Only months in which a flag changes are rewritten. Their files are already by month, so nothing is shuffled.
-    The lake remembers the limits for whatever is loaded later.
+    A larger lake makes more tasks, not larger ones. The lake remembers the limits for whatever is loaded later.
     """
     table = lake.trip_table
     table.recover()
@@ -91,8 +91,11 @@ def reflag(lake: Lake, limits: Limits, periods: Sequence[Period] | None = None)
     states = table.read(periods).withColumns({"old_state": flag_state(old_flag), "new_state": flag_state(new_flag)})
     changes = materialize(trips_and_revenue(states, [*PERIOD_COLUMNS, "old_state", "new_state"]))
     affected = in_periods(periods_in(changes.where("old_state != new_state")))
-    for wave in waves(lake.spark, _rows_by_period(changes.where(affected), "trips")):
-        rewrite(table, wave, table.read(wave).withColumn("is_suspect", new_flag), Kind.REFLAG, ["is_suspect"])
+    sizes = _rows_by_period(changes.where(affected), "trips")
+    for wave in waves(lake.spark, sizes):
+        session = sorting_session(lake.spark, sum(sizes[period] for period in wave))
+        trips = Lake(session, lake.folder).trips(wave)
+        rewrite(table, wave, trips.withColumn("is_suspect", new_flag), Kind.REFLAG, ["is_suspect"])
     return changes
 
 

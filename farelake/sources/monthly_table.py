@@ -12,6 +12,7 @@ storage's retention policy. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ from pyspark.sql.types import StructType
 from farelake import errors
 from farelake.functions.periods import PERIOD_COLUMNS, Period, in_periods, month_number
 from farelake.operators.conform import union_all
+from farelake.session import isolated_session
 from farelake.sources.filesystem import FileSystem, unique_name
 from farelake.sources.workspace import small_table
 
@@ -37,6 +39,9 @@ PARQUET_OPTIONS = {
     "maxRecordsPerFile": 16 * ROW_GROUP_ROWS,
 }
 
+# What one task should sort and write: some 600 MB of trips in memory, and most of a row group.
+SORT_TASK_ROWS = 1_500_000
+
 # A file without rows, which marks a month as published although nothing belongs to it.
 EMPTY_MONTH_FILE = "empty.parquet"
 
@@ -46,6 +51,7 @@ _DIRECT_READ_MONTHS = 24
 # Enough for ten years of a summary to be written at once.
 _SUMMARY_TASKS = 120
 
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _MONTH_FOLDER = re.compile(r"/year=(\d+)/month=(\d+)$")
 _RECORD = "_publication.json"
 
@@ -78,6 +84,23 @@ def regroup_by_month(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *PERIOD_COLUMNS)
 
 
+def sorting_session(spark: SparkSession, rows: int) -> SparkSession:
+    """The session in which to scan so many `rows` if they go to the writer without a shuffle.
+
+    Spark splits a scan by compressed bytes, and trips take over twenty times as much while they are sorted. This
+    session makes a split for every `SORT_TASK_ROWS`. A row group of the scanned files is never divided.
+    """
+    splits = math.ceil(rows / SORT_TASK_ROWS)
+    if splits <= int(spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism):
+        return spark
+    session = isolated_session(spark, {_SPLITS_SETTING: str(splits), "spark.sql.files.openCostInBytes": "0"})
+    # Settings that are not Spark's own are those of the storage, such as its credentials.
+    for key, value in spark.conf.getAll.items():
+        if not key.startswith("spark."):
+            session.conf.set(key, value)
+    return session
+
+
 def one_file_per_month(summary: DataFrame) -> DataFrame:
     """Deal the months of a summary out to tasks, for tables whose months are small whatever the data's size.
 
@@ -168,8 +191,9 @@ class MonthlyTable:
     def stage(self, rows: DataFrame | None = None) -> Iterator[MonthlyTable]:
         """Write rows where readers do not look, as a table that can be inspected and then published.
 
-        Each task writes one file per month it holds, so rows of mixed months should first go through
-        `regroup_by_month`. Without `rows`, the caller fills the table's folders.
+        Each task sorts its rows and writes one file per month it holds. So rows of mixed months should first go
+        through `regroup_by_month`, and others be scanned in a `sorting_session`. Without `rows`, the caller fills
+        the table's folders.
         """
         columns = StructType.fromDDL(self.schema).names + PERIOD_COLUMNS
         with self._files.staging_folder(self.root) as folder:

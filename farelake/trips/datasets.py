@@ -22,7 +22,7 @@ from farelake.operators.conform import Field, conform, schema_of, schema_problem
 from farelake.session import in_parallel
 from farelake.sources import footers
 from farelake.sources.filesystem import FileSystem, unique_name
-from farelake.sources.monthly_table import DATA_FILES, MonthlyTable
+from farelake.sources.monthly_table import DATA_FILES, MonthlyTable, sorting_session
 from farelake.sources.parquet import read_table
 from farelake.sources.text import read_csv
 from farelake.sources.workspace import small_table
@@ -128,6 +128,10 @@ class Delivery(TripSource):
     def sources(self, periods: Sequence[Period] | None = None) -> list[DataFrame]:
         """The rows, as one table per schema. Each has `source_file` and that file's own columns."""
 
+    def sources_to_load(self, periods: Sequence[Period] | None = None) -> list[DataFrame]:
+        """The `sources`, in splits that suit the lake's writer."""
+        return self.sources(periods)
+
     def raw_rows(self, periods: Sequence[Period] | None = None) -> DataFrame:
         """The rows of all schemas as one table, with their values unchanged and absent columns null."""
         return union_all(conform(rows, schema.RAW_FIELDS, ["source_file"]) for rows in self.sources(periods))
@@ -225,14 +229,20 @@ class MonthlyFiles(Delivery):
         return sorted(self.files)
 
     def sources(self, periods: Sequence[Period] | None = None) -> list[DataFrame]:
-        wanted = (file for period, file in sorted(self.files.items()) if periods is None or period in periods)
-        scans = scan_sources(self.spark, wanted)
-        return [rows.selectExpr("_metadata.file_name AS source_file", "*") for rows in scans] or [self._no_rows()]
+        return self._scan(periods, for_sorting=False)
+
+    def sources_to_load(self, periods: Sequence[Period] | None = None) -> list[DataFrame]:
+        return self._scan(periods, for_sorting=True)
 
     def origin(self, period: Period) -> dict[str, object]:
         file = self.files[period]
         return {"source_path": file.path, "source_rows": file.num_rows, "source_edition": file.edition}
 
+    def _scan(self, periods: Sequence[Period] | None, for_sorting: bool) -> list[DataFrame]:
+        wanted = (file for period, file in sorted(self.files.items()) if periods is None or period in periods)
+        scans = scan_sources(self.spark, wanted, for_sorting)
+        return [rows.selectExpr("_metadata.file_name AS source_file", "*") for rows in scans] or [self._no_rows()]
+
 
 def describe_sources(listing: DataFrame) -> list[SourceFile]:
     """One short record per listed file, the earliest delivered first."""
@@ -250,12 +260,17 @@ def describe_sources(listing: DataFrame) -> list[SourceFile]:
     ]
 
 
-def scan_sources(spark: SparkSession, files: Iterable[SourceFile]) -> list[DataFrame]:
+def scan_sources(spark: SparkSession, files: Iterable[SourceFile], for_sorting: bool = False) -> list[DataFrame]:
     """Spark cannot scan files of conflicting types together, so there is one scan per schema."""
-    paths_by_schema = defaultdict(list)
+
+    def scan(alike: Sequence[SourceFile]) -> DataFrame:
+        session = sorting_session(spark, sum(file.num_rows or 0 for file in alike)) if for_sorting else spark
+        return session.read.parquet(*(file.path for file in alike))
+
+    files_by_schema = defaultdict(list)
     for file in files:
-        paths_by_schema[file.columns, file.types].append(file.path)
-    return [spark.read.parquet(*paths) for paths in paths_by_schema.values()]
+        files_by_schema[file.columns, file.types].append(file)
+    return [scan(alike) for alike in files_by_schema.values()]
 
 
 def from_periods(source: DataFrame, periods: Sequence[Period]) -> DataFrame:

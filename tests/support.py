@@ -117,6 +117,10 @@ def data_files(folder: Path | str) -> dict[str, int]:
     return {str(path): (folder / path).stat().st_mtime_ns for path in visible}
 
 
+def rows_per_file(folder: Path | str) -> list[int]:
+    return [pq.read_metadata(Path(folder, name)).num_rows for name in data_files(folder)]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

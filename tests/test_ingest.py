@@ -18,7 +18,18 @@ from farelake.sources.monthly_table import MonthlyTable
 from farelake.trips.datasets import Lake, MonthlyFiles, open_delivery
 from farelake.trips.rules import Limits
 from farelake.trips.schema import PICKUP
-from tests.support import ZONES, at, bag, data_files, era_table, ride, tuples, write_month, write_zone_list
+from tests.support import (
+    ZONES,
+    at,
+    bag,
+    data_files,
+    era_table,
+    ride,
+    rows_per_file,
+    tuples,
+    write_month,
+    write_zone_list,
+)
 
 COUNTS = ("status", "rows_read", "rows_written", "rows_discarded", "rows_suspect")
 FAILED = ("transform_failed", None, None, None, None)
@@ -286,3 +297,17 @@ def test_a_rollback_passes_over_a_compaction_and_leaves_history_and_report_true(
     assert history == [("load", 3), ("load", 5), ("compaction", 5), ("rollback", 3)]
     assert tuples(run(lake, source), *COUNTS) == [("skipped", 3, 3, 0, 0)]
     assert tuples(run(lake, source, reload_changed=True), *COUNTS) == [("ok", 5, 5, 0, 0)]
+
+
+def test_loading_gives_each_task_a_bounded_number_of_rows_to_sort(spark, lake, source, monkeypatch):
+    monkeypatch.setattr("farelake.sources.monthly_table.SORT_TASK_ROWS", 200, raising=False)
+    trips = 400 * max(spark.sparkContext.defaultParallelism, 4)
+    rides = [ride(f"2024-02-{28 - number % 28:02d}") for number in range(trips)]
+    write_month(source, "2024-01", [ride("2024-01-05")], "v1")
+    write_month(source, "2024-02", rides, "v3", row_group_size=100)
+    run(lake, source, last="2024-02")
+    for loaded in (lake, new_lake(MonthlyFiles(spark, source))):
+        sizes = rows_per_file(loaded.trip_table.root)
+        assert max(sizes) <= 1000
+        assert sum(sizes) == trips + 1
+        assert bag(maintenance.sort_order_audit(loaded.trips()), "out_of_order_rows") == [(0,), (0,)]

@@ -18,7 +18,7 @@ from farelake.sources.monthly_table import regroup_by_month
 from farelake.trips.datasets import Lake
 from farelake.trips.rules import Limits
 from farelake.trips.schema import PICKUP
-from tests.support import assert_same_table, bag, data_files, ride, run_stored_sql, trips_of, tuples
+from tests.support import assert_same_table, bag, data_files, ride, rows_per_file, run_stored_sql, trips_of, tuples
 
 JANUARY, FEBRUARY = Period(2024, 1), Period(2024, 2)
 RIDES = [
@@ -150,6 +150,20 @@ def test_reflagging_changes_only_flags_and_only_the_months_concerned(lake):
     assert bag(maintenance.sort_order_audit(lake.trips()), "out_of_order_rows") == [(0,), (0,)]
 
 
+def test_reflagging_gives_each_task_a_bounded_number_of_rows_to_sort(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("farelake.sources.monthly_table.SORT_TASK_ROWS", 200, raising=False)
+    stored, trips = Lake(spark, tmp_path), 400 * max(spark.sparkContext.defaultParallelism, 4)
+    rides = trips_of(spark, [ride(f"2024-01-{28 - number % 28:02d}") for number in range(trips)]).coalesce(1)
+    writer = rides.write.option("parquet.block.row.count.limit", 100)
+    writer.partitionBy("year", "month").parquet(stored.trip_table.root)
+    settings = spark.conf.getAll
+    maintenance.reflag(stored, Limits(max_distance=1))
+    assert max(rows_per_file(stored.trip_table.root)) <= 1000
+    assert bag(stored.trips(), "is_suspect") == [(True,)] * trips
+    assert bag(maintenance.sort_order_audit(stored.trips()), "out_of_order_rows") == [(0,)]
+    assert spark.conf.getAll == settings
+
+
 def test_rollups_follow_the_lake_and_a_second_refresh_changes_nothing(spark, lake):
     monthly = rollups.monthly_table(spark, f"{lake.folder}/rollups/monthly")
     assert bag(rollups.refresh_rollups(lake)) == [("inserted", 2)]

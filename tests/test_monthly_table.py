@@ -10,7 +10,7 @@ from farelake.functions.periods import Period
 from farelake.session import isolated_session
 from farelake.sources.filesystem import FileSystem
 from farelake.sources.footers import list_months
-from farelake.sources.monthly_table import ROW_GROUP_ROWS, MonthlyTable, regroup_by_month
+from farelake.sources.monthly_table import ROW_GROUP_ROWS, MonthlyTable, regroup_by_month, sorting_session
 from farelake.sources.workspace import small_table
 from tests.support import bag, data_files
 
@@ -160,3 +160,10 @@ def test_a_dominant_month_of_identical_rows_is_split_among_tasks(spark, tmp_path
     assert len(data_files(table.folder(JANUARY))) > 2
     assert len(data_files(table.folder(FEBRUARY))) == 1
     assert table.read().count() == 800_000
+
+
+def test_a_large_scan_for_sorting_keeps_the_settings_of_the_storage(spark):
+    session = isolated_session(spark)
+    session.conf.set("fs.example.endpoint", "storage.example")
+    assert sorting_session(session, 10) is session
+    assert sorting_session(session, 10**12).conf.get("fs.example.endpoint") == "storage.example"
