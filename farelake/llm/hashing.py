@@ -12,11 +12,37 @@ _GOLDEN_32 = np.uint32(0x9E3779B1)
 _GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
 _FNV_PRIME = np.uint32(0x01000193)
 
+# Words of more bytes than this are rare, and are hashed one at a time.
+_SHORT_WORD_BYTES = 32
+
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def spaced_word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of `text.split(b" ")`. Not that of `word_hashes`, but far faster on a long text."""
+    data = np.frombuffer(text + b" " + bytes(7), np.uint8)
+    ends = np.flatnonzero(data == ord(" "))
+    starts = np.append(0, ends[:-1] + 1)
+    sizes, eight_bytes_from = ends - starts, np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = _mixed(sizes.astype(np.uint64) + _GOLDEN_64)
+    for offset in range(0, _SHORT_WORD_BYTES, 8):
+        words = np.flatnonzero(sizes > offset)
+        bits_beyond = 8 * np.maximum(offset + 8 - sizes[words], 0).astype(np.uint64)
+        hashes[words] = _mixed(hashes[words] ^ (eight_bytes_from[starts[words] + offset] << bits_beyond))
+    long = np.flatnonzero(sizes > _SHORT_WORD_BYTES)
+    hashes[long] = word_hashes([text[start:end] for start, end in zip(starts[long].tolist(), ends[long].tolist())])
+    return hashes
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64: one to one, and each bit affects all others."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
 def window_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of each run of `length` consecutive hashed tokens, in order of position."""
     count = max(len(tokens) - length + 1, 0)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
@@ -95,6 +97,26 @@ def parse_blocks(html: str) -> list[Block]:
     return page.finish()
 
 
+def pack_blocks(blocks: list[Block]) -> bytes:
+    """A page's blocks in compressed form, with the `tag`, `slot`, `article` and `furniture` of their elements."""
+    articles = {None: 0}
+    rows = [
+        (text, share, element.tag, element.slot, articles.setdefault(element.article, len(articles)), element.furniture)
+        for text, share, element in blocks
+    ]
+    lists = [[article.slot for article in articles if article], *zip(*rows)]
+    return zlib.compress(json.dumps(lists, ensure_ascii=False, separators=(",", ":")).encode())
+
+
+def unpack_blocks(packed: bytes) -> list[Block]:
+    article_slots, *columns = json.loads(zlib.decompress(packed))
+    articles = [None, *(Element("article", slot=slot) for slot in article_slots)]
+    return [
+        Block(text, share, Element(tag, slot=slot, article=articles[article], furniture=furniture))
+        for text, share, tag, slot, article, furniture in zip(*columns)
+    ]
+
+
 class _Page:
     """The state of a parse: the open block elements, the innermost open element, and the text of the current block."""
 

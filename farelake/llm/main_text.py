@@ -12,23 +12,21 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.llm.hashing import tally, window_hashes, word_hashes
-from farelake.llm.html_blocks import Block, Element, parse_blocks
+from farelake.llm.hashing import spaced_word_hashes, tally, window_hashes
+from farelake.llm.html_blocks import Block, Element, pack_blocks, parse_blocks, unpack_blocks
+from farelake.llm.packing import pack_counts, pack_sorted, unpack_counts, unpack_sorted
 from farelake.llm.suffix_array import shared_passages
-from farelake.llm.tasks import Columns, columns_of, map_groups, map_slices, texts_of, utf8
+from farelake.llm.tasks import Columns, columns_of, map_cogroups, map_groups, map_texts, utf8
 from farelake.operators.joins import BROADCAST_ROWS, broadcast_if_small
-from farelake.sources.workspace import store
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?([^/?#:]{0,255})"
 
@@ -38,12 +36,18 @@ _MOSTLY = 0.7
 # In looking for the article, a repeated character counts this much of a unique one.
 _REPEATED_WEIGHT = 0.1
 
-_NO_PASSAGES = np.empty(0, np.uint64)
-_REPORT_SCHEMA = "host string, pages bigint, shard bigint, bucket bigint, passages binary, found binary"
-_TEMPLATE_SCHEMA = "host string, passage bigint, holders array<bigint>"
+# A host has this many possible fingerprints per byte of HTML, so about one passage in thirty matches by chance.
+_FINGERPRINTS_PER_BYTE = 4
 
-# The sorted hashes of some passages of each host.
-Passages = Mapping[str, np.ndarray]
+# A host has a bucket per shard up to this number. Beyond it, a bucket takes the passages of several full shards,
+# which keeps the reports few and long.
+_FEW_BUCKETS, _SHARDS_PER_BUCKET = 32, 4
+
+# Shards report `keys` of passages to buckets, and are answered which of them are frequent. `places` number the
+# passages in their shard, in order of hash, and `found` counts the shard's pages that have each.
+_REPORT_SCHEMA = "host string, pages bigint, shard bigint, bucket bigint, keys binary, places binary, found binary"
+_ANSWER_SCHEMA = "host string, shard bigint, bucket bigint, places binary, found binary"
+_SHARD = ["host", "shard"]
 
 
 @dataclass(frozen=True)
@@ -88,23 +92,31 @@ def extract_main_text(
         utf8(html_column).alias("html"),
     )
     schema = StructType(rows.schema.fields[:2]).add("text", "string")
-    shards = F.ceil(F.greatest(F.sum(F.length("html")) / shard_bytes, F.count("*") / shard_pages)).alias("shards")
-    large_hosts = broadcast_if_small(rows.groupBy("host").agg(F.count("*").alias("pages"), shards).where("shards > 1"))
-
-    of_small_hosts = map_groups(rows.join(large_hosts, "host", "anti"), ["host"], partial(_extract_host, rule), schema)
+    hosts = rows.groupBy("host").agg(F.count("*").alias("pages"), F.sum(F.length("html")).alias("bytes"))
+    shards = F.ceil(F.greatest(F.col("bytes") / shard_bytes, F.col("pages") / shard_pages))
+    full_buckets = F.ceil(F.col("bytes") / (_SHARDS_PER_BUCKET * shard_bytes))
+    buckets = F.greatest(F.least(shards, F.lit(_FEW_BUCKETS)), full_buckets)
+    large_hosts = hosts.withColumns({"shards": shards, "buckets": buckets}).where("shards > 1")
+    large_hosts = broadcast_if_small(large_hosts, BROADCAST_ROWS)
+
+    blocks = map_texts(pages.sparkSession, _packed_page, "html", "binary").alias("blocks")
     shard = F.pmod(F.xxhash64("id", "url", "html"), "shards").alias("shard")
-    large = rows.join(large_hosts, "host").select("*", shard)
-    of_large_hosts = _map_with_passages(large, _templates(large, rule), partial(_extract_pages, rule), schema)
-    return of_small_hosts.unionByName(of_large_hosts).toDF(id_column, url_column, "text")
+    small = rows.join(large_hosts, "host", "anti").select("host", "id", "url", blocks)
+    large = rows.join(large_hosts, "host").select("host", shard, "pages", "bytes", "buckets", "id", "url", blocks)
+    of_small_hosts = map_groups(small, ["host"], partial(_extract_host, rule), schema)
+    return of_small_hosts.unionByName(_extract_shards(large, rule, schema)).toDF(id_column, url_column, "text")
+
 
+def _packed_page(html: str) -> bytes:
+    return pack_blocks(parse_blocks(html))
 
+
+@dataclass(eq=False)
 class _TokenisedPage:
     """A page's blocks and its stream of hashed tokens."""
 
-    def __init__(self, html: str):
-        self.blocks = parse_blocks(html)
-        stream = " ".join([*(f"<{block.element.tag}> {block.text}" for block in self.blocks), "</body>"])
-        self.tokens = word_hashes(stream.encode().split(b" "))
+    blocks: list[Block]
+    tokens: np.ndarray
 
     def passages_among(self, passages: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which one of the sorted `passages` starts, and its hash."""
@@ -164,79 +176,101 @@ def _weights(judged: list[tuple[Block, bool]], attribute: str) -> Counter:
     return weights
 
 
+def _tokenise(pages: pa.Table) -> list[_TokenisedPage]:
+    parsed = [unpack_blocks(packed) for packed in pages["blocks"].to_pylist()]
+    streams = [
+        " ".join([*(f"<{block.element.tag}> {block.text}" for block in blocks), "</body>"]).encode()
+        for blocks in parsed
+    ]
+    ends = np.cumsum([stream.count(b" ") + 1 for stream in streams])
+    return list(map(_TokenisedPage, parsed, np.split(spaced_word_hashes(b" ".join(streams)), ends[:-1])))
+
+
 def _extract_host(rule: TemplateRule, host: pa.Table) -> Columns:
-    pages = [_TokenisedPage(html) for html in texts_of(host["html"])]
+    pages = _tokenise(host)
     needed = rule.pages_needed(len(pages))
     template = np.sort(shared_passages([page.tokens for page in pages], rule.min_tokens, needed)[0])
     return [host["id"], host["url"], [page.main_text(template, rule.min_tokens) for page in pages]]
 
 
-def _templates(pages: DataFrame, rule: TemplateRule) -> DataFrame:
-    """The `host` and `passage` of the templates of hosts with several shards, and the shards that have it, `holders`.
+def _extract_shards(pages: DataFrame, rule: TemplateRule, schema: StructType) -> DataFrame:
+    """The main texts of hosts with several shards.
 
-    A passage that is unique in its shard may recur in another, so all are reported. They travel packed, dealt by
-    hash into as many buckets as the host has shards, so a bucket holds about as many as one shard does.
-    """
-    shards = pages.select("host", "pages", "shards", "shard", "html")
-    reports = map_groups(shards, ["host", "shard"], partial(_report_passages, rule), _REPORT_SCHEMA)
-    return map_groups(reports, ["host", "bucket"], partial(_repeated_passages, rule), _TEMPLATE_SCHEMA)
+    A passage that is unique in its shard may recur in another, so all are reported. Their hashes would outweigh the
+    pages, so the counts are first added up by short fingerprints. That can only overstate a count. The passages that
+    still may belong to the template are then counted by their whole hashes.
 
+    The three passes take the same columns of the shards, so that Spark writes their shuffle once and reuses it.
+    """
 
-def _map_with_passages(
-    pages: DataFrame,
-    passages: DataFrame,
-    function: Callable[[pa.Table | pa.RecordBatch, Passages], Columns],
-    schema: str | StructType,
-) -> DataFrame:
-    """Hand `function` pages and their hosts' passages: by broadcast if those are few, and else shard by shard."""
-    passages = store(passages)
-    if passages.count() <= BROADCAST_ROWS:
-        shared = pages.sparkSession.sparkContext.broadcast(_by_host(passages.select("host", "passage").toArrow()))
-        return map_slices(pages, lambda slices: (function(rows, shared.value) for rows in slices), schema)
-
-    def apply(shard: pa.Table) -> Columns:
-        is_page = shard["passage"].is_null()
-        return function(shard.filter(is_page), _by_host(shard.filter(pc.invert(is_page))))
+    def frequent(reports: DataFrame) -> DataFrame:
+        return map_groups(reports, ["host", "bucket"], partial(_answer_reports, rule), _ANSWER_SCHEMA)
 
-    copies = passages.select("host", "passage", F.explode("holders").alias("shard"))
-    return map_groups(pages.unionByName(copies, allowMissingColumns=True), ["host", "shard"], apply, schema)
+    shards = pages.repartition(*_SHARD)
+    candidates = frequent(map_groups(shards, _SHARD, partial(_report_fingerprints, rule), _REPORT_SCHEMA))
+    templates = frequent(map_cogroups(shards, candidates, _SHARD, partial(_report_hashes, rule), _REPORT_SCHEMA))
+    return map_cogroups(shards, templates, _SHARD, partial(_extract_shard, rule), schema)
 
 
-def _by_host(passages: pa.Table) -> Passages:
-    lists = passages.group_by("host", use_threads=False).aggregate([("passage", "list")])
-    hashes = (np.sort(own.values.to_numpy().view(np.uint64)) for own in lists["passage_list"])
-    return dict(zip(lists["host"].to_pylist(), hashes))
+def _report_fingerprints(rule: TemplateRule, shard: pa.Table) -> Columns:
+    passages, found = shared_passages([page.tokens for page in _tokenise(shard)], rule.min_tokens, 1)
+    order = np.argsort(passages)
+    passages, found = passages[order], found[order]
+    places = np.cumsum(np.diff(passages, prepend=passages[:1]) != 0)
+    fingerprints = max(_FINGERPRINTS_PER_BYTE * shard["bytes"][0].as_py(), 2)
+    return _reports(shard, passages, places, found, hashes_per_key=2**64 // fingerprints)
+
+
+def _report_hashes(rule: TemplateRule, shard: pa.Table, candidates: pa.Table) -> Columns:
+    if not len(candidates):
+        return []
+    return _reports(shard, *_answered_passages(rule, _tokenise(shard), candidates), hashes_per_key=1)
+
+
+def _reports(
+    shard: pa.Table, passages: np.ndarray, places: np.ndarray, found: np.ndarray, hashes_per_key: int
+) -> Columns:
+    """Deal sorted passages to the host's buckets, each of which takes an equal range of hashes."""
+    *origin, buckets = (shard[column][0].as_py() for column in ("host", "pages", "shard", "buckets"))
+    keys = passages // np.uint64(hashes_per_key)
+    numbers, sizes = tally(passages // np.uint64(2**64 // buckets + 1))
+    parts = zip(numbers.tolist(), map(slice, sizes.cumsum() - sizes, sizes.cumsum()))
+    return columns_of(
+        (*origin, bucket, pack_sorted(keys[own]), pack_sorted(places[own]), pack_counts(found[own]))
+        for bucket, own in parts
+    )
 
 
-def _report_passages(rule: TemplateRule, shard: pa.Table) -> Columns:
-    streams = [_TokenisedPage(html).tokens for html in texts_of(shard["html"])]
-    passages, found = shared_passages(streams, rule.min_tokens, 1)
-    buckets = passages.view(np.int64) % shard["shards"][0].as_py()
-    order = np.argsort(buckets, kind="stable")
-    numbers, starts = np.unique(buckets[order], return_index=True)
-    origin = [shard[column][0].as_py() for column in ("host", "pages", "shard")]
+def _answer_reports(rule: TemplateRule, reports: pa.Table) -> Columns:
+    """Of each report, the passages whose key is on enough pages of the whole host."""
+    host, bucket, pages = (reports[column][0].as_py() for column in ("host", "bucket", "pages"))
+    keys = np.concatenate([unpack_sorted(packed) for packed in reports["keys"].to_pylist()])
+    found = [unpack_counts(packed) for packed in reports["found"].to_pylist()]
+    order, (_, sizes) = np.argsort(keys), tally(keys)
+    totals = np.add.reduceat(np.concatenate(found)[order], sizes.cumsum() - sizes)
+    frequent = np.empty(len(keys), bool)
+    frequent[order] = np.repeat(totals >= rule.pages_needed(pages), sizes)
+    by_report = np.split(frequent, np.cumsum([len(counts) for counts in found])[:-1])
+    parts = zip(reports["shard"].to_pylist(), reports["places"].to_pylist(), found, by_report)
     return columns_of(
-        (*origin, bucket, passages[own].tobytes(), found[own].astype(np.int32).tobytes())
-        for bucket, own in zip(numbers.tolist(), np.split(order, starts[1:]))
+        (host, shard, bucket, pack_sorted(unpack_sorted(places)[kept]), pack_counts(counts[kept]))
+        for shard, places, counts, kept in parts
+        if kept.any()
     )
 
 
-def _repeated_passages(rule: TemplateRule, reports: pa.Table) -> Columns:
-    passages = np.frombuffer(b"".join(reports["passages"].to_pylist()), np.int64)
-    found = np.frombuffer(b"".join(reports["found"].to_pylist()), np.int32)
-    shards = np.repeat(reports["shard"].to_numpy(), pc.binary_length(reports["found"]).to_numpy() // found.itemsize)
-    order = np.argsort(passages)
-    distinct, holders = tally(passages)
-    totals = np.add.reduceat(found[order], holders.cumsum() - holders, dtype=int)
-    repeated = totals >= rule.pages_needed(reports["pages"][0].as_py())
-    offsets = np.append(0, holders[repeated].cumsum())
-    lists = pa.ListArray.from_arrays(offsets, shards[order[np.repeat(repeated, holders)]])
-    return [pa.repeat(reports["host"][0], len(lists)), distinct[repeated], lists]
-
-
-def _extract_pages(rule: TemplateRule, pages: pa.Table | pa.RecordBatch, templates: Passages) -> Columns:
-    texts = [
-        _TokenisedPage(html).main_text(templates.get(host, _NO_PASSAGES), rule.min_tokens)
-        for host, html in zip(pages["host"].to_pylist(), texts_of(pages["html"]))
-    ]
-    return [pages["id"], pages["url"], texts]
+def _answered_passages(
+    rule: TemplateRule, pages: list[_TokenisedPage], answers: pa.Table
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hashes, the places and the counts of the passages that one or more answers to a shard name."""
+    answers = answers.sort_by("bucket")
+    places = np.concatenate([unpack_sorted(packed) for packed in answers["places"].to_pylist()])
+    found = np.concatenate([unpack_counts(packed) for packed in answers["found"].to_pylist()])
+    passages, _ = tally(np.concatenate([window_hashes(page.tokens, rule.min_tokens) for page in pages]))
+    return passages[places], places, found
+
+
+def _extract_shard(rule: TemplateRule, shard: pa.Table, answers: pa.Table) -> Columns:
+    pages = _tokenise(shard)
+    template = _answered_passages(rule, pages, answers)[0] if len(answers) else np.empty(0, np.uint64)
+    return [shard["id"], shard["url"], [page.main_text(template, rule.min_tokens) for page in pages]]

@@ -20,9 +20,19 @@ def sort_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarr
         step = min(compared, depth - compared)
         following = np.zeros_like(ranks)
         following[: max(len(ranks) - step, 0)] = ranks[step:] + 1
-        _, ranks = np.unique(ranks * (ranks.max(initial=0) + 2) + following, return_inverse=True)
+        pairs = ranks * (ranks.max(initial=0) + 2) + following
+        order = _stable_order(pairs)
+        ranks[order] = np.cumsum(np.diff(pairs[order], prepend=-1) != 0) - 1
         compared += step
-    return np.argsort(ranks, kind="stable"), ranks
+    return _stable_order(ranks), ranks
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of keys from 0 up. Where their positions fit beside them, a plain sort does it much faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort((keys << bits) | np.arange(len(keys))) & ((1 << bits) - 1)
 
 
 def shared_passages(streams: Sequence[np.ndarray], length: int, min_streams: int) -> tuple[np.ndarray, np.ndarray]:

@@ -103,6 +103,23 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], Columns],
+    schema: str | StructType,
+) -> DataFrame:
+    """Like `map_groups`, for the groups that two tables have under the same keys. One of the two may be empty."""
+    prepare_workers(left.sparkSession)
+    arrow_schema = _arrow_schema(schema)
+
+    def apply(left_group: pa.Table, right_group: pa.Table) -> pa.Table:
+        return _table(function(left_group, right_group), arrow_schema)
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
+
+
 def _arrow_schema(schema: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 

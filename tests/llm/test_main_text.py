@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from farelake.llm.hashing import window_hashes, word_hashes
+from farelake.llm.hashing import spaced_word_hashes, window_hashes, word_hashes
 from farelake.llm.main_text import TemplateRule, extract_main_text
 from farelake.llm.suffix_array import shared_passages, sort_suffixes
 from farelake.sources.workspace import small_table
@@ -110,3 +110,42 @@ def test_adverts_on_a_tiny_share_of_a_large_host_are_removed(spark, monkeypatch,
     rows = [(number, *page) for number, page in enumerate(pages)]
     extracted = extract_main_text(small_table(spark, rows, PAGES), shard_pages=shard_pages)
     assert bag(extracted, "page_id", "text") == list(enumerate(stories + adverts))
+
+
+@pytest.mark.parametrize("fingerprints_per_byte", [4, 0], ids=["few match", "all match"])
+def test_passages_whose_fingerprints_match_by_chance_are_told_apart(spark, monkeypatch, fingerprints_per_byte):
+    monkeypatch.setattr("farelake.llm.main_text._FINGERPRINTS_PER_BYTE", fingerprints_per_byte)
+    pick = random.Random(9)
+    lines = [prose(pick, pick.randrange(1, 30)) for _ in range(500)]
+    pages = [("http://one.example", "<p>".join(pick.choices(lines, k=pick.randrange(5)))) for _ in range(200)]
+    pages += [("http://two.example", prose(pick, 20)) for _ in range(40)] + [("http://void.example", None)] * 40
+    rows = small_table(spark, [(number, *page) for number, page in enumerate(pages)], PAGES)
+    assert bag(extract_main_text(rows, shard_pages=5)) == bag(extract_main_text(rows))
+
+
+def test_a_large_host_is_extracted_by_shuffling_fewer_bytes_than_its_html(spark):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    pick = random.Random(10)
+    footer, stories = prose(pick, 12), [prose(pick, 500) for _ in range(600)]
+    rows = [(number, "http://one.example", f"<p>{story}<p>{footer}") for number, story in enumerate(stories)]
+    before = shuffled_bytes()
+    extracted = extract_main_text(small_table(spark, rows, PAGES), shard_pages=100)
+    assert bag(extracted, "page_id", "text") == list(enumerate(stories))
+    assert 0 < shuffled_bytes() - before < 0.75 * sum(len(html) for _, _, html in rows)
+
+
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    runs = [b"a" * size for size in range(40)]
+    words = [before + middle + after for before in runs for middle in (b"", b"\0", b"b", b"\xe1") for after in runs]
+    words += random.Random(11).sample(words, len(words))
+    hashes = spaced_word_hashes(b" ".join(words)).tolist()
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
+def test_suffixes_over_a_huge_alphabet_are_sorted():
+    symbols = np.random.default_rng(2).integers(3, size=300) << 29
+    assert sort_suffixes(symbols, 5)[0].tolist() == sorted(range(300), key=lambda at: symbols[at : at + 5].tolist())
